@@ -1,0 +1,154 @@
+"""Write, then publish: how a table stays whole when a job dies halfway.
+
+Half a batch in an archive is worse than none, because it raises the high-water mark above rows
+that never arrived. Plain Parquet has no transactions. So Spark writes every batch to a folder of
+its own, and the batch counts only once a small JSON file lists it:
+
+    <table>/data/<id>/part-*.parquet
+    <table>/versions/0000000007.json    the schema and the folders that make up the table
+
+Nothing is overwritten or deleted. Readers keep the version that they opened, and a rebuild that
+fails leaves the old table in place.
+"""
+
+import json
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job published to the table after this one had opened it."""
+
+
+@dataclass(frozen=True)
+class Part:
+    """A folder of Parquet files, with what its writer noted so that readers can skip it."""
+
+    folder: str
+    rows: int | None = None
+    greatest: dict[str, int | str | None] = field(default_factory=dict)
+    period: str | None = None
+
+
+@dataclass(frozen=True)
+class Progress:
+    """How far a table's writer has come. It is published together with the rows."""
+
+    run_at: datetime | None = None
+    stream_batch: str | None = None
+
+
+class PublishedTable:
+    """The newest published version of the table at `path`, as of the time it is opened."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.version = 0
+        self.schema = StructType()
+        self.parts: list[Part] = []
+        self.rows = 0
+        self.progress = Progress()
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._below("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._open_newest_version()
+
+    @property
+    def exists(self) -> bool:
+        return self.version > 0
+
+    def read(self) -> DataFrame:
+        """All rows. A column is null in the rows written before it was added."""
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        return self._read(self.parts)
+
+    def create(self, schema: StructType) -> None:
+        """Publish the table with these columns and no rows."""
+        if self.exists:
+            raise FileExistsError(f"a table has already been published at {self.path}")
+        self._publish(schema, [], 0, None)
+
+    def start_over(self) -> None:
+        """Make the next write replace the table. Until then, nothing stored changes."""
+        self.schema, self.parts, self.rows = StructType(), [], 0
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that this version doesn't use: replaced, abandoned or being written."""
+        used = {part.folder.split("/")[1] for part in self.parts}
+        found = (status.getPath().getName() for status in self._glob("data/*"))
+        return [f"{self.path}/data/{name}" for name in found if name not in used]
+
+    def _read(self, parts: Iterable[Part]) -> DataFrame:
+        folders = [f"{self.path}/{part.folder}" for part in parts]
+        if folders:
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+        return self.spark.range(0).select(*nulls).limit(0)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """Give `rows` every stored column under its stored type, followed by their new ones."""
+        offered = rows.schema.toNullable()
+        stored = {name.lower() for name in self.schema.names}
+        added = [column for column in offered if column.name.lower() not in stored]
+        wanted = StructType([*self.schema, *added])
+        return rows if wanted == offered else rows.to(wanted)
+
+    @staticmethod
+    def _new_folder() -> str:
+        return f"data/{uuid.uuid4().hex}"
+
+    def _publish(
+        self, schema: StructType, parts: Sequence[Part], rows: int, progress: Progress | None
+    ) -> None:
+        record = {
+            "rows": rows,
+            "progress": asdict(progress or self.progress),
+            "parts": [asdict(part) for part in parts],
+            "schema": schema.toNullable().jsonValue(),
+        }
+        text = json.dumps(record, default=datetime.isoformat)
+        draft = self._below(f"versions/{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        final = self._below(f"versions/{self.version + 1:010d}.json")
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise ConcurrentWriteError(f"{self.path} has changed since version {self.version}")
+        self._adopt(self.version + 1, text)
+
+    def _open_newest_version(self) -> None:
+        versions = self._glob("versions/*.json")
+        if not versions:
+            return
+        newest = versions[-1].getPath()
+        stream = self._files.open(newest)
+        try:
+            text = stream.readAllBytes().decode()
+        finally:
+            stream.close()
+        self._adopt(int(newest.getName().removesuffix(".json")), text)
+
+    def _adopt(self, version: int, text: str) -> None:
+        record = json.loads(text)
+        run_at, stream_batch = record["progress"]["run_at"], record["progress"]["stream_batch"]
+        self.version = version
+        self.schema = StructType.fromJson(record["schema"])
+        self.parts = [Part(**part) for part in record["parts"]]
+        self.rows = record["rows"]
+        self.progress = Progress(run_at and datetime.fromisoformat(run_at), stream_batch)
+
+    def _glob(self, pattern: str) -> Sequence:
+        """Hadoop file statuses, sorted by path."""
+        return self._files.globStatus(self._below(pattern)) or []
+
+    def _below(self, relative: str):
+        return self._hadoop_path(f"{self.path}/{relative}")
