@@ -18,6 +18,11 @@ def naive_utc(value: datetime) -> datetime:
     return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
 
 
+def utc_now() -> datetime:
+    """The current time as naive UTC."""
+    return naive_utc(datetime.now(UTC))
+
+
 def moment(value: datetime, data_type: DataType | str = "timestamp_ntz") -> Column:
     """A timestamp literal. `F.lit` would read a naive time in the machine's zone."""
     return F.lit(f"{naive_utc(value).isoformat()}Z").cast(data_type)

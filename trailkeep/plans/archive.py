@@ -3,28 +3,28 @@
     source --new rows, stamped--> staging/<log> --newer stamps--> mart/<log>
 
 A run keeps nothing in memory for the next one. It opens the stored tables, takes its starting point
-from them, and publishes each batch whole or not at all. A run that stopped can simply be started
-again, with the same run time or a later one.
+from them, and adds each batch whole or not at all. A run that stopped can simply be started again,
+with the same run time or a later one.
 """
 
 import logging
-from collections.abc import Callable, Collection, Iterable
-from datetime import UTC, datetime
+from collections.abc import Callable, Collection, Iterable, Mapping
+from datetime import datetime
 from functools import partial, reduce
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trailkeep.functions.times import MICROSECOND, naive_utc
+from trailkeep.functions.times import MICROSECOND, moment, naive_utc
 from trailkeep.operators.checks import null_counts
 from trailkeep.operators.increments import ARCHIVED_AT, DEFAULT_MARK, project, stamp, unseen
 from trailkeep.plans.models import MODELS, Model
 from trailkeep.session import in_parallel
 from trailkeep.sources import Source
 from trailkeep.sources.logs import LOGS
-from trailkeep.tables import BatchTable, KeyedTable
-from trailkeep.tables.published import Progress
+from trailkeep.tables import BatchTable, KeyedTable, Table
+from trailkeep.tables.catalog import register
 
 logger = logging.getLogger(__name__)
 
@@ -32,6 +32,9 @@ STAGING = "staging"
 MART = "mart"
 LAYERS = (STAGING, MART)
 
+# The catalog database of each layer.
+DATABASES = {STAGING: "audit_logs_staging", MART: "audit_logs_archive"}
+
 
 class Outcome(NamedTuple):
     """What one run did to one table. `rows_total` is known only if the status is 'ok'."""
@@ -90,12 +93,16 @@ class Archive:
         path, rule = f"{self.root}/{MART}/{log}", self.models[log].deduplication
         if rule is None:
             return BatchTable(self.spark, path)
-        key = LOGS[log].key
-        return KeyedTable(self.spark, f"{path}_deduplicated", key, rule.time_column, rule.period)
+        return KeyedTable(self.spark, f"{path}_deduplicated", LOGS[log].key, rule.partitioning)
+
+    def table(self, log: str, layer: str = MART) -> Table:
+        """Open a log's table in either layer."""
+        _check_layers([layer])
+        return self.staging(log) if layer == STAGING else self.mart(log)
 
     def read(self, log: str, layer: str = MART) -> DataFrame:
         """The archived rows of a log."""
-        return (self.staging(log) if layer == STAGING else self.mart(log)).read()
+        return self.table(log, layer).read()
 
     def run(
         self,
@@ -145,29 +152,45 @@ class Archive:
     def check(self, layers: Collection[str] = LAYERS) -> DataFrame:
         """One row per not-null check on the built tables of the chosen layers."""
         _check_layers(layers)
-        counts = [
-            null_counts(
-                self.read(log, layer), model.not_null if layer == STAGING else [ARCHIVED_AT]
-            ).select(F.lit(layer).alias("layer"), F.lit(log).alias("log_name"), "*")
-            for layer in layers
-            for log, model in self.models.items()
-        ]
-        return reduce(DataFrame.union, counts).withColumn("passed", F.col("failures") == 0)
 
-    def record_checks(self, layers: Collection[str] = LAYERS) -> DataFrame:
-        """Run the checks, keep their report in the archive in place of the last, and return it."""
-        report = BatchTable(self.spark, f"{self.root}/checks/not_null")
-        report.replace(self.check(layers))
-        return report.read()
+        def check_table(table: tuple[str, str]) -> DataFrame:
+            layer, log = table
+            columns = self.models[log].not_null if layer == STAGING else [ARCHIVED_AT]
+            counts = null_counts(self.read(log, layer), columns)
+            return counts.select(F.lit(layer).alias("layer"), F.lit(log).alias("log_name"), "*")
+
+        tables = [(layer, log) for layer in layers for log in self.models]
+        counts = reduce(DataFrame.union, in_parallel(self.spark, check_table, tables, self.threads))
+        return counts.withColumn("passed", F.col("failures") == 0)
 
-    def next_run_time(self) -> datetime:
-        """Now, or just after the latest run if the clock is behind it."""
-        earlier = [self.staging(log).progress.run_at for log in self.models]
-        now = naive_utc(datetime.now(UTC))
-        return max([now, *(run_at + MICROSECOND for run_at in earlier if run_at)])
+    def record_checks(self, layers: Collection[str] = LAYERS) -> DataFrame:
+        """Run the checks, log those that fail, add the report to `check_history`, and return it."""
+        history, observation = self.check_history(), Observation()
+        checked_at = history.next_run_time()
+        finding = F.struct("layer", "log_name", "column_name", "failures")
+        failed = F.collect_list(F.when(~F.col("passed"), finding)).alias("failed")
+        report = self.check(layers).withColumn("checked_at", moment(checked_at))
+        history.append(report.observe(observation, failed), checked_at)
+        for found in observation.get["failed"]:
+            logger.warning("not-null check failed: %s %s.%s holds %d nulls", *found)
+        return history.read_from("checked_at", checked_at)
+
+    def check_history(self) -> BatchTable:
+        """Open the table of all recorded checks."""
+        return BatchTable(self.spark, f"{self.root}/checks/not_null")
+
+    def register(self, databases: Mapping[str, str] = DATABASES) -> None:
+        """Show the built tables of each layer in its catalog database, as `<database>.<log>`."""
+        for layer, database in databases.items():
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            for log in self.models:
+                if (table := self.table(log, layer)).exists:
+                    register(table, f"{database}.{log}")
 
     def _run_time(self, run_at: datetime | None) -> datetime:
-        return naive_utc(run_at) if run_at else self.next_run_time()
+        if run_at is not None:
+            return naive_utc(run_at)
+        return max(self.staging(log).next_run_time() for log in self.models)
 
     def _execute(self, steps: dict[str, _Step], run_at: datetime) -> list[Outcome]:
         build = partial(_build_layers, steps=steps, run_at=run_at)
@@ -178,38 +201,43 @@ class Archive:
         self, model: Model, source: Source, run_at: datetime, rebuild: bool
     ) -> tuple[int, int]:
         staging = self.staging(model.log)
-        if _has_finished(staging, run_at):
-            return 0, staging.rows
+        if _has_finished(staging, run_at) and not rebuild:
+            return 0, staging.state.rows
         rows = project(source(model.log), model.columns)
         if rebuild or not staging.exists:
-            return staging.replace(stamp(rows, run_at), Progress(run_at)), staging.rows
-        new_rows = model.increment.new_rows(rows, staging)
-        return staging.append(stamp(new_rows, run_at), Progress(run_at)), staging.rows
+            added = staging.replace(stamp(rows, run_at), run_at)
+        else:
+            added = staging.append(stamp(model.increment.new_rows(rows, staging), run_at), run_at)
+        return added, staging.state.rows
 
     def _stage_missing(self, model: Model, source: Source, run_at: datetime) -> tuple[int, int]:
-        staging, key = self.staging(model.log), LOGS[model.log].key
+        staging, key = self.staging(model.log), list(LOGS[model.log].key)
         if _has_finished(staging, run_at):
-            return 0, staging.rows
+            return 0, staging.state.rows
         rows = project(source(model.log), model.columns)
-        missing = unseen(rows, staging.read(), key, nulls_match=True).dropDuplicates(list(key))
-        return staging.append(stamp(missing, run_at), Progress(run_at)), staging.rows
+        missing = unseen(rows, staging.read(), key, nulls_match=True).dropDuplicates(key)
+        added = staging.append(stamp(missing, run_at), run_at)
+        return added, staging.state.rows
 
     def _fill_mart(self, model: Model, rebuild: bool = False) -> tuple[int, int]:
         staging, mart = self.staging(model.log), self.mart(model.log)
-        newest = staging.latest(ARCHIVED_AT) or DEFAULT_MARK
-        taken = mart.progress.run_at or DEFAULT_MARK
+        taken = mart.state.run_at or DEFAULT_MARK
+        newest = staging.high_water(ARCHIVED_AT) or taken
+        new_columns = set(staging.state.schema.names) - set(mart.state.schema.names)
         if rebuild or not mart.exists:
             rows = staging.read()
             mart.start_over()
-        elif newest > taken:
+        elif newest > taken or new_columns:
             rows = staging.read_from(ARCHIVED_AT, taken + MICROSECOND)
         else:
-            return 0, mart.rows
+            return 0, mart.state.rows
         if model.deduplication is None:
-            return mart.append(rows, Progress(newest)), mart.rows
-        if model.deduplication.complete_keys_only:
-            rows = rows.dropna(subset=mart.key)
-        return mart.upsert(rows, ARCHIVED_AT, Progress(newest)), mart.rows
+            added = mart.append(rows, newest)
+        elif model.deduplication.complete_keys_only:
+            added = mart.upsert(rows.dropna(subset=mart.key), ARCHIVED_AT, newest)
+        else:
+            added = mart.upsert(rows, ARCHIVED_AT, newest)
+        return added, mart.state.rows
 
 
 def _build_layers(model: Model, steps: dict[str, _Step], run_at: datetime) -> list[Outcome]:
@@ -229,7 +257,7 @@ def _build_layers(model: Model, steps: dict[str, _Step], run_at: datetime) -> li
 
 def _has_finished(staging: BatchTable, run_at: datetime) -> bool:
     """Whether this run is already stored. An earlier stamp would never reach the mart."""
-    latest = staging.progress.run_at
+    latest = staging.state.run_at
     if latest is not None and run_at < latest:
         raise ValueError(f"the run time {run_at} lies before that of the latest run, {latest}")
     return run_at == latest

@@ -4,12 +4,10 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trailkeep.operators.increments import ARCHIVED_AT, above_mark, unseen
 from trailkeep.sources.logs import LOGS
-from trailkeep.tables import BatchTable
-from trailkeep.tables.keyed import Period
+from trailkeep.tables import BatchTable, Partitioning, Period
 
 
 @dataclass(frozen=True)
@@ -24,7 +22,7 @@ class HighWater:
     lookback: timedelta = timedelta()
 
     def new_rows(self, source: DataFrame, staging: BatchTable) -> DataFrame:
-        mark = staging.latest(self.time_column)
+        mark = staging.high_water(self.time_column)
         return above_mark(source, self.time_column, mark, self.lookback)
 
 
@@ -38,12 +36,7 @@ class UnseenRows:
     nulls_match: bool
 
     def new_rows(self, source: DataFrame, staging: BatchTable) -> DataFrame:
-        not_staged_yet = {
-            column.name: F.lit(None).cast(column.dataType)
-            for column in source.schema
-            if column.name not in staging.schema.names
-        }
-        staged = staging.read().withColumns(not_staged_yet)
+        staged = staging.read().to(source.schema.toNullable())
         return unseen(source, staged, source.columns, self.nulls_match)
 
 
@@ -51,12 +44,10 @@ class UnseenRows:
 class Deduplication:
     """Makes a mart keep only the newest staged row for each key of its log.
 
-    The mart is partitioned by the `period` of `time_column`. Choose a period close to the time
-    between runs. With `complete_keys_only`, rows with a null in their key stay out.
+    With `complete_keys_only`, rows with a null in their key stay out.
     """
 
-    time_column: str
-    period: Period = "day"
+    partitioning: Partitioning
     complete_keys_only: bool = False
 
 
@@ -84,12 +75,13 @@ class Model:
 
     def deduplicated(self, period: Period = "day", complete_keys_only: bool = False) -> "Model":
         """This model with a mart of one row per key, partitioned by the log's first time."""
+        log = LOGS[self.log]
         if isinstance(self.increment, HighWater):
-            types = LOGS[self.log].types
-            time_column = next(name for name in types if types[name].startswith("timestamp"))
+            first_time = next(name for name in log.types if log.types[name].startswith("timestamp"))
+            partitioning = Partitioning(first_time, period, fixed=log.immutable)
         else:
-            time_column = ARCHIVED_AT
-        return replace(self, deduplication=Deduplication(time_column, period, complete_keys_only))
+            partitioning = Partitioning(ARCHIVED_AT, period)
+        return replace(self, deduplication=Deduplication(partitioning, complete_keys_only))
 
 
 def _model(log: str, increment: HighWater | UnseenRows, *not_null: str) -> Model:

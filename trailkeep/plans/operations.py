@@ -24,7 +24,6 @@ from trailkeep.session import for_each_log, fresh_folder, small_frame
 from trailkeep.sources import Source
 from trailkeep.sources.capture import Capture
 from trailkeep.sources.logs import LOGS
-from trailkeep.tables.published import Progress
 
 
 def run_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +161,7 @@ def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     history = Capture(spark, data_dir).history(model.log)
     archived = Replay(history, TIME_COLUMNS[model.log], DAILY_RUNS).archived()
     staging = new_archive(spark, model).staging(model.log)
-    staging.replace(archived.select(*model.columns, ARCHIVED_AT), Progress(DAILY_RUNS[-1]))
+    staging.replace(archived.select(*model.columns, ARCHIVED_AT), DAILY_RUNS[-1])
     return staging.read().select(
         "event_id", "event_timestamp", "user_name", "is_success", ARCHIVED_AT
     )

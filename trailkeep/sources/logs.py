@@ -14,13 +14,14 @@ class Log:
     """One source log.
 
     `key` identifies the thing that a row describes, across copies and versions. `loaded_at` is the
-    column that tells how fresh the source is.
+    column that tells how fresh the source is. In an `immutable` log, rows with one key are copies.
     """
 
     name: str
     types: dict[str, str]
     key: tuple[str, ...]
     loaded_at: str | None
+    immutable: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -222,20 +223,22 @@ _PRIVILEGE_KEY = (
     "granted_to",
     "grantee_name",
 )
+_DEPENDENCY_KEY = tuple(_OBJECT_DEPENDENCIES)
+_TAG_KEY = tuple(_TAG_REFERENCES)
 _HOUR_KEY = ("start_time", "warehouse_id")
 
 LOGS = {
     log.name: log
     for log in (
-        Log("query_history", _QUERY_HISTORY, ("query_id",), "start_time"),
+        Log("query_history", _QUERY_HISTORY, ("query_id",), "start_time", immutable=True),
         Log("access_history", _ACCESS_HISTORY, _ACCESS_KEY, "query_start_time"),
-        Log("login_history", _LOGIN_HISTORY, ("event_id",), "event_timestamp"),
+        Log("login_history", _LOGIN_HISTORY, ("event_id",), "event_timestamp", immutable=True),
         Log("sessions", _SESSIONS, ("session_id",), "created_on"),
         Log("grants_to_users", _GRANTS_TO_USERS, _ROLE_GRANT_KEY, "created_on"),
         Log("grants_to_roles", _GRANTS_TO_ROLES, _PRIVILEGE_KEY, "modified_on"),
         Log("grants_to_database_roles", _GRANTS_TO_DATABASE_ROLES, _PRIVILEGE_KEY, "created_on"),
-        Log("object_dependencies", _OBJECT_DEPENDENCIES, tuple(_OBJECT_DEPENDENCIES), None),
-        Log("tag_references", _TAG_REFERENCES, tuple(_TAG_REFERENCES), "object_deleted"),
+        Log("object_dependencies", _OBJECT_DEPENDENCIES, _DEPENDENCY_KEY, None, immutable=True),
+        Log("tag_references", _TAG_REFERENCES, _TAG_KEY, "object_deleted", immutable=True),
         Log("warehouse_metering_history", _WAREHOUSE_METERING_HISTORY, _HOUR_KEY, "start_time"),
     )
 }

@@ -11,4 +11,5 @@ from pyspark.sql.streaming import DataStreamWriter
 
 def drain(job: DataStreamWriter, checkpoint: str) -> None:
     """Resume from `checkpoint`, work through the files that have arrived, and stop."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    resuming = job.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    resuming.start().awaitTermination()

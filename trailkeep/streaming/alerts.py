@@ -3,15 +3,14 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trailkeep.functions.times import MICROSECOND
 from trailkeep.operators.joins import join_by_key
-from trailkeep.streaming.batches import append_unseen, for_each_batch
-from trailkeep.tables import BatchTable, KeyedTable
-from trailkeep.tables.keyed import Period
+from trailkeep.streaming.batches import cached, for_each_batch
+from trailkeep.tables import BatchTable, KeyedTable, Partitioning, Period
 
 _ALERT = ["window_start", "client_ip"]
 
@@ -20,8 +19,8 @@ _ALERT = ["window_start", "client_ip"]
 class FailedLoginAlerts:
     """Flags an address with `threshold` failures in a window of `length`, one every `slide`.
 
-    Two tables lie below `root`: `failures` holds each failed attempt once, and `alerts` the flagged
-    windows. A micro-batch counts again only the windows that its own attempts fall into.
+    Two tables lie below `root`: `failures` holds the failed attempts as they were delivered, and
+    `alerts` the flagged windows. A micro-batch counts again only the windows that it falls into.
     """
 
     root: str
@@ -41,26 +40,32 @@ class FailedLoginAlerts:
 
     def alerts(self, spark: SparkSession) -> KeyedTable:
         """One row per flagged `window_start` and `client_ip`, with its `failures` and `users`."""
-        return KeyedTable(spark, f"{self.root}/alerts", _ALERT, "window_start", self.period)
+        partitioning = Partitioning("window_start", self.period)
+        return KeyedTable(spark, f"{self.root}/alerts", _ALERT, partitioning)
 
     def _revise(self, batch: DataFrame, _number: int) -> None:
-        failures = BatchTable(batch.sparkSession, f"{self.root}/failures", "event_id")
-        append_unseen(failures, batch, ["event_id"])
-        # Windows are chosen by all the batch's attempts and not just the new ones. After a crash
-        # between the two writes, the repeated batch has no new attempts but still owes its alerts.
+        nearby = self._store(batch)
         touched = self._in_windows(batch).select(*_ALERT).distinct()
-        (earliest,) = batch.agg(F.min("event_timestamp")).first()
-        recent = failures.read_from("event_timestamp", earliest - self.length) if earliest else batch
         flagged = (
-            join_by_key(self._in_windows(recent), touched, _ALERT, "semi")
+            join_by_key(self._in_windows(nearby), touched, _ALERT, "semi")
+            .distinct()
             .groupBy(*_ALERT)
             .agg(F.count("*").alias("failures"), F.count_distinct("user_name").alias("users"))
             .where(F.col("failures") >= self.threshold)
         )
         # A window's count only ever grows, so it serves as the version of its alert.
-        self.alerts(batch.sparkSession).upsert(flagged, version="failures")
+        with cached(flagged):
+            self.alerts(batch.sparkSession).upsert(flagged, version="failures")
+
+    def _store(self, batch: DataFrame) -> DataFrame:
+        """Store the batch, and return the stored failures that can share a window with it."""
+        failures = BatchTable(batch.sparkSession, f"{self.root}/failures")
+        observation = Observation()
+        if not failures.append(batch.observe(observation, F.min("event_timestamp").alias("first"))):
+            return batch
+        return failures.read_from("event_timestamp", observation.get["first"] - self.length)
 
     def _in_windows(self, failures: DataFrame) -> DataFrame:
-        length, slide = (f"{span // MICROSECOND} microseconds" for span in (self.length, self.slide))
-        windowed = failures.withColumn("window", F.window("event_timestamp", length, slide))
-        return windowed.withColumn("window_start", F.col("window.start"))
+        spans = (f"{span // MICROSECOND} microseconds" for span in (self.length, self.slide))
+        window_start = F.window("event_timestamp", *spans)["start"].alias("window_start")
+        return failures.select(window_start, "client_ip", "event_id", "user_name")

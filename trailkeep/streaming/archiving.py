@@ -1,6 +1,6 @@
 """Streams that archive one log: every delivery, every distinct row, or the latest of each key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,9 +10,7 @@ from trailkeep.plans.models import Model
 from trailkeep.sources.capture import VISIBLE_FROM
 from trailkeep.sources.logs import LOGS
 from trailkeep.streaming.batches import append_unseen, for_each_batch
-from trailkeep.tables import BatchTable, KeyedTable
-from trailkeep.tables.keyed import Period
-from trailkeep.tables.published import Progress
+from trailkeep.tables import BatchTable, KeyedTable, Partitioning, Period
 
 
 def archive_deliveries(stream: DataFrame, model: Model, root: str) -> DataStreamWriter:
@@ -28,19 +26,21 @@ def archive_deliveries(stream: DataFrame, model: Model, root: str) -> DataStream
         staging = archive.staging(model.log)
         # Batch numbers start again under a new checkpoint, which also gives the stream a new id.
         batch_id = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
-        if staging.progress.stream_batch != batch_id:
-            run_at = archive.next_run_time()
-            staging.append(stamp(project(batch, model.columns), run_at), Progress(run_at, batch_id))
-        require_success(archive.run(None, staging.progress.run_at, [MART]))
+        if staging.state.stream_batch != batch_id:
+            run_at = staging.next_run_time()
+            staging.append(stamp(batch, run_at), run_at, batch_id)
+        require_success(archive.run(None, staging.state.run_at, [MART]))
 
-    return for_each_batch(stream, archive_batch)
+    return for_each_batch(project(stream, model.columns), archive_batch)
 
 
 def keep_distinct(stream: DataFrame, log: str, path: str) -> DataStreamWriter:
-    """Keep one row for each key of the log in the table at `path`. Null equals null.
+    """Keep one row for each key of an immutable log in the `BatchTable` at `path`.
 
-    This is for logs whose rows never change under a key, such as logins, statements and tags.
+    Null equals null in a key.
     """
+    if not LOGS[log].immutable:
+        raise ValueError(f"the rows of {log} change, so their order would decide which one stays")
     key = LOGS[log].key
     rising_id = key[0] if len(key) == 1 else None
 
@@ -50,13 +50,16 @@ def keep_distinct(stream: DataFrame, log: str, path: str) -> DataStreamWriter:
     return for_each_batch(project(stream, LOGS[log].columns), append_batch)
 
 
-def keep_latest_sessions(sessions: DataFrame, path: str, period: Period = "day") -> DataStreamWriter:
+def latest_sessions(spark: SparkSession, path: str, period: Period = "day") -> KeyedTable:
+    """Open the table that `keep_latest_sessions` maintains."""
+    return KeyedTable(spark, path, LOGS["sessions"].key, Partitioning("created_on", period))
+
+
+def keep_latest_sessions(stream: DataFrame, path: str, period: Period = "day") -> DataStreamWriter:
     """Keep the latest version of each session at `path`, in whatever order the versions arrive."""
-    log = LOGS["sessions"]
 
     def upsert_batch(batch: DataFrame, _number: int) -> None:
-        table = KeyedTable(batch.sparkSession, path, log.key, "created_on", period)
-        table.upsert(batch, "version_time")
+        latest_sessions(batch.sparkSession, path, period).upsert(batch, "version_time")
 
-    versions = sessions.select(*log.columns, F.col(VISIBLE_FROM).alias("version_time"))
+    versions = stream.select(*LOGS["sessions"].columns, F.col(VISIBLE_FROM).alias("version_time"))
     return for_each_batch(versions, upsert_batch)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from trailkeep.operators.increments import unseen
+from trailkeep.operators.joins import join_by_key
 from trailkeep.tables import BatchTable
 
 
@@ -31,21 +31,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def stored_matches(table: BatchTable, rows: DataFrame) -> DataFrame:
-    """The stored rows that can share the table's rising id with `rows`.
+def stored_matches(table: BatchTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that share a key with `rows`. The table's rising id must be part of the key.
 
-    This is exact for any ids. Where they grow with time, it opens only the recent batches.
+    This is exact for any ids. Where they do grow with time, only the recent batches are opened.
+    While `rows` are below Spark's broadcast threshold, the table is scanned and never shuffled.
     """
-    if table.rising_id is None:
-        return table.read()
-    # Inside a struct a null id counts as the lowest, so that it leads to reading everything.
-    (lowest,) = rows.agg(F.min(F.struct(table.rising_id))[table.rising_id]).first()
-    return table.read() if lowest is None else table.read_from(table.rising_id, lowest)
+    lowest = None
+    if table.rising_id is not None:
+        # Inside a struct a null id counts as the lowest, so that it leads to reading everything.
+        (lowest,) = rows.agg(F.min(F.struct(table.rising_id))[table.rising_id]).first()
+    candidates = table.read() if lowest is None else table.read_from(table.rising_id, lowest)
+    return join_by_key(candidates, rows.select(*key).distinct(), key, "semi", nulls_match=True)
 
 
 def append_unseen(table: BatchTable, rows: DataFrame, key: Sequence[str]) -> int:
     """Append one row for each key that the table lacks. Rows with one key must be copies."""
-    rows = rows.distinct()
     if table.exists:
-        rows = unseen(rows, stored_matches(table, rows), key, nulls_match=True)
-    return table.append(rows)
+        known = stored_matches(table, rows, key).select(*key)
+        rows = join_by_key(rows, known, key, "anti", nulls_match=True)
+    return table.append(rows.distinct())

@@ -1,26 +1,29 @@
 """Matching the streams of statements and accesses, to tell which role read which table."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from trailkeep.functions.times import MICROSECOND, moment
+from trailkeep.operators.increments import ARCHIVED_AT, DEFAULT_MARK, stamp
 from trailkeep.operators.joins import join_by_key
 from trailkeep.reports.access import objects_read
-from trailkeep.streaming.batches import append_unseen, for_each_batch
+from trailkeep.streaming.batches import for_each_batch, stored_matches
 from trailkeep.tables import BatchTable
 
-_STATEMENT = ("query_id", "start_time", "user_name", "role_name", "warehouse_id")
-_READ = ("query_id", "object_name")
+_DETAILS = ("start_time", "user_name", "role_name", "warehouse_id")
 
 
 @dataclass(frozen=True)
 class ReadsByRole:
     """Joins statements to the base tables that they read, however far apart the two arrive.
 
-    Three tables lie below `root`: the `statements` and `reads` seen so far, and their `matches`.
-    A micro-batch stores its rows of both sides, and then matches only the ids that it brought.
+    Two tables lie below `root`. `arrivals` holds the rows of both streams, stamped by micro-batch,
+    and only the reads among them have an `object_name`. `matches` gains each pair with the batch
+    that brought its second half.
     """
 
     root: str
@@ -28,23 +31,31 @@ class ReadsByRole:
     def watch(self, queries: DataFrame, accesses: DataFrame) -> DataStreamWriter:
         """The job that appends matches from the two streams."""
         reads = objects_read(accesses, "base_objects_accessed", "query_id")
-        both = queries.select(*_STATEMENT).unionByName(reads, allowMissingColumns=True)
+        both = reads.unionByName(queries.select("query_id", *_DETAILS), allowMissingColumns=True)
         return for_each_batch(both, self._match)
 
     def matches(self, spark: SparkSession) -> BatchTable:
         """One row per statement and table read, with the statement's user, role and warehouse."""
-        return self._table(spark, "matches")
-
-    def _table(self, spark: SparkSession, name: str) -> BatchTable:
-        return BatchTable(spark, f"{self.root}/{name}", "query_id")
+        return BatchTable(spark, f"{self.root}/matches")
 
     def _match(self, batch: DataFrame, _number: int) -> None:
-        statements, reads, matches = (
-            self._table(batch.sparkSession, name) for name in ("statements", "reads", "matches")
-        )
-        # A repeated batch stores its sides twice. That is harmless, as matches are made distinct.
-        is_read = F.col("object_name").isNotNull()
-        statements.append(batch.where(~is_read).select(*_STATEMENT).distinct())
-        reads.append(batch.where(is_read).select(*_READ).distinct())
-        (lowest,) = batch.agg(F.min("query_id")).first()
-        ...
+        arrivals = BatchTable(batch.sparkSession, f"{self.root}/arrivals", "query_id")
+        arrived_at = arrivals.next_run_time()
+        # A repeated batch is stored twice. That is harmless, as only a row's first arrival counts.
+        arrivals.append(stamp(batch, arrived_at), arrived_at)
+        matches = self.matches(batch.sparkSession)
+        unmatched_from = (matches.state.run_at or DEFAULT_MARK) + MICROSECOND
+        fresh = arrivals.read_from(ARCHIVED_AT, unmatched_from)
+        related = stored_matches(arrivals, fresh, ["query_id"])
+        matches.append(_pairs_completed_from(related, unmatched_from), arrived_at)
+
+
+def _pairs_completed_from(arrivals: DataFrame, since: datetime) -> DataFrame:
+    halves = arrivals.groupBy("query_id", "object_name", *_DETAILS).agg(
+        (F.min(ARCHIVED_AT) >= moment(since)).alias("is_new")
+    )
+    is_read = F.col("object_name").isNotNull()
+    reads = halves.where(is_read).drop(*_DETAILS).withColumnRenamed("is_new", "is_new_read")
+    statements = halves.where(~is_read).drop("object_name")
+    pairs = join_by_key(reads, statements, ["query_id"])
+    return pairs.where(F.col("is_new") | F.col("is_new_read")).drop("is_new", "is_new_read")

@@ -1,7 +1,7 @@
-"""Lasting Parquet tables that are written first and published afterwards."""
+"""Lasting Parquet tables, to which a job adds a whole batch or nothing."""
 
 from trailkeep.tables.batches import BatchTable
-from trailkeep.tables.keyed import KeyedTable
-from trailkeep.tables.published import ConcurrentWriteError, PublishedTable
+from trailkeep.tables.keyed import KeyedTable, Partitioning, Period
+from trailkeep.tables.table import Table
 
-__all__ = ["BatchTable", "ConcurrentWriteError", "KeyedTable", "PublishedTable"]
+__all__ = ["BatchTable", "KeyedTable", "Partitioning", "Period", "Table"]

@@ -1,6 +1,6 @@
 """A table that grows batch by batch."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -8,75 +8,83 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from trailkeep.functions.times import EPOCH, MICROSECOND, epoch_micros, moment
-from trailkeep.tables.published import Part, Progress, PublishedTable
+from trailkeep.tables.ledger import Part
+from trailkeep.tables.table import Table
 
 
-class BatchTable(PublishedTable):
+class BatchTable(Table):
     """An append-only table.
 
-    While a batch is written, Spark notes its size and the greatest value of each time column and
-    of `rising_id`, an id that tends to grow with time. A run therefore finds its high-water mark
-    and the batches that it needs without scanning the archive.
+    While Spark writes a batch, it observes the number of rows and the greatest value of each time
+    column and of `rising_id`, an id that tends to grow with time. A run therefore finds its
+    high-water mark and the batches that it needs without scanning the archive.
     """
 
     def __init__(self, spark: SparkSession, path: str, rising_id: str | None = None):
         super().__init__(spark, path)
         self.rising_id = rising_id
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
+    def append(
+        self, rows: DataFrame, run_at: datetime | None = None, stream_batch: str | None = None
+    ) -> int:
         """Add a batch, creating the table or new columns as needed. Returns the batch's size."""
-        rows = self._conform(rows)
-        return self._publish_with(self.parts, rows, progress)
+        return self._add_to(self.state.parts, self._conform(rows), run_at, stream_batch)
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
+    def replace(self, rows: DataFrame, run_at: datetime | None = None) -> int:
         """Make `rows` the whole table, with their schema. Returns their number."""
-        return self._publish_with([], rows, progress)
+        return self._add_to([], rows, run_at)
 
-    def latest(self, time_column: str) -> datetime | None:
+    def high_water(self, time_column: str) -> datetime | None:
         """The greatest stored value of a time column, or None if it holds none."""
-        noted = [part.greatest.get(time_column) for part in self.parts]
-        micros = max((value for value in noted if value is not None), default=None)
+        marks = [part.marks.get(time_column) for part in self.state.parts]
+        micros = max((mark for mark in marks if mark is not None), default=None)
         return None if micros is None else EPOCH + micros * MICROSECOND
 
     def read_from(self, column: str, lowest: datetime | int | str) -> DataFrame:
         """The rows with `column` at or above `lowest`. Batches wholly below it are not opened."""
         if isinstance(lowest, datetime):
-            noted = (lowest - EPOCH) // MICROSECOND
-            bound = moment(lowest, self.schema[column].dataType)
+            mark = (lowest - EPOCH) // MICROSECOND
+            bound = moment(lowest, self.state.schema[column].dataType)
         else:
-            noted, bound = lowest, F.lit(lowest)
+            mark, bound = lowest, F.lit(lowest)
         parts = [
             part
-            for part in self.parts
-            if part.greatest.get(column) is None or part.greatest[column] >= noted
+            for part in self.state.parts
+            if part.marks.get(column) is None or part.marks[column] >= mark
         ]
         return self._read(parts).where(F.col(column) >= bound)
 
     def compact(self, small_rows: int = 1_000_000) -> int:
         """Rewrite the batches below `small_rows` rows as one. Returns how many were merged."""
-        small = [part for part in self.parts if part.rows < small_rows]
+        small = [part for part in self.state.parts if part.rows < small_rows]
         if len(small) < 2:
             return 0
-        large = [part for part in self.parts if part.rows >= small_rows]
-        self._publish_with(large, self._read(small).hint("rebalance"), self.progress)
+        large = [part for part in self.state.parts if part.rows >= small_rows]
+        self._add_to(large, self._read(small).hint("rebalance"))
         return len(small)
 
     def write_batch(self, rows: DataFrame) -> Part:
-        """Store `rows` in a new folder of the table without publishing them."""
+        """Store `rows` in a new folder of the table, which the ledger doesn't list yet."""
         folder = self._new_folder()
         observation = Observation()
-        measures = [F.count("*").alias("_rows"), *self._greatest_values(rows.schema)]
+        measures = [F.count("*").alias("_rows"), *self._marks(rows.schema)]
         rows.observe(observation, *measures).write.parquet(f"{self.path}/{folder}")
-        greatest = observation.get
-        return Part(folder, greatest.pop("_rows"), greatest)
+        marks = observation.get
+        return Part(folder, marks.pop("_rows"), marks)
 
-    def _publish_with(self, kept: list[Part], rows: DataFrame, progress: Progress | None) -> int:
+    def _add_to(
+        self,
+        kept: Sequence[Part],
+        rows: DataFrame,
+        run_at: datetime | None = None,
+        stream_batch: str | None = None,
+    ) -> int:
         batch = self.write_batch(rows)
         parts = [*kept, batch] if batch.rows else kept
-        self._publish(rows.schema, parts, sum(part.rows for part in parts), progress)
+        self._record(rows.schema, parts, sum(part.rows for part in parts), run_at, stream_batch)
         return batch.rows
 
-    def _greatest_values(self, schema: StructType) -> Iterable[Column]:
+    def _marks(self, schema: StructType) -> Iterable[Column]:
         for column in schema:
             if isinstance(column.dataType, TimestampNTZType):
                 yield epoch_micros(F.max(column.name)).alias(column.name)

@@ -1,6 +1,8 @@
 """A table with one row per key, kept up to date by upserts."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -8,39 +10,55 @@ from pyspark.sql import functions as F
 
 from trailkeep.operators.joins import join_by_key
 from trailkeep.operators.versions import greatest_per_key
-from trailkeep.tables.published import Part, Progress, PublishedTable
+from trailkeep.tables.ledger import Part
+from trailkeep.tables.table import Table
 
-type Period = Literal["day", "week", "month", "year"]
+Period = Literal["day", "week", "month", "year"]
 
 
-class KeyedTable(PublishedTable):
+@dataclass(frozen=True)
+class Partitioning:
+    """One partition per `period` of `time_column`. Choose a period near the time between writes.
+
+    `fixed` promises that all rows of a key have the same time. Without it, an upsert also scans the
+    stored keys, to find those that move from one partition to another.
+    """
+
+    time_column: str
+    period: Period = "day"
+    fixed: bool = False
+
+    @property
+    def prefix(self) -> str:
+        return f"{self.time_column}-{self.period}-"
+
+    def partition(self) -> Column:
+        day = F.to_date(self.time_column)
+        first_day = day if self.period == "day" else F.trunc(day, self.period)
+        return F.concat(F.lit(self.prefix), F.coalesce(first_day.cast("string"), F.lit("none")))
+
+
+class KeyedTable(Table):
     """A table that never holds a key twice. Null equals null in a key.
 
-    Rows are partitioned by the `period` of `time_column`. An upsert rewrites only the periods that
-    it touches, so its cost follows the batch and not the age of the archive.
+    An upsert rewrites only the partitions that it touches, and not the whole archive.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        time_column: str,
-        period: Period = "day",
+        self, spark: SparkSession, path: str, key: Sequence[str], partitioning: Partitioning
     ):
         super().__init__(spark, path)
         self.key = list(key)
-        self.time_column = time_column
-        self.period = period
-        if any(not (part.period or "").startswith(self._layout()) for part in self.parts):
-            raise ValueError(f"{self.path} is not partitioned by the {period} of {time_column}")
+        self.partitioning = partitioning
 
-    def upsert(self, rows: DataFrame, version: str, progress: Progress | None = None) -> int:
+    def upsert(self, rows: DataFrame, version: str, run_at: datetime | None = None) -> int:
         """Merge `rows` in, and return the number of keys that are new.
 
         Of the rows with one key, the one with the greatest `version` stays, and remaining ties go
         to the greatest row. So neither the order of batches nor repeating one changes the result.
         """
+        if not all(part.period.startswith(self.partitioning.prefix) for part in self.state.parts):
+            raise ValueError(f"{self.path} must be rebuilt to change its partitioning")
         rows = self._conform(rows)
         touched = self._touched_parts(rows)
         candidates = rows.withColumn("_stored", F.lit(False))
@@ -51,29 +69,29 @@ class KeyedTable(PublishedTable):
         merged = greatest_per_key(
             candidates, self.key, [version, *others], F.bool_or("_stored").alias("_stored")
         )
-        written, new_keys = self._write_periods(merged)
-        kept = [part for part in self.parts if part not in touched]
-        self._publish(rows.schema, [*kept, *written], self.rows + new_keys, progress)
+        written, new_keys = self._write_partitions(merged)
+        kept = [part for part in self.state.parts if part not in touched]
+        self._record(rows.schema, [*kept, *written], self.state.rows + new_keys, run_at)
         return new_keys
 
     def _touched_parts(self, rows: DataFrame) -> list[Part]:
-        """The stored periods that `rows` fall into, or that hold one of their keys."""
-        if not self.parts:
+        """The stored partitions that `rows` fall into, or that hold one of their keys."""
+        if not self.state.parts:
             return []
-        times = rows.select(self.time_column)
-        if self.time_column not in self.key:
-            replaced = join_by_key(
-                self.read(), rows.select(*self.key).distinct(), self.key, "semi", nulls_match=True
-            )
-            times = times.union(replaced.select(self.time_column))
-        periods = {period for (period,) in times.select(self._period()).distinct().collect()}
-        return [part for part in self.parts if part.period in periods]
+        time_column = self.partitioning.time_column
+        times = rows.select(time_column)
+        if not self.partitioning.fixed and time_column not in self.key:
+            keys = rows.select(*self.key).distinct()
+            replaced = join_by_key(self.read(), keys, self.key, "semi", nulls_match=True)
+            times = times.union(replaced.select(time_column))
+        (periods,) = times.agg(F.collect_set(self.partitioning.partition())).first()
+        return [part for part in self.state.parts if part.period in periods]
 
-    def _write_periods(self, merged: DataFrame) -> tuple[list[Part], int]:
+    def _write_partitions(self, merged: DataFrame) -> tuple[list[Part], int]:
         folder = self._new_folder()
         observation = Observation()
         (
-            merged.withColumn("_period", self._period())
+            merged.withColumn("_period", self.partitioning.partition())
             .hint("rebalance", "_period")
             .observe(
                 observation,
@@ -87,11 +105,3 @@ class KeyedTable(PublishedTable):
         seen = observation.get
         parts = [Part(f"{folder}/_period={name}", period=name) for name in sorted(seen["periods"])]
         return parts, seen["new_keys"]
-
-    def _layout(self) -> str:
-        return f"{self.time_column}-{self.period}-"
-
-    def _period(self) -> Column:
-        day = F.to_date(self.time_column)
-        first_day = day if self.period == "day" else F.trunc(day, self.period)
-        return F.concat(F.lit(self._layout()), F.coalesce(first_day.cast("string"), F.lit("none")))
