@@ -1,8 +1,15 @@
-"""Groups of users who run a similar mix of statements, found by k-means."""
+"""Groups of users who run a similar mix of statements.
 
+k-means with few centres often settles in a poor local optimum. So Spark first finds several times
+as many clusters as there are groups, and their centres are then merged by Ward's method.
+"""
+
+from itertools import combinations
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailkeep.functions.measures import total
@@ -13,6 +20,7 @@ from trailkeep.sources.capture import Capture
 
 # The most used statement types get an axis each for clustering, and any others share one.
 _MAX_AXES = 200
+_CLUSTERS_PER_GROUP = 8
 
 
 def peer_groups(queries: DataFrame, groups: int = 5, seed: int = 0) -> DataFrame:
@@ -21,40 +29,61 @@ def peer_groups(queries: DataFrame, groups: int = 5, seed: int = 0) -> DataFrame
     A profile is the share of each statement type among the user's statements. Distances are exact
     over all types.
     """
-    shares = materialize(_shares(queries))
-    members = materialize(_cluster(shares, groups, seed))
-    return _with_distances(shares, members)
-
-
-def _shares(queries: DataFrame) -> DataFrame:
-    counts = (
+    counts = materialize(
         once_each(queries, "query_id", "user_name", "query_type")
         .dropna()
         .groupBy("user_name", "query_type")
         .agg(F.count("*").alias("statements"))
     )
-    totals = counts.groupBy("user_name").agg(F.sum("statements").alias("queries"))
-    shared = join_by_key(counts, totals, ["user_name"])
-    return shared.withColumn("share", F.col("statements") / F.col("queries")).drop("statements")
-
-
-def _cluster(shares: DataFrame, groups: int, seed: int) -> DataFrame:
-    weights = shares.groupBy("query_type").agg(F.sum("share").alias("weight"))
-    heaviest = weights.orderBy(F.desc("weight"), "query_type").take(_MAX_AXES)
-    types = [row.query_type for row in heaviest]
-    if not types:
-        return shares.select("user_name", F.lit(0).alias("peer_group"))
-    kind = F.col("query_type")
+    return _with_distances(counts, _cluster(counts, groups, seed))
+
+
+def _cluster(counts: DataFrame, groups: int, seed: int) -> DataFrame:
+    """Each user with their number of `queries` and their `peer_group`."""
+    by_use = counts.groupBy("query_type").count().orderBy(F.desc("count"), "query_type")
+    types = [row.query_type for row in by_use.take(_MAX_AXES)]
+    kind, queries = F.col("query_type"), F.sum("statements")
     axes = [*(kind == name for name in types), ~kind.isin(types)]
-    profile = array_to_vector(F.array(*(total(F.when(axis, F.col("share"))) for axis in axes)))
-    profiles = shares.groupBy("user_name").agg(profile.alias("features"))
-    model = KMeans(k=groups, seed=seed, tol=1e-3, predictionCol="peer_group").fit(profiles)
-    return model.transform(profiles).drop("features")
+    profile = F.array(*(total(F.when(axis, F.col("statements"))) / queries for axis in axes))
+    users = materialize(
+        counts.groupBy("user_name").agg(queries.alias("queries"), profile.alias("profile"))
+    )
+    group = _nearest(_centres(users, groups, seed)) if types else F.lit(0)
+    return users.select("user_name", "queries", group.alias("peer_group"))
+
+
+def _centres(users: DataFrame, groups: int, seed: int) -> list[np.ndarray]:
+    kmeans = KMeans(k=groups * _CLUSTERS_PER_GROUP, maxIter=3, seed=seed)
+    model = kmeans.fit(users.select(array_to_vector("profile").alias("features")))
+    found = zip(model.summary.clusterSizes, model.clusterCenters(), strict=False)
+    clusters = [(size, centre) for size, centre in found if size]
+
+    def added_spread(pair: tuple[int, int]) -> float:
+        (size, centre), (other_size, other_centre) = (clusters[index] for index in pair)
+        return size * other_size / (size + other_size) * np.sum((centre - other_centre) ** 2)
+
+    while len(clusters) > groups:
+        first, second = min(combinations(range(len(clusters)), 2), key=added_spread)
+        sizes, centres = zip(clusters[first], clusters.pop(second), strict=True)
+        clusters[first] = sum(sizes), np.average(centres, axis=0, weights=sizes)
+    return [centre for _, centre in clusters]
+
+
+def _nearest(centres: list[np.ndarray]) -> Column:
+    """The number of the centre that is closest to a user's `profile`."""
+
+    def squared_distance(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
+        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+
+    distances = F.transform(F.array(*map(F.lit, centres)), squared_distance)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _with_distances(shares: DataFrame, members: DataFrame) -> DataFrame:
+def _with_distances(counts: DataFrame, members: DataFrame) -> DataFrame:
     """The squared distance is |mean|^2 plus a term for each type that the user has run."""
-    grouped = join_by_key(shares, members, ["user_name"])
+    grouped = join_by_key(counts, members, ["user_name"])
+    grouped = grouped.withColumn("share", F.col("statements") / F.col("queries"))
     sizes = members.groupBy("peer_group").agg(F.count("*").alias("users"))
     sums = grouped.groupBy("peer_group", "query_type").agg(F.sum("share").alias("sum"))
     means = join_by_key(sums, sizes, ["peer_group"]).select(

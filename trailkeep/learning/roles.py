@@ -106,8 +106,9 @@ def role_proposal(
         .groupBy(*role, "entry_kind", "name")
         .agg(F.count("*").alias("uses"))
     )
+    usable = usable_roles(user_grants, role_grants)
     granted_now = (
-        join_fanning_out(usable_roles(user_grants, role_grants), select_grants(role_grants), ["role"])
+        join_fanning_out(usable, select_grants(role_grants), ["role"])
         .groupBy(F.lit("user").alias("entry_kind"), F.col("user_name").alias("name"))
         .agg(F.count_distinct("object_name").alias("objects_granted_now"))
     )

@@ -1,8 +1,8 @@
 """How long a statement should run, so that slow ones stand out.
 
 Running time is close to a power of the data read, times a factor for the kind of statement and one
-for the size of the warehouse. On a log scale that is a linear model, which ridge regression fits in
-one pass over the log.
+for the size of the warehouse. On a log scale that is a linear model. One pass over the log averages
+statements with nearly the same inputs, and a weighted ridge regression is fitted to the averages.
 """
 
 from dataclasses import dataclass
@@ -34,16 +34,13 @@ class RuntimeModel:
     @classmethod
     def fit(cls, statements: DataFrame) -> "RuntimeModel":
         """Learn from statements as `timed_statements` returns them."""
-        features = [value.alias(name) for name, value in _features().items()]
-        examples = statements.select(F.log1p("execution_time").alias("label"), *features)
-        examples, count = materialize_measuring(examples, F.count("*"))
+        examples, count = materialize_measuring(_examples(statements), F.count("*"))
         if not count:
             return cls(None)
-        numeric = [name for name in _features() if name != "_categories"]
         stages = [
             CountVectorizer(inputCol="_categories", outputCol="_flags", vocabSize=_MAX_CATEGORIES),
-            VectorAssembler(inputCols=["_flags", *numeric], outputCol="features"),
-            LinearRegression(solver="normal", regParam=1e-3, standardization=True),
+            VectorAssembler(inputCols=["_flags", *_measures()], outputCol="features"),
+            LinearRegression(solver="normal", regParam=1e-3, weightCol="weight"),
         ]
         return cls(Pipeline(stages=stages).fit(examples))
 
@@ -51,7 +48,8 @@ class RuntimeModel:
         """Add `predicted_ms`, which is never negative, to statements with any inputs."""
         if self.pipeline is None:
             return statements.withColumn("predicted_ms", F.lit(0.0))
-        scored = self.pipeline.transform(statements.withColumns(_features()))
+        features = {"_categories": _categories(), **_measures()}
+        scored = self.pipeline.transform(statements.withColumns(features))
         predicted = F.expm1(F.greatest("prediction", F.lit(0.0)))
         return scored.select(*statements.columns, predicted.alias("predicted_ms"))
 
@@ -66,15 +64,29 @@ def timed_statements(queries: DataFrame) -> DataFrame:
     return once_each(usable, "query_id", "start_time", "execution_time", *_INPUTS)
 
 
-def _features() -> dict[str, Column]:
+def _examples(statements: DataFrame) -> DataFrame:
+    """The mean inputs and `label` of the statements that agree in category and rounded measures."""
+    measures = _measures()
+    alike = statements.groupBy(_categories().alias("_categories"), *map(F.floor, measures.values()))
+    return alike.agg(
+        *(F.avg(value).alias(name) for name, value in measures.items()),
+        F.avg(F.log1p("execution_time")).alias("label"),
+        F.count("*").alias("weight"),
+    ).select("_categories", *measures, "label", "weight")
+
+
+def _categories() -> Column:
+    return F.array(
+        F.concat_ws("=", F.lit("type"), "query_type"),
+        F.concat_ws("=", F.lit("size"), "warehouse_size"),
+    )
+
+
+def _measures() -> dict[str, Column]:
     log_bytes = F.log1p(F.greatest("bytes_scanned", F.lit(0)))
     log_partitions = F.log1p(F.greatest("partitions_total", F.lit(0)))
     bytes_unknown = F.col("bytes_scanned").isNull().cast("double")
     return {
-        "_categories": F.array(
-            F.concat_ws("=", F.lit("type"), "query_type"),
-            F.concat_ws("=", F.lit("size"), "warehouse_size"),
-        ),
         "_log_bytes": log_bytes,
         "_log_partitions": log_partitions,
         "_scans": F.signum(log_bytes),

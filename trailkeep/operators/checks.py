@@ -2,26 +2,41 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.functions.times import micros_between, moment
+from trailkeep.operators.increments import ARCHIVED_AT
 
 
-def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The `failures`, that is nulls, of each `column_name`, all from one scan.
+def null_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row with the `column_name` of each null in the given columns.
 
     The filter reaches the Parquet reader, which skips every row group whose footer counts no null.
     """
-    is_null = [F.col(name).isNull() for name in columns]
-    counts = rows.where(reduce(or_, is_null, F.lit(False))).agg(
-        F.array(*map(F.lit, columns)).cast("array<string>").alias("column_name"),
-        F.array(*map(F.count_if, is_null)).cast("array<bigint>").alias("failures"),
+    any_null = " OR ".join(f"`{name}` IS NULL" for name in columns)
+    names = ", ".join(f"IF(`{name}` IS NULL, '{name}', NULL)" for name in columns)
+    return rows.where(any_null).selectExpr(f"explode(array_compact(array({names}))) AS column_name")
+
+
+def compare_batches(staged: DataFrame, mart: DataFrame) -> DataFrame:
+    """For each `archived_at`, the rows in either layer, and whether both hold the `same_rows`.
+
+    A batch is reduced to the sum of its rows' hashes, which depends on their values and repeats but
+    not on their order. So nothing is shuffled but one row per task and batch.
+    """
+    # Hashing skips nulls, so without these flags a value could move to a neighbouring null unseen.
+    hashed = ", ".join(f"`{name}`, `{name}` IS NULL" for name in staged.columns)
+    digest = f"CAST(xxhash64({hashed}) AS DECIMAL(28, 0))"
+    signed = staged.selectExpr(ARCHIVED_AT, "true AS is_staged", f"{digest} AS digest").union(
+        mart.to(staged.schema).selectExpr(ARCHIVED_AT, "false", f"-{digest}")
+    )
+    return signed.groupBy(ARCHIVED_AT).agg(
+        F.count_if("is_staged").alias("staging_rows"),
+        F.count_if(~F.col("is_staged")).alias("mart_rows"),
+        (F.sum("digest") == 0).alias("same_rows"),
     )
-    return counts.select(F.inline(F.arrays_zip("column_name", "failures")))
 
 
 def freshness(rows: DataFrame, loaded_at: str, now: datetime) -> DataFrame:

@@ -7,7 +7,7 @@ limit on depth, and stores each pass in the shared folder.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailkeep.operators.joins import join_by_key
+from trailkeep.operators.joins import join_by_key, join_fanning_out
 from trailkeep.session import materialize, materialize_measuring
 
 
@@ -22,7 +22,7 @@ def closure(edges: DataFrame) -> DataFrame:
     while deepest == reach:
         heads = paths.where(F.col("depth") == reach).select("source", F.col("target").alias("via"))
         longer = (
-            join_by_key(heads, paths.withColumnRenamed("source", "via"), ["via"])
+            join_fanning_out(heads, paths.withColumnRenamed("source", "via"), ["via"])
             .where(F.col("source") != F.col("target"))
             .select("source", "target", (F.col("depth") + reach).alias("depth"))
         )

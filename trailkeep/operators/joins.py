@@ -1,11 +1,15 @@
-"""An equi-join whose hot keys Spark can always split between tasks."""
+"""Equi-joins whose hot keys are split between tasks."""
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A task gets several pieces of hot keys, so that hashing them to tasks evens out.
+_PIECES_PER_TASK = 4
+
 
 def join_by_key(
     left: DataFrame,
@@ -14,7 +18,7 @@ def join_by_key(
     how: Literal["inner", "left", "semi", "anti"] = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join on the columns of `key`, which the result holds once.
+    """Join on the columns of `key`, which the result holds once. Hot keys belong on the left.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
     nothing downstream relies on the join's partitioning. A plain join to a side that was just
@@ -24,30 +28,65 @@ def join_by_key(
     No side is hinted. Spark broadcasts one only when it is below the session's size threshold.
     """
     if not nulls_match:
-        right = right.where(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
+        right = _with_whole_key(right, key)
     aliases = {name: f"_right_{name}" for name in key}
     same_key = " AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(same_key), how)
     return joined.drop(*aliases.values())
 
 
+def look_up(rows: DataFrame, log: DataFrame, id_column: str, *columns: str) -> DataFrame:
+    """Add `columns` from the row of a much larger `log` with the same id, or nulls if it has none.
+
+    The log's rows with one id must be copies. Only those that `rows` ask for are deduplicated.
+    """
+    wanted = rows.select(id_column).distinct()
+    found = join_by_key(log.select(id_column, *columns), wanted, [id_column], "semi").distinct()
+    return join_by_key(rows, found, [id_column], "left")
+
+
 def join_fanning_out(
-    left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_piece: int = 2_000_000
+    left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_task: int = 200_000
 ) -> DataFrame:
-    """An inner join for keys that match many rows on both sides, where every match is wanted.
+    """An inner join of distinct rows, where a key may match many on both sides and all are wanted.
 
     Such a key can be too small on the way in for Spark to see the skew, and still be huge on the
-    way out. So each key is salted into as many pieces as its result needs. Others aren't copied.
+    way out. So the matches are counted first, and the tasks are sized by them. A hot key has its
+    larger side salted into pieces and its smaller side copied to each. Both sides are read several
+    times, so they should be cheap to compute.
     """
+    left, right = _with_whole_key(left, key), _with_whole_key(right, key)
+    sizes = _count_matches(left, right, key)
+    (matches,) = sizes.agg(F.sum("_matches")).first()
+    if (matches or 0) <= rows_per_task:
+        return join_by_key(left, right, key)
+    most_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(math.ceil(matches / rows_per_task), most_tasks)
+    pieces = F.ceil(F.col("_matches") / matches * tasks * _PIECES_PER_TASK)
+    # Each hot key holds more than one piece's share, so there are fewer of them than pieces.
+    hot = F.broadcast(sizes.withColumn("_pieces", pieces).where(F.col("_pieces") > 1))
+    columns = [*left.columns, *(name for name in right.columns if name not in key)]
+    salted_key = [*key, "_salt"]
+    left = _salted(left, hot, key, F.col("_left_is_larger")).repartition(tasks, *salted_key)
+    right = _salted(right, hot, key, ~F.col("_left_is_larger")).repartition(tasks, *salted_key)
+    return left.join(right, salted_key).select(*columns)
+
+
+def _with_whole_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
+
+
+def _count_matches(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     sides = left.select(*key, F.lit(True).alias("_left")).union(right.select(*key, F.lit(False)))
     on_left, on_right = F.count_if("_left"), F.count_if(~F.col("_left"))
-    needed = F.least(F.ceil(on_left / rows_per_piece * on_right), on_left)
-    hot = sides.groupBy(*key).agg(needed.alias("_pieces")).where(F.col("_pieces") > 1)
-    pieces = F.coalesce("_pieces", F.lit(1))
-    salted = join_by_key(left, hot, key, "left").select(
-        *left.columns, F.pmod(F.xxhash64(*left.columns), pieces).alias("_salt")
-    )
-    copied = join_by_key(right, hot, key, "left").select(
-        *right.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
+    return sides.groupBy(*key).agg(
+        (on_left.cast("double") * on_right).alias("_matches"),
+        (on_left >= on_right).alias("_left_is_larger"),
     )
-    return join_by_key(salted, copied, [*key, "_salt"]).drop("_salt")
+
+
+def _salted(rows: DataFrame, hot: DataFrame, key: Sequence[str], is_larger: Column) -> DataFrame:
+    pieces = F.coalesce("_pieces", F.lit(1))
+    own_piece = F.array(F.pmod(F.xxhash64(*rows.columns), pieces))
+    salts = F.when(is_larger, own_piece).otherwise(F.sequence(F.lit(0), pieces - 1))
+    return rows.join(hot, list(key), "left").select(*rows.columns, F.explode(salts).alias("_salt"))

@@ -4,14 +4,13 @@ The jobs here work out the monthly archive with `Replay`, which writes no tables
 columns that a report needs. The functions on DataFrames serve stored archives just as well.
 """
 
-from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailkeep.functions.measures import total
-from trailkeep.functions.times import micros_between, moment
+from trailkeep.functions.times import moment
 from trailkeep.operators.increments import ARCHIVED_AT
 from trailkeep.operators.joins import join_by_key
 from trailkeep.operators.replay import Replay
@@ -19,7 +18,7 @@ from trailkeep.plans.models import TIME_COLUMNS
 from trailkeep.plans.schedule import MONTHLY_RUNS, QUARTER_END
 from trailkeep.session import for_each_log, in_parallel
 from trailkeep.sources import Source
-from trailkeep.sources.capture import VISIBLE_FROM, Capture
+from trailkeep.sources.capture import Capture
 from trailkeep.sources.logs import LOGS
 
 # Each link between logs: the log and column that point, then the log and column pointed at.
@@ -42,7 +41,8 @@ def marks_after_runs(replay: Replay) -> DataFrame:
         )
         for run_at, mark in zip(replay.runs, replay.marks, strict=True)
     ]
-    return replay.archived().agg(F.array(*runs).alias("runs")).select(F.inline("runs"))
+    at_marks = replay.archived().where(time.isin(*map(moment, replay.marks)))
+    return at_marks.agg(F.array(*runs).alias("runs")).select(F.inline("runs"))
 
 
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,30 +64,6 @@ def missed_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_log(spark, TIME_COLUMNS, lambda log: missed_rows(_monthly(capture, log)))
 
 
-def arrival_delays(history: DataFrame, time_column: str, accuracy: int = 10_000) -> DataFrame:
-    """How long after their time a log's rows showed up, with a rank error of 1 / `accuracy`."""
-    delay = micros_between(F.col(time_column), F.col(VISIBLE_FROM)) / 1e6
-    quantiles = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
-    summary = history.agg(
-        F.count(delay).alias("row_count"),
-        F.count_if(delay > timedelta(days=1).total_seconds()).alias("over_one_day"),
-        quantiles[0].alias("p50_seconds"),
-        quantiles[1].alias("p90_seconds"),
-        quantiles[2].alias("p99_seconds"),
-    )
-    return summary.where(F.col("row_count") > 0)
-
-
-def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late statements, accesses and logins show up, as a guide to choosing a look-back."""
-    capture = Capture(spark, data_dir)
-    return for_each_log(
-        spark,
-        ["query_history", "access_history", "login_history"],
-        lambda log: arrival_delays(capture.history(log), TIME_COLUMNS[log]),
-    )
-
-
 def stale_grants(archived: DataFrame, live: DataFrame) -> DataFrame:
     """Role grants that are archived only as active although the `live` source has revoked them."""
     grant = LOGS["grants_to_users"].key

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trailkeep.plans.models import MODELS
+from trailkeep.plans.quality import record_checks
 from trailkeep.plans.schedule import new_archive, run_schedule
 from trailkeep.sources.capture import Capture
 
@@ -11,7 +12,7 @@ def archive_monthly(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
     """Archive one log of the capture in `data_dir` through staging into its mart."""
     archive = new_archive(spark, MODELS[log])
     run_schedule(archive, Capture(spark, data_dir))
-    archive.record_checks()
+    record_checks(archive)
     return archive.read(log)
 
 

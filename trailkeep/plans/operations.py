@@ -32,20 +32,11 @@ def run_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_report(spark, outcomes).drop("status", "error")
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the whole archive, and report every not-null check of both layers."""
-    archive = new_archive(spark)
-    run_schedule(archive, Capture(spark, data_dir))
-    return archive.check()
-
-
 def freshness_report(
     spark: SparkSession, source: Source, now: datetime, logs: Iterable[str] = LOGS
 ) -> DataFrame:
     """How far each log that declares a load time lags behind `now`."""
     timed = [log for log in logs if LOGS[log].loaded_at]
-    if not timed:
-        raise ValueError("none of these logs declares a load time")
     return for_each_log(spark, timed, lambda log: freshness(source(log), LOGS[log].loaded_at, now))
 
 

@@ -19,6 +19,7 @@ _TIMES = {
     "grants_to_database_roles": "created_on",
     "warehouse_metering_history": "start_time",
 }
+_EVENT_LOGS = ("query_history", "access_history", "login_history")
 _DEPENDENCY = LOGS["object_dependencies"].columns
 _TAG = LOGS["tag_references"].columns
 
@@ -65,6 +66,21 @@ def _union(selects: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(f"({select})" for select in selects)
 
 
+def _runs(log: str, every: str) -> str:
+    """A subquery of each `run_at` of the quarter, and the `mark` that the runs before it left."""
+    return f"""(
+    WITH RECURSIVE runs (run_at, mark) AS (
+        SELECT TIMESTAMP '2024-01-01' + INTERVAL {every}, NULL::TIMESTAMP
+        UNION ALL
+        SELECT run_at + INTERVAL {every}, coalesce(max({_TIMES[log]}), mark, TIMESTAMP '1900-01-01')
+        FROM runs LEFT JOIN {log} ON {_shows("run_at")} AND (mark IS NULL OR {_TIMES[log]} > mark)
+        WHERE run_at < {APRIL}
+        GROUP BY run_at, mark
+    )
+    FROM runs
+)"""
+
+
 def _newest(log: str, lookback: str, key: str, kept: str = "true") -> str:
     """Per key the row of the latest run, and of several such rows the greatest."""
     greatest = ", ".join(f"{name} DESC NULLS LAST" for name in LOGS[log].columns)
@@ -191,17 +207,8 @@ WHERE event_id NOT IN (SELECT event_id FROM archived)
 """
 
 LOGINS_ARCHIVED_DAILY = f"""
-WITH RECURSIVE runs (run_at, mark) AS (
-    SELECT TIMESTAMP '2024-01-02', NULL::TIMESTAMP
-    UNION ALL
-    SELECT run_at + INTERVAL 1 DAY, coalesce(max(event_timestamp), mark, TIMESTAMP '1900-01-01')
-    FROM runs
-    LEFT JOIN login_history ON {_shows("run_at")} AND (mark IS NULL OR event_timestamp > mark)
-    WHERE run_at < {APRIL}
-    GROUP BY run_at, mark
-)
 SELECT event_id, event_timestamp, user_name, is_success, run_at AS archived_at
-FROM runs
+FROM {_runs("login_history", "1 DAY")}
 JOIN login_history ON {_shows("run_at")} AND (mark IS NULL OR event_timestamp > mark)
 """
 
@@ -322,3 +329,43 @@ LEFT JOIN (SELECT DISTINCT {target_column} AS target FROM {staged(target_log)})
         ("session_to_login", "sessions", "login_event_id", "login_history", "event_id"),
     )
 )
+
+MATCHING_BATCHES = _union(
+    f"""
+SELECT '{log}' AS log_name, archived_at, count(*) AS staging_rows, count(*) AS mart_rows,
+    true AS same_rows
+FROM {staged(log)}
+GROUP BY archived_at
+"""
+    for log in LOGS
+)
+
+LOOKBACK_EFFECTS = _union(
+    f"""
+WITH {log} AS MATERIALIZED (
+    SELECT row_number() OVER () AS line, {_TIMES[log]}, visible_from, visible_to FROM {log}
+), taken AS {staged(log, lookback=f"{hours} HOURS")}
+SELECT '{log}' AS log_name, {hours} AS lookback_hours,
+    count(DISTINCT line) - (SELECT count(*) FROM {staged(log)}) AS recovered_rows,
+    (
+        SELECT count({_TIMES[log]}) FROM {log}
+        WHERE ({" OR ".join(map(_shows, RUNS))}) AND line NOT IN (SELECT line FROM taken)
+    ) AS missed_rows,
+    count(*) - count(DISTINCT line) AS repeated_rows
+FROM taken
+"""
+    for log in _EVENT_LOGS
+    for hours in (0, 1, 6, 24, 72)
+)
+
+SCHEDULE_EFFECTS = _union(
+    f"""
+WITH schedule AS MATERIALIZED {_runs(log, every)}
+SELECT '{log}' AS log_name, '{name}' AS schedule, (SELECT count(*)::INT FROM schedule) AS runs,
+    count(*) FILTER (mark IS NULL OR {_TIMES[log]} > mark) AS archived_rows,
+    count(DISTINCT line) - archived_rows AS missed_rows
+FROM (SELECT *, row_number() OVER () AS line FROM {log}) JOIN schedule ON {_shows("run_at")}
+"""
+    for log in _EVENT_LOGS
+    for name, every in (("daily", "1 DAY"), ("weekly", "7 DAYS"), ("monthly", "1 MONTH"))
+)

@@ -17,6 +17,7 @@ MONTHLY_RUNS = MONTH_STARTS[1:]
 DAILY_RUNS = tuple(
     QUARTER_START + timedelta(days=day + 1) for day in range((QUARTER_END - QUARTER_START).days)
 )
+WEEKLY_RUNS = DAILY_RUNS[6::7]
 
 
 def new_archive(spark: SparkSession, *models: Model) -> Archive:

@@ -14,6 +14,7 @@ from trailkeep.operators.periods import with_coverage
 from trailkeep.operators.versions import once_each
 from trailkeep.plans.schedule import MONTH_STARTS
 from trailkeep.reports.access import objects_read
+from trailkeep.session import materialize
 from trailkeep.sources.capture import Capture
 
 _ROLE_KINDS = ("ROLE", "DATABASE_ROLE")
@@ -130,9 +131,9 @@ def usable_roles(user_grants: DataFrame, role_grants: DataFrame) -> DataFrame:
     """Each `user_name` with each `role` that they hold or inherit, and the fewest `hops` to it."""
     held = held_roles(user_grants)
     inheritance = inherited_roles(role_grants).withColumnRenamed("role_name", "role")
-    inherited = join_by_key(held, inheritance, ["role"]).drop("role")
+    inherited = join_fanning_out(held, inheritance, ["role"]).drop("role")
     both = held.withColumn("hops", F.lit(0)).union(inherited)
-    return both.groupBy("user_name", "role").agg(F.min("hops").alias("hops"))
+    return materialize(both.groupBy("user_name", "role").agg(F.min("hops").alias("hops")))
 
 
 def effective_privileges(user_grants: DataFrame, role_grants: DataFrame) -> DataFrame:

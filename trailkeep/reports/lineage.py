@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from trailkeep.functions.measures import total
 from trailkeep.operators.graph import closure, components, distances
-from trailkeep.operators.joins import join_by_key
-from trailkeep.operators.versions import once_each
+from trailkeep.operators.joins import join_by_key, look_up
 from trailkeep.reports.access import PERSONAL_DATA, tagged_columns
 from trailkeep.sources.capture import Capture
 
@@ -92,14 +91,14 @@ def _dependency_edges(dependencies: DataFrame) -> DataFrame:
 def call_trees(accesses: DataFrame, queries: DataFrame) -> DataFrame:
     """For each calling statement: how many ran below it, on how many levels, for how long."""
     calls = accesses.select("parent_query_id", "query_id").toDF("source", "target")
-    durations = once_each(queries, "query_id", "total_elapsed_time").toDF("target", "elapsed")
+    below = closure(calls).toDF("caller", "query_id", "depth")
     return (
-        join_by_key(closure(calls), durations, ["target"], "left")
-        .groupBy(F.col("source").alias("query_id"))
+        look_up(below, queries, "query_id", "total_elapsed_time")
+        .groupBy(F.col("caller").alias("query_id"))
         .agg(
             F.count("*").alias("descendants"),
             F.max("depth").alias("levels"),
-            total("elapsed").alias("descendant_elapsed_ms"),
+            total("total_elapsed_time").alias("descendant_elapsed_ms"),
         )
     )
 

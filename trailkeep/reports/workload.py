@@ -41,15 +41,11 @@ def query_workload_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shape_costs(queries: DataFrame) -> DataFrame:
-    """Statements, users and running time per shape. Texts are reduced before any shuffle."""
+    """Statements, users and running time per shape, with one statement as an example."""
     text = F.col("query_text")
     statements = once_each(
-        queries.where(text.isNotNull()),
-        "query_id",
-        statement_shape(text).alias("shape"),
-        "user_name",
-        "total_elapsed_time",
-    )
+        queries.where(text.isNotNull()), "query_id", text, "user_name", "total_elapsed_time"
+    ).withColumn("shape", statement_shape(text))
     return statements.groupBy("shape").agg(
         F.count("*").alias("queries"),
         F.count_distinct("user_name").alias("users"),

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any, TypeVar
@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Tracing each expression back to its Python line makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -78,9 +80,11 @@ def in_parallel(
 
 
 def for_each_log(
-    spark: SparkSession, logs: Iterable[str], report: Callable[[str], DataFrame]
+    spark: SparkSession, logs: Collection[str], report: Callable[[str], DataFrame]
 ) -> DataFrame:
     """The same report on several logs as one DataFrame, with `log_name` as its first column."""
+    if not logs:
+        raise ValueError("the report applies to none of the chosen logs")
 
     def labelled(log: str) -> DataFrame:
         return report(log).select(F.lit(log).alias("log_name"), "*")

@@ -7,6 +7,7 @@ quoted one is the empty string.
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailkeep.sources import Source
 from trailkeep.sources.logs import LOGS
@@ -47,6 +48,8 @@ def unloaded_source(spark: SparkSession, folder: str) -> Source:
             # other value, the empty string too, from being taken for null.
             nullValue=uuid.uuid4().hex,
         )
-        return reader.csv(f"{folder}/{log}")
+        # Counting keeps filters out of the parser, which would skip a record without checking it.
+        records = F.count("*").alias("records")
+        return reader.csv(f"{folder}/{log}").observe(f"{log}-{uuid.uuid4().hex}", records)
 
     return read

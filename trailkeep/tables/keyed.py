@@ -15,6 +15,9 @@ from trailkeep.tables.table import Table
 
 Period = Literal["day", "week", "month", "year"]
 
+# Up to this many partitions, every task writes a file to each. More are worth a second shuffle.
+_FEW_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -60,7 +63,8 @@ class KeyedTable(Table):
         if not all(part.period.startswith(self.partitioning.prefix) for part in self.state.parts):
             raise ValueError(f"{self.path} must be rebuilt to change its partitioning")
         rows = self._conform(rows)
-        touched = self._touched_parts(rows)
+        periods = self._touched_periods(rows)
+        touched = [part for part in self.state.parts if part.period in periods]
         candidates = rows.withColumn("_stored", F.lit(False))
         if touched:
             stored = self._read(touched).withColumn("_stored", F.lit(True))
@@ -68,40 +72,33 @@ class KeyedTable(Table):
         others = [name for name in rows.columns if name != version and name not in self.key]
         merged = greatest_per_key(
             candidates, self.key, [version, *others], F.bool_or("_stored").alias("_stored")
-        )
+        ).withColumn("_period", self.partitioning.partition())
+        if len(periods) > _FEW_PARTITIONS:
+            merged = merged.hint("rebalance", "_period")
         written, new_keys = self._write_partitions(merged)
-        kept = [part for part in self.state.parts if part not in touched]
+        kept = [part for part in self.state.parts if part.period not in periods]
         self._record(rows.schema, [*kept, *written], self.state.rows + new_keys, run_at)
         return new_keys
 
-    def _touched_parts(self, rows: DataFrame) -> list[Part]:
-        """The stored partitions that `rows` fall into, or that hold one of their keys."""
-        if not self.state.parts:
-            return []
+    def _touched_periods(self, rows: DataFrame) -> set[str]:
+        """The partitions that `rows` fall into, or that hold one of their keys."""
         time_column = self.partitioning.time_column
         times = rows.select(time_column)
-        if not self.partitioning.fixed and time_column not in self.key:
+        keys_can_move = not self.partitioning.fixed and time_column not in self.key
+        if self.state.parts and keys_can_move:
             keys = rows.select(*self.key).distinct()
             replaced = join_by_key(self.read(), keys, self.key, "semi", nulls_match=True)
             times = times.union(replaced.select(time_column))
-        (periods,) = times.agg(F.collect_set(self.partitioning.partition())).first()
-        return [part for part in self.state.parts if part.period in periods]
+        return set(times.agg(F.collect_set(self.partitioning.partition())).first()[0])
 
     def _write_partitions(self, merged: DataFrame) -> tuple[list[Part], int]:
-        folder = self._new_folder()
-        observation = Observation()
-        (
-            merged.withColumn("_period", self.partitioning.partition())
-            .hint("rebalance", "_period")
-            .observe(
-                observation,
-                F.collect_set("_period").alias("periods"),
-                F.count_if(~F.col("_stored")).alias("new_keys"),
-            )
-            .drop("_stored")
-            .write.partitionBy("_period")
-            .parquet(f"{self.path}/{folder}")
+        folder, observation = self._new_folder(), Observation()
+        observed = merged.observe(
+            observation,
+            F.collect_set("_period").alias("periods"),
+            F.count_if(~F.col("_stored")).alias("new_keys"),
         )
+        observed.drop("_stored").write.partitionBy("_period").parquet(f"{self.path}/{folder}")
         seen = observation.get
         parts = [Part(f"{folder}/_period={name}", period=name) for name in sorted(seen["periods"])]
         return parts, seen["new_keys"]
