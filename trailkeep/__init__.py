@@ -2,6 +2,7 @@
 
 from trailkeep.plans.archive import LAYERS, MART, STAGING, Archive, Outcome
 from trailkeep.plans.models import MODELS, Model
+from trailkeep.plans.quality import not_null_checks
 from trailkeep.session import build_session
 from trailkeep.sources import catalog_source
 from trailkeep.sources.capture import Capture
@@ -17,4 +18,5 @@ __all__ = [
     "Outcome",
     "build_session",
     "catalog_source",
+    "not_null_checks",
 ]

@@ -7,7 +7,7 @@ with them.
 STATEMENTS = "(SELECT DISTINCT ON (query_id) * FROM query_history)"
 LOGINS = "(SELECT DISTINCT ON (event_id) * FROM login_history)"
 
-_METERED_HOURS = """(
+METERED_HOURS = """(
     FROM warehouse_metering_history
     WHERE warehouse_id IS NOT NULL AND start_time IS NOT NULL
     QUALIFY row_number() OVER (
@@ -172,7 +172,7 @@ SELECT
     warehouse_id, usage_day, count(*) AS hour_count, coalesce(sum(credits_used), 0) AS credits,
     coalesce(sum(credits_attributed_compute_queries), 0) AS query_credits,
     query_credits / nullif(credits, 0) AS query_share
-FROM (SELECT *, start_time::DATE AS usage_day FROM {_METERED_HOURS})
+FROM (SELECT *, start_time::DATE AS usage_day FROM {METERED_HOURS})
 GROUP BY ROLLUP (warehouse_id, usage_day)
 """
 
@@ -184,7 +184,7 @@ WITH claims AS (
             greatest(statements.start_time, hours.start_time),
             least(statements.end_time, hours.start_time + INTERVAL 1 HOUR)
         ) AS overlap
-    FROM {_METERED_HOURS} AS hours
+    FROM {METERED_HOURS} AS hours
     LEFT JOIN (FROM {STATEMENTS} WHERE end_time > start_time) AS statements
         ON statements.warehouse_id = hours.warehouse_id
         AND statements.start_time < hours.start_time + INTERVAL 1 HOUR

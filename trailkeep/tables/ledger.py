@@ -62,7 +62,7 @@ class Ledger:
     """Numbered entries in a `folder` of any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
+        self.folder = folder
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -81,7 +81,7 @@ class Ledger:
             stream.write(entry.to_json().encode())
         final = self._path(f"{entry.number:010d}.json")
         if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"another job has added entry {entry.number} to {self._folder}")
+            raise FileExistsError(f"another job has added entry {entry.number} to {self.folder}")
 
     def _path(self, name: str):
-        return self._hadoop_path(f"{self._folder}/{name}")
+        return self._hadoop_path(f"{self.folder}/{name}")
