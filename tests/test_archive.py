@@ -28,7 +28,8 @@ def showing(spark):
     """A source that shows sessions, given as id, time of creation and optionally whether open."""
 
     def source(*sessions):
-        rows = [dict(zip(("session_id", "created_on", "is_open"), row, strict=False)) for row in sessions]
+        names = ("session_id", "created_on", "is_open")
+        rows = [dict(zip(names, row, strict=False)) for row in sessions]
         return lambda log: log_rows(spark, log, rows if log == "sessions" else [{}])
 
     return source
@@ -36,7 +37,8 @@ def showing(spark):
 
 def run(archive, source, run_at, **options):
     """The rows that a run added to each layer."""
-    return [outcome.rows_added for outcome in require_success(archive.run(source, run_at, **options))]
+    outcomes = require_success(archive.run(source, run_at, **options))
+    return [outcome.rows_added for outcome in outcomes]
 
 
 def stamps(archive, layer=MART):

@@ -66,7 +66,7 @@ def test_mark_needs_a_timestamp(spark):
 def test_unseen_rows_keep_their_copies(spark, nulls_match, expected):
     schema = "id int, value string"
     archived = small_frame(spark, [(1, "a"), (2, None), (2, None)], schema)
-    source = small_frame(spark, [(1, "a"), (1, "a"), (1, "A"), (1, "A"), (2, None), (2, "")], schema)
+    source = small_frame(spark, [(1, "a"), (1, "A")] * 2 + [(2, None), (2, "")], schema)
     assert bag(unseen(source, archived, ["id", "value"], nulls_match)) == expected
 
 

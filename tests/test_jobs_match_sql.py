@@ -1,5 +1,7 @@
 """Every job with an exact result, compared with its plain SQL on logs full of odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -71,27 +73,37 @@ SQL = {
     credits.user_credit_attribution: reports_sql.CREDITS_PER_USER,
 }
 
+# These also run on logs without any rows, where aggregates yield nulls and loops get no work.
+JOBS_ON_EMPTY_LOGS = [
+    monthly.archive_tag_references,
+    marts.dedup_mart_sessions,
+    completeness.high_water_marks,
+    completeness.archive_link_gaps,
+    activity.user_activity_timeline,
+    credits.warehouse_credit_rollup,
+    credits.user_credit_attribution,
+    grants.effective_user_privileges,
+    lineage.dependency_groups,
+    lineage.personal_data_spread,
+]
+CASES = [(job, "odd") for job in SQL] + [(job, "empty") for job in JOBS_ON_EMPTY_LOGS]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_logs, empty_logs):
+    """Starts the selected cases side by side, as each alone leaves most of the cores idle."""
+    folders = {"odd": odd_logs, "empty": empty_logs}
+
+    def compare(job, logs):
+        assert_matches_sql(job(spark, folders[logs]), folders[logs], SQL[job])
 
-@pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, odd_logs, job):
-    assert_matches_sql(job(spark, odd_logs), odd_logs, SQL[job])
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        monthly.archive_tag_references,
-        marts.dedup_mart_sessions,
-        completeness.high_water_marks,
-        completeness.archive_link_gaps,
-        activity.user_activity_timeline,
-        credits.warehouse_credit_rollup,
-        credits.user_credit_attribution,
-        grants.effective_user_privileges,
-        lineage.dependency_groups,
-        lineage.personal_data_spread,
-    ],
-    ids=lambda job: job.__name__,
-)
-def test_job_matches_its_sql_on_empty_logs(spark, empty_logs, job):
-    assert_matches_sql(job(spark, empty_logs), empty_logs, SQL[job])
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[0].__name__}-{case[1]}")
+def test_job_matches_its_sql(comparisons, case):
+    comparisons[case].result()

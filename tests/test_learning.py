@@ -42,8 +42,8 @@ def test_forecast_beats_each_warehouses_mean(spark, logs):
     assert len(days) == len(found) == len(expected)
     assert np.allclose(days.actual_credits, days.credits)
     assert (days.forecast_credits >= 0).all()
-    error, naive_error = (abs(days[name] - days.credits).sum() for name in ("forecast_credits", "mean"))
-    assert error <= 0.95 * naive_error
+    error = abs(days.forecast_credits - days.credits).sum()
+    assert error <= 0.95 * abs(days["mean"] - days.credits).sum()
 
 
 def test_forecast_follows_the_week_and_ignores_spikes_and_the_future(spark):
@@ -69,7 +69,8 @@ def test_predicted_running_times_halve_the_error_of_the_mean(spark, logs):
     assert len(held_out) == len(found) == known.held_out.sum()
     assert held_out.predicted_ms.between(0, np.inf, inclusive="left").all()
     assert held_out.groupby("inputs").predicted_ms.nunique().max() == 1
-    actual, mean = np.log1p(held_out.execution_time), np.log1p(known[~known.held_out].execution_time).mean()
+    actual = np.log1p(held_out.execution_time)
+    mean = np.log1p(known[~known.held_out].execution_time).mean()
     error = np.linalg.norm(np.log1p(held_out.predicted_ms) - actual)
     assert error <= 0.5 * np.linalg.norm(mean - actual)
 

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import accumulate
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,9 +89,9 @@ def test_running_totals_cross_the_slices_of_a_hot_key(spark):
         record=Running(F.max, F.col("value"), include_current=False),
     )
     expected = [
-        (key, n, *row)
+        (key, n, own[n], sum(own[: n + 1]), max(own[:n], default=None))
         for key, own in values.items()
-        for n, row in enumerate(zip(own, accumulate(own), [None, *accumulate(own[:-1], max)], strict=True))
+        for n in range(len(own))
     ]
     assert bag(result) == Counter(expected)
     assert largest_share(result) < 0.5
@@ -101,7 +101,7 @@ def test_running_totals_cross_the_slices_of_a_hot_key(spark):
 def test_coverage_matches_a_range_join(spark):
     chance = random.Random(3)
     bounds = [None, *range(30)]
-    periods = [(chance.randrange(12), chance.choice(bounds), chance.choice(bounds)) for _ in range(40)]
+    periods = [(chance.randrange(12), *chance.choices(bounds, k=2)) for _ in range(40)]
     events = [(key, time) for key in range(14) for time in range(30)]
     result = with_coverage(
         small_frame(spark, events, "key int, time int"),
@@ -125,7 +125,7 @@ def tangled_edges(chain_length):
     """A shuffled chain, a hub, random edges with cycles, a loop, repeats and null ends."""
     chance = random.Random(4)
     chain = chance.sample(range(100, 200), chain_length + 1)
-    edges = list(zip(chain, chain[1:], strict=False))
+    edges = list(pairwise(chain))
     edges += [(299, leaf) for leaf in range(200, 240)]
     edges += [(chance.randrange(30), chance.randrange(30)) for _ in range(35)]
     return [*edges, *edges[:9], (1, 2), (2, 1), (400, 400), (None, 500), (501, None)]
@@ -187,7 +187,8 @@ def test_replay_equals_running_the_schedule(spark, first_run):
         staged += [
             (number, time, run)
             for number, time, shows, hides in history
-            if shows <= run < (hides or datetime.max) and (run == first_run or (time or mark) > mark)
+            if shows <= run < (hides or datetime.max)
+            and (run == first_run or (time is not None and time > mark))
         ]
 
     schema = "id int, time timestamp_ntz, visible_from timestamp_ntz, visible_to timestamp_ntz"

@@ -32,9 +32,10 @@ def logins(spark, attempts):
 
 def statements(spark, spans):
     """Statements on one warehouse, each given as user, start and end, and each delivered twice."""
+    names = ("user_name", "start_time", "end_time")
     rows = [
-        {"query_id": str(n), "warehouse_id": 1, "user_name": user, "start_time": start, "end_time": end}
-        for n, (user, start, end) in enumerate(spans)
+        dict(zip(names, span, strict=True), query_id=str(n), warehouse_id=1)
+        for n, span in enumerate(spans)
     ]
     return log_rows(spark, "query_history", rows * 2)
 
@@ -49,10 +50,11 @@ def assert_quantiles(estimates, values, levels, tolerance):
 
 def test_bursts_match_a_walk_through_each_users_attempts(spark):
     chance, gap = random.Random(9), timedelta(minutes=10)
+    nudges = [MICROSECOND * count for count in (-1, 0, 0, 0, 1)]
     attempts = [
         (
             chance.choice("ABCDEFGH"),
-            day(1) + gap / 2 * chance.randrange(150) + MICROSECOND * chance.choice([-1, 0, 0, 0, 1]),
+            day(1) + gap / 2 * chance.randrange(150) + chance.choice(nudges),
             chance.choice(["NO", "NO", "NO", "YES", None]),
             chance.choice(["x", "y", "z", None]),
         )
@@ -82,7 +84,7 @@ def test_addresses_first_seen_together_do_not_count_each_other(spark):
 
 
 def test_events_of_one_instant_are_ordered_by_kind_and_then_as_text(spark):
-    sessions = [{"session_id": number, "user_name": "A", "created_on": day(1)} for number in (9, 10)]
+    sessions = [{"session_id": n, "user_name": "A", "created_on": day(1)} for n in (9, 10)]
     events = timeline(
         logins(spark, [("A", day(1), "YES", None)]),
         log_rows(spark, "sessions", sessions),
@@ -105,7 +107,7 @@ def test_load_includes_earlier_days_and_excludes_a_statement_that_just_ended(spa
 
 def test_credits_are_split_by_overlap_also_in_hours_off_the_clock(spark):
     chance, hour = random.Random(10), timedelta(hours=1)
-    hours = {day(1) + hour / 3 * third: chance.choice([None, 1.0, 2.5]) for third in range(0, 99, 2)}
+    hours = {day(1) + hour / 3 * n: chance.choice([None, 1.0, 2.5]) for n in range(0, 99, 2)}
     starts = [day(1) + hour / 6 * chance.randrange(170) for _ in range(20)]
     spans = [
         (chance.choice([*"ABCDE", None]), start, start + hour / 6 * chance.randrange(-1, 14))
@@ -114,7 +116,8 @@ def test_credits_are_split_by_overlap_also_in_hours_off_the_clock(spark):
     spans.append(("since ever", datetime(1900, 1, 1), day(1, 1)))
     expected = defaultdict(float)
     for begin, credits in hours.items():
-        overlaps = [(user, min(end, begin + hour) - max(start, begin)) for user, start, end in spans]
+        finish = begin + hour
+        overlaps = [(user, min(end, finish) - max(start, begin)) for user, start, end in spans]
         claims = [claim for claim in overlaps if claim[1] > timedelta()] or [(None, hour)]
         busy = sum((overlap for _, overlap in claims), timedelta())
         for user, overlap in claims:

@@ -45,7 +45,8 @@ def test_a_plain_export_shows_all_its_rows(spark, tmp_path):
 
 def test_unloaded_values_come_back_unchanged(spark, tmp_path):
     # The texts are made up from everything that tends to break CSV.
-    pieces = ['"', "\\", ",", "\n", "\r\n", "\r", " ", "\t", "#", "'", "a", "é", "😀", "\0", "﻿"]
+    pieces = ['"', "\\", ",", "\n", "\r\n", "\r", " ", "\t", "#", "'", "a", "é", "😀", "\0"]
+    pieces.append("\N{ZERO WIDTH NO-BREAK SPACE}")
     chance = random.Random(7)
     texts = [None, "", "null", "\\N", "007", '""', "x" * 300_000, *pieces]
     texts += ["".join(chance.choices(pieces, k=chance.randrange(2, 6))) for _ in range(2000)]

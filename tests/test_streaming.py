@@ -84,7 +84,8 @@ def test_copies_of_a_login_are_dropped_however_far_apart(spark, landing):
 
 
 def test_null_tags_equal_only_each_other(spark, landing):
-    log, values = "tag_references", [None, "", "null", "é", "é", "É"]
+    log = "tag_references"
+    values = [None, "", "null", "é", "É", "e\N{COMBINING ACUTE ACCENT}"]
     for batch in (values[:2] * 2, values):
         landing.deliver(log, [{"tag_value": value} for value in batch])
     landing.drain(partial(keep_distinct, log=log, path=landing.target), log)
@@ -126,7 +127,8 @@ def test_late_attempts_revise_the_alerts(spark, landing):
         for number in range(160)
     ]
     in_time = sorted(attempts[:130], key=lambda attempt: attempt["event_timestamp"])
-    for batch in (in_time[:70], in_time[70:], [{"event_id": 999, "is_success": "NO"}], attempts[120:]):
+    timeless = {"event_id": 999, "is_success": "NO"}
+    for batch in (in_time[:70], in_time[70:], [timeless], attempts[120:]):
         landing.deliver("login_history", batch)
     job = FailedLoginAlerts(landing.target)
     landing.crash(job.watch, "login_history", after_writing="failures")
