@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trailkeep.session import small_frame
@@ -39,6 +40,12 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(row[0] if len(row) == 1 else tuple(row) for row in collected)
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task yields."""
+    per_task = bag(rows.select(F.spark_partition_id()))
+    return max(per_task.values()) / per_task.total()
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run the query, and return the plan on which adaptive execution settled."""
     rows.collect()

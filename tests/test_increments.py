@@ -4,7 +4,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from tests.support import bag, day
+from tests.support import bag, day, largest_share
 from trailkeep.functions.times import MICROSECOND
 from trailkeep.operators.increments import (
     DEFAULT_MARK,
@@ -13,6 +13,7 @@ from trailkeep.operators.increments import (
     project,
     stamp,
     unseen,
+    unseen_keys,
 )
 from trailkeep.session import small_frame
 
@@ -67,7 +68,21 @@ def test_unseen_rows_keep_their_copies(spark, nulls_match, expected):
     schema = "id int, value string"
     archived = small_frame(spark, [(1, "a"), (2, None), (2, None)], schema)
     source = small_frame(spark, [(1, "a"), (1, "A")] * 2 + [(2, None), (2, "")], schema)
-    assert bag(unseen(source, archived, ["id", "value"], nulls_match)) == expected
+    assert bag(unseen(source, archived, nulls_match)) == expected
+
+
+def test_an_unseen_row_with_very_many_copies_is_spread_over_tasks(spark):
+    source = spark.range(300_000).selectExpr("IF(id <= 100000, 7, id) AS id")
+    new_rows = unseen(source, spark.range(100_000, 299_999), nulls_match=True)
+    assert bag(new_rows.groupBy("id").count()) == {(7, 100_001): 1, (299_999, 1): 1}
+    assert largest_share(new_rows) < 0.25
+
+
+def test_each_unseen_key_comes_once(spark):
+    schema = "id int, value string"
+    archived = small_frame(spark, [(1, "old"), (None, "old")], schema)
+    source = small_frame(spark, [(1, "new"), (None, "new"), (2, "new"), (2, "new")], schema)
+    assert bag(unseen_keys(source, archived, ["id"])) == {(2, "new"): 1}
 
 
 def test_stamp_is_one_utc_value_in_the_last_column(spark, configure):

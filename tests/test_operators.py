@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, day, final_plan
+from tests.support import bag, day, final_plan, largest_share
 from trailkeep.operators.graph import closure, components, distances
 from trailkeep.operators.increments import DEFAULT_MARK
 from trailkeep.operators.joins import join_by_key, join_fanning_out, look_up
@@ -20,12 +20,6 @@ from trailkeep.session import small_frame
 EDGES = "source int, target int"
 
 
-def largest_share(rows):
-    """The share of the rows that the busiest task yields."""
-    per_task = bag(rows.select(F.spark_partition_id()))
-    return max(per_task.values()) / per_task.total()
-
-
 @pytest.mark.parametrize(
     ("how", "nulls_match", "expected"),
     [

@@ -9,6 +9,8 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from trailkeep.functions.times import moment
 from trailkeep.operators.joins import join_by_key
+from trailkeep.operators.versions import repeat
+from trailkeep.session import materialize
 
 ARCHIVED_AT = "archived_at"
 
@@ -42,15 +44,39 @@ def above_mark(
     return source.where(F.col(time_column) > moment((mark or DEFAULT_MARK) - lookback, data_type))
 
 
-def unseen(
-    source: DataFrame, archived: DataFrame, key: Sequence[str], nulls_match: bool
-) -> DataFrame:
-    """The source rows that equal no archived row in the columns of `key`.
+def unseen(source: DataFrame, archived: DataFrame, nulls_match: bool) -> DataFrame:
+    """The source rows that no archived row equals in all the source's columns, with their copies.
+
+    Unless `nulls_match`, a row that holds a null equals nothing and is unseen every time. A column
+    that the archive lacks counts as null there.
+
+    This is an anti-join, written as one aggregate over both sides. That way each side is shuffled
+    once, and a row with very many copies travels as a count.
+    """
+    return repeat(_count_unseen(source, archived, nulls_match), "_copies")
+
+
+def unseen_keys(source: DataFrame, archived: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One source row for each key that the archive lacks. Null equals null.
 
-    Copies of an unseen row all stay. Unless `nulls_match`, a row with a null in its key equals
-    nothing and is unseen every time.
+    The missing keys are stored first. While they are few, the wide source rows need no shuffle.
     """
-    return join_by_key(source, archived.select(*key).distinct(), key, "anti", nulls_match)
+    missing = materialize(_count_unseen(source.select(*key), archived, nulls_match=True))
+    return join_by_key(source, missing, key, "semi", nulls_match=True).dropDuplicates(list(key))
+
+
+def _count_unseen(source: DataFrame, archived: DataFrame, nulls_match: bool) -> DataFrame:
+    archived = archived.to(source.schema.toNullable())
+    if not nulls_match:
+        archived = archived.dropna()
+    return (
+        source.withColumn("_seen", F.lit(False))
+        .union(archived.withColumn("_seen", F.lit(True)))
+        .groupBy(*source.columns)
+        .agg(F.count("*").alias("_copies"), F.bool_or("_seen").alias("_seen"))
+        .where(~F.col("_seen"))
+        .drop("_seen")
+    )
 
 
 def stamp(rows: DataFrame, run_at: datetime) -> DataFrame:

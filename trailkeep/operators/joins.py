@@ -7,6 +7,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailkeep.session import shuffle_tasks
+
 # A task gets several pieces of hot keys, so that hashing them to tasks evens out.
 _PIECES_PER_TASK = 4
 
@@ -38,11 +40,17 @@ def join_by_key(
 def look_up(rows: DataFrame, log: DataFrame, id_column: str, *columns: str) -> DataFrame:
     """Add `columns` from the row of a much larger `log` with the same id, or nulls if it has none.
 
-    The log's rows with one id must be copies. Only those that `rows` ask for are deduplicated.
+    The log's rows with one id must be copies. One aggregate both merges them and tells which ids
+    are wanted, so only those go on to the join.
     """
-    wanted = rows.select(id_column).distinct()
-    found = join_by_key(log.select(id_column, *columns), wanted, [id_column], "semi").distinct()
-    return join_by_key(rows, found, [id_column], "left")
+    wanted = rows.select(id_column, F.lit(True).alias("_wanted"))
+    found = (
+        wanted.unionByName(log.select(id_column, *columns), allowMissingColumns=True)
+        .groupBy(id_column)
+        .agg(*(F.max(name).alias(name) for name in ("_wanted", *columns)))
+        .where("_wanted")
+    )
+    return join_by_key(rows, found.drop("_wanted"), [id_column], "left")
 
 
 def join_fanning_out(
@@ -60,8 +68,7 @@ def join_fanning_out(
     (matches,) = sizes.agg(F.sum("_matches")).first()
     if (matches or 0) <= rows_per_task:
         return join_by_key(left, right, key)
-    most_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(math.ceil(matches / rows_per_task), most_tasks)
+    tasks = min(math.ceil(matches / rows_per_task), shuffle_tasks(left.sparkSession))
     pieces = F.ceil(F.col("_matches") / matches * tasks * _PIECES_PER_TASK)
     # Each hot key holds more than one piece's share, so there are fewer of them than pieces.
     hot = F.broadcast(sizes.withColumn("_pieces", pieces).where(F.col("_pieces") > 1))

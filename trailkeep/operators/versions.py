@@ -1,10 +1,12 @@
-"""Reducing repeated deliveries and successive versions of a row to one row."""
+"""Copies and versions of a row: reducing them to one row, and bringing copies back."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailkeep.session import shuffle_tasks
+
 
 def once_each(rows: DataFrame, id_column: str, *columns: Column | str) -> DataFrame:
     """One row per id with the given columns, for logs whose rows with one id are exact copies.
@@ -25,3 +27,20 @@ def greatest_per_key(
     """
     best = rows.groupBy(*key).agg(F.max(F.struct(*compared)).alias("_greatest"), *aggregates)
     return best.select("*", "_greatest.*").drop("_greatest")
+
+
+def repeat(rows: DataFrame, count_column: str, rows_per_piece: int = 10_000) -> DataFrame:
+    """Each row as often as its `count_column` says, without that column.
+
+    A row with very many copies is first cut into pieces, which are spread over all tasks.
+    """
+    count, piece = F.col(count_column), F.lit(rows_per_piece)
+    pieces = (
+        rows.where(count > piece)
+        .withColumn("_remaining", F.explode(F.sequence(count, F.lit(1), -piece)))
+        .repartition(shuffle_tasks(rows.sparkSession))
+        .withColumn(count_column, F.least("_remaining", piece))
+    )
+    bounded = rows.where(count <= piece).union(pieces.drop("_remaining"))
+    each_copy = F.explode(F.array_repeat(F.lit(0), count.cast("int")))
+    return bounded.withColumn(count_column, each_copy).drop(count_column)

@@ -16,7 +16,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from trailkeep.functions.times import MICROSECOND, naive_utc
-from trailkeep.operators.increments import ARCHIVED_AT, DEFAULT_MARK, project, stamp, unseen
+from trailkeep.operators.increments import ARCHIVED_AT, DEFAULT_MARK, project, stamp, unseen_keys
 from trailkeep.plans.models import MODELS, Model
 from trailkeep.session import in_parallel
 from trailkeep.sources import Source
@@ -179,11 +179,11 @@ class Archive:
         return added, staging.state.rows
 
     def _stage_missing(self, model: Model, source: Source, run_at: datetime) -> tuple[int, int]:
-        staging, key = self.staging(model.log), list(LOGS[model.log].key)
+        staging = self.staging(model.log)
         if _has_finished(staging, run_at):
             return 0, staging.state.rows
         rows = project(source(model.log), model.columns)
-        missing = unseen(rows, staging.read(), key, nulls_match=True).dropDuplicates(key)
+        missing = unseen_keys(rows, staging.read(), LOGS[model.log].key)
         added = staging.append(stamp(missing, run_at), run_at)
         return added, staging.state.rows
 

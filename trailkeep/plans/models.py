@@ -36,8 +36,7 @@ class UnseenRows:
     nulls_match: bool
 
     def new_rows(self, source: DataFrame, staging: BatchTable) -> DataFrame:
-        staged = staging.read().to(source.schema.toNullable())
-        return unseen(source, staged, source.columns, self.nulls_match)
+        return unseen(source, staging.read(), self.nulls_match)
 
 
 @dataclass(frozen=True)

@@ -69,17 +69,11 @@ def ungranted_role_use(queries: DataFrame, user_grants: DataFrame) -> DataFrame:
         .groupBy(*holder)
         .agg(F.min("created_on").alias("held_since"))
     )
-    statements = queries.select("query_id", *holder, "start_time").dropna()
-    doubtful = join_by_key(statements, standing, holder, "left").where(
-        F.col("held_since").isNull() | (F.col("held_since") > F.col("start_time"))
-    )
+    statements = once_each(queries, "query_id", *holder, "start_time").dropna()
+    not_held = F.col("held_since").isNull() | (F.col("held_since") > F.col("start_time"))
+    doubtful = join_by_key(statements, standing, holder, "left").where(not_held).drop("held_since")
     checked = with_coverage(
-        once_each(doubtful, *statements.columns),
-        grants,
-        key=holder,
-        time="start_time",
-        start="created_on",
-        end="deleted_on",
+        doubtful, grants, key=holder, time="start_time", start="created_on", end="deleted_on"
     )
     uncovered = checked.where(~F.col("covered"))
     return uncovered.select(*statements.columns, F.col("last_end").alias("last_revoked_on"))
@@ -95,8 +89,9 @@ def unused_selects(role_grants: DataFrame, accesses: DataFrame, queries: DataFra
     """SELECT grants whose role never read the object, with the last time that anyone did."""
     grant = ["role_name", "object_name"]
     reads = objects_read(accesses, "direct_objects_accessed", "query_id", "query_start_time")
-    uses = (
-        join_by_key(reads, once_each(queries, "query_id", "role_name"), ["query_id"], "left")
+    roles = once_each(queries, "query_id", "role_name")
+    uses = materialize(
+        join_by_key(reads.distinct(), roles, ["query_id"], "left")
         .groupBy(*grant)
         .agg(F.max("query_start_time").alias("last_read"))
     )

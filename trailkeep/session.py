@@ -69,6 +69,11 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return stored, observation.get["measure"]
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks among which the session wants a shuffle to be divided."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

@@ -61,7 +61,8 @@ class FailedLoginAlerts:
         """Store the batch, and return the stored failures that can share a window with it."""
         failures = BatchTable(batch.sparkSession, f"{self.root}/failures")
         observation = Observation()
-        if not failures.append(batch.observe(observation, F.min("event_timestamp").alias("first"))):
+        attempts = batch.distinct().observe(observation, F.min("event_timestamp").alias("first"))
+        if not failures.append(attempts):
             return batch
         return failures.read_from("event_timestamp", observation.get["first"] - self.length)
 

@@ -47,7 +47,8 @@ def stored_matches(table: BatchTable, rows: DataFrame, key: Sequence[str]) -> Da
 
 def append_unseen(table: BatchTable, rows: DataFrame, key: Sequence[str]) -> int:
     """Append one row for each key that the table lacks. Rows with one key must be copies."""
+    new_rows = rows.distinct()
     if table.exists:
         known = stored_matches(table, rows, key).select(*key)
-        rows = join_by_key(rows, known, key, "anti", nulls_match=True)
-    return table.append(rows.distinct())
+        new_rows = join_by_key(new_rows, known, key, "anti", nulls_match=True)
+    return table.append(new_rows)

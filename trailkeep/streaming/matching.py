@@ -42,7 +42,7 @@ class ReadsByRole:
         arrivals = BatchTable(batch.sparkSession, f"{self.root}/arrivals", "query_id")
         arrived_at = arrivals.next_run_time()
         # A repeated batch is stored twice. That is harmless, as only a row's first arrival counts.
-        arrivals.append(stamp(batch, arrived_at), arrived_at)
+        arrivals.append(stamp(batch.distinct(), arrived_at), arrived_at)
         matches = self.matches(batch.sparkSession)
         unmatched_from = (matches.state.run_at or DEFAULT_MARK) + MICROSECOND
         fresh = arrivals.read_from(ARCHIVED_AT, unmatched_from)
