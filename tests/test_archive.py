@@ -164,6 +164,8 @@ def test_refreshing_only_staging_gives_the_mart_a_second_copy(archive, showing):
     run(archive, showing((1, day(1))), SECOND, layers=[STAGING], full_refresh=True)
     run(archive, None, SECOND, layers=[MART])
     assert stamps(archive) == {(1, FIRST): 1, (1, SECOND): 1}
+    verdicts = bag(compare_layers(archive), "archived_at", "same_rows")
+    assert verdicts == {(FIRST, None): 1, (SECOND, True): 1}
 
 
 def test_a_failed_refresh_leaves_the_old_rows(archive, showing):

@@ -59,6 +59,12 @@ def test_a_failed_model_gives_status_1(trailkeep, tmp_path, capsys):
     assert "skipped" in capsys.readouterr().out
 
 
+def test_staging_without_a_source_is_a_usage_error(trailkeep, capsys):
+    with pytest.raises(SystemExit):
+        trailkeep("run")
+    assert "needs a source" in capsys.readouterr().err
+
+
 def test_streaming_takes_each_file_once(spark, trailkeep, tmp_path):
     for time in (day(2), day(1)):
         grants(spark, time).write.mode("append").parquet(f"{tmp_path}/{LOG}")

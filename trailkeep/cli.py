@@ -13,7 +13,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from trailkeep.functions.times import naive_utc, utc_now
-from trailkeep.plans.archive import LAYERS, Archive, Outcome
+from trailkeep.plans.archive import LAYERS, STAGING, Archive, Outcome
 from trailkeep.plans.models import MODELS
 from trailkeep.plans.operations import freshness_report
 from trailkeep.plans.quality import compare_layers, record_checks
@@ -33,7 +33,11 @@ _Command = Callable[[SparkSession, Namespace], bool]
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command that `arguments` name, and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    stages = options.command is _run and STAGING in options.layers
+    if stages and not (options.database or options.parquet or options.csv):
+        parser.error("staging needs a source: --database, --parquet or --csv")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     return 0 if options.command(build_session(), options) else 1
 

@@ -81,7 +81,7 @@ def _nearest(centres: list[np.ndarray]) -> Column:
 
 
 def _with_distances(counts: DataFrame, members: DataFrame) -> DataFrame:
-    """The squared distance is |mean|^2 plus a term for each type that the user has run."""
+    """A user has rows only for the types that they ran. Any other type adds its squared mean."""
     grouped = join_by_key(counts, members, ["user_name"])
     grouped = grouped.withColumn("share", F.col("statements") / F.col("queries"))
     sizes = members.groupBy("peer_group").agg(F.count("*").alias("users"))
@@ -90,14 +90,21 @@ def _with_distances(counts: DataFrame, members: DataFrame) -> DataFrame:
         "peer_group", "query_type", (F.col("sum") / F.col("users")).alias("mean")
     )
     share, mean = F.col("share"), F.col("mean")
-    norms = means.groupBy("peer_group").agg(F.sum(mean * mean).alias("norm"))
-    terms = (
+    whole = means.groupBy("peer_group").agg(
+        F.count("*").alias("types"), F.sum(mean**2).alias("norm")
+    )
+    own = (
         join_by_key(grouped, means, ["peer_group", "query_type"])
         .groupBy("user_name", "queries", "peer_group")
-        .agg(F.sum(share * (share - 2 * mean)).alias("own"))
+        .agg(
+            F.count("*").alias("own_types"),
+            F.sum(mean**2).alias("own_norm"),
+            F.sum((share - mean) ** 2).alias("in_own_types"),
+        )
     )
-    distance = F.sqrt(F.greatest(F.col("norm") + F.col("own"), F.lit(0.0)))
-    return join_by_key(terms, norms, ["peer_group"]).select(
+    rest = F.when(F.col("own_types") < F.col("types"), F.col("norm") - F.col("own_norm"))
+    distance = F.sqrt(F.col("in_own_types") + F.greatest(rest, F.lit(0.0)))
+    return join_by_key(own, whole, ["peer_group"]).select(
         "user_name", "queries", "peer_group", distance.alias("distance")
     )
 

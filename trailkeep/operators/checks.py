@@ -24,7 +24,8 @@ def compare_batches(staged: DataFrame, mart: DataFrame) -> DataFrame:
     """For each `archived_at`, the rows in either layer, and whether both hold the `same_rows`.
 
     A batch is reduced to the sum of its rows' hashes, which depends on their values and repeats but
-    not on their order. So nothing is shuffled but one row per task and batch.
+    not on their order. So nothing is shuffled but one row per task and batch. `same_rows` is null
+    for a batch that only the mart holds, as after a rebuild of staging.
     """
     # Hashing skips nulls, so without these flags a value could move to a neighbouring null unseen.
     hashed = ", ".join(f"`{name}`, `{name}` IS NULL" for name in staged.columns)
@@ -35,7 +36,7 @@ def compare_batches(staged: DataFrame, mart: DataFrame) -> DataFrame:
     return signed.groupBy(ARCHIVED_AT).agg(
         F.count_if("is_staged").alias("staging_rows"),
         F.count_if(~F.col("is_staged")).alias("mart_rows"),
-        (F.sum("digest") == 0).alias("same_rows"),
+        F.when(F.bool_or("is_staged"), F.sum("digest") == 0).alias("same_rows"),
     )
 
 

@@ -36,7 +36,8 @@ class UnseenRows:
     nulls_match: bool
 
     def new_rows(self, source: DataFrame, staging: BatchTable) -> DataFrame:
-        return unseen(source, staging.read(), self.nulls_match)
+        # The tasks that compare a large archive would each write a tiny file of new rows.
+        return unseen(source, staging.read(), self.nulls_match).hint("rebalance")
 
 
 @dataclass(frozen=True)
@@ -87,23 +88,32 @@ def _model(log: str, increment: HighWater | UnseenRows, *not_null: str) -> Model
     return Model(log, LOGS[log].columns, increment, not_null)
 
 
-def _timed(log: str, time_column: str, *not_null: str) -> Model:
-    return _model(log, HighWater(time_column), time_column, *not_null)
-
-
+# Each log with its rule for new rows, and the staging columns that must hold no null.
 MODELS = {
     model.log: model
     for model in (
-        _timed("query_history", "start_time", "query_id", ARCHIVED_AT),
-        _timed("access_history", "query_start_time", "query_id", ARCHIVED_AT),
-        _timed("login_history", "event_timestamp", "event_id", ARCHIVED_AT),
-        _timed("sessions", "created_on", "session_id"),
-        _timed("grants_to_users", "created_on"),
-        _timed("grants_to_roles", "modified_on"),
-        _timed("grants_to_database_roles", "created_on"),
+        _model("query_history", HighWater("start_time"), "query_id", "start_time", ARCHIVED_AT),
+        _model(
+            "access_history",
+            HighWater("query_start_time"),
+            "query_id",
+            "query_start_time",
+            ARCHIVED_AT,
+        ),
+        _model(
+            "login_history",
+            HighWater("event_timestamp"),
+            "event_id",
+            "event_timestamp",
+            ARCHIVED_AT,
+        ),
+        _model("sessions", HighWater("created_on"), "session_id", "created_on"),
+        _model("grants_to_users", HighWater("created_on"), "created_on"),
+        _model("grants_to_roles", HighWater("modified_on"), "modified_on"),
+        _model("grants_to_database_roles", HighWater("created_on"), "created_on"),
         _model("object_dependencies", UnseenRows(nulls_match=False)),
         _model("tag_references", UnseenRows(nulls_match=True), "tag_name"),
-        _timed("warehouse_metering_history", "start_time", "warehouse_id"),
+        _model("warehouse_metering_history", HighWater("start_time"), "start_time", "warehouse_id"),
     )
 }
 

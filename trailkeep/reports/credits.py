@@ -68,8 +68,9 @@ def attribute_credits(hours: DataFrame, queries: DataFrame) -> DataFrame:
         epoch_micros(F.col("start_time")).alias("hour_start"),
         F.coalesce("credits_used", F.lit(0.0)).alias("credits"),
     ).withColumn("hour_end", F.col("hour_start") + _HOUR // MICROSECOND)
+    hours, span = materialize_measuring(hours, F.struct(F.min("hour_start"), F.max("hour_end")))
     # Every hour gets a row of the null user with no running time, which takes it if it was idle.
-    claims = _overlaps(hours, queries).unionByName(hours, allowMissingColumns=True)
+    claims = _overlaps(hours, queries, *span).unionByName(hours, allowMissingColumns=True)
     usage = claims.groupBy(*hour, "credits", "user_name").agg(total("overlap").alias("overlap"))
     busy = usage.groupBy(*hour).agg(F.sum("overlap").alias("busy"))
     share = F.coalesce(F.try_divide("overlap", "busy"), F.lit(1.0))
@@ -81,13 +82,15 @@ def attribute_credits(hours: DataFrame, queries: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps(hours: DataFrame, queries: DataFrame) -> DataFrame:
+def _overlaps(
+    hours: DataFrame, queries: DataFrame, first: int | None, last: int | None
+) -> DataFrame:
     """Each statement with each metered hour in which it ran, and the microseconds of `overlap`.
 
     Both sides are cut at the full hours of the clock, which turns the range join into an equi-join.
+    Statements are clipped to the metered span from `first` to `last`, as a placeholder date would
+    otherwise cut one into a million pieces.
     """
-    # Statements are clipped to the metered span, or a placeholder date would cut one into millions.
-    first, last = hours.agg(F.min("hour_start"), F.max("hour_end")).first()
     statements = once_each(
         queries.where(F.col("end_time") > F.col("start_time")),
         "query_id",

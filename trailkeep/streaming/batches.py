@@ -10,13 +10,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from trailkeep.operators.joins import join_by_key
 from trailkeep.tables import BatchTable
 
+_ADAPTIVE_SETTINGS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning",
+)
+
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """`foreachBatch` with adaptive execution on, which the joins need to split their hot keys."""
 
     def handle_adaptively(batch: DataFrame, number: int) -> None:
         # A stream runs in its own copy of the session, so this changes nothing for the caller.
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", True)
+        for setting in _ADAPTIVE_SETTINGS:
+            batch.sparkSession.conf.set(setting, True)
         handle(batch, number)
 
     return stream.writeStream.foreachBatch(handle_adaptively)

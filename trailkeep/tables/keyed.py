@@ -86,11 +86,16 @@ class KeyedTable(Table):
         times = rows.select(time_column)
         keys_can_move = not self.partitioning.fixed and time_column not in self.key
         if self.state.parts and keys_can_move:
-            keys = rows.select(*self.key).distinct()
-            replaced = join_by_key(self.read(), keys, self.key, "semi", nulls_match=True)
-            times = times.union(replaced.select(time_column))
+            times = times.union(self._replaced_by(rows).select(time_column))
         return set(times.agg(F.collect_set(self.partitioning.partition())).first()[0])
 
+    def _replaced_by(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with a key of `rows`. If keys grow with time, old files are skipped."""
+        leading = F.col(self.key[0])
+        in_reach = leading.isNull() | (leading >= rows.select(F.min(leading)).scalar())
+        keys = rows.select(*self.key).distinct()
+        return join_by_key(self.read().where(in_reach), keys, self.key, "semi", nulls_match=True)
+
     def _write_partitions(self, merged: DataFrame) -> tuple[list[Part], int]:
         folder, observation = self._new_folder(), Observation()
         observed = merged.observe(
