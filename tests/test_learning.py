@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pytest
@@ -87,8 +87,9 @@ def test_peer_groups_are_tight_and_distances_exact(spark, logs):
     assert (found.distance**2).sum() <= 0.4 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-def test_users_with_equal_profiles_share_a_group(spark):
-    mixes = {"A": "sii", "B": "siisii", "C": "s", "D": "sss"}
+@pytest.mark.parametrize(("one", "other"), [("sii", "s"), ("siimcu", "sssimcu")])
+def test_users_with_equal_profiles_share_a_group(spark, one, other):
+    mixes = {"A": one, "B": one * 2, "C": other, "D": other * 3}
     rows = [
         {"query_id": f"{user}{number}", "user_name": user, "query_type": kind}
         for user, mix in mixes.items()

@@ -53,7 +53,8 @@ def _cluster(counts: DataFrame, groups: int, seed: int) -> DataFrame:
 
 
 def _centres(users: DataFrame, groups: int, seed: int) -> list[np.ndarray]:
-    kmeans = KMeans(k=groups * _CLUSTERS_PER_GROUP, maxIter=3, seed=seed)
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    kmeans = KMeans(k=groups * _CLUSTERS_PER_GROUP, maxIter=3, seed=seed, solver="row")
     model = kmeans.fit(users.select(array_to_vector("profile").alias("features")))
     found = zip(model.summary.clusterSizes, model.clusterCenters(), strict=False)
     clusters = [(size, centre) for size, centre in found if size]

@@ -4,12 +4,17 @@ Nodes may be of any orderable type, structs too. Every loop runs until nothing c
 limit on depth, and stores each pass in the shared folder.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.operators.joins import join_by_key, join_fanning_out
 from trailkeep.session import materialize, materialize_measuring
 
+# A search merges its stored levels this often, so that its plan stays short on a long chain.
+_LEVELS_PER_PLAN = 6
+
 
 def closure(edges: DataFrame) -> DataFrame:
     """Every `source` and other `target` that a chain of edges links, with the least `depth`.
@@ -38,14 +43,16 @@ def distances(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     All seeds share one breadth-first search, which keeps a row per node and not per pair.
     """
     steps = materialize(_simple(edges)).withColumnRenamed("source", "node")
-    reached = seeds.select("node").distinct().withColumn("hops", F.lit(0))
-    hops = farthest = 0
-    while farthest == hops:
-        frontier = reached.where(F.col("hops") == hops)
-        hops += 1
-        found = join_by_key(steps, frontier, ["node"], "semi").select("target", F.lit(hops))
-        nearest = reached.union(found).groupBy("node").agg(F.min("hops").alias("hops"))
-        reached, farthest = materialize_measuring(nearest, F.max("hops"))
+    reached = frontier = materialize(seeds.select("node", F.lit(0).alias("hops")).distinct())
+    for hops in count(1):
+        targets = join_by_key(steps, frontier, ["node"], "semi").select("target").toDF("node")
+        new = targets.distinct().join(reached, "node", "anti").withColumn("hops", F.lit(hops))
+        frontier, found = materialize_measuring(new, F.count("*"))
+        if not found:
+            break
+        reached = reached.union(frontier)
+        if hops % _LEVELS_PER_PLAN == 0:
+            reached = materialize(reached)
     return reached
 
 
