@@ -50,8 +50,9 @@ def test_a_lookback_with_deduplication_catches_a_late_row_once(spark, trailkeep,
         grants(spark, *times).write.parquet(f"{tmp_path}/{number}/{LOG}.parquet")
         options = ["--lookback-hours", "24", "--deduplicate", "month"]
         assert trailkeep("run", "--parquet", f"{tmp_path}/{number}", *options) == 0
-    mart, staging = (line.split() for line in capsys.readouterr().out.splitlines()[-2:])
-    assert (mart[-3:-1], staging[-3:-1]) == (["1", "2"], ["2", "3"])
+    assert trailkeep("status", "--deduplicate", "month") == 0
+    *_, high_water, staging_rows, mart_rows = capsys.readouterr().out.split()
+    assert (high_water, staging_rows, mart_rows) == ("2024-01-02", "3", "2")
 
 
 def test_a_failed_model_gives_status_1(trailkeep, tmp_path, capsys):

@@ -153,3 +153,8 @@ def test_registering_leaves_other_tables_alone(spark, table):
     spark.sql("CREATE TABLE taken (id bigint) USING parquet PARTITIONED BY (archive_part string)")
     with pytest.raises(ValueError, match="not a table of an archive"):
         register(table, "taken")
+
+
+def test_a_relative_path_cannot_be_registered(spark):
+    with pytest.raises(ValueError, match="absolute path"):
+        register(BatchTable(spark, "somewhere"), "relative")

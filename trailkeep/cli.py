@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailkeep.functions.times import naive_utc, utc_now
 from trailkeep.plans.archive import LAYERS, STAGING, Archive, Outcome
 from trailkeep.plans.models import MODELS
-from trailkeep.plans.operations import freshness_report
+from trailkeep.plans.operations import freshness_report, status_report
 from trailkeep.plans.quality import compare_layers, record_checks
 from trailkeep.plans.schedule import outcome_report
 from trailkeep.session import build_session, in_parallel
@@ -76,6 +76,11 @@ def _reconcile(spark: SparkSession, options: Namespace) -> bool:
     return _show(compare_layers(_archive(spark, options)), "same_rows")
 
 
+def _status(spark: SparkSession, options: Namespace) -> bool:
+    """Show each log's latest run, high-water mark and number of rows."""
+    return _show(status_report(_archive(spark, options)))
+
+
 def _freshness(spark: SparkSession, options: Namespace) -> bool:
     """Tell how far each source lags behind."""
     now = options.at or utc_now()
@@ -157,6 +162,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder with Parquet files below <log>/")
     add("check", _check, _add_archive, _add_layers)
     add("reconcile", _reconcile, _add_archive)
+    add("status", _status, _add_archive)
     add("freshness", _freshness, _add_logs, _add_source)
     add("register", _register, _add_archive)
     add("compact", _compact, _add_archive, _add_layers)

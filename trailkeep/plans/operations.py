@@ -11,7 +11,7 @@ from trailkeep.operators.checks import freshness
 from trailkeep.operators.increments import ARCHIVED_AT
 from trailkeep.operators.replay import Replay
 from trailkeep.plans.archive import LAYERS, MART, STAGING, Archive, require_success
-from trailkeep.plans.models import MODELS, TIME_COLUMNS
+from trailkeep.plans.models import MODELS, TIME_COLUMNS, HighWater
 from trailkeep.plans.schedule import (
     DAILY_RUNS,
     MONTHLY_RUNS,
@@ -32,6 +32,22 @@ def run_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_report(spark, outcomes).drop("status", "error")
 
 
+def status_report(archive: Archive) -> DataFrame:
+    """Where each log of a stored archive stands. This reads only the ledgers, and no rows."""
+    lines = []
+    for log, model in archive.models.items():
+        staging, rule = archive.staging(log), model.increment
+        mark = staging.high_water(rule.time_column) if isinstance(rule, HighWater) else None
+        sizes = staging.state.rows, archive.mart(log).state.rows
+        lines.append((log, staging.state.run_at, mark, *sizes))
+    return small_frame(
+        archive.spark,
+        lines,
+        "log_name string, last_run_at timestamp_ntz, high_water timestamp_ntz, "
+        "staging_rows bigint, mart_rows bigint",
+    )
+
+
 def freshness_report(
     spark: SparkSession, source: Source, now: datetime, logs: Iterable[str] = LOGS
 ) -> DataFrame:

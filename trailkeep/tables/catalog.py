@@ -1,5 +1,7 @@
 """Making an archive's tables known to the catalog, so that anyone can query them with SQL."""
 
+from urllib.parse import urlparse
+
 from pyspark.sql.types import StructField, StructType
 
 from trailkeep.tables.table import Table
@@ -12,6 +14,8 @@ def register(table: Table, name: str) -> None:
 
     Each folder of the table becomes a partition, named in the extra column `archive_part`.
     """
+    if not (table.path.startswith("/") or urlparse(table.path).scheme):
+        raise ValueError(f"the catalog needs an absolute path or a URI, not {table.path}")
     spark = table.spark
     _declare_columns(table, name)
     wanted = {
