@@ -1,7 +1,12 @@
 """Runs of an archive, on a few hand-made rows."""
 
+import random
+from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
+from itertools import takewhile
+from operator import ne
 from pathlib import Path
 
 import pytest
@@ -10,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, day, final_plan, log_rows
 from trailkeep import LAYERS, MART, MODELS, STAGING, Archive
 from trailkeep.functions.times import MICROSECOND, utc_now
+from trailkeep.operators.increments import DEFAULT_MARK
 from trailkeep.plans.archive import RunFailedError, require_success
 from trailkeep.plans.quality import check_history, compare_layers, not_null_checks, record_checks
 from trailkeep.tables.ledger import Ledger
@@ -168,6 +174,33 @@ def test_refreshing_only_staging_gives_the_mart_a_second_copy(archive, showing):
     assert verdicts == {(FIRST, None): 1, (SECOND, True): 1}
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_any_mix_of_runs_rebuilds_and_crashes_follows_the_rules(archive, showing, seed):
+    chance, staging, mart = random.Random(seed), [], []
+    archive.create_empty(showing())
+    for step in range(1, 15):
+        times = [None, *(day(1, hour) for hour in range(step, step + 4))]
+        shown = [(chance.randrange(9), chance.choice(times)) for _ in range(chance.randrange(5))]
+        layers, rebuild = chance.choice([LAYERS, LAYERS, [STAGING], [MART]]), chance.random() < 0.25
+        crash_in = chance.choice([None, None, None, *LAYERS])
+        with pytest.MonkeyPatch.context() as patch:
+            if crash_in:
+                stop_before_recording(patch, crash_in)
+            archive.run(showing(*shown), day(step), layers, rebuild)
+
+        built = list(takewhile(partial(ne, crash_in), layers))
+        if STAGING in built:
+            mark = max((time for _, time, _ in staging if time), default=DEFAULT_MARK)
+            taken = [row for row in shown if rebuild or (row[1] is not None and row[1] > mark)]
+            staging = ([] if rebuild else staging) + [(*row, day(step)) for row in taken]
+        if MART in built:
+            mark = max((stamp for *_, stamp in mart), default=DEFAULT_MARK)
+            mart = staging if rebuild else mart + [row for row in staging if row[2] > mark]
+        for layer, expected in zip(LAYERS, (staging, mart), strict=True):
+            stored = archive.read("sessions", layer)
+            assert bag(stored, "session_id", "created_on", "archived_at") == Counter(expected)
+
+
 def test_a_failed_refresh_leaves_the_old_rows(archive, showing):
     source = showing((1, day(1)))
     run(archive, source, FIRST)

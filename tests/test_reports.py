@@ -1,4 +1,4 @@
-"""Reports on hand-made rows that sit exactly on the boundaries of their rules."""
+"""Reports on rows that sit on the boundaries of their rules, and the accuracy of estimates."""
 
 import random
 from collections import Counter, defaultdict
@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, day, log_rows, run_sql
+from tests.support import bag, day, log_rows, run_sql, sample_folder
+from trailkeep import MODELS, Archive, Capture
 from trailkeep.functions.times import MICROSECOND
 from trailkeep.plans.tuning import arrival_delay_percentiles, arrival_delays
 from trailkeep.reports.access import distinct_readers_estimate, estimate_readers, reader_sketches
-from trailkeep.reports.activity import timeline
+from trailkeep.reports.activity import session_trail, timeline
 from trailkeep.reports.credits import attribute_credits
 from trailkeep.reports.logins import failure_bursts, new_addresses
 from trailkeep.reports.plain_sql import STATEMENTS
@@ -129,6 +130,14 @@ def test_credits_are_split_by_overlap_also_in_hours_off_the_clock(spark):
     assert dict(found.select("user_name", "credits").collect()) == pytest.approx(expected)
 
 
+def test_reports_also_run_on_the_marts_of_an_archive(spark, tmp_path):
+    logs = ["sessions", "login_history", "query_history"]
+    archive = Archive(spark, str(tmp_path), [MODELS[log] for log in logs])
+    archive.run(Capture(spark, sample_folder("sf0.001")).current)
+    trail = session_trail(*map(archive.read, logs), version="archived_at")
+    assert bag(trail, "session_id") == Counter(set(bag(archive.read("sessions"), "session_id")))
+
+
 def test_latency_estimates_cover_every_warehouse_and_month(spark, odd_logs):
     exact = f"""
         SELECT warehouse_id, date_trunc('month', start_time)::DATE, list(total_elapsed_time)

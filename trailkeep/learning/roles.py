@@ -29,61 +29,56 @@ def assign_roles(needs: DataFrame, max_excess: float = 3.0) -> DataFrame:
     """
     if max_excess < 1:
         raise ValueError("a role cannot grant less than its members read")
-    candidates = _candidate_groups(needs)
-    contents = (
-        join_by_key(needs, candidates, ["user_name"])
-        .groupBy("proposed_role")
-        .agg(
-            F.count("*").alias("needs"),
-            F.count_distinct("object_name").alias("role_objects"),
-            F.count_if(F.col("object_name") == F.col("first_object")).alias("role_users"),
-        )
+    candidates = materialize(_candidate_groups(needs))
+    objects = (
+        join_fanning_out(needs, candidates.select("user_name", "group"), ["user_name"])
+        .groupBy("group")
+        .agg(F.count_distinct("object_name").alias("role_objects"))
     )
-    is_tight = F.col("role_objects") <= max_excess * F.col("needs") / F.col("role_users")
-    role = F.struct("proposed_role", "role_users", "role_objects")
+    members = candidates.groupBy("group").agg(
+        F.count("*").alias("role_users"), F.sum("objects").alias("needs")
+    )
+    is_tight = F.col("role_objects") * F.col("role_users") <= max_excess * F.col("needs")
+    name = F.concat("database", F.lit("_READ_"), F.hex("group")).alias("proposed_role")
     return (
-        join_by_key(candidates, contents, ["proposed_role"])
+        join_by_key(candidates, members.join(objects, "group"), ["group"])
         .where(is_tight | F.col("is_finest"))
         .groupBy("user_name")
-        .agg(F.min_by(role, "level").alias("role"))
+        .agg(F.min_by(F.struct(name, "role_users", "role_objects"), "level").alias("role"))
         .select("user_name", "role.*")
     )
 
 
 def _candidate_groups(needs: DataFrame) -> DataFrame:
-    """Each user's group at each `level`, from all who read the same database down to twins."""
+    """Each user's `group` at each `level`, from all who read the same database down to twins."""
     hashed = F.xxhash64("object_name")
     profiles = (
         needs.groupBy("user_name", F.substring_index("object_name", ".", 1).alias("database"))
         .agg(
             F.count("*").alias("objects"),
-            F.min("object_name").alias("first_object"),
             F.min(hashed).alias("min_hash"),
             F.bit_xor(hashed).alias("set_hash"),
         )
         .groupBy("user_name")
         .agg(
             F.max_by("database", F.struct("objects", "database")).alias("database"),
-            F.floor(F.log2(F.sum("objects"))).alias("size_class"),
-            F.min("first_object").alias("first_object"),
+            F.sum("objects").alias("objects"),
             F.min("min_hash").alias("min_hash"),
             F.bit_xor("set_hash").alias("set_hash"),
         )
     )
+    size_class = F.floor(F.log2("objects"))
     splits = [
         F.col("database"),
-        F.shiftright("size_class", 1),
-        F.col("size_class"),
-        *(F.pmod("min_hash", F.lit(buckets)) for buckets in (2, 4, 16, 256, 65_536)),
+        F.shiftright(size_class, 1),
+        size_class,
+        *(F.pmod("min_hash", F.lit(buckets)) for buckets in (2, 4, 8, 64)),
         F.col("min_hash"),
         F.col("set_hash"),
     ]
-    names = [
-        F.concat("database", F.lit("_READ_"), F.hex(F.xxhash64(F.lit(depth), *splits[:depth])))
-        for depth in range(1, len(splits) + 1)
-    ]
-    groups = F.posexplode(F.array(*names)).alias("level", "proposed_role")
-    return profiles.select("user_name", "first_object", groups).withColumn(
+    ids = [F.xxhash64(F.lit(depth), *splits[:depth]) for depth in range(1, len(splits) + 1)]
+    groups = F.posexplode(F.array(*ids)).alias("level", "group")
+    return profiles.select("user_name", "database", "objects", groups).withColumn(
         "is_finest", F.col("level") == len(splits) - 1
     )
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailkeep.session import materialize
+from trailkeep.session import materialize, shuffle_tasks
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,7 @@ def with_running(
         .withColumn("_slice", F.spark_partition_id())
     )
     opened = sliced.unionByName(_opening_rows(sliced, key, results), allowMissingColumns=True)
+    opened = opened.repartitionById(shuffle_tasks(rows.sparkSession), "_slice")
     in_slice = Window.partitionBy("_slice", *key).orderBy(F.desc("_opening"), *order)
     accumulated = {
         name: running.aggregate(name).over(

@@ -10,7 +10,7 @@ from trailkeep.functions.measures import total
 from trailkeep.functions.times import MICROSECOND, epoch_micros, slot_number
 from trailkeep.operators.joins import join_by_key
 from trailkeep.operators.versions import greatest_per_key, once_each
-from trailkeep.session import materialize_measuring
+from trailkeep.session import materialize, materialize_measuring
 from trailkeep.sources.capture import VISIBLE_FROM, Capture
 
 _HOUR = timedelta(hours=1)
@@ -72,7 +72,9 @@ def attribute_credits(hours: DataFrame, queries: DataFrame) -> DataFrame:
     hours, span = materialize_measuring(hours, F.struct(F.min("hour_start"), F.max("hour_end")))
     # Every hour gets a row of the null user with no running time, which takes it if it was idle.
     claims = _overlaps(hours, queries, *span).unionByName(hours, allowMissingColumns=True)
-    usage = claims.groupBy(*hour, "credits", "user_name").agg(total("overlap").alias("overlap"))
+    usage = materialize(
+        claims.groupBy(*hour, "credits", "user_name").agg(total("overlap").alias("overlap"))
+    )
     busy = usage.groupBy(*hour).agg(F.sum("overlap").alias("busy"))
     share = F.coalesce(F.try_divide("overlap", "busy"), F.lit(1.0))
     return (
