@@ -12,12 +12,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, day, final_plan, log_rows
-from trailkeep import LAYERS, MART, MODELS, STAGING, Archive
+from tests.support import bag, day, final_plan, log_rows, sample_folder
+from trailkeep import LAYERS, MART, MODELS, STAGING, Archive, Capture
 from trailkeep.functions.times import MICROSECOND, utc_now
 from trailkeep.operators.increments import DEFAULT_MARK
 from trailkeep.plans.archive import RunFailedError, require_success
 from trailkeep.plans.quality import check_history, compare_layers, not_null_checks, record_checks
+from trailkeep.sources.logs import LOGS
 from trailkeep.tables.ledger import Ledger
 
 FIRST, SECOND, THIRD = day(10), day(20), day(30)
@@ -114,6 +115,35 @@ def test_a_new_compared_column_counts_as_null_in_older_rows(spark, tmp_path):
     assert run(Archive(spark, str(tmp_path), [TAGS]), lambda _: tags, SECOND) == [1, 1]
 
 
+def test_a_backfill_leaves_newer_rows_to_the_next_run(spark, tmp_path):
+    log = "grants_to_roles"
+    archive = Archive(spark, str(tmp_path), [MODELS[log]])
+
+    def modified(**days):
+        rows = [{"name": name, "modified_on": day(number)} for name, number in days.items()]
+        return {log: log_rows(spark, log, rows)}.get
+
+    run(archive, modified(changed=2), FIRST)
+    source = modified(late=1, changed=3, new=4)
+    require_success(archive.backfill(source, SECOND))
+    run(archive, source, THIRD)
+    assert bag(archive.read(log), "name", "archived_at") == Counter(
+        [("changed", FIRST), ("late", SECOND), ("changed", THIRD), ("new", THIRD)]
+    )
+    assert [outcome.rows_added for outcome in require_success(archive.backfill(source))] == [0, 0]
+
+
+def test_every_log_can_have_a_deduplicated_mart(spark, tmp_path):
+    capture = Capture(spark, sample_folder("sf0.001"))
+    everything = timedelta(days=100_000)
+    models = [model.with_lookback(everything).deduplicated("year") for model in MODELS.values()]
+    archive = Archive(spark, str(tmp_path), models)
+    keys = [capture.current(log).select(*LOGS[log].key).distinct().count() for log in MODELS]
+    assert run(archive, capture.current, FIRST)[1::2] == keys
+    assert run(archive, capture.current, SECOND)[1::2] == [0] * len(keys)
+    assert [archive.read(log).count() for log in MODELS] == keys
+
+
 def test_a_mart_catches_up_without_a_source_and_keeps_the_stamps(archive, showing):
     run(archive, showing((1, day(1))), FIRST, layers=[STAGING])
     run(archive, showing((2, day(2))), SECOND, layers=[STAGING])

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
@@ -34,14 +34,23 @@ def project(source: DataFrame, columns: Sequence[str]) -> DataFrame:
 def above_mark(
     source: DataFrame, time_column: str, mark: datetime | None, lookback: timedelta = timedelta()
 ) -> DataFrame:
-    """The rows whose time is strictly above `mark` minus `lookback`. A null time never is.
+    """The rows whose time is strictly above `mark` minus `lookback`. A null time never is."""
+    bound = _bound(source, time_column, (mark or DEFAULT_MARK) - lookback)
+    return source.where(F.col(time_column) > bound)
 
-    The bound is a literal of the column's own type, so the source's scan can skip by it.
-    """
+
+def not_above_mark(source: DataFrame, time_column: str, mark: datetime | None) -> DataFrame:
+    """The rows that `mark` has left behind: those at or below it, and those without a time."""
+    time = F.col(time_column)
+    return source.where(time.isNull() | (time <= _bound(source, time_column, mark or DEFAULT_MARK)))
+
+
+def _bound(source: DataFrame, time_column: str, time: datetime) -> Column:
+    """A literal of the column's own type, so that the source's scan can skip by it."""
     data_type = source.schema[time_column].dataType
     if not isinstance(data_type, TimestampType | TimestampNTZType):
         raise TypeError(f"{time_column} must be a timestamp, not {data_type.simpleString()}")
-    return source.where(F.col(time_column) > moment((mark or DEFAULT_MARK) - lookback, data_type))
+    return moment(time, data_type)
 
 
 def unseen(source: DataFrame, archived: DataFrame, nulls_match: bool) -> DataFrame:

@@ -16,8 +16,15 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from trailkeep.functions.times import MICROSECOND, naive_utc
-from trailkeep.operators.increments import ARCHIVED_AT, DEFAULT_MARK, project, stamp, unseen_keys
-from trailkeep.plans.models import MODELS, Model
+from trailkeep.operators.increments import (
+    ARCHIVED_AT,
+    DEFAULT_MARK,
+    not_above_mark,
+    project,
+    stamp,
+    unseen_keys,
+)
+from trailkeep.plans.models import MODELS, HighWater, Model
 from trailkeep.session import in_parallel
 from trailkeep.sources import Source
 from trailkeep.sources.logs import LOGS
@@ -130,10 +137,10 @@ class Archive:
         return self._execute({layer: steps[layer] for layer in LAYERS if layer in layers}, run_at)
 
     def backfill(self, source: Source, run_at: datetime | None = None) -> list[Outcome]:
-        """Repair the archive: add one row for each key that the source shows and staging lacks.
+        """Repair the archive: add one row for each key that the source shows and runs have missed.
 
-        Times play no part, so this recovers late, tied and timeless rows. It compares the keys of
-        the whole log, which makes it a job for now and then, before the source forgets those rows.
+        This recovers late, tied and timeless rows. It compares the keys of the whole log, which
+        makes it a job for now and then, before the source forgets those rows.
         """
         run_at = self._run_time(run_at)
         repair = partial(self._stage_missing, source=source, run_at=run_at)
@@ -183,6 +190,9 @@ class Archive:
         if _has_finished(staging, run_at):
             return 0, staging.state.rows
         rows = project(source(model.log), model.columns)
+        if isinstance(rule := model.increment, HighWater):
+            # A newer row would raise the mark above changes that the next run has yet to take.
+            rows = not_above_mark(rows, rule.time_column, staging.high_water(rule.time_column))
         missing = unseen_keys(rows, staging.read(), LOGS[model.log].key)
         added = staging.append(stamp(missing, run_at), run_at)
         return added, staging.state.rows
