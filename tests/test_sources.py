@@ -4,13 +4,15 @@ import random
 from collections import Counter
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import bag, day, log_rows, sample_folder
-from trailkeep import Capture
+from trailkeep import Capture, catalog_source
 from trailkeep.operators.increments import above_mark
 from trailkeep.sources.logs import LOGS
 from trailkeep.sources.unloaded import unload, unloaded_source
@@ -43,6 +45,15 @@ def test_a_plain_export_shows_all_its_rows(spark, tmp_path):
     assert capture.shown("sessions", day(1)).count() == capture.current("sessions").count() == 1
 
 
+def test_a_catalog_source_sees_files_that_others_have_added(spark, tmp_path):
+    spark.sql("CREATE DATABASE growing")
+    spark.sql(f"CREATE TABLE growing.sessions (id bigint) USING parquet LOCATION '{tmp_path}'")
+    source = catalog_source(spark, "growing")
+    for number in (1, 2):
+        pq.write_table(pa.table({"id": [number]}), tmp_path / f"{number}.parquet")
+        assert source("sessions").count() == number
+
+
 def test_unloaded_values_come_back_unchanged(spark, tmp_path):
     # The texts are made up from everything that tends to break CSV.
     pieces = ['"', "\\", ",", "\n", "\r\n", "\r", " ", "\t", "#", "'", "a", "é", "😀", "\0"]

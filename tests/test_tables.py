@@ -74,6 +74,13 @@ def test_stored_types_never_change(spark, table):
     assert bag(table.read()) == {(1, day(1)): 1, (2, None): 1}
 
 
+def test_a_new_field_inside_a_list_is_kept(spark, table):
+    table.append(spark.sql("SELECT array(struct('old' AS name, 1 AS kept)) AS objects"))
+    table.append(spark.sql("SELECT array(struct(2 AS added, 'new' AS name)) AS objects"))
+    entries = table.read().selectExpr("inline(objects)")
+    assert bag(entries, "name", "kept", "added") == {("old", 1, None): 1, ("new", None, 2): 1}
+
+
 def test_compacting_keeps_rows_marks_and_progress(spark, table):
     for numbers in ([1, 2, 3], [5], [4]):
         table.append(events(spark, *numbers), day(9), "stream/7")

@@ -10,4 +10,10 @@ Source = Callable[[str], DataFrame]
 
 def catalog_source(spark: SparkSession, namespace: str) -> Source:
     """Read each log from the table or view of its name in a catalog namespace."""
-    return lambda log: spark.table(f"{namespace}.{log}")
+
+    def read(log: str) -> DataFrame:
+        # A session that outlives a run would otherwise keep the list of files that it saw first.
+        spark.catalog.refreshTable(f"{namespace}.{log}")
+        return spark.table(f"{namespace}.{log}")
+
+    return read

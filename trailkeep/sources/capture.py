@@ -19,7 +19,8 @@ VISIBLE_TO = "visible_to"
 class Capture:
     """A folder that holds `<log>.parquet`, a file or a folder of files, for each log.
 
-    A log without visibility columns is a plain export: all its rows show at all times.
+    A log without visibility columns is a plain export: all its rows show at all times. Each log is
+    opened once, so files that are added later need a new `Capture`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

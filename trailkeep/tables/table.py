@@ -6,7 +6,7 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from trailkeep.functions.times import MICROSECOND, utc_now
 from trailkeep.tables.ledger import Ledger, Part
@@ -66,9 +66,7 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Give `rows` every stored column under its stored type, followed by their new ones."""
         offered = rows.schema.toNullable()
-        stored = {name.lower() for name in self.state.schema.names}
-        added = [column for column in offered if column.name.lower() not in stored]
-        wanted = StructType([*self.state.schema, *added])
+        wanted = _widened(self.state.schema, offered)
         return rows if wanted == offered else rows.to(wanted)
 
     @staticmethod
@@ -94,3 +92,18 @@ class Table:
         )
         self._ledger.add(entry)
         self.state = entry
+
+
+def _widened(stored: DataType, offered: DataType | None) -> DataType:
+    """The stored type with the fields that only the offered one has, at any depth."""
+    if isinstance(stored, ArrayType) and isinstance(offered, ArrayType):
+        return ArrayType(_widened(stored.elementType, offered.elementType))
+    if not (isinstance(stored, StructType) and isinstance(offered, StructType)):
+        return stored
+    offered_types = {field.name.lower(): field.dataType for field in offered}
+    kept = [
+        StructField(field.name, _widened(field.dataType, offered_types.get(field.name.lower())))
+        for field in stored
+    ]
+    known = {name.lower() for name in stored.names}
+    return StructType([*kept, *(field for field in offered if field.name.lower() not in known)])
