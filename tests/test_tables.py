@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from tests.support import bag, day
@@ -40,6 +41,18 @@ def test_a_batch_counts_only_once_it_is_recorded(spark, table):
     assert bag(reopened.read(), "id") == {1: 1, 2: 1}
 
 
+def test_tasks_that_die_halfway_leave_no_rows_and_no_counts(spark, table):
+    def die_in_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor is gone")
+
+    rows = spark.range(60_000, numPartitions=3).mapInArrow(die_in_first_attempt, "id bigint")
+    assert table.append(rows) == 60_000
+    assert table.read().selectExpr("count(*)", "count(DISTINCT id)").first() == (60_000, 60_000)
+
+
 def test_the_second_of_two_writers_is_refused(spark, table):
     rival = BatchTable(spark, table.path)
     table.append(events(spark, 1))
