@@ -55,6 +55,7 @@ SQL = {
     activity.data_egress_report: reports_sql.EGRESS,
     grants.role_holders_point_in_time: reports_sql.ROLE_HOLDERS_PER_MONTH,
     grants.role_use_without_grant: reports_sql.UNGRANTED_ROLE_USE,
+    grants.temporary_role_grants: reports_sql.SHORT_GRANTS,
     grants.unused_select_grants: reports_sql.UNUSED_SELECTS,
     grants.role_hierarchy_closure: reports_sql.INHERITED_ROLES,
     grants.effective_user_privileges: reports_sql.EFFECTIVE_PRIVILEGES,

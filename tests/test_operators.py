@@ -12,7 +12,7 @@ from tests.support import bag, day, final_plan, largest_share
 from trailkeep.operators.graph import closure, components, distances
 from trailkeep.operators.increments import DEFAULT_MARK
 from trailkeep.operators.joins import join_by_key, join_fanning_out, look_up
-from trailkeep.operators.periods import with_coverage
+from trailkeep.operators.periods import with_coverage, with_event_count
 from trailkeep.operators.replay import Replay
 from trailkeep.operators.running import Running, with_running
 from trailkeep.session import small_frame
@@ -115,6 +115,27 @@ def test_coverage_matches_a_range_join(spark):
     assert bag(result) == Counter(brute_force(*event) for event in events)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_event_counts_match_a_range_join(spark):
+    chance = random.Random(13)
+    periods = {(chance.randrange(5), *sorted(chance.choices(range(20), k=2))) for _ in range(60)}
+    keys, times = [None, 0, 0, 0, 1, 2, 9], [None, *range(20)]
+    events = [(chance.choice(keys), chance.choice(times)) for _ in range(300)]
+    result = with_event_count(
+        small_frame(spark, periods, "key int, start int, end int"),
+        small_frame(spark, events, "key int, time int"),
+        ["key"],
+        "time",
+        "start",
+        "end",
+    )
+    expected = [
+        (key, start, end, sum(other == key and time in range(start, end) for other, time in events))
+        for key, start, end in periods
+    ]
+    assert bag(result) == Counter(expected)
+
+
 def tangled_edges(chain_length):
     """A shuffled chain, a hub, random edges with cycles, a loop, repeats and null ends."""
     chance = random.Random(4)

@@ -1,10 +1,16 @@
-"""Point-in-time lookup of events in periods of validity, such as grants and tags."""
+"""Events set against periods of validity, such as grants and tags.
+
+A range join would pair every event of a key with every period of that key. Here the events and the
+bounds of the periods are merged in time order instead, and running counts give the answers.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailkeep.functions.measures import total
+from trailkeep.operators.joins import join_by_key
 from trailkeep.operators.running import Running, with_running
 
 
@@ -15,9 +21,6 @@ def with_coverage(
 
     An event is covered if a period with its key has `start` at or before its time, and `end` null
     or after it. `last_end` is the latest end at or before its time.
-
-    A range join would pair every event of a key with every period of that key. Here events and
-    period bounds are merged in time order, and a running count tells how many periods are open.
     """
     details = [name for name in events.columns if name != time and name not in key]
     merged = events.withColumn("_is_event", F.lit(True)).unionByName(
@@ -34,6 +37,26 @@ def with_coverage(
     return swept.where("_is_event").select(*events.columns, covered.alias("covered"), "last_end")
 
 
+def with_event_count(
+    periods: DataFrame, events: DataFrame, key: Sequence[str], time: str, start: str, end: str
+) -> DataFrame:
+    """Give distinct, closed periods the number of their key's `events` from start until end."""
+    details = [name for name in periods.columns if name not in key]
+    relevant = join_by_key(events, periods.select(*key).distinct(), key, "semi")
+    instants = relevant.groupBy(*key, time).agg(F.count(time).alias("_events"))
+    bounds = periods.select("*", F.posexplode(F.array(start, end)).alias("_is_end", time))
+    # Having no `_events`, a bound comes before the events of its own instant.
+    swept = with_running(
+        bounds.unionByName(instants, allowMissingColumns=True),
+        key,
+        [time, "_events", *details],
+        _earlier=Running(F.sum, F.col("_events")),
+    )
+    signed = F.when(F.col("_is_end") == 1, F.col("_earlier")).otherwise(-F.col("_earlier"))
+    by_period = swept.where(F.col("_events").isNull()).groupBy(*periods.columns)
+    return by_period.agg(total(signed).alias("events"))
+
+
 def _bounds(periods: DataFrame, key: Sequence[str], time: str, start: str, end: str) -> DataFrame:
     """Per key and instant, the change in the number of open periods, and whether any ends."""
     opens = F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start)))

@@ -86,7 +86,7 @@ def schedule_effects(
 
 
 def schedule_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, weekly and monthly runs compared. Every further run cuts off some late rows."""
+    """Daily, weekly and monthly runs compared. Each run cuts off late rows, most in a rush."""
     history = Capture(spark, data_dir).history
     schedules = {"daily": DAILY_RUNS, "weekly": WEEKLY_RUNS, "monthly": MONTHLY_RUNS}
     return for_each_log(

@@ -1,7 +1,7 @@
 """Reports on roles and privileges: who held what, what that amounts to, and what was used."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from trailkeep.functions.text import full_name
 from trailkeep.functions.times import moment
 from trailkeep.operators.graph import closure
 from trailkeep.operators.joins import join_by_key, join_fanning_out
-from trailkeep.operators.periods import with_coverage
+from trailkeep.operators.periods import with_coverage, with_event_count
 from trailkeep.operators.versions import once_each
 from trailkeep.plans.schedule import MONTH_STARTS
 from trailkeep.reports.access import objects_read
@@ -85,6 +85,31 @@ def role_use_without_grant(spark: SparkSession, data_dir: str) -> DataFrame:
     return ungranted_role_use(capture.history("query_history"), capture.current("grants_to_users"))
 
 
+def short_grants(user_grants: DataFrame, queries: DataFrame, longest: timedelta) -> DataFrame:
+    """Roles that were given and taken back within `longest`, with the statements run under them."""
+    holder, lifetime = ["user_name", "role_name"], F.col("deleted_on") - F.col("created_on")
+    grants = (
+        user_grants.where((lifetime > F.lit(timedelta())) & (lifetime <= F.lit(longest)))
+        .withColumnsRenamed({"grantee_name": "user_name", "role": "role_name"})
+        .select(*holder, "granted_by", "created_on", "deleted_on")
+        .dropna(subset=holder)
+        .distinct()
+    )
+    statements = once_each(queries, "query_id", *holder, "start_time")
+    counted = with_event_count(
+        grants, statements, key=holder, time="start_time", start="created_on", end="deleted_on"
+    )
+    return counted.withColumnRenamed("events", "queries")
+
+
+def temporary_role_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grants that lasted a week at most, which a monthly review of role holders would overlook."""
+    capture = Capture(spark, data_dir)
+    return short_grants(
+        capture.current("grants_to_users"), capture.history("query_history"), timedelta(days=7)
+    )
+
+
 def unused_selects(role_grants: DataFrame, accesses: DataFrame, queries: DataFrame) -> DataFrame:
     """SELECT grants whose role never read the object, with the last time that anyone did."""
     grant = ["role_name", "object_name"]

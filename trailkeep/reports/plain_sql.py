@@ -217,6 +217,18 @@ HAVING count(*) FILTER (
 ) = 0
 """
 
+SHORT_GRANTS = f"""
+SELECT grantee_name AS user_name, role AS role_name, granted_by, created_on, deleted_on,
+    count(DISTINCT query_id) AS queries
+FROM grants_to_users AS grants
+LEFT JOIN query_history AS statements
+    ON statements.user_name = grantee_name AND statements.role_name = role
+    AND start_time >= created_on AND start_time < deleted_on
+WHERE grants.visible_to IS NULL AND grantee_name IS NOT NULL AND role IS NOT NULL
+    AND deleted_on > created_on AND deleted_on <= created_on + INTERVAL 7 DAYS
+GROUP BY ALL
+"""
+
 UNUSED_SELECTS = f"""
 WITH reads AS (
     SELECT role_name, query_start_time, unnest(direct_objects_accessed).object_name AS object_name
