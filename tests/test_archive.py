@@ -1,5 +1,6 @@
 """Runs of an archive, on a few hand-made rows."""
 
+import os
 import random
 from collections import Counter
 from dataclasses import replace
@@ -9,11 +10,13 @@ from itertools import takewhile
 from operator import ne
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, day, final_plan, log_rows, sample_folder
-from trailkeep import LAYERS, MART, MODELS, STAGING, Archive, Capture
+from trailkeep import LAYERS, MART, MODELS, STAGING, Archive, Capture, catalog_source
 from trailkeep.functions.times import MICROSECOND, utc_now
 from trailkeep.operators.increments import DEFAULT_MARK
 from trailkeep.plans.archive import RunFailedError, require_success
@@ -288,12 +291,38 @@ def test_an_increment_pushes_its_mark_into_the_scan_and_shuffles_nothing(
     run(archive, source, FIRST, layers=[STAGING])
     source("sessions").write.parquet(f"{tmp_path}/source")
     stored = spark.read.parquet(f"{tmp_path}/source")
-    plan = final_plan(SESSIONS.increment.new_rows(stored, archive.staging("sessions")))
+    staging = archive.staging("sessions")
+    plan = final_plan(SESSIONS.increment.new_rows(stored, SESSIONS.columns, staging))
     assert "GreaterThan(created_on,2024-01-01T00:00)" in plan
     assert "Exchange" not in plan
     assert plan.count("FileScan") == 1
 
 
+@pytest.mark.parametrize("kind", ["folder", "catalog"])
+def test_an_increment_reads_only_the_time_column_of_old_files(spark, tmp_path, showing, kind):
+    model = replace(SESSIONS, columns=("session_id", "created_on"))
+    archive, folder = Archive(spark, str(tmp_path), [model]), tmp_path / "sessions.parquet"
+    run(archive, showing((0, day(2))), FIRST)
+    # The old files are damaged on purpose: reading their ids, which are text, would fail the run.
+    contents = [("unreadable", day(1))] * 9 + [(1, day(3)), (2, day(1)), (3, day(4))]
+    folder.mkdir()
+    for age, (number, time) in enumerate(reversed(contents)):
+        file = folder / f"{age:02}.parquet"
+        pq.write_table(pa.table({"session_id": [number], "created_on": [time]}), file)
+        os.utime(file, (1_700_000_000 - age,) * 2)
+    if kind == "folder":
+        source = Capture(spark, str(tmp_path)).at(SECOND)
+    else:
+        spark.sql("CREATE DATABASE aged")
+        spark.catalog.createTable("aged.sessions", str(folder))
+        source = catalog_source(spark, "aged")
+    assert run(archive, source, SECOND) == [2, 2]
+    assert run(archive, source, THIRD) == [0, 0]
+    assert bag(archive.read("sessions")) == Counter(
+        [(0, day(2), FIRST), (1, day(3), SECOND), (3, day(4), SECOND)]
+    )
+
+
 @pytest.mark.parametrize("options", [{"layers": []}, {"layers": ["marts"]}, {}])
 def test_a_run_needs_known_layers_and_a_source_for_staging(archive, options):
     with pytest.raises(ValueError, match="layer"):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from trailkeep.functions.times import moment
+from trailkeep.operators.files import skip_older_files
 from trailkeep.operators.joins import join_by_key
 from trailkeep.operators.versions import repeat
 from trailkeep.session import materialize
@@ -36,7 +37,7 @@ def above_mark(
 ) -> DataFrame:
     """The rows whose time is strictly above `mark` minus `lookback`. A null time never is."""
     bound = _bound(source, time_column, (mark or DEFAULT_MARK) - lookback)
-    return source.where(F.col(time_column) > bound)
+    return skip_older_files(source.where(F.col(time_column) > bound))
 
 
 def not_above_mark(source: DataFrame, time_column: str, mark: datetime | None) -> DataFrame:
@@ -46,8 +47,8 @@ def not_above_mark(source: DataFrame, time_column: str, mark: datetime | None) -
 
 
 def _bound(source: DataFrame, time_column: str, time: datetime) -> Column:
-    """A literal of the column's own type, so that the source's scan can skip by it."""
-    data_type = source.schema[time_column].dataType
+    """A literal of the column's own type, so that the comparison reaches the source."""
+    data_type = source.select(time_column).schema[0].dataType
     if not isinstance(data_type, TimestampType | TimestampNTZType):
         raise TypeError(f"{time_column} must be a timestamp, not {data_type.simpleString()}")
     return moment(time, data_type)

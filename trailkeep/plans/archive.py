@@ -178,11 +178,13 @@ class Archive:
         staging = self.staging(model.log)
         if _has_finished(staging, run_at) and not rebuild:
             return 0, staging.state.rows
-        rows = project(source(model.log), model.columns)
+        shown = source(model.log)
+        rows = project(shown, model.columns)
         if rebuild or not staging.exists:
-            added = staging.replace(stamp(rows, run_at), run_at)
+            staging.start_over()
         else:
-            added = staging.append(stamp(model.increment.new_rows(rows, staging), run_at), run_at)
+            rows = model.increment.new_rows(shown, model.columns, staging)
+        added = staging.append(stamp(rows, run_at), run_at)
         return added, staging.state.rows
 
     def _stage_missing(self, model: Model, source: Source, run_at: datetime) -> tuple[int, int]:

@@ -1,11 +1,12 @@
 """How each log is archived: its columns, its rule for new rows, its checks and its mart."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from trailkeep.operators.increments import ARCHIVED_AT, above_mark, unseen
+from trailkeep.operators.increments import ARCHIVED_AT, above_mark, project, unseen
 from trailkeep.sources.logs import LOGS
 from trailkeep.tables import BatchTable, Partitioning, Period
 
@@ -21,9 +22,9 @@ class HighWater:
     time_column: str
     lookback: timedelta = timedelta()
 
-    def new_rows(self, source: DataFrame, staging: BatchTable) -> DataFrame:
+    def new_rows(self, source: DataFrame, columns: Sequence[str], staging: BatchTable) -> DataFrame:
         mark = staging.high_water(self.time_column)
-        return above_mark(source, self.time_column, mark, self.lookback)
+        return project(above_mark(source, self.time_column, mark, self.lookback), columns)
 
 
 @dataclass(frozen=True)
@@ -35,9 +36,9 @@ class UnseenRows:
 
     nulls_match: bool
 
-    def new_rows(self, source: DataFrame, staging: BatchTable) -> DataFrame:
+    def new_rows(self, source: DataFrame, columns: Sequence[str], staging: BatchTable) -> DataFrame:
         # The tasks that compare a large archive would each write a tiny file of new rows.
-        return unseen(source, staging.read(), self.nulls_match).hint("rebalance")
+        return unseen(project(source, columns), staging.read(), self.nulls_match).hint("rebalance")
 
 
 @dataclass(frozen=True)

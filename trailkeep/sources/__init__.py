@@ -4,7 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Given the name of a log, a source returns the rows that it shows now.
+from trailkeep.operators.files import with_file_times
+
+# Given the name of a log, a source returns the rows that it shows now. Extra columns are ignored.
 Source = Callable[[str], DataFrame]
 
 
@@ -14,6 +16,6 @@ def catalog_source(spark: SparkSession, namespace: str) -> Source:
     def read(log: str) -> DataFrame:
         # A session that outlives a run would otherwise keep the list of files that it saw first.
         spark.catalog.refreshTable(f"{namespace}.{log}")
-        return spark.table(f"{namespace}.{log}")
+        return with_file_times(spark.table(f"{namespace}.{log}"))
 
     return read

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailkeep.functions.times import moment
+from trailkeep.operators.files import with_file_times
 from trailkeep.sources import Source
 
 VISIBLE_FROM = "visible_from"
@@ -52,4 +53,4 @@ class Capture:
 
     def at(self, time: datetime) -> Source:
         """The source as a run at `time` would have found it."""
-        return lambda log: self.shown(log, time)
+        return lambda log: with_file_times(self.shown(log, time))
