@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, day, final_plan, log_rows, sample_folder
 from trailkeep import LAYERS, MART, MODELS, STAGING, Archive, Capture, catalog_source
 from trailkeep.functions.times import MICROSECOND, utc_now
+from trailkeep.operators.checks import freshness
 from trailkeep.operators.increments import DEFAULT_MARK
 from trailkeep.plans.archive import RunFailedError, require_success
 from trailkeep.plans.quality import check_history, compare_layers, not_null_checks, record_checks
@@ -160,7 +161,9 @@ def test_a_mart_catches_up_without_a_source_and_keeps_the_stamps(archive, showin
 def test_repeating_a_run_changes_no_file(archive, showing):
     run(archive, showing((1, day(1))), FIRST)
     before = files(archive.root)
-    assert run(archive, showing((1, day(1)), (2, day(2))), FIRST) == [0, 0]
+    source = showing((1, day(1)), (2, day(2)))
+    assert run(archive, source, FIRST) == [0, 0]
+    assert run(archive, source, FIRST, layers=[STAGING], full_refresh=True) == [0]
     assert files(archive.root) == before
 
 
@@ -279,6 +282,7 @@ def test_zoned_times_and_variants_survive_a_change_of_session_zone(spark, tmp_pa
             "parse_json(concat('[', id, ']')) AS CLIENT_ENVIRONMENT",
         )
         assert run(archive, {"sessions": source}.get, run_at) == [2, 2]
+        assert freshness(source, "created_on", day(1, hours)).first().lag_seconds == 3600
     mart = archive.read("sessions")
     assert [kind for _, kind in mart.dtypes] == ["bigint", "timestamp", "variant", "timestamp_ntz"]
     assert bag(mart.select(F.to_json("client_environment"))) == {f"[{n}]": 1 for n in range(4)}

@@ -142,6 +142,15 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path)
         keyed(spark, tmp_path, "month").upsert(second, "version")
 
 
+def test_a_key_stays_single_when_the_session_zone_changes(spark, tmp_path, configure):
+    table = KeyedTable(spark, str(tmp_path), ["time"], Partitioning("time"))
+    for version, zone in enumerate(["Asia/Tokyo", "America/Los_Angeles"]):
+        configure({"spark.sql.session.timeZone": zone})
+        row = spark.sql(f"SELECT TIMESTAMP '2024-01-01 20:00:00Z' AS time, {version} AS version")
+        table.upsert(row, "version")
+    assert bag(table.read(), "version") == {1: 1}
+
+
 def test_the_catalog_follows_appends_new_columns_and_rebuilds(spark, table):
     table.append(events(spark, 1))
     table.write_batch(events(spark, 9))

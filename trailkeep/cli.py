@@ -199,8 +199,8 @@ def _add_source(parser: ArgumentParser, required: bool = True) -> None:
     kinds.add_argument("--database", help="read each log from this catalog database")
     kinds.add_argument("--parquet", help="read each log from <log>.parquet in this folder")
     kinds.add_argument("--csv", help="read each log from CSV files below <log>/ in this folder")
-    parser.add_argument("--at", type=_utc_time, help="ISO time of the run, by default now")
+    parser.add_argument("--at", type=_parse_time, help="ISO time of the run, by default now")
 
 
-def _utc_time(text: str) -> datetime:
+def _parse_time(text: str) -> datetime:
     return naive_utc(datetime.fromisoformat(text))

@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructField, TimestampType
 
 EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
@@ -28,6 +28,13 @@ def moment(value: datetime, data_type: DataType | str = "timestamp_ntz") -> Colu
     return F.lit(f"{naive_utc(value).isoformat()}Z").cast(data_type)
 
 
+def utc_time(column: StructField) -> Column:
+    """A timestamp column as `timestamp_ntz`. A cast would give a zoned one the session's hours."""
+    if not isinstance(column.dataType, TimestampType):
+        return F.col(column.name)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(column.name), moment(EPOCH))
+
+
 def micros_between(earlier: Column, later: Column) -> Column:
     """The exact number of microseconds from `earlier` to `later`."""
     return F.call_function("div", later - earlier, F.expr("INTERVAL '0.000001' SECOND"))

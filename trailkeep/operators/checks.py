@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailkeep.functions.times import micros_between, moment
+from trailkeep.functions.times import micros_between, moment, utc_time
 from trailkeep.operators.increments import ARCHIVED_AT
 
 
@@ -39,7 +39,7 @@ def compare_batches(staged: DataFrame, mart: DataFrame) -> DataFrame:
 
 def freshness(rows: DataFrame, loaded_at: str, now: datetime) -> DataFrame:
     """One row with the number of rows, their latest load time, and how far that is behind `now`."""
-    latest = F.max(loaded_at).cast("timestamp_ntz")
+    latest = F.max(utc_time(rows.select(loaded_at).schema[0]))
     return rows.agg(
         F.lit(loaded_at).alias("loaded_at_column"),
         F.count("*").alias("row_count"),

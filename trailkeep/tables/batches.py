@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
-from trailkeep.functions.times import EPOCH, MICROSECOND, epoch_micros, moment
+from trailkeep.functions.times import EPOCH, MICROSECOND, epoch_micros, moment, utc_time
 from trailkeep.tables.ledger import Part
 from trailkeep.tables.table import Table
 
@@ -86,9 +86,7 @@ class BatchTable(Table):
 
     def _marks(self, schema: StructType) -> Iterable[Column]:
         for column in schema:
-            if isinstance(column.dataType, TimestampNTZType):
-                yield epoch_micros(F.max(column.name)).alias(column.name)
-            elif isinstance(column.dataType, TimestampType):
-                yield F.unix_micros(F.max(column.name)).alias(column.name)
+            if isinstance(column.dataType, TimestampType | TimestampNTZType):
+                yield epoch_micros(F.max(utc_time(column))).alias(column.name)
             elif column.name == self.rising_id:
                 yield F.max(column.name).alias(column.name)

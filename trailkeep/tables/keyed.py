@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trailkeep.functions.times import utc_time
 from trailkeep.operators.joins import join_by_key
 from trailkeep.operators.versions import greatest_per_key
 from trailkeep.tables.ledger import Part
@@ -35,8 +36,8 @@ class Partitioning:
     def prefix(self) -> str:
         return f"{self.time_column}-{self.period}-"
 
-    def partition(self) -> Column:
-        day = F.to_date(self.time_column)
+    def partition(self, rows: DataFrame) -> Column:
+        day = F.to_date(utc_time(rows.schema[self.time_column]))
         first_day = day if self.period == "day" else F.trunc(day, self.period)
         return F.concat(F.lit(self.prefix), F.coalesce(first_day.cast("string"), F.lit("none")))
 
@@ -72,7 +73,7 @@ class KeyedTable(Table):
         others = [name for name in rows.columns if name != version and name not in self.key]
         merged = greatest_per_key(
             candidates, self.key, [version, *others], F.bool_or("_stored").alias("_stored")
-        ).withColumn("_period", self.partitioning.partition())
+        ).withColumn("_period", self.partitioning.partition(rows))
         if len(periods) > _FEW_PARTITIONS:
             merged = merged.hint("rebalance", "_period")
         written, new_keys = self._write_partitions(merged)
@@ -87,7 +88,7 @@ class KeyedTable(Table):
         keys_can_move = not self.partitioning.fixed and time_column not in self.key
         if self.state.parts and keys_can_move:
             times = times.union(self._replaced_by(rows).select(time_column))
-        return set(times.agg(F.collect_set(self.partitioning.partition())).first()[0])
+        return set(times.agg(F.collect_set(self.partitioning.partition(rows))).first()[0])
 
     def _replaced_by(self, rows: DataFrame) -> DataFrame:
         """The stored rows with a key of `rows`. If keys grow with time, old files are skipped."""
