@@ -10,6 +10,7 @@ from trailkeep.operators.joins import join_by_key
 from trailkeep.plans.archive import MART, STAGING, Archive
 from trailkeep.plans.models import MODELS, Model
 from trailkeep.plans.schedule import QUARTER_END, new_archive, run_schedule
+from trailkeep.sources import Source
 from trailkeep.sources.capture import Capture
 from trailkeep.sources.logs import LOGS
 from trailkeep.tables import BatchTable
@@ -53,13 +54,18 @@ def collapse_dependencies(archived: DataFrame, live: DataFrame) -> DataFrame:
     return collapsed.where(F.col("copies") > 0)
 
 
+def rebuild_dependency_mart(archive: Archive, source: Source) -> DataFrame:
+    """Store `collapse_dependencies` of an archive as a mart, and return that."""
+    log = "object_dependencies"
+    collapsed = collapse_dependencies(archive.read(log, STAGING), source(log))
+    return _store_mart(archive, "object_dependencies_collapsed", collapsed)
+
+
 def dedup_mart_object_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage dependencies monthly, and store `collapse_dependencies` as a mart."""
-    log, capture = "object_dependencies", Capture(spark, data_dir)
-    archive = new_archive(spark, MODELS[log])
+    """Each dependency that the monthly runs staged, once, and whether the source still has it."""
+    archive, capture = new_archive(spark, MODELS["object_dependencies"]), Capture(spark, data_dir)
     run_schedule(archive, capture, layers=[STAGING])
-    collapsed = collapse_dependencies(archive.read(log, STAGING), capture.shown(log, QUARTER_END))
-    return _store_mart(archive, "object_dependencies_collapsed", collapsed)
+    return rebuild_dependency_mart(archive, capture.at(QUARTER_END))
 
 
 def tag_periods(archived: DataFrame) -> DataFrame:
@@ -77,12 +83,17 @@ def tag_periods(archived: DataFrame) -> DataFrame:
     return join_by_key(values, periods, change, nulls_match=True)
 
 
+def rebuild_tag_history(archive: Archive) -> DataFrame:
+    """Store `tag_periods` of an archive as a mart, and return that."""
+    periods = tag_periods(archive.read("tag_references", STAGING))
+    return _store_mart(archive, "tag_value_history", periods)
+
+
 def tag_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage tags monthly, and store `tag_periods` as a mart."""
+    """Which value each tag had from which monthly run to which."""
     archive = new_archive(spark, MODELS["tag_references"])
     run_schedule(archive, Capture(spark, data_dir), layers=[STAGING])
-    periods = tag_periods(archive.read("tag_references", STAGING))
-    return _store_mart(archive, "tag_value_history", periods)
+    return rebuild_tag_history(archive)
 
 
 def _monthly_mart(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that operate an archive: whole runs, single layers, rebuilds, new columns and repairs."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -26,9 +26,19 @@ from trailkeep.sources.capture import Capture
 from trailkeep.sources.logs import LOGS
 
 
-def run_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all ten staging tables and marts every month, and report what each run added."""
-    outcomes = run_schedule(new_archive(spark), Capture(spark, data_dir))
+def run_all_models(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    runs: Sequence[datetime] = MONTHLY_RUNS,
+    layers: Collection[str] = LAYERS,
+) -> DataFrame:
+    """Build all ten logs in each of the `runs`, and report what every table gained.
+
+    The archive lies in `target`, by default a new folder.
+    """
+    archive = Archive(spark, target) if target else new_archive(spark)
+    outcomes = run_schedule(archive, Capture(spark, data_dir), runs, layers)
     return outcome_report(spark, outcomes).drop("status", "error")
 
 

@@ -61,11 +61,13 @@ def record_checks(archive: Archive, layers: Collection[str] = LAYERS) -> DataFra
     return history.read_from("checked_at", checked_at)
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the whole archive month by month, and report every not-null check of both layers."""
+def check_not_null(
+    spark: SparkSession, data_dir: str, layers: Collection[str] = LAYERS
+) -> DataFrame:
+    """Build the whole archive month by month, and report every not-null check of the `layers`."""
     archive = new_archive(spark)
     run_schedule(archive, Capture(spark, data_dir))
-    return not_null_checks(archive)
+    return not_null_checks(archive, layers)
 
 
 def compare_layers(archive: Archive) -> DataFrame:
