@@ -106,6 +106,14 @@ def test_compacting_keeps_rows_marks_and_progress(spark, table):
     assert bag(table.read(), "id") == Counter(range(1, 6))
 
 
+def test_frequent_appends_keep_the_number_of_batches_low(spark, table, monkeypatch):
+    monkeypatch.setattr("trailkeep.tables.batches._MANY_SMALL_BATCHES", 3)
+    for number in range(1, 8):
+        assert table.append(events(spark, number)) == 1
+        assert len(table.folders()) <= 3
+    assert bag(table.read_from("id", 2), "id") == Counter(range(2, 8))
+
+
 def test_upserts_match_brute_force_with_null_keys_ties_and_moving_times(spark, tmp_path):
     chance = random.Random(1)
     times = [None, *(day(number) for number in range(1, 7))]

@@ -11,6 +11,9 @@ from trailkeep.functions.times import EPOCH, MICROSECOND, epoch_micros, moment,
 from trailkeep.tables.ledger import Part
 from trailkeep.tables.table import Table
 
+# A stream never pauses for maintenance, so an append merges small batches once there are this many.
+_MANY_SMALL_BATCHES = 100
+
 
 class BatchTable(Table):
     """An append-only table.
@@ -28,6 +31,7 @@ class BatchTable(Table):
         self, rows: DataFrame, run_at: datetime | None = None, stream_batch: str | None = None
     ) -> int:
         """Add a batch, creating the table or new columns as needed. Returns the batch's size."""
+        self.compact(at_least=_MANY_SMALL_BATCHES)
         return self._add_to(self.state.parts, self._conform(rows), run_at, stream_batch)
 
     def replace(self, rows: DataFrame, run_at: datetime | None = None) -> int:
@@ -54,10 +58,10 @@ class BatchTable(Table):
         ]
         return self._read(parts).where(F.col(column) >= bound)
 
-    def compact(self, small_rows: int = 1_000_000) -> int:
-        """Rewrite the batches below `small_rows` rows as one. Returns how many were merged."""
+    def compact(self, small_rows: int = 1_000_000, at_least: int = 2) -> int:
+        """Merge the batches below `small_rows` rows if there are enough, and return how many."""
         small = [part for part in self.state.parts if part.rows < small_rows]
-        if len(small) < 2:
+        if len(small) < at_least:
             return 0
         large = [part for part in self.state.parts if part.rows >= small_rows]
         self._add_to(large, self._read(small).hint("rebalance"))
