@@ -30,17 +30,21 @@ def greatest_per_key(
 
 
 def repeat(rows: DataFrame, count_column: str, rows_per_piece: int = 10_000) -> DataFrame:
-    """Each row as often as its `count_column` says, without that column.
+    """Each row as often as its `count_column` says, without that column."""
+    return number_copies(rows, count_column, rows_per_piece).drop(count_column)
+
+
+def number_copies(rows: DataFrame, count_column: str, rows_per_piece: int = 10_000) -> DataFrame:
+    """Each row as often as its `count_column` says, which then numbers the copies from 1.
 
     A row with very many copies is first cut into pieces, which are spread over all tasks.
     """
     count, piece = F.col(count_column), F.lit(rows_per_piece)
     pieces = (
         rows.where(count > piece)
-        .withColumn("_remaining", F.explode(F.sequence(count, F.lit(1), -piece)))
+        .withColumn(count_column, F.explode(F.sequence(count, F.lit(1), -piece)))
         .repartition(shuffle_tasks(rows.sparkSession))
-        .withColumn(count_column, F.least("_remaining", piece))
     )
-    bounded = rows.where(count <= piece).union(pieces.drop("_remaining"))
-    each_copy = F.explode(F.array_repeat(F.lit(0), count.cast("int")))
-    return bounded.withColumn(count_column, each_copy).drop(count_column)
+    numbers = F.sequence(F.greatest(count - piece + 1, F.lit(1)), count)
+    bounded = rows.where(count.between(1, piece)).union(pieces)
+    return bounded.withColumn(count_column, F.explode(numbers))
