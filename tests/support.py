@@ -52,6 +52,13 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def files_read(rows: DataFrame) -> int:
+    """Run a query that needs no shuffle, and return how many files its scans opened."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(i).metrics().apply("numFiles").value() for i in range(scans.size()))
+
+
 def run_sql(folder: str, sql: str, **tables: pa.Table) -> pa.Table:
     """Run `sql` in DuckDB, over a view of each log in `folder` and any further `tables`."""
     with duckdb.connect() as database:

@@ -71,6 +71,11 @@ def test_unseen_rows_keep_their_copies(spark, nulls_match, expected):
     assert bag(unseen(source, archived, nulls_match)) == expected
 
 
+def test_archived_values_are_not_narrowed_for_the_comparison(spark):
+    archived, source = spark.sql("SELECT 1.5D AS value"), spark.sql("SELECT 1 AS value")
+    assert bag(unseen(source, archived, nulls_match=True)) == {1: 1}
+
+
 def test_an_unseen_row_with_very_many_copies_is_spread_over_tasks(spark):
     source = spark.range(300_000).selectExpr("IF(id <= 100000, 7, id) AS id")
     new_rows = unseen(source, spark.range(100_000, 299_999), nulls_match=True)

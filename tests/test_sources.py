@@ -49,9 +49,10 @@ def test_a_catalog_source_sees_files_that_others_have_added(spark, tmp_path):
     spark.sql("CREATE DATABASE growing")
     spark.sql(f"CREATE TABLE growing.sessions (id bigint) USING parquet LOCATION '{tmp_path}'")
     source = catalog_source(spark, "growing")
-    for number in (1, 2):
+    for number in range(1, 21):
         pq.write_table(pa.table({"id": [number]}), tmp_path / f"{number}.parquet")
         assert source("sessions").count() == number
+        assert source("sessions").columns == ["id"]
 
 
 def test_unloaded_values_come_back_unchanged(spark, tmp_path):

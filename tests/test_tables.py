@@ -1,16 +1,20 @@
 """Append-only and keyed tables, and their entries in the catalog."""
 
 import random
+import re
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import DataType
 
-from tests.support import bag, day
+from tests.support import bag, day, final_plan
+from trailkeep.operators.schemas import LossyTypeError, widened
 from trailkeep.session import small_frame
 from trailkeep.tables import BatchTable, KeyedTable, Partitioning
 from trailkeep.tables.catalog import register
+from trailkeep.tables.ledger import Entry, Ledger
 
 EVENTS = "id bigint, time timestamp_ntz"
 VERSIONS = "id bigint, time timestamp_ntz, value string, version int"
@@ -81,12 +85,45 @@ def test_reading_from_a_bound_opens_only_the_batches_that_reach_it(spark, table)
 def test_stored_types_never_change(spark, table):
     table.append(events(spark, 1))
     table.append(spark.sql("SELECT 2 AS ID"))
-    with pytest.raises(AnalysisException):
+    with pytest.raises(LossyTypeError, match="id"):
         table.append(spark.sql("SELECT 'three' AS id"))
     assert table.read().dtypes == [("id", "bigint"), ("time", "timestamp_ntz")]
     assert bag(table.read()) == {(1, day(1)): 1, (2, None): 1}
 
 
+@pytest.mark.parametrize(
+    ("wide", "narrow"),
+    [
+        ("bigint", "int"),
+        ("double", "int"),
+        ("double", "float"),
+        ("decimal(19, 0)", "bigint"),
+        ("decimal(10, 2)", "decimal(9, 1)"),
+        ("map<string, array<bigint>>", "map<string, array<smallint>>"),
+    ],
+)
+def test_only_the_wider_type_takes_the_other(spark, wide, narrow):
+    wide, narrow = DataType.fromDDL(wide), DataType.fromDDL(narrow)
+    assert widened(wide, narrow) == wide
+    with pytest.raises(LossyTypeError):
+        widened(narrow, wide)
+
+
+def test_the_latest_entry_is_found_among_any_number(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    for number in range(20):
+        assert ledger.latest().number == number
+        ledger.add(Entry(number + 1))
+
+
+def test_an_old_row_opens_only_the_batches_around_it(spark, table):
+    for numbers in ([1, 3], [5, 7], [9, 11], [13, 15]):
+        table.append(events(spark, *numbers))
+    assert bag(table.read_around(events(spark, 2, 15, 20), "id"), "id") == Counter([1, 3, 13, 15])
+    nearby = table.read_around(events(spark, 8), "time", timedelta(days=1))
+    assert bag(nearby, "id") == Counter([5, 7, 9, 11])
+
+
 def test_a_new_field_inside_a_list_is_kept(spark, table):
     table.append(spark.sql("SELECT array(struct('old' AS name, 1 AS kept)) AS objects"))
     table.append(spark.sql("SELECT array(struct(2 AS added, 'new' AS name)) AS objects"))
@@ -150,6 +187,27 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path)
         keyed(spark, tmp_path, "month").upsert(second, "version")
 
 
+def test_stored_rows_of_other_keys_are_neither_sorted_nor_aggregated_nor_shuffled(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    table.upsert(small_frame(spark, [(n, day(1), "a", 1) for n in range(50)], VERSIONS), "version")
+    _, merged = table.plan_upsert(small_frame(spark, [(7, day(1), "b", 2)], VERSIONS), "version")
+    plan = final_plan(merged)
+    last_branch = re.split(r"\n *\+- ", plan.partition("Union")[2], maxsplit=1)[1]
+    passing_through = last_branch.partition("FileScan")[0]
+    assert "LeftAnti" in passing_through
+    assert not any(step in passing_through for step in ("Sort", "Aggregate", "Exchange"))
+
+
+def test_new_keys_rewrite_nothing_until_a_period_has_many_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("trailkeep.tables.keyed._MANY_PARTS", 3)
+    table, sizes = keyed(spark, tmp_path), []
+    for number in range(5):
+        table.upsert(small_frame(spark, [(number, day(1), "a", 1)], VERSIONS), "version")
+        sizes.append(len(table.folders()))
+    assert sizes == [1, 2, 3, 1, 2]
+    assert bag(table.read(), "id") == Counter(range(5))
+
+
 def test_a_key_stays_single_when_the_session_zone_changes(spark, tmp_path, configure):
     table = KeyedTable(spark, str(tmp_path), ["time"], Partitioning("time"))
     for version, zone in enumerate(["Asia/Tokyo", "America/Los_Angeles"]):
@@ -173,8 +231,8 @@ def test_the_catalog_follows_appends_new_columns_and_rebuilds(spark, table):
     assert bag(spark.sql("SELECT id FROM followed")) == {3: 1}
     assert before.count() == 2
     table.replace(spark.sql("SELECT 'four' AS id"))
-    with pytest.raises(TypeError, match="id"):
-        register(table, "followed")
+    register(table, "followed")
+    assert bag(spark.sql("SELECT * FROM followed")) == {"four": 1}
 
 
 def test_the_catalog_follows_upserts(spark, tmp_path):

@@ -8,29 +8,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_FILE_TIME = "_file_time"
-
-# Reading up to this many files takes no longer than finding out which of them to read.
-_FEW_FILES = 8
-
-
-def with_file_times(table: DataFrame) -> DataFrame:
-    """Note when each row's file was written, if the rows come straight from many files."""
-    try:
-        written = table.metadataColumn("_metadata")["file_modification_time"]
-        noted = table.withColumn(_FILE_TIME, F.unix_micros(written))
-    except AnalysisException:
-        return table
-    # `DataFrame.inputFiles` would fetch the names from the JVM one by one.
-    return noted if len(table._jdf.inputFiles()) > _FEW_FILES else table
-
 
 def skip_older_files(rows: DataFrame) -> DataFrame:
     """The same filtered rows, read without the files that are older than all that hold one.
 
-    This takes a first scan of only the filtered columns. Rows without file times pass through.
+    This takes a first scan of only the filtered columns. Rows that don't come straight from Parquet
+    files, the only ones whose metadata has a row index, pass through.
     """
-    if _FILE_TIME not in rows.columns:
+    try:
+        metadata = rows.metadataColumn("_metadata")
+        rows.select(metadata["row_index"])
+    except AnalysisException:
         return rows
-    (oldest,) = rows.agg(F.min(_FILE_TIME)).first()
-    return rows.where(F.col(_FILE_TIME) >= F.lit(oldest))
+    written = F.unix_micros(metadata["file_modification_time"])
+    (oldest,) = rows.agg(F.min(written)).first()
+    return rows.where(written >= F.lit(oldest))

@@ -5,11 +5,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from trailkeep.functions.times import moment
 from trailkeep.operators.files import skip_older_files
 from trailkeep.operators.joins import join_by_key
+from trailkeep.operators.schemas import widened
 from trailkeep.operators.versions import repeat
 from trailkeep.session import materialize
 
@@ -58,7 +59,7 @@ def unseen(source: DataFrame, archived: DataFrame, nulls_match: bool) -> DataFra
     """The source rows that no archived row equals in all the source's columns, with their copies.
 
     Unless `nulls_match`, a row that holds a null equals nothing and is unseen every time. A column
-    that the archive lacks counts as null there.
+    that the archive lacks counts as null there, and the others must fit the archive's types.
 
     This is an anti-join, written as one aggregate over both sides. That way each side is shuffled
     once, and a row with very many copies travels as a count.
@@ -76,7 +77,10 @@ def unseen_keys(source: DataFrame, archived: DataFrame, key: Sequence[str]) -> D
 
 
 def _count_unseen(source: DataFrame, archived: DataFrame, nulls_match: bool) -> DataFrame:
-    archived = archived.to(source.schema.toNullable())
+    compared = {name.lower() for name in source.columns}
+    stored = StructType([field for field in archived.schema if field.name.lower() in compared])
+    common = widened(stored, source.schema.toNullable())
+    source, archived = (side.to(common).select(*source.columns) for side in (source, archived))
     if not nulls_match:
         archived = archived.dropna()
     return (
@@ -89,6 +93,6 @@ def _count_unseen(source: DataFrame, archived: DataFrame, nulls_match: bool) ->
     )
 
 
-def stamp(rows: DataFrame, run_at: datetime) -> DataFrame:
+def stamp(rows: DataFrame, run_at: datetime, data_type: str = "timestamp_ntz") -> DataFrame:
     """Add the run's time as `archived_at`. Being a literal, it is the same in a retried task."""
-    return rows.withColumn(ARCHIVED_AT, moment(run_at))
+    return rows.withColumn(ARCHIVED_AT, moment(run_at, data_type))

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailkeep.operators.joins import join_by_key
 from trailkeep.session import shuffle_tasks
 
 
@@ -29,6 +30,20 @@ def greatest_per_key(
     return best.select("*", "_greatest.*").drop("_greatest")
 
 
+def with_neighbouring_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Add the `previous_version` and `next_version` of each row's key, null where there is none.
+
+    The window holds one row per version of a key, however many rows share it.
+    """
+    in_order = Window.partitionBy(*key).orderBy(version)
+    neighbours = {
+        "previous_version": F.lag(version).over(in_order),
+        "next_version": F.lead(version).over(in_order),
+    }
+    versions = rows.select(*key, version).distinct().withColumns(neighbours)
+    return join_by_key(rows, versions, [*key, version], nulls_match=True)
+
+
 def repeat(rows: DataFrame, count_column: str, rows_per_piece: int = 10_000) -> DataFrame:
     """Each row as often as its `count_column` says, without that column."""
     return number_copies(rows, count_column, rows_per_piece).drop(count_column)

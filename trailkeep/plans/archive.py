@@ -11,6 +11,7 @@ import logging
 from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import datetime
 from functools import partial
+from itertools import product
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,6 @@ from trailkeep.operators.increments import (
     DEFAULT_MARK,
     not_above_mark,
     project,
-    stamp,
     unseen_keys,
 )
 from trailkeep.plans.models import MODELS, HighWater, Model
@@ -37,8 +37,9 @@ STAGING = "staging"
 MART = "mart"
 LAYERS = (STAGING, MART)
 
-# The catalog database of each layer.
+# Each layer's catalog database, and the name that a log's table has in it.
 DATABASES = {STAGING: "audit_logs_staging", MART: "audit_logs_archive"}
+_TABLE_NAMES = {STAGING: "stg_{log}", MART: "audit_{log}_archive"}
 
 
 class Outcome(NamedTuple):
@@ -75,7 +76,11 @@ def require_success(outcomes: list[Outcome]) -> list[Outcome]:
 
 
 class Archive:
-    """The tables of `models` below the folder `root`. Up to `threads` logs are built at once."""
+    """The tables of `models` below the folder `root`. Up to `threads` logs are built at once.
+
+    With `publish`, every run also brings the tables that it built up to date in the catalog, in the
+    layer's database of `databases`.
+    """
 
     def __init__(
         self,
@@ -83,31 +88,50 @@ class Archive:
         root: str,
         models: Iterable[Model] = MODELS.values(),
         threads: int = len(MODELS),
+        publish: bool = False,
+        databases: Mapping[str, str] = DATABASES,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.models = {model.log: model for model in models}
         self.threads = threads
+        self.publish = publish
+        self.databases = databases
 
     def staging(self, log: str) -> BatchTable:
         """Open a log's staging table as it is stored now."""
-        return BatchTable(self.spark, f"{self.root}/{STAGING}/{log}")
+        path = f"{self.root}/{STAGING}/{log}"
+        return BatchTable(self.spark, path, partitioning=self.models[log].partitioning)
 
     def mart(self, log: str) -> BatchTable | KeyedTable:
         """Open a log's mart as it is stored now. A deduplicated mart is a table of its own."""
         path, rule = f"{self.root}/{MART}/{log}", self.models[log].deduplication
         if rule is None:
-            return BatchTable(self.spark, path)
-        return KeyedTable(self.spark, f"{path}_deduplicated", LOGS[log].key, rule.partitioning)
+            return BatchTable(self.spark, path, partitioning=self.models[log].partitioning)
+        key, fixed_times = LOGS[log].key, LOGS[log].immutable
+        return KeyedTable(self.spark, f"{path}_deduplicated", key, rule.partitioning, fixed_times)
 
     def table(self, log: str, layer: str = MART) -> Table:
         """Open a log's table in either layer."""
         _check_layers([layer])
         return self.staging(log) if layer == STAGING else self.mart(log)
 
-    def read(self, log: str, layer: str = MART) -> DataFrame:
-        """The archived rows of a log."""
-        return self.table(log, layer).read()
+    def read(
+        self,
+        log: str,
+        layer: str = MART,
+        since: datetime | None = None,
+        until: datetime | None = None,
+    ) -> DataFrame:
+        """The archived rows of a log, or those with a time from `since` to just before `until`.
+
+        Such a span opens only the matching files, and so does a filter on `archived_at`.
+        """
+        return self.table(log, layer).read(since, until)
+
+    def catalog_name(self, log: str, layer: str = MART) -> str:
+        """What SQL calls a log's table once it is published."""
+        return f"{self.databases[layer]}.{_TABLE_NAMES[layer].format(log=log)}"
 
     def run(
         self,
@@ -121,6 +145,7 @@ class Archive:
         A staging table that doesn't exist takes all that the source shows. One that exists takes
         what its model's rule finds new. A mart takes the staged rows stamped later than its own,
         so it needs no `source`. `full_refresh` rebuilds the chosen layers as if they didn't exist.
+        If it is meant for both and dies between them, the mart's next run finishes it.
 
         `run_at` stamps the staged rows and defaults to now. Repeating the latest run changes
         nothing, and an earlier time is refused. A model that fails leaves its table as it was and
@@ -130,8 +155,9 @@ class Archive:
         if source is None and STAGING in layers:
             raise ValueError("the staging layer needs a source")
         run_at = self._run_time(run_at)
+        rebuilt = layers if full_refresh else ()
         steps = {
-            STAGING: partial(self._stage, source=source, run_at=run_at, rebuild=full_refresh),
+            STAGING: partial(self._stage, source=source, run_at=run_at, rebuilt=rebuilt),
             MART: partial(self._fill_mart, rebuild=full_refresh),
         }
         return self._execute({layer: steps[layer] for layer in LAYERS if layer in layers}, run_at)
@@ -149,18 +175,26 @@ class Archive:
     def create_empty(self, source: Source) -> None:
         """Create the tables that are missing, without rows. The next run is then an increment."""
         for log, model in self.models.items():
-            schema = stamp(project(source(log), model.columns), DEFAULT_MARK).schema
+            schema = model.stamp(project(source(log), model.columns), DEFAULT_MARK).schema
             for table in (self.staging(log), self.mart(log)):
                 if not table.exists:
                     table.create(schema)
 
-    def register(self, databases: Mapping[str, str] = DATABASES) -> None:
-        """Show the built tables of each layer in its catalog database, as `<database>.<log>`."""
-        for layer, database in databases.items():
+    def register(self) -> None:
+        """Show all built tables in the catalog, each under its `catalog_name`."""
+        self._create_databases()
+        for log, layer in product(self.models, LAYERS):
+            if (table := self.table(log, layer)).exists:
+                register(table, self.catalog_name(log, layer))
+
+    def _create_databases(self) -> None:
+        for database in self.databases.values():
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            for log in self.models:
-                if (table := self.table(log, layer)).exists:
-                    register(table, f"{database}.{log}")
+
+    def _build_and_publish(self, layer: str, step: _Step, model: Model) -> tuple[int, int]:
+        counts = step(model)
+        register(self.table(model.log, layer), self.catalog_name(model.log, layer))
+        return counts
 
     def _run_time(self, run_at: datetime | None) -> datetime:
         if run_at is not None:
@@ -168,23 +202,27 @@ class Archive:
         return max(self.staging(log).next_run_time() for log in self.models)
 
     def _execute(self, steps: dict[str, _Step], run_at: datetime) -> list[Outcome]:
+        if self.publish:
+            self._create_databases()
+            steps = {name: partial(self._build_and_publish, name, steps[name]) for name in steps}
         build = partial(_build_layers, steps=steps, run_at=run_at)
         by_log = in_parallel(self.spark, build, self.models.values(), self.threads)
         return [outcome for outcomes in by_log for outcome in outcomes]
 
     def _stage(
-        self, model: Model, source: Source, run_at: datetime, rebuild: bool
+        self, model: Model, source: Source, run_at: datetime, rebuilt: Collection[str]
     ) -> tuple[int, int]:
         staging = self.staging(model.log)
         if _has_finished(staging, run_at):
             return 0, staging.state.rows
         shown = source(model.log)
         rows = project(shown, model.columns)
-        if rebuild or not staging.exists:
-            staging.start_over()
+        if STAGING in rebuilt or not staging.exists:
+            # The mart compares this time with its own, and so learns that it has to follow.
+            staging.start_over(refreshed_at=run_at if MART in rebuilt else None)
         else:
             rows = model.increment.new_rows(shown, model.columns, staging)
-        added = staging.append(stamp(rows, run_at), run_at)
+        added = staging.append(model.stamp(rows, run_at), run_at)
         return added, staging.state.rows
 
     def _stage_missing(self, model: Model, source: Source, run_at: datetime) -> tuple[int, int]:
@@ -196,7 +234,7 @@ class Archive:
             # A newer row would raise the mark above changes that the next run has yet to take.
             rows = not_above_mark(rows, rule.time_column, staging.high_water(rule.time_column))
         missing = unseen_keys(rows, staging.read(), LOGS[model.log].key)
-        added = staging.append(stamp(missing, run_at), run_at)
+        added = staging.append(model.stamp(missing, run_at), run_at)
         return added, staging.state.rows
 
     def _fill_mart(self, model: Model, rebuild: bool = False) -> tuple[int, int]:
@@ -204,9 +242,9 @@ class Archive:
         taken = mart.state.run_at or DEFAULT_MARK
         newest = staging.high_water(ARCHIVED_AT) or taken
         new_columns = set(staging.state.schema.names) - set(mart.state.schema.names)
-        if rebuild or not mart.exists:
+        if rebuild or not mart.exists or mart.state.refreshed_at != staging.state.refreshed_at:
             rows = staging.read()
-            mart.start_over()
+            mart.start_over(staging.state.refreshed_at)
         elif newest > taken or new_columns:
             rows = staging.read_from(ARCHIVED_AT, taken + MICROSECOND)
         else:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import datetime, timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from trailkeep.operators.increments import ARCHIVED_AT, above_mark, project, unseen
+from trailkeep.operators.increments import ARCHIVED_AT, above_mark, project, stamp, unseen
 from trailkeep.sources.logs import LOGS
 from trailkeep.tables import BatchTable, Partitioning, Period
 
@@ -54,13 +55,31 @@ class Deduplication:
 
 @dataclass(frozen=True)
 class Model:
-    """The staging table and the mart of one log. `not_null` lists the checks on staging."""
+    """The staging table and the mart of one log. `not_null` lists the checks on staging.
+
+    Append-only tables are partitioned by their stamp, which is of `stamp_type`, and by the `period`
+    of the time that carries the high-water mark.
+    """
 
     log: str
     columns: tuple[str, ...]
     increment: HighWater | UnseenRows
     not_null: tuple[str, ...] = ()
     deduplication: Deduplication | None = None
+    period: Period = "day"
+    stamp_type: Literal["timestamp_ntz", "timestamp_ltz"] = "timestamp_ntz"
+
+    @property
+    def time_column(self) -> str | None:
+        return self.increment.time_column if isinstance(self.increment, HighWater) else None
+
+    @property
+    def partitioning(self) -> Partitioning:
+        return Partitioning(self.time_column, self.period, ARCHIVED_AT)
+
+    def stamp(self, rows: DataFrame, run_at: datetime) -> DataFrame:
+        """The rows with the run's time as `archived_at`."""
+        return stamp(rows, run_at, self.stamp_type)
 
     def with_lookback(self, lookback: timedelta) -> "Model":
         """This model with its mark lowered. A model without a mark needs no look-back."""
@@ -75,13 +94,11 @@ class Model:
         return replace(self, columns=tuple(name for name in self.columns if name not in columns))
 
     def deduplicated(self, period: Period = "day", complete_keys_only: bool = False) -> "Model":
-        """This model with a mart of one row per key, partitioned by the log's first time."""
-        log = LOGS[self.log]
-        if isinstance(self.increment, HighWater):
-            first_time = next(name for name in log.types if log.types[name].startswith("timestamp"))
-            partitioning = Partitioning(first_time, period, fixed=log.immutable)
-        else:
-            partitioning = Partitioning(ARCHIVED_AT, period)
+        """This model with a mart of one row per key, partitioned by the time of the mark.
+
+        New rows then go to new partitions. A log without such a time is partitioned by its stamp.
+        """
+        partitioning = Partitioning(self.time_column or ARCHIVED_AT, period)
         return replace(self, deduplication=Deduplication(partitioning, complete_keys_only))
 
 
@@ -89,6 +106,11 @@ def _model(log: str, increment: HighWater | UnseenRows, *not_null: str) -> Model
     return Model(log, LOGS[log].columns, increment, not_null)
 
 
+def _grants_model(log: str, time_column: str) -> Model:
+    """Grants are few and reach back for years, so daily partitions would be tiny."""
+    return replace(_model(log, HighWater(time_column), time_column), period="year")
+
+
 # Each log with its rule for new rows, and the staging columns that must hold no null.
 MODELS = {
     model.log: model
@@ -109,9 +131,9 @@ MODELS = {
             ARCHIVED_AT,
         ),
         _model("sessions", HighWater("created_on"), "session_id", "created_on"),
-        _model("grants_to_users", HighWater("created_on"), "created_on"),
-        _model("grants_to_roles", HighWater("modified_on"), "modified_on"),
-        _model("grants_to_database_roles", HighWater("created_on"), "created_on"),
+        _grants_model("grants_to_users", "created_on"),
+        _grants_model("grants_to_roles", "modified_on"),
+        _grants_model("grants_to_database_roles", "created_on"),
         _model("object_dependencies", UnseenRows(nulls_match=False)),
         _model("tag_references", UnseenRows(nulls_match=True), "tag_name"),
         _model("warehouse_metering_history", HighWater("start_time"), "start_time", "warehouse_id"),
@@ -119,8 +141,4 @@ MODELS = {
 }
 
 # The logs that are archived by a high-water mark, each with the column that carries it.
-TIME_COLUMNS = {
-    log: model.increment.time_column
-    for log, model in MODELS.items()
-    if isinstance(model.increment, HighWater)
-}
+TIME_COLUMNS = {log: model.time_column for log, model in MODELS.items() if model.time_column}

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import cache, reduce
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -23,6 +23,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 encoding has no min/max statistics, so time filters would skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task writes to a few partitions side by side, and sorts its rows only if it meets more.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Streams that remember every distinct row keep their state on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Tracing each expression back to its Python line makes plans several times slower to build.
@@ -46,11 +53,15 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="trailkeep-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/trailkeep/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="trailkeep-")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 

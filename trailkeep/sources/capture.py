@@ -5,18 +5,28 @@ Live logs lag, revise and forget rows. A capture records this in two columns, `v
 """
 
 from datetime import datetime
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailkeep.functions.times import moment
-from trailkeep.operators.files import with_file_times
 from trailkeep.sources import Source
 
 VISIBLE_FROM = "visible_from"
 VISIBLE_TO = "visible_to"
 
 
+class Logs(Protocol):
+    """What the report jobs read: a capture, or the marts of an archive."""
+
+    def history(self, log: str) -> DataFrame:
+        """Every version of every row, with `visible_from` to order them."""
+
+    def current(self, log: str) -> DataFrame:
+        """The rows that still hold."""
+
+
 class Capture:
     """A folder that holds `<log>.parquet`, a file or a folder of files, for each log.
 
@@ -53,4 +63,9 @@ class Capture:
 
     def at(self, time: datetime) -> Source:
         """The source as a run at `time` would have found it."""
-        return lambda log: with_file_times(self.shown(log, time))
+        return lambda log: self.shown(log, time)
+
+
+def open_logs(spark: SparkSession, data: str | Logs) -> Logs:
+    """The capture in a folder, or logs that are open already."""
+    return Capture(spark, data) if isinstance(data, str) else data

@@ -1,19 +1,26 @@
 """Parquet files that keep arriving in a landing folder, read as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trailkeep.sources.capture import VISIBLE_FROM
 from trailkeep.sources.logs import LOGS
 
 
 def read_deliveries(
-    spark: SparkSession, folder: str, log: str, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    log: str,
+    files_per_batch: int = 1000,
+    schema: StructType | None = None,
 ) -> DataFrame:
-    """Stream the files of `<folder>/<log>` under the log's declared schema.
+    """Stream the files of `<folder>/<log>` under `schema`, by default the log's declared one.
 
     `visible_from`, the time at which the source issued a row, is read too: it orders the versions
     of a row. `files_per_batch` cuts a backlog into several batches and drops nothing.
     """
-    schema = LOGS[log].schema().add(VISIBLE_FROM, "timestamp_ntz")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    fields = StructType([*(schema or LOGS[log].schema())])
+    if VISIBLE_FROM not in fields.names:
+        fields.add(VISIBLE_FROM, "timestamp_ntz")
+    reader = spark.readStream.schema(fields).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{folder}/{log}")

@@ -27,8 +27,10 @@ class Log:
     def columns(self) -> tuple[str, ...]:
         return tuple(self.types)
 
-    def schema(self) -> StructType:
-        return StructType.fromDDL(", ".join(f"`{c}` {kind}" for c, kind in self.types.items()))
+    def schema(self, zoned: bool = False) -> StructType:
+        """The declared types, with times as instants if `zoned`."""
+        fields = ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
+        return StructType.fromDDL(fields.replace("_ntz", "_ltz") if zoned else fields)
 
 
 _OBJECTS_READ = "array<struct<object_domain:string,object_name:string,column_names:array<string>>>"
@@ -210,8 +212,8 @@ _WAREHOUSE_METERING_HISTORY = {
     "credits_attributed_compute_queries": "double",
 }
 
-# A DDL statement has one access row for each object that it changed.
-_ACCESS_KEY = ("query_id", "object_modified_by_ddl")
+# A statement can have several access rows that differ in any column, and none revises another.
+_ACCESS_KEY = tuple(_ACCESS_HISTORY)
 _ROLE_GRANT_KEY = ("created_on", "role", "grantee_name")
 _PRIVILEGE_KEY = (
     "created_on",
@@ -227,11 +229,23 @@ _DEPENDENCY_KEY = tuple(_OBJECT_DEPENDENCIES)
 _TAG_KEY = tuple(_TAG_REFERENCES)
 _HOUR_KEY = ("start_time", "warehouse_id")
 
+# What all versions of one tag on one object or column share.
+TAG_ASSIGNMENT = ("tag_id", "object_id", "column_id")
+
+# The logs that tell what happened at a time. The others describe states that last.
+ACTIVITY_LOGS = (
+    "query_history",
+    "access_history",
+    "login_history",
+    "sessions",
+    "warehouse_metering_history",
+)
+
 LOGS = {
     log.name: log
     for log in (
         Log("query_history", _QUERY_HISTORY, ("query_id",), "start_time", immutable=True),
-        Log("access_history", _ACCESS_HISTORY, _ACCESS_KEY, "query_start_time"),
+        Log("access_history", _ACCESS_HISTORY, _ACCESS_KEY, "query_start_time", immutable=True),
         Log("login_history", _LOGIN_HISTORY, ("event_id",), "event_timestamp", immutable=True),
         Log("sessions", _SESSIONS, ("session_id",), "created_on"),
         Log("grants_to_users", _GRANTS_TO_USERS, _ROLE_GRANT_KEY, "created_on"),

@@ -5,9 +5,12 @@ quoted one is the empty string.
 """
 
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from trailkeep.sources import Source
 from trailkeep.sources.logs import LOGS
@@ -20,9 +23,10 @@ _FORMAT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def unload(rows: DataFrame, folder: str, log: str, rows_per_file: int = 500_000) -> None:
     """Write a log's columns as CSV files to `<folder>/<log>`, which must not exist yet.
@@ -31,25 +35,63 @@ def unload(rows: DataFrame, folder: str, log: str, rows_per_file: int = 500_000)
     the work of one reading task.
     """
     writer = rows.select(*LOGS[log].columns).write
-    writer.options(**_FORMAT, maxRecordsPerFile=rows_per_file).csv(f"{folder}/{log}")
+    writer.options(**_options(TIME_FORMAT), maxRecordsPerFile=rows_per_file).csv(f"{folder}/{log}")
+
 
+def unloaded_source(
+    spark: SparkSession,
+    folder: str,
+    schemas: Mapping[str, StructType] | None = None,
+    time_format: str = TIME_FORMAT,
+) -> Source:
+    """Read each log from `<folder>/<log>`, under its entry of `schemas` or its declared schema.
 
-def unloaded_source(spark: SparkSession, folder: str) -> Source:
-    """Read each log from `<folder>/<log>`. A header or record that misfits its schema fails."""
+    A header, record or time that doesn't fit fails. `time_format` is one of Spark's patterns, and
+    may have an offset for columns that are instants. Times without an offset are UTC.
+    """
 
     def read(log: str) -> DataFrame:
-        reader = spark.read.schema(LOGS[log].schema()).options(
-            **_FORMAT,
-            multiLine=True,
-            mode="FAILFAST",
-            enforceSchema=False,
-            unescapedQuoteHandling="RAISE_ERROR",
-            # Unquoted empty fields are null in any case. A marker that no file holds keeps every
-            # other value, the empty string too, from being taken for null.
-            nullValue=uuid.uuid4().hex,
-        )
-        # Counting keeps filters out of the parser, which would skip a record without checking it.
-        records = F.count("*").alias("records")
-        return reader.csv(f"{folder}/{log}").observe(f"{log}-{uuid.uuid4().hex}", records)
+        return _read(spark.read, folder, log, (schemas or {}).get(log), time_format)
 
     return read
+
+
+def stream_unloaded(
+    spark: SparkSession,
+    folder: str,
+    log: str,
+    schema: StructType | None = None,
+    time_format: str = TIME_FORMAT,
+    files_per_batch: int = 1000,
+) -> DataFrame:
+    """The files that keep arriving in `<folder>/<log>`, as strictly as `unloaded_source`."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _read(reader, folder, log, schema, time_format)
+
+
+def _options(time_format: str) -> dict:
+    times = {"timestampFormat": time_format, "timestampNTZFormat": time_format, "timeZone": "UTC"}
+    return _FORMAT | times
+
+
+def _read(
+    reader: DataFrameReader | DataStreamReader,
+    folder: str,
+    log: str,
+    schema: StructType | None,
+    time_format: str,
+) -> DataFrame:
+    strict = reader.schema(schema or LOGS[log].schema()).options(
+        **_options(time_format),
+        multiLine=True,
+        mode="FAILFAST",
+        enforceSchema=False,
+        enableDateTimeParsingFallback=False,
+        unescapedQuoteHandling="RAISE_ERROR",
+        # Unquoted empty fields are null in any case. A marker that no file holds keeps every other
+        # value, the empty string too, from being taken for null.
+        nullValue=uuid.uuid4().hex,
+    )
+    # Counting keeps filters out of the parser, which would skip a record without checking it.
+    records = F.count("*").alias("records")
+    return strict.csv(f"{folder}/{log}").observe(f"{log}-{uuid.uuid4().hex}", records)

@@ -1,7 +1,8 @@
 """Lasting Parquet tables, to which a job adds a whole batch or nothing."""
 
 from trailkeep.tables.batches import BatchTable
-from trailkeep.tables.keyed import KeyedTable, Partitioning, Period
+from trailkeep.tables.keyed import KeyedTable
+from trailkeep.tables.partitioning import Partitioning, Period
 from trailkeep.tables.table import Table
 
 __all__ = ["BatchTable", "KeyedTable", "Partitioning", "Period", "Table"]

@@ -1,14 +1,16 @@
 """A table that grows batch by batch."""
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from trailkeep.functions.times import EPOCH, MICROSECOND, epoch_micros, moment, utc_time
 from trailkeep.tables.ledger import Part
+from trailkeep.tables.partitioning import PART_COLUMN, Partitioning
 from trailkeep.tables.table import Table
 
 # A stream never pauses for maintenance, so an append merges small batches once there are this many.
@@ -18,30 +20,40 @@ _MANY_SMALL_BATCHES = 100
 class BatchTable(Table):
     """An append-only table.
 
-    While Spark writes a batch, it observes the number of rows and the greatest value of each time
-    column and of `rising_id`, an id that tends to grow with time. A run therefore finds its
-    high-water mark and the batches that it needs without scanning the archive.
+    While Spark writes a batch, it observes the number of rows and the range of each time column and
+    of `rising_id`, an id that tends to grow with time. A run therefore finds its high-water mark
+    and the batches that it needs without scanning the archive.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rising_id: str | None = None):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rising_id: str | None = None,
+        partitioning: Partitioning | None = None,
+    ):
+        super().__init__(spark, path, partitioning)
         self.rising_id = rising_id
 
+    @property
+    def part_columns(self) -> list[str]:
+        return [PART_COLUMN]
+
     def append(
         self, rows: DataFrame, run_at: datetime | None = None, stream_batch: str | None = None
     ) -> int:
         """Add a batch, creating the table or new columns as needed. Returns the batch's size."""
+        rows = self._conform(rows)
         self.compact(at_least=_MANY_SMALL_BATCHES)
-        return self._add_to(self.state.parts, self._conform(rows), run_at, stream_batch)
+        return self._add_to(self.state.parts, rows, run_at, stream_batch)
 
     def replace(self, rows: DataFrame, run_at: datetime | None = None) -> int:
         """Make `rows` the whole table, with their schema. Returns their number."""
         return self._add_to([], rows, run_at)
 
     def high_water(self, time_column: str) -> datetime | None:
-        """The greatest stored value of a time column, or None if it holds none."""
-        marks = [part.marks.get(time_column) for part in self.state.parts]
-        micros = max((mark for mark in marks if mark is not None), default=None)
+        """The greatest value of a time column that was ever stored, or None if there was none."""
+        _, micros = _whole_ranges(self.state.parts).get(time_column, (None, None))
         return None if micros is None else EPOCH + micros * MICROSECOND
 
     def read_from(self, column: str, lowest: datetime | int | str) -> DataFrame:
@@ -54,27 +66,52 @@ class BatchTable(Table):
         parts = [
             part
             for part in self.state.parts
-            if part.marks.get(column) is None or part.marks[column] >= mark
+            if column not in part.ranges or part.ranges[column][1] >= mark
         ]
         return self._read(parts).where(F.col(column) >= bound)
 
+    def read_around(
+        self, rows: DataFrame, column: str, reach: timedelta | None = None
+    ) -> DataFrame:
+        """The batches that may hold one of the rows' ids, or a time within `reach` of theirs.
+
+        A single old row thus opens the batches around it, and not all that came after it.
+        """
+        ranged = [part for part in self.state.parts if column in part.ranges]
+        if not ranged:
+            return self.read()
+        field = rows.schema[column]
+        value = epoch_micros(utc_time(field)) if _is_time(field) else F.col(column)
+        margin = (reach or timedelta()) // MICROSECOND
+        low, high = (value - margin, value + margin) if margin else (value, value)
+        reached = F.transform(
+            F.lit([part.ranges[column] for part in ranged]),
+            lambda span, i: F.when(value.isNull() | ((span[0] <= high) & (low <= span[1])), i),
+        )
+        (places,) = rows.select(F.explode(reached)).agg(F.collect_set("col")).first()
+        unranged = [part for part in self.state.parts if column not in part.ranges]
+        return self._read([*unranged, *(ranged[place] for place in places)])
+
     def compact(self, small_rows: int = 1_000_000, at_least: int = 2) -> int:
         """Merge the batches below `small_rows` rows if there are enough, and return how many."""
         small = [part for part in self.state.parts if part.rows < small_rows]
         if len(small) < at_least:
             return 0
         large = [part for part in self.state.parts if part.rows >= small_rows]
-        self._add_to(large, self._read(small).hint("rebalance"))
+        gathered = self._scan(small).hint("rebalance", *self.partitioning.columns)
+        merged = self._rewrite(small, gathered.drop(*self.partitioning.helper_columns.names))
+        self._record(self.state.schema, [*large, *merged], self.state.rows)
         return len(small)
 
     def write_batch(self, rows: DataFrame) -> Part:
         """Store `rows` in a new folder of the table, which the ledger doesn't list yet."""
-        folder = self._new_folder()
-        observation = Observation()
-        measures = [F.count("*").alias("_rows"), *self._marks(rows.schema)]
-        rows.observe(observation, *measures).write.parquet(f"{self.path}/{folder}")
-        marks = observation.get
-        return Part(folder, marks.pop("_rows"), marks)
+        folder, seen = self._write(rows, F.count("*").alias("_rows"), *self._ranges(rows.schema))
+        count = seen.pop("_rows")
+        return Part(folder, count, {name: span for name, span in seen.items() if None not in span})
+
+    def _rewrite(self, parts: Sequence[Part], rows: DataFrame) -> list[Part]:
+        """The old ranges stay, so that removing rows never lowers a high-water mark."""
+        return [replace(self.write_batch(rows), ranges=_whole_ranges(parts))]
 
     def _add_to(
         self,
@@ -88,9 +125,23 @@ class BatchTable(Table):
         self._record(rows.schema, parts, sum(part.rows for part in parts), run_at, stream_batch)
         return batch.rows
 
-    def _marks(self, schema: StructType) -> Iterable[Column]:
+    def _ranges(self, schema: StructType) -> Iterable[Column]:
         for column in schema:
-            if isinstance(column.dataType, TimestampType | TimestampNTZType):
-                yield epoch_micros(F.max(utc_time(column))).alias(column.name)
+            if _is_time(column):
+                ends = (epoch_micros(end(utc_time(column))) for end in (F.min, F.max))
+                yield F.array(*ends).alias(column.name)
             elif column.name == self.rising_id:
-                yield F.max(column.name).alias(column.name)
+                yield F.array(F.min(column.name), F.max(column.name)).alias(column.name)
+
+
+def _is_time(column: StructField) -> bool:
+    return isinstance(column.dataType, TimestampType | TimestampNTZType)
+
+
+def _whole_ranges(parts: Iterable[Part]) -> dict[str, list]:
+    whole = {}
+    for part in parts:
+        for name, span in part.ranges.items():
+            ends = [*span, *whole.get(name, ())]
+            whole[name] = [min(ends), max(ends)]
+    return whole

@@ -1,58 +1,74 @@
 """Making an archive's tables known to the catalog, so that anyone can query them with SQL."""
 
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
+from trailkeep.tables.partitioning import NULL_PARTITION, PART_COLUMN
 from trailkeep.tables.table import Table
 
-PART_COLUMN = "archive_part"
-
 
 def register(table: Table, name: str) -> None:
-    """Bring the external catalog table `name` up to date with `table`. No file is touched.
+    """Bring two entries of the catalog up to date with `table`. No file is touched.
 
-    Each folder of the table becomes a partition, named in the extra column `archive_part`.
+    `<name>_partitioned` is an external table with all partition columns, such as `event_date`.
+    `name` is a view of it that has exactly the columns of the rows.
     """
     if not (table.path.startswith("/") or urlparse(table.path).scheme):
         raise ValueError(f"the catalog needs an absolute path or a URI, not {table.path}")
-    spark = table.spark
-    _declare_columns(table, name)
-    wanted = {
-        part.folder.removeprefix("data/").replace("/_period=", "-"): folder
-        for part, folder in zip(table.state.parts, table.folders(), strict=True)
-    }
-    listed = {spec.split("=")[1] for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    if stale := [_partition(value) for value in listed if value not in wanted]:
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(stale)}")
-    if new := [value for value in wanted if value not in listed]:
-        located = (f"{_partition(value)} LOCATION {_quoted(wanted[value])}" for value in new)
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(located)}")
-
-
-def _declare_columns(table: Table, name: str) -> None:
-    spark, schema = table.spark, table.state.schema
-    if not spark.catalog.tableExists(name):
-        spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({PART_COLUMN} STRING) LOCATION {_quoted(table.path)}"
-        )
-        return
-    declared = spark.table(name).schema
-    if spark.catalog.getTable(name).tableType != "EXTERNAL" or PART_COLUMN not in declared.names:
+    spark, stored = table.spark, f"{name}_partitioned"
+    if not spark.catalog.tableExists(stored) and spark.catalog.tableExists(name):
         raise ValueError(f"{name} exists and is not a table of an archive")
-    if retyped := [column.name for column in schema if _has_other_type(declared, column)]:
-        raise TypeError(f"drop {name} and register it again, as these types changed: {retyped}")
-    if added := [column for column in schema if column.name not in declared.names]:
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
+    _declare(table, stored)
+    _update_partitions(table, stored)
+    columns = ", ".join(f"`{column}`" for column in table.state.schema.names)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {stored}")
+
 
+def _declare(table: Table, name: str) -> None:
+    """Create the external table, or create it anew if its columns have changed."""
+    spark, partition_columns = table.spark, [PART_COLUMN, *table.partitioning.columns]
+    fields = StructType([*table.state.schema, *table.partitioning.helper_columns])
+    in_files = [field for field in fields if field.name not in partition_columns]
+    schema = StructType([*in_files, *(fields[column] for column in partition_columns)])
+    if spark.catalog.tableExists(name):
+        declared, kind = spark.table(name).schema, spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL" or PART_COLUMN not in declared.names:
+            raise ValueError(f"{name} exists and is not a table of an archive")
+        if declared.simpleString() == schema.simpleString():
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS (timeZone 'UTC') "
+        f"PARTITIONED BY ({', '.join(partition_columns)}) LOCATION {_quoted(table.path)}"
+    )
 
-def _has_other_type(declared: StructType, column: StructField) -> bool:
-    return column.name in declared.names and declared[column.name].dataType != column.dataType
+
+def _update_partitions(table: Table, name: str) -> None:
+    spark, depth = table.spark, len(table.part_columns)
+    part_of = {
+        path: "/".join(["data", *path.split("/")[:depth]])
+        for (path,) in spark.sql(f"SHOW PARTITIONS {name}").collect()
+    }
+    parts = {part.folder for part in table.state.parts}
+    if stale := [_partition(path) for path, part in part_of.items() if part not in parts]:
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(stale)}")
+    new = [
+        f"{_partition(leaf.removeprefix('data/'))} LOCATION {_quoted(f'{table.path}/{leaf}')}"
+        for part in parts - set(part_of.values())
+        for leaf in table.subfolders(part, 1 + len(table.partitioning.columns) - depth)
+    ]
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
 
 
-def _partition(value: str) -> str:
-    return f"PARTITION ({PART_COLUMN} = {_quoted(value)})"
+def _partition(path: str) -> str:
+    levels = (level.split("=") for level in path.split("/"))
+    values = (
+        f"{column} = {'NULL' if value == NULL_PARTITION else _quoted(unquote(value))}"
+        for column, value in levels
+    )
+    return f"PARTITION ({', '.join(values)})"
 
 
 def _quoted(text: str) -> str:

@@ -1,59 +1,51 @@
 """A table with one row per key, kept up to date by upserts."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Collection, Sequence
 from datetime import datetime
-from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trailkeep.functions.times import utc_time
 from trailkeep.operators.joins import join_by_key
 from trailkeep.operators.versions import greatest_per_key
+from trailkeep.session import materialize_measuring
 from trailkeep.tables.ledger import Part
-from trailkeep.tables.table import Table
+from trailkeep.tables.partitioning import PART_COLUMN, Partitioning
+from trailkeep.tables.table import Table, folder_value
 
-Period = Literal["day", "week", "month", "year"]
-
-# Up to this many partitions, every task writes a file to each. More are worth a second shuffle.
-_FEW_PARTITIONS = 4
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """One partition per `period` of `time_column`. Choose a period near the time between writes.
-
-    `fixed` promises that all rows of a key have the same time. Without it, an upsert also scans the
-    stored keys, to find those that move from one partition to another.
-    """
-
-    time_column: str
-    period: Period = "day"
-    fixed: bool = False
-
-    @property
-    def prefix(self) -> str:
-        return f"{self.time_column}-{self.period}-"
-
-    def partition(self, rows: DataFrame) -> Column:
-        day = F.to_date(utc_time(rows.schema[self.time_column]))
-        first_day = day if self.period == "day" else F.trunc(day, self.period)
-        return F.concat(F.lit(self.prefix), F.coalesce(first_day.cast("string"), F.lit("none")))
+# A period that has gathered this many parts is written as one by the next upsert that adds to it.
+_MANY_PARTS = 16
 
 
 class KeyedTable(Table):
     """A table that never holds a key twice. Null equals null in a key.
 
-    An upsert rewrites only the partitions that it touches, and not the whole archive.
+    An upsert compares its batch with only the stored rows of the batch's keys. It rewrites only the
+    parts that hold such a row, and their other rows pass through an anti-join uncompared. New keys
+    rewrite nothing.
+
+    `fixed_times` promises that all rows of a key have the same time. Then only the periods of the
+    batch are searched for its keys, and otherwise the key columns of the whole table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], partitioning: Partitioning
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        partitioning: Partitioning,
+        fixed_times: bool = False,
     ):
-        super().__init__(spark, path)
+        if not partitioning.time_column or partitioning.stamp_column:
+            raise ValueError("a keyed table is partitioned by a time, and by nothing else")
+        super().__init__(spark, path, partitioning)
         self.key = list(key)
-        self.partitioning = partitioning
+        self.fixed_times = fixed_times or partitioning.time_column in key
+
+    @property
+    def part_columns(self) -> list[str]:
+        return [PART_COLUMN, self.partitioning.period_column]
 
     def upsert(self, rows: DataFrame, version: str, run_at: datetime | None = None) -> int:
         """Merge `rows` in, and return the number of keys that are new.
@@ -61,50 +53,67 @@ class KeyedTable(Table):
         Of the rows with one key, the one with the greatest `version` stays, and remaining ties go
         to the greatest row. So neither the order of batches nor repeating one changes the result.
         """
-        if not all(part.period.startswith(self.partitioning.prefix) for part in self.state.parts):
+        if self.partitioning != self._wanted_partitioning:
             raise ValueError(f"{self.path} must be rebuilt to change its partitioning")
         rows = self._conform(rows)
-        periods = self._touched_periods(rows)
-        touched = [part for part in self.state.parts if part.period in periods]
-        candidates = rows.withColumn("_stored", F.lit(False))
-        if touched:
-            stored = self._read(touched).withColumn("_stored", F.lit(True))
-            candidates = candidates.unionByName(stored, allowMissingColumns=True)
-        others = [name for name in rows.columns if name != version and name not in self.key]
-        merged = greatest_per_key(
-            candidates, self.key, [version, *others], F.bool_or("_stored").alias("_stored")
-        ).withColumn("_period", self.partitioning.partition(rows))
-        if len(periods) > _FEW_PARTITIONS:
-            merged = merged.hint("rebalance", "_period")
-        written, new_keys = self._write_partitions(merged)
-        kept = [part for part in self.state.parts if part.period not in periods]
+        touched, merged = self.plan_upsert(rows, version)
+        written, new_keys = self._write_periods(merged)
+        replaced = {part.folder for part in touched}
+        kept = [part for part in self.state.parts if part.folder not in replaced]
         self._record(rows.schema, [*kept, *written], self.state.rows + new_keys, run_at)
         return new_keys
 
-    def _touched_periods(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` fall into, or that hold one of their keys."""
-        time_column = self.partitioning.time_column
-        times = rows.select(time_column)
-        keys_can_move = not self.partitioning.fixed and time_column not in self.key
-        if self.state.parts and keys_can_move:
-            times = times.union(self._replaced_by(rows).select(time_column))
-        return set(times.agg(F.collect_set(self.partitioning.partition(rows))).first()[0])
-
-    def _replaced_by(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with a key of `rows`. If keys grow with time, old files are skipped."""
-        leading = F.col(self.key[0])
-        in_reach = leading.isNull() | (leading >= rows.select(F.min(leading)).scalar())
-        keys = rows.select(*self.key).distinct()
-        return join_by_key(self.read().where(in_reach), keys, self.key, "semi", nulls_match=True)
-
-    def _write_partitions(self, merged: DataFrame) -> tuple[list[Part], int]:
-        folder, observation = self._new_folder(), Observation()
-        observed = merged.observe(
-            observation,
-            F.collect_set("_period").alias("periods"),
-            F.count_if(~F.col("_stored")).alias("new_keys"),
+    def plan_upsert(self, rows: DataFrame, version: str) -> tuple[list[Part], DataFrame]:
+        """The parts that an upsert replaces, and what it writes, with `_stored` on known keys."""
+        candidates = rows.withColumn("_stored", F.lit(False))
+        if not self.state.parts:
+            return [], self._winners(candidates, version)
+        # Once the keys are stored, Spark knows their size and broadcasts them if they are few.
+        keys, periods = materialize_measuring(
+            rows.select(*self.key, folder_value(self._period_of(rows)).alias("_period")).distinct(),
+            F.collect_set("_period"),
+        )
+        touched = self._touched_parts(keys, set(periods))
+        stored = self._read(touched).withColumn("_stored", F.lit(True))
+        rivals, others = (
+            join_by_key(stored, keys, self.key, how, nulls_match=True) for how in ("semi", "anti")
         )
-        observed.drop("_stored").write.partitionBy("_period").parquet(f"{self.path}/{folder}")
-        seen = observation.get
-        parts = [Part(f"{folder}/_period={name}", period=name) for name in sorted(seen["periods"])]
-        return parts, seen["new_keys"]
+        winners = self._winners(candidates.unionByName(rivals, allowMissingColumns=True), version)
+        return touched, winners.unionByName(others, allowMissingColumns=True)
+
+    def _winners(self, candidates: DataFrame, version: str) -> DataFrame:
+        """The greatest row of each key, gathered by period so that files are few and large."""
+        rest = [name for name in candidates.columns if name not in (version, "_stored", *self.key)]
+        was_stored = F.bool_or("_stored").alias("_stored")
+        winners = greatest_per_key(candidates, self.key, [version, *rest], was_stored)
+        dated = winners.withColumn("_period", self._period_of(candidates))
+        return dated.hint("rebalance", "_period").drop("_period")
+
+    def _touched_parts(self, keys: DataFrame, periods: Collection[str]) -> list[Part]:
+        """The parts that hold one of the keys, and those of the batch's periods that have many."""
+        in_periods = [part for part in self.state.parts if part.period in periods]
+        holding = set()
+        if searched := in_periods if self.fixed_times else self.state.parts:
+            # If keys grow with time, this lets the scan skip old row groups.
+            leading = F.col(self.key[0])
+            in_reach = leading.isNull() | (leading >= keys.select(F.min(leading)).scalar())
+            stored = self._scan(searched).where(in_reach)
+            found = join_by_key(stored, keys, self.key, "semi", nulls_match=True)
+            holding = set(found.agg(F.collect_set(self._part_folder())).first()[0])
+        sizes = Counter(part.period for part in in_periods)
+        return [
+            part
+            for part in self.state.parts
+            if part.folder in holding or sizes[part.period] >= _MANY_PARTS
+        ]
+
+    def _rewrite(self, parts: Sequence[Part], rows: DataFrame) -> list[Part]:
+        return self._write_periods(rows.withColumn("_stored", F.lit(True)))[0]
+
+    def _write_periods(self, merged: DataFrame) -> tuple[list[Part], int]:
+        counted, column = Observation(), self.partitioning.period_column
+        rows = merged.observe(counted, F.count_if(~F.col("_stored")).alias("new_keys"))
+        periods = F.collect_set(folder_value(column)).alias("periods")
+        folder, seen = self._write(rows.drop("_stored"), periods)
+        parts = [Part(f"{folder}/{column}={name}", period=name) for name in sorted(seen["periods"])]
+        return parts, counted.get["new_keys"]

@@ -4,12 +4,13 @@ Half a batch in an archive is worse than none, because it raises the high-water
 that never arrived. So Spark writes every batch to a new folder, and the batch counts only once an
 entry in the ledger lists it:
 
-    <table>/data/<id>/part-*.parquet
+    <table>/data/archive_part=<id>/archived_at=<time>/event_date=<day>/part-*.parquet
     <table>/ledger/0000000007.json
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from contextlib import closing
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -17,71 +18,91 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from trailkeep.tables.partitioning import Partitioning
+
+_TIMES = ("run_at", "refreshed_at")
+
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of Parquet files: a batch with its size and high-water marks, or one `period`."""
+    """A folder of Parquet files: one `period` of a keyed table, or a batch of so many `rows`.
+
+    `ranges` has the lowest and highest value of some of a batch's columns.
+    """
 
     folder: str
     rows: int | None = None
-    marks: dict[str, int | str | None] = field(default_factory=dict)
+    ranges: dict[str, list] = field(default_factory=dict)
     period: str | None = None
 
 
 @dataclass(frozen=True)
 class Entry:
-    """What a table holds after a write, and the latest run and micro-batch that it includes."""
+    """What a table holds after a write, and its latest run, full refresh and micro-batch."""
 
     number: int = 0
     schema: StructType = field(default_factory=StructType)
+    partitioning: Partitioning = field(default_factory=Partitioning)
     parts: tuple[Part, ...] = ()
     rows: int = 0
     run_at: datetime | None = None
+    refreshed_at: datetime | None = None
     stream_batch: str | None = None
 
     def to_json(self) -> str:
         plain = {
             "schema": self.schema.jsonValue(),
+            "partitioning": asdict(self.partitioning),
             "parts": [asdict(part) for part in self.parts],
-            "run_at": self.run_at and self.run_at.isoformat(),
         }
-        return json.dumps(vars(self) | plain)
+        return json.dumps(vars(self) | plain, default=datetime.isoformat)
 
     @classmethod
     def from_json(cls, text: str) -> "Entry":
         plain = json.loads(text)
         typed = {
             "schema": StructType.fromJson(plain["schema"]),
+            "partitioning": Partitioning(**plain["partitioning"]),
             "parts": tuple(Part(**part) for part in plain["parts"]),
-            "run_at": plain["run_at"] and datetime.fromisoformat(plain["run_at"]),
+            **{name: plain[name] and datetime.fromisoformat(plain[name]) for name in _TIMES},
         }
         return cls(**plain | typed)
 
 
+def hadoop_path(spark: SparkSession, name: str) -> tuple:
+    """The Hadoop file system that holds `name`, and its path there."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 class Ledger:
-    """Numbered entries in a `folder` of any file system that Spark can write to."""
+    """Entries numbered without gaps, in a `folder` of any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._root = hadoop_path(spark, folder)
 
     def latest(self) -> Entry:
-        """The newest entry, or a blank one numbered 0 if there is none."""
-        in_order = self._files.globStatus(self._path("*.json"))
-        if not in_order:
+        """The newest entry, or a blank one numbered 0. It is found by bisection, not by listing."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=self._lacks) - 1
+        if not number:
             return Entry()
-        with closing(self._files.open(in_order[-1].getPath())) as stream:
+        with closing(self._files.open(self._path(number))) as stream:
             return Entry.from_json(stream.readAllBytes().decode())
 
     def add(self, entry: Entry) -> None:
         """Make the entry appear at once and whole. Fails if another job has taken its number."""
-        draft = self._path(f"{uuid.uuid4().hex}.draft")
+        draft = self._root.suffix(f"/{uuid.uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
             stream.write(entry.to_json().encode())
-        final = self._path(f"{entry.number:010d}.json")
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        if not (self._lacks(entry.number) and self._files.rename(draft, self._path(entry.number))):
             raise FileExistsError(f"another job has added entry {entry.number} to {self.folder}")
 
-    def _path(self, name: str):
-        return self._hadoop_path(f"{self.folder}/{name}")
+    def _lacks(self, number: int) -> bool:
+        return not self._files.exists(self._path(number))
+
+    def _path(self, number: int):
+        return self._root.suffix(f"/{number:010d}.json")

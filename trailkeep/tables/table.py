@@ -1,39 +1,66 @@
 """What append-only and keyed tables share: reading, following new columns, recording a write."""
 
 import uuid
-from collections.abc import Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from trailkeep.functions.times import MICROSECOND, utc_now
-from trailkeep.tables.ledger import Ledger, Part
+from trailkeep.functions.times import MICROSECOND, moment, utc_now, utc_time
+from trailkeep.operators.schemas import widened
+from trailkeep.tables.ledger import Ledger, Part, hadoop_path
+from trailkeep.tables.partitioning import NULL_PARTITION, PART_COLUMN, Partitioning
 
 
-class Table:
+class Table(ABC):
     """The Parquet table at `path`, as its ledger describes it at the time it is opened.
 
     No write overwrites or deletes a file. So readers keep what they opened, and a rebuild that
-    fails leaves the old rows in place. A table takes one writer at a time.
+    fails leaves the old rows in place. A table takes one writer at a time. `partitioning` applies
+    while the table is empty, and after that the stored one does.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self._ledger = Ledger(spark, f"{self.path}/ledger")
         self.state = self._ledger.latest()
+        self._wanted_partitioning = partitioning or self.state.partitioning
 
     @property
     def exists(self) -> bool:
         return self.state.number > 0
 
-    def read(self) -> DataFrame:
-        """All rows. A column is null in the rows written before it was added."""
+    @property
+    def partitioning(self) -> Partitioning:
+        return self.state.partitioning if self.state.parts else self._wanted_partitioning
+
+    @property
+    @abstractmethod
+    def part_columns(self) -> list[str]:
+        """The leading partition columns, whose values name a part's folder."""
+
+    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """All rows, or those whose partitioned time is from `since` to just before `until`.
+
+        A column is null in the rows written before it was added. The period is no column of the
+        result, but a filter that directly follows may name it, as in `where("event_date = ...")`.
+        """
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._read(self.state.parts)
+        rows, layout = self._scan(self.state.parts), self.partitioning
+        if since or until:
+            if not layout.time_column:
+                raise ValueError(f"{self.path} is not partitioned by a time")
+            period, time = F.col(layout.period_column), utc_time(rows.schema[layout.time_column])
+            span = moment(since or datetime.min), moment((until or datetime.max) - MICROSECOND)
+            rows = rows.where(time.between(*span) & period.between(*map(layout.first_day, span)))
+        return rows.drop(*layout.helper_columns.names)
 
     def create(self, schema: StructType) -> None:
         """Create the table with these columns and no rows."""
@@ -41,9 +68,23 @@ class Table:
             raise FileExistsError(f"there already is a table at {self.path}")
         self._record(schema, [], 0)
 
-    def start_over(self) -> None:
-        """Make the next write replace the table's rows and columns. Until then, nothing changes."""
-        self.state = replace(self.state, schema=StructType(), parts=(), rows=0)
+    def start_over(self, refreshed_at: datetime | None = None) -> None:
+        """Make the next write replace the table's rows and columns. Until then, nothing changes.
+
+        That write also records `refreshed_at`, if it is given.
+        """
+        blank = {"schema": StructType(), "parts": (), "rows": 0}
+        refreshed_at = refreshed_at or self.state.refreshed_at
+        self.state = replace(self.state, **blank, refreshed_at=refreshed_at)
+
+    def remove(self, condition: Column) -> None:
+        """Write the parts that hold rows which meet `condition` anew, without those rows."""
+        doomed = self._scan(self.state.parts).where(condition)
+        counts = dict(doomed.groupBy(self._part_folder()).count().collect())
+        if hit := [part for part in self.state.parts if part.folder in counts]:
+            rewritten = self._rewrite(hit, self._read(hit).where(~condition.eqNullSafe(True)))
+            parts = [part for part in self.state.parts if part.folder not in counts] + rewritten
+            self._record(self.state.schema, parts, self.state.rows - sum(counts.values()))
 
     def next_run_time(self) -> datetime:
         """Now, or just after the table's latest run if the clock is behind it."""
@@ -51,27 +92,66 @@ class Table:
         return max(utc_now(), latest + MICROSECOND) if latest else utc_now()
 
     def folders(self) -> list[str]:
-        """The folders that hold the table's rows. Any others are replaced or half written."""
+        """The folders that hold the table's rows."""
         return self._locate(self.state.parts)
 
+    def obsolete_folders(self) -> list[str]:
+        """The table's other folders of rows, which are replaced or half written."""
+        stored = self.subfolders("data", len(self.part_columns))
+        return sorted({f"{self.path}/{folder}" for folder in stored} - set(self.folders()))
+
+    def subfolders(self, folder: str, depth: int) -> list[str]:
+        """The partition folders so many levels below `folder`, all relative to the table."""
+        if not depth:
+            return [folder]
+        files, path = hadoop_path(self.spark, f"{self.path}/{folder}")
+        listing = files.listStatus(path) if files.exists(path) else ()
+        names = [name for entry in listing if "=" in (name := entry.getPath().getName())]
+        return [leaf for name in names for leaf in self.subfolders(f"{folder}/{name}", depth - 1)]
+
+    @abstractmethod
+    def _rewrite(self, parts: Sequence[Part], rows: DataFrame) -> list[Part]:
+        """Store `rows` as new parts that can take the place of `parts`."""
+
     def _locate(self, parts: Iterable[Part]) -> list[str]:
         return [f"{self.path}/{part.folder}" for part in parts]
 
-    def _read(self, parts: Iterable[Part]) -> DataFrame:
+    def _scan(self, parts: Iterable[Part]) -> DataFrame:
+        """The rows of some parts with all their partition columns."""
+        schema = StructType([*self.state.schema, *self.partitioning.helper_columns])
         folders = self._locate(parts)
         if not folders:
-            return self.spark.range(0).select().limit(0).to(self.state.schema)
-        return self.spark.read.schema(self.state.schema).parquet(*folders)
+            return self.spark.range(0).select().limit(0).to(schema)
+        reader = self.spark.read.schema(schema).options(basePath=f"{self.path}/data")
+        return reader.option("timeZone", "UTC").parquet(*folders)
+
+    def _read(self, parts: Iterable[Part]) -> DataFrame:
+        return self._scan(parts).drop(*self.partitioning.helper_columns.names)
+
+    def _part_folder(self) -> Column:
+        """The `folder` of the part that a scanned row lies in."""
+        levels = [F.concat(F.lit(f"{name}="), folder_value(name)) for name in self.part_columns]
+        return F.concat_ws("/", F.lit("data"), *levels)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """Give `rows` every stored column under its stored type, followed by their new ones."""
+        """Give `rows` every stored column under its stored type, then new ones, then the stamp."""
         offered = rows.schema.toNullable()
-        wanted = _widened(self.state.schema, offered)
+        fields, stamp = widened(self.state.schema, offered), self.partitioning.stamp_column
+        wanted = StructType(sorted(fields, key=lambda field: field.name == stamp))
         return rows if wanted == offered else rows.to(wanted)
 
-    @staticmethod
-    def _new_folder() -> str:
-        return f"data/{uuid.uuid4().hex}"
+    def _period_of(self, rows: DataFrame) -> Column:
+        return self.partitioning.first_day(utc_time(rows.schema[self.partitioning.time_column]))
+
+    def _write(self, rows: DataFrame, *measures: Column) -> tuple[str, dict[str, Any]]:
+        """Store `rows` in a new folder. Returns it, and the measures taken on the way."""
+        folder, observation = f"data/{PART_COLUMN}={uuid.uuid4().hex}", Observation()
+        if self.partitioning.time_column:
+            rows = rows.withColumn(self.partitioning.period_column, self._period_of(rows))
+        writer = rows.observe(observation, *measures).write.partitionBy(self.partitioning.columns)
+        # The zone applies to stamps in folder names, which would otherwise follow the session's.
+        writer.option("timeZone", "UTC").parquet(f"{self.path}/{folder}")
+        return folder, observation.get
 
     def _record(
         self,
@@ -85,6 +165,7 @@ class Table:
             self.state,
             number=self.state.number + 1,
             schema=schema.toNullable(),
+            partitioning=self.partitioning,
             parts=tuple(parts),
             rows=rows,
             run_at=run_at or self.state.run_at,
@@ -94,16 +175,7 @@ class Table:
         self.state = entry
 
 
-def _widened(stored: DataType, offered: DataType | None) -> DataType:
-    """The stored type with the fields that only the offered one has, at any depth."""
-    if isinstance(stored, ArrayType) and isinstance(offered, ArrayType):
-        return ArrayType(_widened(stored.elementType, offered.elementType))
-    if not (isinstance(stored, StructType) and isinstance(offered, StructType)):
-        return stored
-    offered_types = {field.name.lower(): field.dataType for field in offered}
-    kept = [
-        StructField(field.name, _widened(field.dataType, offered_types.get(field.name.lower())))
-        for field in stored
-    ]
-    known = {name.lower() for name in stored.names}
-    return StructType([*kept, *(field for field in offered if field.name.lower() not in known)])
+def folder_value(value: Column | str) -> Column:
+    """A date or an id as it stands in the name of its partition's folder."""
+    column = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(column.cast("string"), F.lit(NULL_PARTITION))
