@@ -92,6 +92,21 @@ def test_null_tags_equal_only_each_other(spark, landing):
     assert bag(BatchTable(spark, landing.target).read(), "tag_value") == Counter(values)
 
 
+def test_tags_resume_without_reading_a_stored_file(spark, landing, monkeypatch):
+    log = "tag_references"
+    job = partial(keep_distinct, log=log, path=landing.target)
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "_scan", None)
+        for ids in ([1, 2], [2, 3]):
+            landing.deliver(log, [{"tag_id": number} for number in ids])
+            landing.crash(job, log, after_writing="target")
+        landing.deliver(log, [{"tag_id": number} for number in (1, 3, 4)])
+        landing.drain(job, log)
+    assert bag(BatchTable(spark, landing.target).read(), "tag_id") == Counter([1, 2, 3, 4])
+    with pytest.raises(StreamingQueryException, match="checkpoint that filled it"):
+        drain(job(read_deliveries(spark, landing.folder, log)), f"{landing.folder}/another")
+
+
 def test_only_immutable_logs_can_be_kept_distinct(spark):
     with pytest.raises(ValueError, match="sessions change"):
         keep_distinct(spark.range(0), "sessions", "unused")

@@ -1,9 +1,10 @@
 """Archiving logs continuously, as their files arrive.
 
 An audit trail may drop nothing for being late, so no watermark could ever release streaming state.
-These jobs therefore keep none: each micro-batch looks up what it needs in the lasting tables, and
-is written so that running it twice changes nothing. Every job returns a `DataStreamWriter`. Start
-it with a trigger of your own, or pass it to `drain`.
+Where ids or times tell which stored batches matter, these jobs therefore keep none, and each
+micro-batch looks up what it needs in the lasting tables. Running a micro-batch twice changes
+nothing. Every job returns a `DataStreamWriter`. Start it with a trigger of your own, or pass it to
+`drain`.
 """
 
 from pyspark.sql.streaming import DataStreamWriter

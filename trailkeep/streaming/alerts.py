@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -58,13 +58,10 @@ class FailedLoginAlerts:
             self.alerts(batch.sparkSession).upsert(flagged, version="failures")
 
     def _store(self, batch: DataFrame) -> DataFrame:
-        """Store the batch, and return the stored failures that can share a window with it."""
+        """Store the batch, and return the stored batches that can share a window with it."""
         failures = BatchTable(batch.sparkSession, f"{self.root}/failures")
-        observation = Observation()
-        attempts = batch.distinct().observe(observation, F.min("event_timestamp").alias("first"))
-        if not failures.append(attempts):
-            return batch
-        return failures.read_from("event_timestamp", observation.get["first"] - self.length)
+        failures.append(batch.distinct())
+        return failures.read_around(batch, "event_timestamp", self.length)
 
     def _in_windows(self, failures: DataFrame) -> DataFrame:
         spans = (f"{span // MICROSECOND} microseconds" for span in (self.length, self.slide))

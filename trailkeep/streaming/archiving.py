@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from trailkeep.operators.increments import project, stamp
+from trailkeep.operators.increments import project
 from trailkeep.plans.archive import MART, Archive, require_success
-from trailkeep.plans.models import Model
+from trailkeep.plans.models import TIME_COLUMNS, Model
 from trailkeep.sources.capture import VISIBLE_FROM
 from trailkeep.sources.logs import LOGS
-from trailkeep.streaming.batches import append_unseen, for_each_batch
+from trailkeep.streaming.batches import append_once, append_unseen, batch_id, for_each_batch
 from trailkeep.tables import BatchTable, KeyedTable, Partitioning, Period
 
 
@@ -21,14 +21,11 @@ def archive_deliveries(stream: DataFrame, model: Model, root: str) -> DataStream
     """
 
     def archive_batch(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        archive = Archive(spark, root, [model])
-        staging = archive.staging(model.log)
-        # Batch numbers start again under a new checkpoint, which also gives the stream a new id.
-        batch_id = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
-        if staging.state.stream_batch != batch_id:
+        archive = Archive(batch.sparkSession, root, [model])
+        staging, current = archive.staging(model.log), batch_id(batch, number)
+        if staging.state.stream_batch != current:
             run_at = staging.next_run_time()
-            staging.append(stamp(batch, run_at), run_at, batch_id)
+            staging.append(model.stamp(batch, run_at), run_at, current)
         require_success(archive.run(None, staging.state.run_at, [MART]))
 
     return for_each_batch(project(stream, model.columns), archive_batch)
@@ -37,17 +34,23 @@ def archive_deliveries(stream: DataFrame, model: Model, root: str) -> DataStream
 def keep_distinct(stream: DataFrame, log: str, path: str) -> DataStreamWriter:
     """Keep one row for each key of an immutable log in the `BatchTable` at `path`.
 
-    Null equals null in a key.
+    Null equals null in a key. Events lead their key with an id that grows with time, so their
+    copies are looked up in the few batches that can hold them. Tags and dependencies have no such
+    id, and are remembered in Spark's state store, so that a micro-batch reads no stored file.
     """
     if not LOGS[log].immutable:
         raise ValueError(f"the rows of {log} change, so their order would decide which one stays")
-    key = LOGS[log].key
-    rising_id = key[0] if len(key) == 1 else None
+    rows, key = project(stream, LOGS[log].columns), LOGS[log].key
 
-    def append_batch(batch: DataFrame, _number: int) -> None:
-        append_unseen(BatchTable(batch.sparkSession, path, rising_id), batch, key)
+    def look_up_and_append(batch: DataFrame, _number: int) -> None:
+        append_unseen(BatchTable(batch.sparkSession, path, rising_id=key[0]), batch, key)
 
-    return for_each_batch(project(stream, LOGS[log].columns), append_batch)
+    def append(batch: DataFrame, number: int) -> None:
+        append_once(BatchTable(batch.sparkSession, path), batch, number)
+
+    if log in TIME_COLUMNS:
+        return for_each_batch(rows, look_up_and_append)
+    return for_each_batch(rows.dropDuplicates(list(key)), append)
 
 
 def latest_sessions(spark: SparkSession, path: str, period: Period = "day") -> KeyedTable:

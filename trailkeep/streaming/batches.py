@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trailkeep.operators.joins import join_by_key
@@ -37,17 +36,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def batch_id(batch: DataFrame, number: int) -> str:
+    """`<stream>/<number>`. Numbers start again under a new checkpoint, but so does the stream."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
+
+
 def stored_matches(table: BatchTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows that share a key with `rows`. The table's rising id must be part of the key.
 
-    This is exact for any ids. Where they do grow with time, only the recent batches are opened.
-    While `rows` are below Spark's broadcast threshold, the table is scanned and never shuffled.
+    This is exact for any ids. Where they do grow with time, only a few batches are opened. While
+    `rows` are below Spark's broadcast threshold, those are scanned and never shuffled.
     """
-    lowest = None
-    if table.rising_id is not None:
-        # Inside a struct a null id counts as the lowest, so that it leads to reading everything.
-        (lowest,) = rows.agg(F.min(F.struct(table.rising_id))[table.rising_id]).first()
-    candidates = table.read() if lowest is None else table.read_from(table.rising_id, lowest)
+    candidates = table.read_around(rows, table.rising_id)
     return join_by_key(candidates, rows.select(*key).distinct(), key, "semi", nulls_match=True)
 
 
@@ -58,3 +58,15 @@ def append_unseen(table: BatchTable, rows: DataFrame, key: Sequence[str]) -> int
         known = stored_matches(table, rows, key).select(*key)
         new_rows = join_by_key(new_rows, known, key, "anti", nulls_match=True)
     return table.append(new_rows)
+
+
+def append_once(table: BatchTable, batch: DataFrame, number: int) -> None:
+    """Append the output of a stream whose state describes the table, unless it is there already."""
+    current, latest = batch_id(batch, number), table.state.stream_batch or ""
+    if table.state.rows and current.split("/")[0] != latest.split("/")[0]:
+        raise ValueError(f"{table.path} can only be continued from the checkpoint that filled it")
+    if current == latest:
+        # The state moves on only if the rows of the batch are computed.
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.append(batch.hint("rebalance"), stream_batch=current)
