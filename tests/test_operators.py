@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, day, final_plan, largest_share
-from trailkeep.operators.graph import closure, components, distances
+from trailkeep.operators import trees
+from trailkeep.operators.graph import closure, components, distances, paths_from
 from trailkeep.operators.increments import DEFAULT_MARK
 from trailkeep.operators.joins import join_by_key, join_fanning_out, look_up
 from trailkeep.operators.periods import with_coverage, with_event_count
 from trailkeep.operators.replay import Replay
 from trailkeep.operators.running import Running, with_running
+from trailkeep.operators.versions import number_copies
 from trailkeep.session import small_frame
 
 EDGES = "source int, target int"
@@ -170,6 +172,61 @@ def test_closure_finds_every_shortest_path(spark):
     assert bag(closure(small_frame(spark, edges, EDGES))) == Counter(expected)
 
 
+def test_paths_start_only_at_the_seeds_and_hold_while_all_their_edges_do(spark):
+    chance = random.Random(5)
+    edges = [
+        (*chance.choices(range(9), k=2), chance.randrange(5), chance.choice([None, None, 2, 4]))
+        for _ in range(30)
+    ]
+    seeds = small_frame(spark, [(0,), (1,), (99,)], "source int")
+    paths = paths_from(seeds, small_frame(spark, edges, f"{EDGES}, since int, until int"))
+    paths = paths.fillna({"since": 0, "until": 9}).orderBy(F.desc("hops")).collect()
+    for time in range(6):
+        holding = [edge[:2] for edge in edges if edge[2] <= time < (edge[3] or 9)]
+        for seed in (0, 1, 99):
+            found = [path for path in paths if path.source == seed and path[2] <= time < path[3]]
+            assert {path.target: path.hops for path in found} == hops_from([seed], holding)
+
+
+def test_totals_below_each_node_are_exact_with_cycles_and_shared_children(spark):
+    chance = random.Random(6)
+    edges = [(chance.randrange(1000, node), node) for node in range(1001, 1040)]
+    edges += [(2000, 2001), (2000, 2002), (2001, 2003), (2002, 2003), (2003, 2004), (2010, 2004)]
+    edges += [(3000, 3001), (3001, 3002), (3002, 3000), (3002, 3003), *tangled_edges(9)]
+    nodes = {node for edge in edges for node in edge} - {None}
+    weights = {node: node for node in nodes if node % 3}
+    expected = [
+        (node, len(below), max(below.values()), sum(weights.get(other, 0) for other in below))
+        for node in nodes
+        if (below := {other: hops for other, hops in hops_from([node], edges).items() if hops})
+    ]
+    weighted = small_frame(spark, weights.items(), "node int, weight long")
+    assert bag(trees.roll_up(small_frame(spark, edges, EDGES), weighted)) == Counter(expected)
+
+
+def test_a_long_chain_is_summed_with_one_row_per_node_in_few_passes(spark, monkeypatch):
+    length, stored, store = 5000, [], trees.materialize_measuring
+
+    def store_and_count(rows, measure):
+        written, measured = store(rows, measure)
+        stored.append(written.count())
+        return written, measured
+
+    monkeypatch.setattr(trees, "materialize_measuring", store_and_count)
+    monkeypatch.setattr(trees, "closure", None)
+    edges = spark.range(1, length).selectExpr("id AS source", "id - 1 AS target")
+    totals = trees.roll_up(edges, spark.range(length).selectExpr("id AS node", "2L AS weight"))
+    assert bag(totals) == Counter((node, node, node, 2 * node) for node in range(1, length))
+    assert max(stored) == length
+    assert len(stored) <= 15
+
+
+def test_copies_are_numbered_across_pieces(spark):
+    counted = small_frame(spark, [("none", 0), ("few", 2), ("many", 11)], "name string, n long")
+    expected = [("few", 1), ("few", 2), *(("many", number) for number in range(1, 12))]
+    assert bag(number_copies(counted, "n", rows_per_piece=4)) == Counter(expected)
+
+
 def test_distances_count_from_the_nearest_seed(spark):
     edges = tangled_edges(chain_length=9)
     seeds = [edges[0][0], edges[2][0], 1, 1, 999]

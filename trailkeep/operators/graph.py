@@ -20,23 +20,52 @@ def closure(edges: DataFrame) -> DataFrame:
     """Every `source` and other `target` that a chain of edges links, with the least `depth`.
 
     A pass extends only the longest paths known, but by any known path. The reach thus doubles each
-    time, and a shortest path is put together in just one way.
+    time, and a shortest path is put together in just one way. Each pass stores only its new paths.
     """
-    paths = materialize(_simple(edges).withColumn("depth", F.lit(1)))
+    paths = newest = materialize(_simple(edges).withColumn("depth", F.lit(1)))
     reach = deepest = 1
     while deepest == reach:
-        heads = paths.where(F.col("depth") == reach).select("source", F.col("target").alias("via"))
+        heads = newest.where(F.col("depth") == reach).select("source", F.col("target").alias("via"))
         longer = (
             join_fanning_out(heads, paths.withColumnRenamed("source", "via"), ["via"])
             .where(F.col("source") != F.col("target"))
-            .select("source", "target", (F.col("depth") + reach).alias("depth"))
+            .groupBy("source", "target")
+            .agg((F.min("depth") + reach).alias("depth"))
+            .join(paths, ["source", "target"], "anti")
         )
-        both = paths.union(longer).groupBy("source", "target").agg(F.min("depth").alias("depth"))
-        paths, deepest = materialize_measuring(both, F.max("depth"))
-        reach *= 2
+        newest, deepest = materialize_measuring(longer, F.max("depth"))
+        paths, reach = paths.union(newest), reach * 2
     return paths
 
 
+def paths_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each seed `source` with every `target` that it reaches, itself too, and the fewest `hops`.
+
+    Unlike a closure, this follows no path that starts elsewhere. Edges may also have the columns
+    `since` and `until`, where null is open. A path then holds while all its edges do, and a pair
+    gets a row for each such span of time.
+    """
+    span = [name for name in ("since", "until") if name in edges.columns]
+    steps = edges.where(F.col("source") != F.col("target")).select("source", "target", *span)
+    steps = materialize(steps.distinct()).toDF("via", "target", *(f"step_{end}" for end in span))
+    always = [F.lit(None).cast(edges.schema[end].dataType).alias(end) for end in span]
+    start = seeds.select("source", F.col("source").alias("target"), *always).distinct()
+    reached = frontier = materialize(start.withColumn("hops", F.lit(0)))
+    for hops in count(1):
+        longer = join_fanning_out(frontier.withColumnRenamed("target", "via"), steps, ["via"])
+        if span:
+            overlap = F.greatest("since", "step_since"), F.least("until", "step_until")
+            longer = longer.withColumns(dict(zip(span, overlap, strict=True)))
+            longer = longer.where("coalesce(since < until, true)")
+        found = longer.where(F.col("source") != F.col("target")).select(*start.columns).distinct()
+        new = join_by_key(found, reached, start.columns, "anti", nulls_match=True)
+        frontier, added = materialize_measuring(new.withColumn("hops", F.lit(hops)), F.count("*"))
+        if not added:
+            break
+        reached = _extended(reached, frontier, hops)
+    return reached
+
+
 def distances(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Every `node` that is a seed or can be reached from one, with the fewest `hops`.
 
@@ -50,9 +79,7 @@ def distances(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         frontier, found = materialize_measuring(new, F.count("*"))
         if not found:
             break
-        reached = reached.union(frontier)
-        if hops % _LEVELS_PER_PLAN == 0:
-            reached = materialize(reached)
+        reached = _extended(reached, frontier, hops)
     return reached
 
 
@@ -80,6 +107,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source") != F.col("target")).select("source", "target").distinct()
 
 
+def _extended(reached: DataFrame, frontier: DataFrame, hops: int) -> DataFrame:
+    both = reached.union(frontier)
+    return both if hops % _LEVELS_PER_PLAN else materialize(both)
+
+
 def _lowest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("lowest"))
 

@@ -4,10 +4,10 @@ import math
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from trailkeep.session import shuffle_tasks
+from trailkeep.session import materialize, shuffle_tasks
 
 # A task gets several pieces of hot keys, so that hashing them to tasks evens out.
 _PIECES_PER_TASK = 4
@@ -64,14 +64,16 @@ def join_fanning_out(
     times, so they should be cheap to compute.
     """
     left, right = _with_whole_key(left, key), _with_whole_key(right, key)
-    sizes = _count_matches(left, right, key)
-    (matches,) = sizes.agg(F.sum("_matches")).first()
-    if (matches or 0) <= rows_per_task:
+    most_tasks, counted = shuffle_tasks(left.sparkSession), Observation()
+    sizes = _count_matches(left, right, key).observe(counted, F.sum("_matches").alias("matches"))
+    # Each hot key holds more than one piece's share, so there are fewer of them than pieces.
+    largest = materialize(sizes.orderBy(F.desc("_matches")).limit(most_tasks * _PIECES_PER_TASK))
+    matches = counted.get["matches"] or 0
+    if matches <= rows_per_task:
         return join_by_key(left, right, key)
-    tasks = min(math.ceil(matches / rows_per_task), shuffle_tasks(left.sparkSession))
+    tasks = min(math.ceil(matches / rows_per_task), most_tasks)
     pieces = F.ceil(F.col("_matches") / matches * tasks * _PIECES_PER_TASK)
-    # Each hot key holds more than one piece's share, so there are fewer of them than pieces.
-    hot = F.broadcast(sizes.withColumn("_pieces", pieces).where(F.col("_pieces") > 1))
+    hot = F.broadcast(largest.withColumn("_pieces", pieces).where(F.col("_pieces") > 1))
     columns = [*left.columns, *(name for name in right.columns if name not in key)]
     salted_key = [*key, "_salt"]
     left = _salted(left, hot, key, F.col("_left_is_larger")).repartition(tasks, *salted_key)
