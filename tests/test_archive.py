@@ -15,13 +15,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, day, final_plan, log_rows, sample_folder
+from tests.support import bag, day, files_read, final_plan, log_rows, sample_folder
 from trailkeep import LAYERS, MART, MODELS, STAGING, Archive, Capture, catalog_source
 from trailkeep.functions.times import MICROSECOND, utc_now
 from trailkeep.operators.checks import freshness
 from trailkeep.operators.increments import DEFAULT_MARK
 from trailkeep.plans.archive import RunFailedError, require_success
 from trailkeep.plans.quality import check_history, compare_layers, not_null_checks, record_checks
+from trailkeep.plans.retention import purge
 from trailkeep.sources.logs import LOGS
 from trailkeep.tables.ledger import Ledger
 
@@ -201,6 +202,99 @@ def test_full_refresh_rebuilds_both_layers_and_removes_no_file(archive, showing)
     assert before.items() <= files(archive.root).items()
 
 
+def test_the_next_run_finishes_a_refresh_that_died_before_the_mart(archive, showing, monkeypatch):
+    run(archive, showing((1, day(1)), (2, day(1))), FIRST)
+    with monkeypatch.context() as patch:
+        stop_before_recording(patch, MART)
+        archive.run(showing((2, day(1))), SECOND, full_refresh=True)
+    run(archive, showing((3, day(2))), THIRD)
+    assert stamps(archive) == stamps(archive, STAGING) == {(2, SECOND): 1, (3, THIRD): 1}
+    assert run(archive, None, THIRD, layers=[MART]) == [0]
+
+
+@pytest.mark.parametrize("model", [SESSIONS, TAGS], ids=["by time", "by unseen rows"])
+@pytest.mark.parametrize(
+    ("stored", "offered", "column"),
+    [
+        ("1L", "1.9D", "value"),
+        ("0.00BD", "0.004999BD", "value"),
+        ("array(struct(1L AS n))", "array(struct(1.9D AS n))", "value.n"),
+        ("struct(0.00BD AS n)", "struct(0.004999BD AS n)", "value.n"),
+    ],
+)
+def test_a_type_that_would_alter_values_fails_its_model(
+    spark, tmp_path, model, stored, offered, column
+):
+    def source(value, year):
+        return lambda _: spark.sql(f"SELECT TIMESTAMP_NTZ '{year}' created_on, {value} value")
+
+    archive = Archive(spark, str(tmp_path), [replace(model, columns=("created_on", "value"))])
+    run(archive, source(stored, 2022), FIRST)
+    before = files(archive.root)
+    staging, mart = archive.run(source(offered, 2023), SECOND)
+    assert (staging.status, mart.status) == ("failed", "skipped")
+    assert f"{column} is stored as" in staging.error
+    assert files(archive.root) == before
+
+
+def test_readers_open_only_the_files_of_their_stamps_and_days(spark, tmp_path, showing):
+    archive = Archive(spark, str(tmp_path), [SESSIONS], publish=True)
+    run(archive, showing((1, day(1)), (2, day(2, 12)), (3, None)), FIRST)
+    run(archive, showing((4, day(3)), (5, day(4))), SECOND + MICROSECOND)
+    name, stamp = archive.catalog_name("sessions"), "archived_at = '2024-01-20 00:00:00.000001'"
+    assert spark.table(name).columns == [*SESSIONS.columns, "archived_at"]
+    for rows, expected in [
+        (spark.table(name), [1, 2, 3, 4, 5]),
+        (spark.table(name).where(stamp), [4, 5]),
+        (spark.table(f"{name}_partitioned").where("event_date < '2024-01-02'"), [1]),
+        (archive.read("sessions").where(stamp), [4, 5]),
+        (archive.read("sessions").where("event_date = '2024-01-04'"), [5]),
+        (archive.read("sessions", since=day(2, 12), until=day(4)), [2, 4]),
+    ]:
+        assert bag(rows, "session_id") == Counter(expected)
+        assert files_read(rows) == len(expected)
+
+
+def test_stamps_that_are_instants_stay_the_same_in_any_zone(spark, tmp_path, showing, configure):
+    model = replace(SESSIONS, stamp_type="timestamp_ltz")
+    archive = Archive(spark, str(tmp_path), [model], publish=True)
+    for zone, number in (("Asia/Tokyo", 1), ("America/Los_Angeles", 2)):
+        configure({"spark.sql.session.timeZone": zone})
+        assert run(archive, showing((number, day(number))), day(number)) == [1, 1]
+    for mart in (archive.read("sessions"), spark.table(archive.catalog_name("sessions"))):
+        assert bag(mart.select(F.unix_seconds("archived_at"))) == {1704067200: 1, 1704153600: 1}
+
+
+def test_a_purge_spares_held_users_and_keeps_the_mark(spark, tmp_path):
+    rows = [(1, day(1), "A"), (2, day(1), "HELD"), (3, day(2), None), (4, None, "A")]
+    names = ("session_id", "created_on", "user_name")
+    sessions = log_rows(spark, "sessions", [dict(zip(names, row, strict=True)) for row in rows])
+    archive = Archive(spark, str(tmp_path), [SESSIONS.deduplicated()])
+    run(archive, lambda _: sessions, FIRST)
+    before = files(archive.root)
+    account, obsolete = purge(archive, day(5), ["HELD"])
+    assert bag(account, "rows_purged", "rows_held") == {(2, 1): 2}
+    assert before.items() <= (after := files(archive.root)).items()
+    needed = [str(path) for path in after if not str(path).startswith(tuple(obsolete))]
+    left = spark.read.parquet(*(path for path in needed if path.endswith(".parquet")))
+    assert bag(left, "session_id") == {2: 2, 4: 2}
+    assert bag(purge(archive, day(5), ["HELD"]).account, "rows_purged") == {0: 2}
+    assert files(archive.root) == after
+    assert run(archive, lambda _: sessions, SECOND) == [0, 0]
+
+
+def test_deduplication_and_backfill_keep_every_distinct_access(spark, tmp_path, odd_logs):
+    log, capture = "access_history", Capture(spark, odd_logs)
+    every_row = capture.history(log).select(*LOGS[log].columns)
+    newest = every_row.orderBy(F.desc("query_start_time")).limit(1)
+    archive = Archive(spark, str(tmp_path), [MODELS[log].deduplicated("year")])
+    archive.models[log] = replace(archive.models[log], period="year")
+    run(archive, lambda _: newest, FIRST)
+    require_success(archive.backfill(capture.history, SECOND))
+    for layer in LAYERS:
+        assert archive.read(log, layer).count() == every_row.distinct().count()
+
+
 def test_refreshing_only_staging_gives_the_mart_a_second_copy(archive, showing):
     run(archive, showing((1, day(1))), FIRST)
     run(archive, showing((1, day(1))), SECOND, layers=[STAGING], full_refresh=True)
@@ -212,7 +306,7 @@ def test_refreshing_only_staging_gives_the_mart_a_second_copy(archive, showing):
 
 @pytest.mark.parametrize("seed", range(2))
 def test_any_mix_of_runs_rebuilds_and_crashes_follows_the_rules(archive, showing, seed):
-    chance, staging, mart = random.Random(seed), [], []
+    chance, staging, mart, refresh_pending = random.Random(seed), [], [], False
     archive.create_empty(showing())
     for step in range(1, 15):
         times = [None, *(day(1, hour) for hour in range(step, step + 4))]
@@ -229,9 +323,11 @@ def test_any_mix_of_runs_rebuilds_and_crashes_follows_the_rules(archive, showing
             mark = max((time for _, time, _ in staging if time), default=DEFAULT_MARK)
             taken = [row for row in shown if rebuild or (row[1] is not None and row[1] > mark)]
             staging = ([] if rebuild else staging) + [(*row, day(step)) for row in taken]
+            refresh_pending |= rebuild and MART in layers
         if MART in built:
             mark = max((stamp for *_, stamp in mart), default=DEFAULT_MARK)
-            mart = staging if rebuild else mart + [row for row in staging if row[2] > mark]
+            newer = [row for row in staging if row[2] > mark]
+            mart, refresh_pending = staging if rebuild or refresh_pending else mart + newer, False
         for layer, expected in zip(LAYERS, (staging, mart), strict=True):
             stored = archive.read("sessions", layer)
             assert bag(stored, "session_id", "created_on", "archived_at") == Counter(expected)
@@ -291,9 +387,8 @@ def test_zoned_times_and_variants_survive_a_change_of_session_zone(spark, tmp_pa
 def test_an_increment_pushes_its_mark_into_the_scan_and_shuffles_nothing(
     spark, archive, showing, tmp_path
 ):
-    source = showing((1, day(1)))
-    run(archive, source, FIRST, layers=[STAGING])
-    source("sessions").write.parquet(f"{tmp_path}/source")
+    run(archive, showing((1, day(1))), FIRST, layers=[STAGING])
+    showing((1, day(1)), (2, day(2)))("sessions").write.parquet(f"{tmp_path}/source")
     stored = spark.read.parquet(f"{tmp_path}/source")
     staging = archive.staging("sessions")
     plan = final_plan(SESSIONS.increment.new_rows(stored, SESSIONS.columns, staging))

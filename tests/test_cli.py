@@ -1,10 +1,13 @@
 """The command line, run in the tests' own Spark session."""
 
+from datetime import datetime
+
 import pytest
 
 from tests.support import bag, day, log_rows, sample_folder
 from trailkeep import Archive
 from trailkeep.cli import main
+from trailkeep.sources.logs import LOGS
 
 LOG = "grants_to_users"
 
@@ -19,7 +22,7 @@ def grants(spark, *times):
     return log_rows(spark, LOG, [{"created_on": time} for time in times])
 
 
-def test_an_archive_is_built_repaired_checked_and_queried(spark, trailkeep, capsys):
+def test_an_archive_is_built_repaired_checked_and_queried(spark, trailkeep, capsys, caplog):
     source = ["--database", "global_temp"]
     grants(spark, day(2)).createOrReplaceGlobalTempView(LOG)
     assert trailkeep("run", *source, "--at", "2024-01-10T09:00+09:00") == 0
@@ -37,7 +40,9 @@ def test_an_archive_is_built_repaired_checked_and_queried(spark, trailkeep, caps
     assert trailkeep("check", "--layers", "mart") == 0
 
     assert trailkeep("register") == 0
-    assert bag(spark.sql(f"SELECT created_on, archived_at FROM audit_logs_archive.{LOG}")) == {
+    assert "catalog is in-memory" in caplog.text
+    mart = spark.table(f"audit_logs_archive.audit_{LOG}_archive")
+    assert bag(mart, "created_on", "archived_at") == {
         (day(2), day(10)): 1,
         (day(3), day(11)): 1,
         (day(1), day(12)): 1,
@@ -84,3 +89,31 @@ def test_a_job_writes_its_result(spark, tmp_path):
     folders = ["--data", sample_folder("sf0.001"), "--output", f"{tmp_path}/result"]
     assert main(["job", "reports.workload.query_workload_daily", *folders]) == 0
     assert spark.read.parquet(f"{tmp_path}/result").count() > 0
+
+
+def test_jobs_fill_a_target_and_report_on_it_for_any_period(spark, tmp_path):
+    grant = {"created_on": datetime(2030, 5, 20), "grantee_name": "A", "role": "R"}
+    log_rows(spark, LOG, [grant]).write.parquet(f"{tmp_path}/{LOG}.parquet")
+    period, archive = ["--since", "2030-05-01", "--until", "2030-06-10"], f"{tmp_path}/archive"
+    filling = ["--data", str(tmp_path), "--target", archive, "--output", f"{tmp_path}/mart"]
+    assert main(["job", f"plans.monthly.archive_{LOG}", *period, *filling]) == 0
+    reading = ["--archive", archive, "--output", f"{tmp_path}/holders"]
+    with pytest.raises(SystemExit):
+        main(["job", "reports.grants.role_holders_point_in_time", *reading])
+    assert main(["job", "reports.grants.role_holders_point_in_time", *period, *reading]) == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/holders"), "as_of") == {datetime(2030, 6, 1): 1}
+
+
+@pytest.mark.parametrize("command", ["run --csv", "stream --format csv --landing"])
+def test_csv_times_with_offsets_are_archived_as_instants(spark, trailkeep, tmp_path, command):
+    (tmp_path / LOG).mkdir()
+    header = ",".join(LOGS[LOG].columns)
+    (tmp_path / LOG / "rows.csv").write_text(f"{header}\n01.01.1970 05:46 +0545,,R,USER,A,B\n")
+    types = ["--zoned", "--time-format", "dd.MM.yyyy HH:mm xx"]
+    assert trailkeep(*command.split(), str(tmp_path), *types) == 0
+    mart = Archive(spark, f"{tmp_path}/archive").read(LOG)
+    assert bag(mart.selectExpr("unix_seconds(created_on)", "typeof(archived_at)")) == {
+        (60, "timestamp"): 1
+    }
+    (tmp_path / LOG / "misfit.csv").write_text(f"{header}\n2024-01-01 00:00,,R,USER,A,B\n")
+    assert trailkeep("run", "--csv", str(tmp_path), *types) == 1

@@ -5,9 +5,18 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_matches_sql
-from trailkeep.plans import completeness, marts, monthly, operations, quality, tuning
+from trailkeep.plans import (
+    completeness,
+    marts,
+    monthly,
+    operations,
+    publishing,
+    quality,
+    retention,
+    tuning,
+)
 from trailkeep.plans import plain_sql as plans_sql
-from trailkeep.reports import access, activity, credits, grants, lineage, logins, workload
+from trailkeep.reports import access, activity, audit, credits, grants, lineage, logins, workload
 from trailkeep.reports import plain_sql as reports_sql
 
 SQL = {
@@ -72,6 +81,11 @@ SQL = {
     workload.warehouse_peak_concurrency: reports_sql.PEAK_CONCURRENCY,
     credits.warehouse_credit_rollup: reports_sql.CREDIT_ROLLUP,
     credits.user_credit_attribution: reports_sql.CREDITS_PER_USER,
+    publishing.publish_archive_catalog: plans_sql.PUBLISHED_COLUMNS,
+    retention.purge_expired_rows: plans_sql.BATCHES_AFTER_PURGE,
+    audit.monthly_user_audit: reports_sql.MONTHS_PER_USER,
+    grants.read_authorization_trace: reports_sql.TRACED_READS,
+    lineage.unused_data_objects: reports_sql.UNUSED_OBJECTS,
 }
 
 # These also run on logs without any rows, where aggregates yield nulls and loops get no work.
@@ -86,6 +100,9 @@ JOBS_ON_EMPTY_LOGS = [
     grants.effective_user_privileges,
     lineage.dependency_groups,
     lineage.personal_data_spread,
+    lineage.query_call_trees,
+    grants.read_authorization_trace,
+    retention.purge_expired_rows,
 ]
 CASES = [(job, "odd") for job in SQL] + [(job, "empty") for job in JOBS_ON_EMPTY_LOGS]
 

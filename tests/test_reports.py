@@ -5,23 +5,31 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, day, log_rows, run_sql, sample_folder
-from trailkeep import MODELS, Archive, Capture
+from tests.support import assert_matches_sql, bag, day, log_rows, run_sql, sample_folder
+from tests.test_jobs_match_sql import SQL
+from trailkeep import MODELS, Archive, ArchivedLogs, Capture
 from trailkeep.functions.times import MICROSECOND
-from trailkeep.plans.tuning import arrival_delay_percentiles, arrival_delays
+from trailkeep.plans.completeness import missed_rows_report
+from trailkeep.plans.models import TIME_COLUMNS
+from trailkeep.plans.schedule import new_archive, run_schedule
+from trailkeep.plans.tuning import arrival_delay_percentiles, arrival_delays, lookback_tradeoff
+from trailkeep.reports import access, activity, credits, grants, lineage, workload
 from trailkeep.reports.access import distinct_readers_estimate, estimate_readers, reader_sketches
 from trailkeep.reports.activity import session_trail, timeline
+from trailkeep.reports.audit import user_audit
 from trailkeep.reports.credits import attribute_credits
-from trailkeep.reports.logins import failure_bursts, new_addresses
+from trailkeep.reports.logins import failure_bursts, login_new_addresses, new_addresses
 from trailkeep.reports.plain_sql import STATEMENTS
 from trailkeep.reports.workload import (
     latency_percentiles,
     peak_concurrency,
     query_latency_percentiles,
 )
+from trailkeep.sources.logs import ACTIVITY_LOGS, LOGS, TAG_ASSIGNMENT
 
 
 def logins(spark, attempts):
@@ -130,14 +138,83 @@ def test_credits_are_split_by_overlap_also_in_hours_off_the_clock(spark):
     assert dict(found.select("user_name", "credits").collect()) == pytest.approx(expected)
 
 
-def test_reports_also_run_on_the_marts_of_an_archive(spark, tmp_path):
+@pytest.fixture(scope="module")
+def archive(spark):
+    monthly = new_archive(spark)
+    run_schedule(monthly, Capture(spark, sample_folder("sf0.001")))
+    return monthly
+
+
+@pytest.fixture(scope="module")
+def archived_february(archive, tmp_path_factory):
+    """The same rows as a capture, in which a later run's version ends that of an earlier one."""
+    folder = tmp_path_factory.mktemp("february")
+    for log in MODELS:
+        key = TAG_ASSIGNMENT if log == "tag_references" else LOGS[log].key
+        same = " AND ".join(f"mart.{name} IS NOT DISTINCT FROM other.{name}" for name in key)
+        time = TIME_COLUMNS.get(log)
+        export = f"""
+            SELECT * EXCLUDE (archived_at), archived_at AS visible_from, (
+                SELECT min(archived_at) FROM mart AS other
+                WHERE {same} AND other.archived_at > mart.archived_at
+            ) AS visible_to
+            FROM mart WHERE {f"month({time}) = 2" if log in ACTIVITY_LOGS else "true"}
+        """
+        rows = run_sql(sample_folder("sf0.001"), export, mart=archive.read(log).toArrow())
+        pq.write_table(rows, folder / f"{log}.parquet")
+    return str(folder)
+
+
+def test_reports_also_run_on_the_marts_of_an_archive(archive):
     logs = ["sessions", "login_history", "query_history"]
-    archive = Archive(spark, str(tmp_path), [MODELS[log] for log in logs])
-    archive.run(Capture(spark, sample_folder("sf0.001")).current)
     trail = session_trail(*map(archive.read, logs), version="archived_at")
     assert bag(trail, "session_id") == Counter(set(bag(archive.read("sessions"), "session_id")))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        access.object_access_summary,
+        activity.user_activity_timeline,
+        credits.user_credit_attribution,
+        grants.unused_select_grants,
+        lineage.personal_data_spread,
+        login_new_addresses,
+        workload.query_workload_daily,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_jobs_report_on_a_period_of_an_archive(spark, archive, archived_february, job):
+    logs = ArchivedLogs(archive, datetime(2024, 2, 1), datetime(2024, 3, 1))
+    assert_matches_sql(job(spark, logs), archived_february, SQL[job])
+
+
+def test_an_archived_tag_covers_reads_until_its_next_version(spark, tmp_path):
+    tag = {"tag_name": "PERSONAL_DATA", "column_name": "C", "object_name": "T"}
+    tag |= {"object_database": "D", "object_schema": "S"}
+    read = {"base_objects_accessed": [{"object_name": "D.S.T", "column_names": ["C"]}]}
+    reads = [read | {"query_id": str(n), "query_start_time": day(n)} for n in (1, 15, 25)]
+    stored = Archive(spark, str(tmp_path), [MODELS["tag_references"], MODELS["access_history"]])
+    for run_at, version in ((day(10), tag), (day(20), tag | {"object_deleted": day(18)})):
+        shown = {"tag_references": [version], "access_history": reads}
+        stored.run({log: log_rows(spark, log, rows) for log, rows in shown.items()}.get, run_at)
+    assert bag(access.tagged_column_reads(spark, ArchivedLogs(stored)), "queries") == {2: 1}
+
+
+def test_the_audit_of_a_month_is_that_month_of_the_whole_audit(archive):
+    february = user_audit(archive, datetime(2024, 2, 1), datetime(2024, 3, 1))
+    assert bag(february) == bag(user_audit(archive).where("audit_month = '2024-02-01'")) != {}
+
+
+def test_without_a_lookback_the_tradeoff_accounts_for_every_missed_row(spark, odd_logs):
+    missed = Counter()
+    for row in missed_rows_report(spark, odd_logs).collect():
+        missed[row.log_name, row.reason == "null_time"] += row.missed_rows
+    for row in lookback_tradeoff(spark, odd_logs).where("lookback_hours = 0").collect():
+        assert row.missed_rows == missed[row.log_name, False]
+        assert row.null_time_rows == missed[row.log_name, True] > 0
+
+
 def test_latency_estimates_cover_every_warehouse_and_month(spark, odd_logs):
     exact = f"""
         SELECT warehouse_id, date_trunc('month', start_time)::DATE, list(total_elapsed_time)

@@ -1,6 +1,7 @@
 """Long-term archives of a data warehouse's audit logs, and the reports built on them."""
 
 from trailkeep.plans.archive import LAYERS, MART, STAGING, Archive, Outcome
+from trailkeep.plans.archived_logs import ArchivedLogs
 from trailkeep.plans.models import MODELS, Model
 from trailkeep.plans.quality import not_null_checks
 from trailkeep.session import build_session
@@ -13,6 +14,7 @@ __all__ = [
     "MODELS",
     "STAGING",
     "Archive",
+    "ArchivedLogs",
     "Capture",
     "Model",
     "Outcome",

@@ -3,30 +3,39 @@
 The exit status is 1 if a model or a check failed, and 0 otherwise.
 """
 
+import inspect
 import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trailkeep.functions.times import naive_utc, utc_now
 from trailkeep.plans.archive import LAYERS, STAGING, Archive, Outcome
-from trailkeep.plans.models import MODELS
+from trailkeep.plans.archived_logs import ArchivedLogs
+from trailkeep.plans.models import MODELS, Model
 from trailkeep.plans.operations import freshness_report, status_report
 from trailkeep.plans.quality import compare_layers, record_checks
-from trailkeep.plans.schedule import outcome_report
+from trailkeep.plans.retention import purge
+from trailkeep.plans.schedule import Span, outcome_report
+from trailkeep.reports.audit import user_audit
 from trailkeep.session import build_session, in_parallel
 from trailkeep.sources import Source, catalog_source
 from trailkeep.sources.capture import Capture
 from trailkeep.sources.deliveries import read_deliveries
-from trailkeep.sources.unloaded import unloaded_source
+from trailkeep.sources.logs import LOGS
+from trailkeep.sources.unloaded import TIME_FORMAT, stream_unloaded, unloaded_source
 from trailkeep.streaming import drain
 from trailkeep.streaming.archiving import archive_deliveries
 from trailkeep.tables import BatchTable, Period
 
+logger = logging.getLogger(__name__)
+
 # Carries out one command, and tells whether all went well.
 _Command = Callable[[SparkSession, Namespace], bool]
 
@@ -38,6 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     stages = options.command is _run and STAGING in options.layers
     if stages and not (options.database or options.parquet or options.csv):
         parser.error("staging needs a source: --database, --parquet or --csv")
+    if options.command is _job and (mistake := _job_mistake(options)):
+        parser.error(mistake)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     return 0 if options.command(build_session(), options) else 1
 
@@ -58,11 +69,17 @@ def _stream(spark: SparkSession, options: Namespace) -> bool:
     archive = _archive(spark, options)
 
     def catch_up(log: str) -> None:
-        deliveries = read_deliveries(spark, options.landing, log)
+        schema = _schema(options, log)
+        if options.format == "csv":
+            deliveries = stream_unloaded(spark, options.landing, log, schema, options.time_format)
+        else:
+            deliveries = read_deliveries(spark, options.landing, log, schema=schema)
         job = archive_deliveries(deliveries, archive.models[log], archive.root)
         drain(job, f"{archive.root}/streams/{log}")
 
     in_parallel(spark, catch_up, archive.models, archive.threads)
+    if archive.publish:
+        archive.register()
     return True
 
 
@@ -99,29 +116,84 @@ def _compact(spark: SparkSession, options: Namespace) -> bool:
     for table in (archive.table(log, layer) for layer in options.layers for log in archive.models):
         if isinstance(table, BatchTable):
             print(f"{table.path}: merged {table.compact()} batches")
+    if archive.publish:
+        archive.register()
+    return True
+
+
+def _purge(spark: SparkSession, options: Namespace) -> bool:
+    """Take old user activity out of both layers, and list the folders that are left to delete."""
+    account, folders = purge(_archive(spark, options), options.before, options.hold)
+    _show(account)
+    print("To finish the purge, delete these folders while no job runs:", *folders, sep="\n")
+    return True
+
+
+def _audit(spark: SparkSession, options: Namespace) -> bool:
+    """Write what each user did per month, from the marts alone, as Parquet."""
+    user_audit(_archive(spark, options), options.since, options.until).write.parquet(options.output)
     return True
 
 
 def _job(spark: SparkSession, options: Namespace) -> bool:
-    """Run a ready-made job on a folder of logs, and write its result as Parquet."""
-    job = pkgutil.resolve_name(f"trailkeep.{options.name}")
-    job(spark, options.data).write.parquet(options.output)
+    """Run a ready-made job on a folder of logs or on an archive, and write its result."""
+    job, data = pkgutil.resolve_name(f"trailkeep.{options.name}"), options.data
+    if options.archive:
+        archive = Archive(spark, options.archive, _models(options))
+        data = ArchivedLogs(archive, options.since, options.until)
+    arguments = {"target": options.target} if options.target else {}
+    if options.since and "period" in inspect.signature(job).parameters:
+        arguments["period"] = Span(options.since, options.until)
+    job(spark, data, **arguments).write.parquet(options.output)
     return True
 
 
-def _archive(spark: SparkSession, options: Namespace) -> Archive:
+def _job_mistake(options: Namespace) -> str | None:
+    """What is wrong with the options for the chosen job, which would otherwise ignore them."""
+    takes = inspect.signature(pkgutil.resolve_name(f"trailkeep.{options.name}")).parameters
+    if bool(options.since) != bool(options.until):
+        return "--since and --until go together"
+    if options.archive and "data" not in takes:
+        return "this job needs the source's rows, which --data names"
+    if options.archive and "period" in takes and not options.since:
+        return "on an archive, this job needs --since and --until"
+    if options.since and not options.archive and "period" not in takes:
+        return "this job takes no period of a folder of logs"
+    if options.target and "target" not in takes:
+        return "this job takes no --target"
+    return None
+
+
+def _models(options: Namespace) -> list[Model]:
     lookback = timedelta(hours=options.lookback_hours)
     models = [MODELS[log].with_lookback(lookback) for log in options.logs]
+    if options.zoned:
+        models = [replace(model, stamp_type="timestamp_ltz") for model in models]
     if options.deduplicate:
         models = [model.deduplicated(options.deduplicate) for model in models]
-    return Archive(spark, options.target, models, options.threads)
+    return models
+
+
+def _archive(spark: SparkSession, options: Namespace) -> Archive:
+    if options.publish and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logger.warning(
+            "this session's catalog is in-memory, so the published names end with this command; "
+            "set spark.sql.catalogImplementation=hive to keep them in a metastore"
+        )
+    return Archive(spark, options.target, _models(options), options.threads, options.publish)
+
+
+def _schema(options: Namespace, log: str) -> StructType:
+    own = dict(options.schema).get(log)
+    return StructType.fromDDL(own) if own else LOGS[log].schema(options.zoned)
 
 
 def _source(spark: SparkSession, options: Namespace) -> Source | None:
     if options.database:
         return catalog_source(spark, options.database)
     if options.csv:
-        return unloaded_source(spark, options.csv)
+        schemas = {log: _schema(options, log) for log in options.logs}
+        return unloaded_source(spark, options.csv, schemas, options.time_format)
     if options.parquet:
         return Capture(spark, options.parquet).at(options.at or utc_now())
     return None
@@ -141,7 +213,7 @@ def _show(summary: DataFrame, verdict: str | None = None) -> bool:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("trailkeep", description=__doc__)
-    parser.set_defaults(lookback_hours=0)
+    parser.set_defaults(lookback_hours=0, zoned=False, logs=list(MODELS))
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, command: _Command, *groups: Callable) -> ArgumentParser:
@@ -158,21 +230,34 @@ def _parser() -> ArgumentParser:
         "--lookback-hours", type=float, default=0, help="also stage rows this far below the mark"
     )
     add("backfill", _backfill, _add_archive, _add_source)
-    stream = add("stream", _stream, _add_archive)
-    stream.add_argument("--landing", required=True, help="folder with Parquet files below <log>/")
+    stream = add("stream", _stream, _add_archive, _add_types)
+    stream.add_argument("--landing", required=True, help="folder with files below <log>/")
+    stream.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     add("check", _check, _add_archive, _add_layers)
     add("reconcile", _reconcile, _add_archive)
     add("status", _status, _add_archive)
     add("freshness", _freshness, _add_logs, _add_source)
-    add("register", _register, _add_archive)
+    add("register", _register, _add_archive).set_defaults(publish=True)
     add("compact", _compact, _add_archive, _add_layers)
-    job = add("job", _job)
+    purging = add("purge", _purge, _add_archive)
+    purging.add_argument("--before", required=True, type=_parse_time, help="ISO time of the cutoff")
+    purging.add_argument("--hold", nargs="+", default=(), metavar="USER", help="users to spare")
+    add("audit", _audit, _add_archive, _add_report)
+    job = add("job", _job, _add_report, _add_deduplication)
     job.add_argument("name", help="for example reports.logins.login_failure_bursts")
-    job.add_argument("--data", required=True, help="folder that holds <log>.parquet")
-    job.add_argument("--output", required=True, help="folder for the result, which must be new")
+    inputs = job.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--data", help="folder that holds <log>.parquet")
+    inputs.add_argument("--archive", help="folder of an archive, whose marts are read")
+    job.add_argument("--target", help="folder for the tables that the job keeps")
     return parser
 
 
+def _add_report(parser: ArgumentParser) -> None:
+    parser.add_argument("--since", type=_parse_time, help="ISO time at which the period starts")
+    parser.add_argument("--until", type=_parse_time, help="ISO time just after the period")
+    parser.add_argument("--output", required=True, help="folder for the result, which must be new")
+
+
 def _add_logs(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--logs", nargs="+", choices=MODELS, default=list(MODELS), metavar="LOG", help="%(choices)s"
@@ -187,6 +272,11 @@ def _add_archive(parser: ArgumentParser) -> None:
     parser.add_argument("--target", required=True, help="the archive's folder")
     _add_logs(parser)
     parser.add_argument("--threads", type=int, default=len(MODELS), help="logs to build at once")
+    parser.add_argument("--publish", action="store_true", help="keep the catalog up to date")
+    _add_deduplication(parser)
+
+
+def _add_deduplication(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--deduplicate",
         choices=get_args(Period),
@@ -200,6 +290,20 @@ def _add_source(parser: ArgumentParser, required: bool = True) -> None:
     kinds.add_argument("--parquet", help="read each log from <log>.parquet in this folder")
     kinds.add_argument("--csv", help="read each log from CSV files below <log>/ in this folder")
     parser.add_argument("--at", type=_parse_time, help="ISO time of the run, by default now")
+    _add_types(parser)
+
+
+def _add_types(parser: ArgumentParser) -> None:
+    parser.add_argument("--zoned", action="store_true", help="times and stamps are instants")
+    parser.add_argument("--time-format", default=TIME_FORMAT, help="pattern of times in CSV files")
+    parser.add_argument(
+        "--schema",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("LOG", "DDL"),
+        help="columns of a log's CSV or streamed files, if not the declared ones",
+    )
 
 
 def _parse_time(text: str) -> datetime:

@@ -18,7 +18,7 @@ from trailkeep.functions.measures import total
 from trailkeep.operators.joins import join_by_key
 from trailkeep.operators.versions import once_each
 from trailkeep.session import materialize
-from trailkeep.sources.capture import Capture
+from trailkeep.sources.capture import Logs, open_logs
 
 _LOGIN = ("event_id", "event_timestamp", "user_name", "client_ip", "is_success")
 _TRAITS = ("time", "address", "client", "authentication")
@@ -87,6 +87,6 @@ def _popularity(attempts: DataFrame, traits: DataFrame) -> DataFrame:
     return traits.groupBy("trait", "value").agg(((users + 1) / (everyone + 1)).alias("popularity"))
 
 
-def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_anomaly_scores(spark: SparkSession, data: str | Logs) -> DataFrame:
     """A score for every login attempt. The highest successful ones deserve a look first."""
-    return anomaly_scores(Capture(spark, data_dir).history("login_history"))
+    return anomaly_scores(open_logs(spark, data).history("login_history"))

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailkeep.functions.measures import total
-from trailkeep.plans.schedule import LAST_MONTH_START, QUARTER_END, QUARTER_START
+from trailkeep.plans.schedule import QUARTER, Span
 from trailkeep.reports.credits import metered_hours
-from trailkeep.sources.capture import Capture
+from trailkeep.sources.capture import Logs, open_logs
 
 _SATURDAY = 5
 
@@ -54,8 +54,10 @@ def _each_day(start: date, end: date) -> Column:
     return F.explode(F.sequence(F.lit(start), F.lit(end - timedelta(days=1))))
 
 
-def warehouse_credit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the last month of the quarter from the two before it."""
-    hours = metered_hours(Capture(spark, data_dir).history("warehouse_metering_history"))
-    learn_from, start, end = (day.date() for day in (QUARTER_START, LAST_MONTH_START, QUARTER_END))
-    return forecast_credits(hours, learn_from, start, end)
+def warehouse_credit_forecast(
+    spark: SparkSession, data: str | Logs, period: Span = QUARTER
+) -> DataFrame:
+    """Forecast the last month of the period from the months before it."""
+    hours = metered_hours(open_logs(spark, data).history("warehouse_metering_history"))
+    bounds = period.start, period.last_month_start, period.end
+    return forecast_credits(hours, *(bound.date() for bound in bounds))

@@ -52,16 +52,18 @@ class Replay:
         return taken.withColumnRenamed("run_at", ARCHIVED_AT)
 
     def passed_over(self) -> DataFrame:
-        """One row for each time that a run sees a row at or below its mark.
+        """One row for each time that a run sees a row at or below its mark, or without a time.
 
-        `behind` is the distance to the mark, and `is_new` tells whether no earlier run saw the row.
+        `behind` is the distance to the mark, which is null without a time. `is_new` tells whether
+        no earlier run saw the row.
         """
         time, until, run = F.col(self.time_column), F.col(VISIBLE_TO), F.col("run")
         from_first_run = F.explode(F.sequence("_run", F.lit(len(self.runs) - 1)))
         mark = F.get(_times(self.marks), run - 1)
         return (
             self._seen.withColumn("run", from_first_run)
-            .where((time <= mark) & (until.isNull() | (until > F.get(_times(self.runs), run))))
+            .where(mark.isNotNull() & (time.isNull() | (time <= mark)))
+            .where(until.isNull() | (until > F.get(_times(self.runs), run)))
             .select((mark - time).alias("behind"), (run == F.col("_run")).alias("is_new"))
         )
 

@@ -4,7 +4,7 @@ The jobs here work out the monthly archive with `Replay`, which writes no tables
 columns that a report needs. The functions on DataFrames serve stored archives just as well.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from trailkeep.operators.increments import ARCHIVED_AT
 from trailkeep.operators.joins import join_by_key
 from trailkeep.operators.replay import Replay
 from trailkeep.plans.models import TIME_COLUMNS
-from trailkeep.plans.schedule import MONTHLY_RUNS, QUARTER_END
+from trailkeep.plans.schedule import QUARTER, Span
 from trailkeep.session import for_each_log, in_parallel
 from trailkeep.sources import Source
 from trailkeep.sources.capture import Capture
@@ -45,10 +45,10 @@ def marks_after_runs(replay: Replay) -> DataFrame:
     return at_marks.agg(F.array(*runs).alias("runs")).select(F.inline("runs"))
 
 
-def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_water_marks(spark: SparkSession, data_dir: str, period: Span = QUARTER) -> DataFrame:
     """Where each time-based log stands after every monthly run."""
-    capture = Capture(spark, data_dir)
-    return for_each_log(spark, TIME_COLUMNS, lambda log: marks_after_runs(_monthly(capture, log)))
+    replay = partial(_monthly, Capture(spark, data_dir), period)
+    return for_each_log(spark, TIME_COLUMNS, lambda log: marks_after_runs(replay(log)))
 
 
 def missed_rows(replay: Replay) -> DataFrame:
@@ -58,10 +58,10 @@ def missed_rows(replay: Replay) -> DataFrame:
     return by_cause.agg(F.count("*").alias("missed_rows"))
 
 
-def missed_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_rows_report(spark: SparkSession, data_dir: str, period: Span = QUARTER) -> DataFrame:
     """What the strict high-water rule loses from each log on the monthly schedule."""
-    capture = Capture(spark, data_dir)
-    return for_each_log(spark, TIME_COLUMNS, lambda log: missed_rows(_monthly(capture, log)))
+    replay = partial(_monthly, Capture(spark, data_dir), period)
+    return for_each_log(spark, TIME_COLUMNS, lambda log: missed_rows(replay(log)))
 
 
 def stale_grants(archived: DataFrame, live: DataFrame) -> DataFrame:
@@ -81,10 +81,10 @@ def stale_grants(archived: DataFrame, live: DataFrame) -> DataFrame:
     return stale.select(*grant, "deleted_on", ARCHIVED_AT)
 
 
-def stale_archived_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grants that the monthly archive wrongly shows as active at the end of the quarter."""
+def stale_archived_grants(spark: SparkSession, data_dir: str, period: Span = QUARTER) -> DataFrame:
+    """The grants that the monthly archive wrongly shows as active at the end of the period."""
     log, capture = "grants_to_users", Capture(spark, data_dir)
-    return stale_grants(_monthly(capture, log).archived(), capture.shown(log, QUARTER_END))
+    return stale_grants(_monthly(capture, period, log).archived(), capture.shown(log, period.end))
 
 
 def statements_from_both(archived: DataFrame, live: DataFrame) -> DataFrame:
@@ -98,11 +98,13 @@ def statements_from_both(archived: DataFrame, live: DataFrame) -> DataFrame:
     return both.groupBy(*columns).agg(origin.alias("origin"), archived_at.alias(ARCHIVED_AT))
 
 
-def archive_with_live_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All known statements just before the last run: two archived months and the live source."""
+def archive_with_live_source(
+    spark: SparkSession, data_dir: str, period: Span = QUARTER
+) -> DataFrame:
+    """All known statements just before the last run: the archived months and the live source."""
     log, capture = "query_history", Capture(spark, data_dir)
-    archived = Replay(capture.history(log), TIME_COLUMNS[log], MONTHLY_RUNS[:-1]).archived()
-    return statements_from_both(archived, capture.shown(log, QUARTER_END))
+    replay = Replay(capture.history(log), TIME_COLUMNS[log], period.monthly_runs[:-1])
+    return statements_from_both(replay.archived(), capture.shown(log, period.end))
 
 
 def link_gaps(archived: Source) -> DataFrame:
@@ -116,11 +118,11 @@ def link_gaps(archived: Source) -> DataFrame:
     return reduce(DataFrame.union, gaps)
 
 
-def archive_link_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_link_gaps(spark: SparkSession, data_dir: str, period: Span = QUARTER) -> DataFrame:
     """Whether the monthly archives of accesses, statements, sessions and logins fit together."""
     capture = Capture(spark, data_dir)
     logs = ["access_history", "query_history", "sessions", "login_history"]
-    archives = in_parallel(spark, lambda log: _monthly(capture, log).archived(), logs)
+    archives = in_parallel(spark, lambda log: _monthly(capture, period, log).archived(), logs)
     return link_gaps(dict(zip(logs, archives, strict=True)).get)
 
 
@@ -141,5 +143,5 @@ def _gaps(rows: DataFrame, column: str, targets: DataFrame, target_column: str)
     )
 
 
-def _monthly(capture: Capture, log: str) -> Replay:
-    return Replay(capture.history(log), TIME_COLUMNS[log], MONTHLY_RUNS)
+def _monthly(capture: Capture, period: Span, log: str) -> Replay:
+    return Replay(capture.history(log), TIME_COLUMNS[log], period.monthly_runs)

@@ -2,43 +2,54 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailkeep.operators.increments import ARCHIVED_AT
-from trailkeep.operators.joins import join_by_key
+from trailkeep.operators.versions import with_neighbouring_versions
 from trailkeep.plans.archive import MART, STAGING, Archive
 from trailkeep.plans.models import MODELS, Model
-from trailkeep.plans.schedule import QUARTER_END, new_archive, run_schedule
+from trailkeep.plans.schedule import QUARTER, Span, new_archive, run_schedule
 from trailkeep.sources import Source
 from trailkeep.sources.capture import Capture
-from trailkeep.sources.logs import LOGS
+from trailkeep.sources.logs import LOGS, TAG_ASSIGNMENT
 from trailkeep.tables import BatchTable
 
-_TAG_ASSIGNMENT = ["tag_id", "object_id", "column_id"]
 
-
-def dedup_mart_query_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_mart_query_history(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Statements staged with a look-back of a day, and kept once each."""
     model = MODELS["query_history"].with_lookback(timedelta(hours=24))
-    return _monthly_mart(spark, data_dir, model.deduplicated("month"))
+    return _monthly_mart(spark, data_dir, model.deduplicated("month"), target, period)
 
 
-def dedup_mart_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_mart_sessions(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """The newest archived state of each session. A week's look-back lets closings through."""
     model = MODELS["sessions"].with_lookback(timedelta(days=7))
-    return _monthly_mart(spark, data_dir, model.deduplicated("month"))
+    return _monthly_mart(spark, data_dir, model.deduplicated("month"), target, period)
+
 
+def dedup_mart_grants_to_roles(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
+    """The newest archived version of each privilege grant, revoked ones included.
 
-def dedup_mart_grants_to_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest archived version of each privilege grant, revoked ones included."""
-    return _monthly_mart(spark, data_dir, MODELS["grants_to_roles"].deduplicated("month"))
+    Grants of any age change, so the partitions are days, of which a run leaves more alone.
+    """
+    model = MODELS["grants_to_roles"].deduplicated("day")
+    return _monthly_mart(spark, data_dir, model, target, period)
 
 
-def dedup_mart_warehouse_metering(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_mart_warehouse_metering(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """One row per warehouse and hour, in which final credits replace provisional ones."""
     model = MODELS["warehouse_metering_history"].with_lookback(timedelta(hours=24))
-    return _monthly_mart(spark, data_dir, model.deduplicated("month", complete_keys_only=True))
+    model = model.deduplicated("month", complete_keys_only=True)
+    return _monthly_mart(spark, data_dir, model, target, period)
 
 
 def collapse_dependencies(archived: DataFrame, live: DataFrame) -> DataFrame:
@@ -61,26 +72,23 @@ def rebuild_dependency_mart(archive: Archive, source: Source) -> DataFrame:
     return _store_mart(archive, "object_dependencies_collapsed", collapsed)
 
 
-def dedup_mart_object_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_mart_object_dependencies(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Each dependency that the monthly runs staged, once, and whether the source still has it."""
-    archive, capture = new_archive(spark, MODELS["object_dependencies"]), Capture(spark, data_dir)
-    run_schedule(archive, capture, layers=[STAGING])
-    return rebuild_dependency_mart(archive, capture.at(QUARTER_END))
+    archive = new_archive(spark, MODELS["object_dependencies"], target=target)
+    capture = Capture(spark, data_dir)
+    run_schedule(archive, capture, period.monthly_runs, [STAGING])
+    return rebuild_dependency_mart(archive, capture.at(period.end))
 
 
 def tag_periods(archived: DataFrame) -> DataFrame:
-    """Each archived value of a tag assignment, valid from its run to the next that changed it.
-
-    The window holds one row per run for an assignment, however many values a run staged.
-    """
+    """Each archived value of a tag assignment, valid from its run to the next that changed it."""
     values = archived.select(
-        *_TAG_ASSIGNMENT, "tag_value", "object_deleted", F.col(ARCHIVED_AT).alias("valid_from")
+        *TAG_ASSIGNMENT, "tag_value", "object_deleted", F.col(ARCHIVED_AT).alias("valid_from")
     ).distinct()
-    change = [*_TAG_ASSIGNMENT, "valid_from"]
-    in_order = Window.partitionBy(*_TAG_ASSIGNMENT).orderBy("valid_from")
-    changes = values.select(*change).distinct()
-    periods = changes.withColumn("valid_to", F.lead("valid_from").over(in_order))
-    return join_by_key(values, periods, change, nulls_match=True)
+    periods = with_neighbouring_versions(values, TAG_ASSIGNMENT, "valid_from")
+    return periods.withColumnRenamed("next_version", "valid_to").drop("previous_version")
 
 
 def rebuild_tag_history(archive: Archive) -> DataFrame:
@@ -89,16 +97,20 @@ def rebuild_tag_history(archive: Archive) -> DataFrame:
     return _store_mart(archive, "tag_value_history", periods)
 
 
-def tag_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_value_history(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Which value each tag had from which monthly run to which."""
-    archive = new_archive(spark, MODELS["tag_references"])
-    run_schedule(archive, Capture(spark, data_dir), layers=[STAGING])
+    archive = new_archive(spark, MODELS["tag_references"], target=target)
+    run_schedule(archive, Capture(spark, data_dir), period.monthly_runs, [STAGING])
     return rebuild_tag_history(archive)
 
 
-def _monthly_mart(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
-    archive = new_archive(spark, model)
-    run_schedule(archive, Capture(spark, data_dir))
+def _monthly_mart(
+    spark: SparkSession, data_dir: str, model: Model, target: str | None, period: Span
+) -> DataFrame:
+    archive = new_archive(spark, model, target=target)
+    run_schedule(archive, Capture(spark, data_dir), period.monthly_runs)
     return archive.read(model.log)
 
 

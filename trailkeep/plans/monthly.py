@@ -4,63 +4,85 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailkeep.plans.models import MODELS
 from trailkeep.plans.quality import record_checks
-from trailkeep.plans.schedule import new_archive, run_schedule
+from trailkeep.plans.schedule import QUARTER, Span, new_archive, run_schedule
 from trailkeep.sources.capture import Capture
 
 
-def archive_monthly(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
-    """Archive one log of the capture in `data_dir` through staging into its mart."""
-    archive = new_archive(spark, MODELS[log])
-    run_schedule(archive, Capture(spark, data_dir))
+def archive_monthly(
+    spark: SparkSession, data_dir: str, log: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
+    """Archive one log of the capture in `data_dir` through staging into its mart in `target`."""
+    archive = new_archive(spark, MODELS[log], target=target)
+    run_schedule(archive, Capture(spark, data_dir), period.monthly_runs)
     record_checks(archive)
     return archive.read(log)
 
 
-def archive_query_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_query_history(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Statements, by `start_time`. One that is still running during a run can be missed."""
-    return archive_monthly(spark, data_dir, "query_history")
+    return archive_monthly(spark, data_dir, "query_history", target, period)
 
 
-def archive_access_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_access_history(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Object accesses, by `query_start_time`. Nested lists and JSON pass through unread."""
-    return archive_monthly(spark, data_dir, "access_history")
+    return archive_monthly(spark, data_dir, "access_history", target, period)
 
 
-def archive_login_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_login_history(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Login attempts, failed ones too, by `event_timestamp`."""
-    return archive_monthly(spark, data_dir, "login_history")
+    return archive_monthly(spark, data_dir, "login_history", target, period)
 
 
-def archive_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_sessions(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Sessions, by `created_on`. One that is archived while open stays open in the archive."""
-    return archive_monthly(spark, data_dir, "sessions")
+    return archive_monthly(spark, data_dir, "sessions", target, period)
 
 
-def archive_grants_to_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_grants_to_users(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Roles given to users, by `created_on`. A later revocation doesn't reach the archive."""
-    return archive_monthly(spark, data_dir, "grants_to_users")
+    return archive_monthly(spark, data_dir, "grants_to_users", target, period)
 
 
-def archive_grants_to_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_grants_to_roles(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Privileges given to roles, by `modified_on`, so that a change becomes a further row."""
-    return archive_monthly(spark, data_dir, "grants_to_roles")
+    return archive_monthly(spark, data_dir, "grants_to_roles", target, period)
 
 
-def archive_grants_to_database_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_grants_to_database_roles(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Privileges given to database roles, by `created_on`. Changes don't reach the archive."""
-    return archive_monthly(spark, data_dir, "grants_to_database_roles")
+    return archive_monthly(spark, data_dir, "grants_to_database_roles", target, period)
 
 
-def archive_object_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_object_dependencies(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Dependencies not staged yet. A row that holds a null is archived again by every run."""
-    return archive_monthly(spark, data_dir, "object_dependencies")
+    return archive_monthly(spark, data_dir, "object_dependencies", target, period)
 
 
-def archive_tag_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_tag_references(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Tag assignments not staged yet, with null equal to null. A new value is a further row."""
-    return archive_monthly(spark, data_dir, "tag_references")
+    return archive_monthly(spark, data_dir, "tag_references", target, period)
 
 
-def archive_warehouse_metering_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_warehouse_metering_history(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Hourly credits, by `start_time`, with one mark for all warehouses."""
-    return archive_monthly(spark, data_dir, "warehouse_metering_history")
+    return archive_monthly(spark, data_dir, "warehouse_metering_history", target, period)

@@ -11,11 +11,12 @@ from trailkeep.operators.checks import freshness
 from trailkeep.operators.increments import ARCHIVED_AT
 from trailkeep.operators.replay import Replay
 from trailkeep.plans.archive import LAYERS, MART, STAGING, Archive, require_success
-from trailkeep.plans.models import MODELS, TIME_COLUMNS, HighWater
+from trailkeep.plans.models import MODELS, TIME_COLUMNS
 from trailkeep.plans.schedule import (
-    DAILY_RUNS,
     MONTHLY_RUNS,
+    QUARTER,
     QUARTER_END,
+    Span,
     new_archive,
     outcome_report,
     run_schedule,
@@ -30,15 +31,16 @@ def run_all_models(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    runs: Sequence[datetime] = MONTHLY_RUNS,
+    runs: Sequence[datetime] | None = None,
     layers: Collection[str] = LAYERS,
+    period: Span = QUARTER,
 ) -> DataFrame:
     """Build all ten logs in each of the `runs`, and report what every table gained.
 
-    The archive lies in `target`, by default a new folder.
+    The archive lies in `target`, by default a new folder. The runs default to monthly ones.
     """
-    archive = Archive(spark, target) if target else new_archive(spark)
-    outcomes = run_schedule(archive, Capture(spark, data_dir), runs, layers)
+    archive = new_archive(spark, target=target)
+    outcomes = run_schedule(archive, Capture(spark, data_dir), runs or period.monthly_runs, layers)
     return outcome_report(spark, outcomes).drop("status", "error")
 
 
@@ -46,8 +48,8 @@ def status_report(archive: Archive) -> DataFrame:
     """Where each log of a stored archive stands. This reads only the ledgers, and no rows."""
     lines = []
     for log, model in archive.models.items():
-        staging, rule = archive.staging(log), model.increment
-        mark = staging.high_water(rule.time_column) if isinstance(rule, HighWater) else None
+        staging = archive.staging(log)
+        mark = model.time_column and staging.high_water(model.time_column)
         sizes = staging.state.rows, archive.mart(log).state.rows
         lines.append((log, staging.state.run_at, mark, *sizes))
     return small_frame(
@@ -66,15 +68,15 @@ def freshness_report(
     return for_each_log(spark, timed, lambda log: freshness(source(log), LOGS[log].loaded_at, now))
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each source lagged behind at the end of the quarter."""
-    return freshness_report(spark, Capture(spark, data_dir).at(QUARTER_END), QUARTER_END)
+def source_freshness(spark: SparkSession, data_dir: str, period: Span = QUARTER) -> DataFrame:
+    """How far each source lagged behind at the end of the period."""
+    return freshness_report(spark, Capture(spark, data_dir).at(period.end), period.end)
 
 
-def run_selected_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_selected_layers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Let staging run ahead of the login mart, then catch up. Counts the rows after each step."""
     log, capture = "login_history", Capture(spark, data_dir)
-    archive = new_archive(spark, MODELS[log])
+    archive = new_archive(spark, MODELS[log], target=target)
     first, second, third = MONTHLY_RUNS
     steps = [(first, LAYERS), (second, [STAGING]), (third, [STAGING]), (third, [MART])]
     stamps = []
@@ -88,9 +90,12 @@ def run_selected_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.agg(F.count("*").alias("row_count"))
 
 
-def rerun_unchanged_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def rerun_unchanged_source(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Run twice on the same source, to show which marts grow although nothing is new."""
-    archive, source = new_archive(spark), Capture(spark, data_dir).at(QUARTER_END)
+    archive = new_archive(spark, target=target)
+    source = Capture(spark, data_dir).at(QUARTER_END)
 
     def added_to_marts(run_at: datetime) -> dict[str, int]:
         outcomes = require_success(archive.run(source, run_at))
@@ -105,17 +110,23 @@ def rerun_unchanged_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def full_refresh_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh_archive(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Rebuild both session tables in the second month. What the source has forgotten is gone."""
-    archive, capture = new_archive(spark, MODELS["sessions"]), Capture(spark, data_dir)
+    archive = new_archive(spark, MODELS["sessions"], target=target)
+    capture = Capture(spark, data_dir)
     for run_at, full_refresh in zip(MONTHLY_RUNS, (False, True, False), strict=True):
         require_success(archive.run(capture.at(run_at), run_at, full_refresh=full_refresh))
     return archive.read("sessions")
 
 
-def refresh_staging_keep_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_staging_keep_mart(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Rebuild only staging at last, so the grant mart gains a fresh copy that shows revocations."""
-    archive, capture = new_archive(spark, MODELS["grants_to_users"]), Capture(spark, data_dir)
+    archive = new_archive(spark, MODELS["grants_to_users"], target=target)
+    capture = Capture(spark, data_dir)
     *earlier, last = MONTHLY_RUNS
     run_schedule(archive, capture, earlier)
     require_success(archive.run(capture.at(last), last, [STAGING], full_refresh=True))
@@ -123,7 +134,9 @@ def refresh_staging_keep_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read("grants_to_users")
 
 
-def evolve_archive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def evolve_archive_columns(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Archive logins under a model that gains four columns and then loses another."""
     model, capture = MODELS["login_history"], Capture(spark, data_dir)
     editions = (
@@ -136,49 +149,60 @@ def evolve_archive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         model,
         model.without("reported_client_version"),
     )
-    root = fresh_folder(spark, "archive")
+    root = target or fresh_folder(spark, "archive")
     for run_at, edition in zip(MONTHLY_RUNS, editions, strict=True):
-        run_schedule(Archive(spark, root, [edition]), capture, [run_at])
+        run_schedule(new_archive(spark, edition, target=root), capture, [run_at])
     return Archive(spark, root).read(model.log).select(*model.columns, ARCHIVED_AT)
 
 
-def archive_into_empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_into_empty_tables(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Archive into tables made beforehand, so that even the first run has a mark to exceed."""
     log, capture = "grants_to_database_roles", Capture(spark, data_dir)
-    archive = new_archive(spark, MODELS[log])
+    archive = new_archive(spark, MODELS[log], target=target)
     archive.create_empty(capture.current)
-    run_schedule(archive, capture)
+    run_schedule(archive, capture, period.monthly_runs)
     return archive.read(log)
 
 
 def lookback_increment(
-    spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(hours=24)
+    spark: SparkSession,
+    data_dir: str,
+    lookback: timedelta = timedelta(hours=24),
+    target: str | None = None,
+    period: Span = QUARTER,
 ) -> DataFrame:
     """Stage accesses with a look-back, which catches late rows at the price of repeats."""
-    archive = new_archive(spark, MODELS["access_history"].with_lookback(lookback))
-    run_schedule(archive, Capture(spark, data_dir), layers=[STAGING])
+    archive = new_archive(spark, MODELS["access_history"].with_lookback(lookback), target=target)
+    run_schedule(archive, Capture(spark, data_dir), period.monthly_runs, [STAGING])
     return archive.read("access_history", STAGING).select(
         "query_id", "query_start_time", "user_name", "parent_query_id", "event_source", ARCHIVED_AT
     )
 
 
-def backfill_missed_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_missed_logins(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Archive logins monthly, and a day later add the missed ones that the source still holds."""
-    archive, capture = new_archive(spark, MODELS["login_history"]), Capture(spark, data_dir)
-    run_schedule(archive, capture)
-    require_success(archive.backfill(capture.at(QUARTER_END), QUARTER_END + timedelta(days=1)))
+    archive = new_archive(spark, MODELS["login_history"], target=target)
+    capture = Capture(spark, data_dir)
+    run_schedule(archive, capture, period.monthly_runs)
+    require_success(archive.backfill(capture.at(period.end), period.end + timedelta(days=1)))
     return archive.read("login_history").select(
         "event_id", "event_timestamp", "user_name", "client_ip", "is_success", ARCHIVED_AT
     )
 
 
-def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the login archive that 91 daily runs yield. Later runs can go on from it."""
-    model = MODELS["login_history"]
+def replay_daily_runs(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
+    """Store the login archive that daily runs yield. Later runs can go on from it."""
+    model, runs = MODELS["login_history"], period.runs_every(timedelta(days=1))
     history = Capture(spark, data_dir).history(model.log)
-    archived = Replay(history, TIME_COLUMNS[model.log], DAILY_RUNS).archived()
-    staging = new_archive(spark, model).staging(model.log)
-    staging.replace(archived.select(*model.columns, ARCHIVED_AT), DAILY_RUNS[-1])
+    archived = Replay(history, TIME_COLUMNS[model.log], runs).archived()
+    staging = new_archive(spark, model, target=target).staging(model.log)
+    staging.replace(archived.select(*model.columns, ARCHIVED_AT), runs[-1])
     return staging.read().select(
         "event_id", "event_timestamp", "user_name", "is_success", ARCHIVED_AT
     )

@@ -351,7 +351,11 @@ SELECT '{log}' AS log_name, {hours} AS lookback_hours,
         SELECT count({_TIMES[log]}) FROM {log}
         WHERE ({" OR ".join(map(_shows, RUNS))}) AND line NOT IN (SELECT line FROM taken)
     ) AS missed_rows,
-    count(*) - count(DISTINCT line) AS repeated_rows
+    count(*) - count(DISTINCT line) AS repeated_rows,
+    (
+        SELECT count(*) - count({_TIMES[log]}) FROM {log}
+        WHERE ({" OR ".join(map(_shows, RUNS))}) AND line NOT IN (SELECT line FROM taken)
+    ) AS null_time_rows
 FROM taken
 """
     for log in _EVENT_LOGS
@@ -369,3 +373,33 @@ FROM (SELECT *, row_number() OVER () AS line FROM {log}) JOIN schedule ON {_show
     for log in _EVENT_LOGS
     for name, every in (("daily", "1 DAY"), ("weekly", "7 DAYS"), ("monthly", "1 MONTH"))
 )
+
+PUBLISHED_COLUMNS = _union(
+    f"""
+SELECT run_at, 'audit_logs_archive.audit_{log}_archive' AS table_name,
+    unnest({list(columns)}) AS column_name,
+    unnest(range(1, {len(columns) + 1}))::INT AS column_position,
+    count(archived_at) AS row_count,
+    row_count - unnest([{", ".join(f'count("{name}")' for name in columns)}]) AS null_rows
+FROM (SELECT unnest([{", ".join(RUNS)}]) AS run_at) LEFT JOIN {staged(log)} ON archived_at <= run_at
+GROUP BY run_at
+"""
+    for log, columns in ((log, (*LOGS[log].columns, "archived_at")) for log in LOGS)
+)
+
+BATCHES_AFTER_PURGE = _union(
+    f"""
+SELECT '{log}' AS log_name, unnest(['staging', 'mart']) AS layer, archived_at,
+    count(*) FILTER (expired AND NOT held) AS rows_purged,
+    count(*) FILTER (expired AND held) AS rows_held,
+    count(*) FILTER (held OR NOT expired) AS rows_left,
+    min(time) FILTER (NOT held AND NOT expired) AS oldest_unheld
+FROM (SELECT unnest([{", ".join(RUNS)}]) AS archived_at) LEFT JOIN (
+    SELECT archived_at, {_TIMES[log]} AS time, user_name IS NOT DISTINCT FROM 'SVC_LOADER' AS held,
+        coalesce(time < '2024-01-17' AND archived_at < {APRIL}, false) AS expired
+    FROM {staged(log)}
+) USING (archived_at)
+GROUP BY archived_at
+"""
+    for log in (*_EVENT_LOGS, "sessions")
+)

@@ -12,7 +12,7 @@ from trailkeep.functions.times import moment
 from trailkeep.operators.checks import compare_batches, null_cells
 from trailkeep.operators.increments import ARCHIVED_AT
 from trailkeep.plans.archive import LAYERS, MART, STAGING, Archive
-from trailkeep.plans.schedule import new_archive, run_schedule
+from trailkeep.plans.schedule import QUARTER, Span, new_archive, run_schedule
 from trailkeep.session import for_each_log, small_frame
 from trailkeep.sources.capture import Capture
 from trailkeep.tables import BatchTable
@@ -62,11 +62,15 @@ def record_checks(archive: Archive, layers: Collection[str] = LAYERS) -> DataFra
 
 
 def check_not_null(
-    spark: SparkSession, data_dir: str, layers: Collection[str] = LAYERS
+    spark: SparkSession,
+    data_dir: str,
+    layers: Collection[str] = LAYERS,
+    target: str | None = None,
+    period: Span = QUARTER,
 ) -> DataFrame:
     """Build the whole archive month by month, and report every not-null check of the `layers`."""
-    archive = new_archive(spark)
-    run_schedule(archive, Capture(spark, data_dir))
+    archive = new_archive(spark, target=target)
+    run_schedule(archive, Capture(spark, data_dir), period.monthly_runs)
     return not_null_checks(archive, layers)
 
 
@@ -80,8 +84,10 @@ def compare_layers(archive: Archive) -> DataFrame:
     return for_each_log(archive.spark, logs, compare)
 
 
-def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_layers(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
+) -> DataFrame:
     """Build the whole archive month by month, and verify every mart against its staging table."""
-    archive = new_archive(spark)
-    run_schedule(archive, Capture(spark, data_dir))
+    archive = new_archive(spark, target=target)
+    run_schedule(archive, Capture(spark, data_dir), period.monthly_runs)
     return compare_layers(archive)

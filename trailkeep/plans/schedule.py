@@ -1,28 +1,68 @@
-"""The schedule on which the ready-made jobs archive a capture of the first quarter of 2024."""
+"""When the ready-made jobs run and what they cover: by default, the first quarter of 2024."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailkeep.functions.times import MICROSECOND
 from trailkeep.plans.archive import LAYERS, OUTCOME_SCHEMA, Archive, Outcome, require_success
 from trailkeep.plans.models import MODELS, Model
 from trailkeep.session import fresh_folder, small_frame
 from trailkeep.sources.capture import Capture
 
-MONTH_STARTS = tuple(datetime(2024, month, 1) for month in (1, 2, 3, 4))
-QUARTER_START, _, LAST_MONTH_START, QUARTER_END = MONTH_STARTS
 
-MONTHLY_RUNS = MONTH_STARTS[1:]
-DAILY_RUNS = tuple(
-    QUARTER_START + timedelta(days=day + 1) for day in range((QUARTER_END - QUARTER_START).days)
-)
-WEEKLY_RUNS = DAILY_RUNS[6::7]
+@dataclass(frozen=True)
+class Span:
+    """The time from `start` to just before `end`."""
 
+    start: datetime
+    end: datetime
 
-def new_archive(spark: SparkSession, *models: Model) -> Archive:
-    """An empty archive in the shared folder, for the given models or for all ten."""
-    return Archive(spark, fresh_folder(spark, "archive"), models or MODELS.values())
+    def __post_init__(self):
+        if self.end <= self.start:
+            raise ValueError(f"a period cannot last from {self.start} to {self.end}")
+
+    @property
+    def month_starts(self) -> tuple[datetime, ...]:
+        """The first moments of months, from the start up to and including the end."""
+        first, last = (12 * time.year + time.month - 1 for time in (self.start, self.end))
+        starts = (datetime(month // 12, month % 12 + 1, 1) for month in range(first, last + 1))
+        return tuple(start for start in starts if start >= self.start)
+
+    @property
+    def last_month_start(self) -> datetime:
+        last = self.end - MICROSECOND
+        return datetime(last.year, last.month, 1)
+
+    @property
+    def monthly_runs(self) -> tuple[datetime, ...]:
+        """A run at each turn of the month, and one at the end."""
+        return (*(start for start in self.month_starts if self.start < start < self.end), self.end)
+
+    def runs_every(self, pause: timedelta) -> tuple[datetime, ...]:
+        count = (self.end - self.start) // pause
+        return tuple(self.start + pause * (run + 1) for run in range(count))
+
+
+QUARTER = Span(datetime(2024, 1, 1), datetime(2024, 4, 1))
+QUARTER_END = QUARTER.end
+MONTHLY_RUNS = QUARTER.monthly_runs
+
+
+def new_archive(
+    spark: SparkSession, *models: Model, target: str | None = None, publish: bool = False
+) -> Archive:
+    """An archive for monthly runs of the given models or all ten, with no partition below a month.
+
+    It lies in `target`, or else in a new folder of the shared one.
+    """
+    monthly = [
+        model if model.period == "year" else replace(model, period="month")
+        for model in models or MODELS.values()
+    ]
+    return Archive(spark, target or fresh_folder(spark, "archive"), monthly, publish=publish)
 
 
 def run_schedule(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trailkeep.functions.times import micros_between
 from trailkeep.operators.replay import Replay
 from trailkeep.plans.models import TIME_COLUMNS
-from trailkeep.plans.schedule import DAILY_RUNS, MONTHLY_RUNS, WEEKLY_RUNS
+from trailkeep.plans.schedule import QUARTER, Span
 from trailkeep.session import for_each_log
 from trailkeep.sources.capture import VISIBLE_FROM, Capture
 
@@ -41,7 +41,10 @@ def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookback_effects(replay: Replay, hours: Sequence[int] = (0, 1, 6, 24, 72)) -> DataFrame:
-    """For each look-back: the late rows that it recovers and still misses, and those it repeats."""
+    """For each look-back: the late rows that it recovers and still misses, and those it repeats.
+
+    `null_time_rows` are lost besides, whatever the look-back, because they have no time.
+    """
     is_new = F.col("is_new")
     within = {length: F.col("behind") < F.lit(timedelta(hours=length)) for length in hours}
     effects = [
@@ -50,18 +53,19 @@ def lookback_effects(replay: Replay, hours: Sequence[int] = (0, 1, 6, 24, 72)) -
             F.count_if(is_new & reached).alias("recovered_rows"),
             F.count_if(is_new & ~reached).alias("missed_rows"),
             F.count_if(~is_new & reached).alias("repeated_rows"),
+            F.count_if(is_new & F.col("behind").isNull()).alias("null_time_rows"),
         )
         for length, reached in within.items()
     ]
     return replay.passed_over().agg(F.array(*effects).alias("effects")).select(F.inline("effects"))
 
 
-def lookback_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookback_tradeoff(spark: SparkSession, data_dir: str, period: Span = QUARTER) -> DataFrame:
     """What look-backs of up to three days would gain and cost on the monthly schedule."""
-    capture = Capture(spark, data_dir)
+    capture, runs = Capture(spark, data_dir), period.monthly_runs
 
     def effects(log: str) -> DataFrame:
-        return lookback_effects(Replay(capture.history(log), TIME_COLUMNS[log], MONTHLY_RUNS))
+        return lookback_effects(Replay(capture.history(log), TIME_COLUMNS[log], runs))
 
     return for_each_log(spark, _EVENT_LOGS, effects)
 
@@ -85,10 +89,14 @@ def schedule_effects(
     return reduce(DataFrame.union, effects)
 
 
-def schedule_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_tradeoff(spark: SparkSession, data_dir: str, period: Span = QUARTER) -> DataFrame:
     """Daily, weekly and monthly runs compared. Each run cuts off late rows, most in a rush."""
     history = Capture(spark, data_dir).history
-    schedules = {"daily": DAILY_RUNS, "weekly": WEEKLY_RUNS, "monthly": MONTHLY_RUNS}
+    schedules = {
+        "daily": period.runs_every(timedelta(days=1)),
+        "weekly": period.runs_every(timedelta(weeks=1)),
+        "monthly": period.monthly_runs,
+    }
     return for_each_log(
         spark, _EVENT_LOGS, lambda log: schedule_effects(history(log), TIME_COLUMNS[log], schedules)
     )

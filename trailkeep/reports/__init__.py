@@ -1,5 +1,6 @@
 """Audit, lineage and cost reports on the logs.
 
 Each report is a function of DataFrames, which may be marts of an archive or logs read directly.
-Next to it stands a job of `(spark, data_dir)` that runs it on a captured folder of logs.
+Next to it stands a job of `(spark, data)`, which runs it on the folder of a capture or on the
+`ArchivedLogs` of a stored archive.
 """

@@ -10,7 +10,7 @@ from trailkeep.functions.times import micros_between
 from trailkeep.operators.joins import join_by_key
 from trailkeep.operators.running import Running, with_running
 from trailkeep.operators.versions import greatest_per_key, once_each
-from trailkeep.sources.capture import VISIBLE_FROM, Capture
+from trailkeep.sources.capture import VISIBLE_FROM, Logs, open_logs
 
 # The kinds of events, in the order in which they are listed when they share an instant.
 _EVENT_KINDS = ("login", "session", "query")
@@ -39,9 +39,9 @@ def session_trail(
     )
 
 
-def session_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_audit_trail(spark: SparkSession, data: str | Logs) -> DataFrame:
     """Every session, tied to the login that opened it and the statements that it ran."""
-    history = Capture(spark, data_dir).history
+    history = open_logs(spark, data).history
     return session_trail(history("sessions"), history("login_history"), history("query_history"))
 
 
@@ -78,9 +78,9 @@ def timeline(logins: DataFrame, sessions: DataFrame, queries: DataFrame) -> Data
     )
 
 
-def user_activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_timeline(spark: SparkSession, data: str | Logs) -> DataFrame:
     """One numbered timeline of logins, sessions and statements per user."""
-    history = Capture(spark, data_dir).history
+    history = open_logs(spark, data).history
     return timeline(history("login_history"), history("sessions"), history("query_history"))
 
 
@@ -106,6 +106,6 @@ def egress(queries: DataFrame) -> DataFrame:
     )
 
 
-def data_egress_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_egress_report(spark: SparkSession, data: str | Logs) -> DataFrame:
     """Who moved data out of the account, how much and to where."""
-    return egress(Capture(spark, data_dir).history("query_history"))
+    return egress(open_logs(spark, data).history("query_history"))

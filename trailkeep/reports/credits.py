@@ -3,6 +3,7 @@
 from datetime import timedelta
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +12,10 @@ from trailkeep.functions.times import MICROSECOND, epoch_micros, slot_number
 from trailkeep.operators.joins import join_by_key
 from trailkeep.operators.versions import greatest_per_key, once_each
 from trailkeep.session import materialize, materialize_measuring
-from trailkeep.sources.capture import VISIBLE_FROM, Capture
+from trailkeep.sources.capture import VISIBLE_FROM, Logs, open_logs
 
 _HOUR = timedelta(hours=1)
+_WEEK = timedelta(weeks=1)
 _ROLLUP_LEVELS = {
     "day": ["warehouse_id", "usage_day"],
     "warehouse": ["warehouse_id"],
@@ -52,9 +54,9 @@ def credit_rollup(hours: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_credit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_credit_rollup(spark: SparkSession, data: str | Logs) -> DataFrame:
     """All metered credits, totalled at three levels."""
-    metering = Capture(spark, data_dir).history("warehouse_metering_history")
+    metering = open_logs(spark, data).history("warehouse_metering_history")
     return credit_rollup(metered_hours(metering))
 
 
@@ -69,9 +71,10 @@ def attribute_credits(hours: DataFrame, queries: DataFrame) -> DataFrame:
         epoch_micros(F.col("start_time")).alias("hour_start"),
         F.coalesce("credits_used", F.lit(0.0)).alias("credits"),
     ).withColumn("hour_end", F.col("hour_start") + _HOUR // MICROSECOND)
-    hours, span = materialize_measuring(hours, F.struct(F.min("hour_start"), F.max("hour_end")))
+    at_ends = (F.collect_set(slot_number(F.col(end), _WEEK)) for end in ("hour_start", "hour_end"))
+    hours, weeks = materialize_measuring(hours, F.array_union(*at_ends))
     # Every hour gets a row of the null user with no running time, which takes it if it was idle.
-    claims = _overlaps(hours, queries, *span).unionByName(hours, allowMissingColumns=True)
+    claims = _overlaps(hours, queries, weeks).unionByName(hours, allowMissingColumns=True)
     usage = materialize(
         claims.groupBy(*hour, "credits", "user_name").agg(total("overlap").alias("overlap"))
     )
@@ -85,23 +88,30 @@ def attribute_credits(hours: DataFrame, queries: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps(
-    hours: DataFrame, queries: DataFrame, first: int | None, last: int | None
-) -> DataFrame:
+def _overlaps(hours: DataFrame, queries: DataFrame, metered_weeks: list[int]) -> DataFrame:
     """Each statement with each metered hour in which it ran, and the microseconds of `overlap`.
 
     Both sides are cut at the full hours of the clock, which turns the range join into an equi-join.
-    Statements are clipped to the metered span from `first` to `last`, as a placeholder date would
-    otherwise cut one into a million pieces.
+    Statements are first cut to the weeks in which anything was metered, as a placeholder date on
+    either side would otherwise make a million pieces of one.
     """
-    statements = once_each(
-        queries.where(F.col("end_time") > F.col("start_time")),
-        "query_id",
-        "warehouse_id",
-        "user_name",
-        F.greatest(epoch_micros(F.col("start_time")), F.lit(first or 0)).alias("started"),
-        F.least(epoch_micros(F.col("end_time")), F.lit(last or 0)).alias("ended"),
-    ).where(F.col("warehouse_id").isNotNull() & (F.col("ended") > F.col("started")))
+    started, ended, length = F.col("started"), F.col("ended"), _WEEK // MICROSECOND
+    first, last = slot_number(started, _WEEK), slot_number(ended - 1, _WEEK)
+    known = F.lit(np.array(metered_weeks, np.int64))
+    spanned = F.filter(known, lambda week: week.between(first, last))
+    statements = (
+        once_each(
+            queries.where("end_time > start_time AND warehouse_id IS NOT NULL"),
+            "query_id",
+            "warehouse_id",
+            "user_name",
+            epoch_micros(F.col("start_time")).alias("started"),
+            epoch_micros(F.col("end_time")).alias("ended"),
+        )
+        .withColumn("week", F.explode(F.when(first == last, F.array(first)).otherwise(spanned)))
+        .withColumn("started", F.greatest(started, F.col("week") * length))
+        .withColumn("ended", F.least(ended, (F.col("week") + 1) * length))
+    )
     pairs = join_by_key(
         statements.withColumn("slot", _clock_hours("started", "ended")),
         hours.withColumn("slot", _clock_hours("hour_start", "hour_end")),
@@ -120,8 +130,8 @@ def _clock_hours(start: str, end: str) -> Column:
     return F.explode(F.sequence(first, last))
 
 
-def user_credit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_credit_attribution(spark: SparkSession, data: str | Logs) -> DataFrame:
     """The credits that each user caused on each warehouse."""
-    history = Capture(spark, data_dir).history
+    history = open_logs(spark, data).history
     hours = metered_hours(history("warehouse_metering_history"))
     return attribute_credits(hours, history("query_history"))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from trailkeep.functions.text import full_name
 from trailkeep.functions.times import moment
-from trailkeep.operators.graph import closure
+from trailkeep.operators.graph import closure, paths_from
 from trailkeep.operators.joins import join_by_key, join_fanning_out
 from trailkeep.operators.periods import with_coverage, with_event_count
 from trailkeep.operators.versions import once_each
-from trailkeep.plans.schedule import MONTH_STARTS
-from trailkeep.reports.access import objects_read
+from trailkeep.plans.schedule import QUARTER, Span
+from trailkeep.reports.access import data_objects, objects_read
 from trailkeep.session import materialize
-from trailkeep.sources.capture import Capture
+from trailkeep.sources.capture import Logs, open_logs
 
 _ROLE_KINDS = ("ROLE", "DATABASE_ROLE")
 _PRIVILEGE = ("privilege", "granted_on", "table_catalog", "table_schema", "name")
@@ -54,9 +54,11 @@ def holders_at(user_grants: DataFrame, moments: Sequence[datetime]) -> DataFrame
     )
 
 
-def role_holders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_holders_point_in_time(
+    spark: SparkSession, data: str | Logs, period: Span = QUARTER
+) -> DataFrame:
     """The holders of every role at the start of each month."""
-    return holders_at(Capture(spark, data_dir).current("grants_to_users"), MONTH_STARTS)
+    return holders_at(open_logs(spark, data).current("grants_to_users"), period.month_starts)
 
 
 def ungranted_role_use(queries: DataFrame, user_grants: DataFrame) -> DataFrame:
@@ -79,10 +81,10 @@ def ungranted_role_use(queries: DataFrame, user_grants: DataFrame) -> DataFrame:
     return uncovered.select(*statements.columns, F.col("last_end").alias("last_revoked_on"))
 
 
-def role_use_without_grant(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_use_without_grant(spark: SparkSession, data: str | Logs) -> DataFrame:
     """Every statement that no direct grant of its role to its user covers."""
-    capture = Capture(spark, data_dir)
-    return ungranted_role_use(capture.history("query_history"), capture.current("grants_to_users"))
+    logs = open_logs(spark, data)
+    return ungranted_role_use(logs.history("query_history"), logs.current("grants_to_users"))
 
 
 def short_grants(user_grants: DataFrame, queries: DataFrame, longest: timedelta) -> DataFrame:
@@ -102,11 +104,11 @@ def short_grants(user_grants: DataFrame, queries: DataFrame, longest: timedelta)
     return counted.withColumnRenamed("events", "queries")
 
 
-def temporary_role_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+def temporary_role_grants(spark: SparkSession, data: str | Logs) -> DataFrame:
     """Grants that lasted a week at most, which a monthly review of role holders would overlook."""
-    capture = Capture(spark, data_dir)
+    logs = open_logs(spark, data)
     return short_grants(
-        capture.current("grants_to_users"), capture.history("query_history"), timedelta(days=7)
+        logs.current("grants_to_users"), logs.history("query_history"), timedelta(days=7)
     )
 
 
@@ -125,35 +127,39 @@ def unused_selects(role_grants: DataFrame, accesses: DataFrame, queries: DataFra
     return join_by_key(unused, last_reads, ["object_name"], "left")
 
 
-def unused_select_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+def unused_select_grants(spark: SparkSession, data: str | Logs) -> DataFrame:
     """Active SELECT grants that were never used, as candidates for revoking."""
-    capture = Capture(spark, data_dir)
+    logs = open_logs(spark, data)
     return unused_selects(
-        capture.current("grants_to_roles"),
-        capture.history("access_history"),
-        capture.history("query_history"),
+        logs.current("grants_to_roles"),
+        logs.history("access_history"),
+        logs.history("query_history"),
     )
 
 
 def inherited_roles(role_grants: DataFrame, kinds: Sequence[str] = _ROLE_KINDS) -> DataFrame:
     """Each role with every role of the given kinds that it inherits, and in how few steps."""
-    edges = active(role_grants).where(F.col("granted_on").isin(*kinds))
-    paths = closure(edges.select("grantee_name", "name").toDF("source", "target"))
+    paths = closure(_inheritance(active(role_grants), kinds))
     return paths.toDF("role_name", "inherited_role", "depth")
 
 
-def role_hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def _inheritance(role_grants: DataFrame, kinds: Sequence[str] = _ROLE_KINDS) -> DataFrame:
+    """The grants of roles, as edges from the `source` that inherits to its `target`."""
+    edges = role_grants.where(F.col("granted_on").isin(*kinds))
+    return edges.withColumnsRenamed({"grantee_name": "source", "name": "target"})
+
+
+def role_hierarchy_closure(spark: SparkSession, data: str | Logs) -> DataFrame:
     """The current hierarchy of account roles, with indirect inheritance spelled out."""
-    return inherited_roles(Capture(spark, data_dir).current("grants_to_roles"), ["ROLE"])
+    return inherited_roles(open_logs(spark, data).current("grants_to_roles"), ["ROLE"])
 
 
 def usable_roles(user_grants: DataFrame, role_grants: DataFrame) -> DataFrame:
     """Each `user_name` with each `role` that they hold or inherit, and the fewest `hops` to it."""
-    held = held_roles(user_grants)
-    inheritance = inherited_roles(role_grants).withColumnRenamed("role_name", "role")
-    inherited = join_fanning_out(held, inheritance, ["role"]).drop("role")
-    both = held.withColumn("hops", F.lit(0)).union(inherited)
-    return materialize(both.groupBy("user_name", "role").agg(F.min("hops").alias("hops")))
+    held = held_roles(user_grants).withColumnRenamed("role", "source")
+    paths = paths_from(held, _inheritance(active(role_grants)))
+    usable = join_fanning_out(held, paths, ["source"]).withColumnRenamed("target", "role")
+    return materialize(usable.groupBy("user_name", "role").agg(F.min("hops").alias("hops")))
 
 
 def effective_privileges(user_grants: DataFrame, role_grants: DataFrame) -> DataFrame:
@@ -168,10 +174,60 @@ def effective_privileges(user_grants: DataFrame, role_grants: DataFrame) -> Data
     return reached.groupBy("user_name", *_PRIVILEGE).agg(F.min("hops").alias("hops"))
 
 
-def effective_user_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_user_privileges(spark: SparkSession, data: str | Logs) -> DataFrame:
     """What each user can do now, through account roles and database roles alike."""
-    current = Capture(spark, data_dir).current
-    role_grants = current("grants_to_roles").unionByName(
-        current("grants_to_database_roles"), allowMissingColumns=True
+    logs = open_logs(spark, data)
+    return effective_privileges(logs.current("grants_to_users"), _all_role_grants(logs))
+
+
+def trace_reads(accesses: DataFrame, queries: DataFrame, role_grants: DataFrame) -> DataFrame:
+    """Each read of a table or view, with the nearest role that allowed it when it started.
+
+    `via_role` is that role, the smallest by name if several are equally near, and `hops` the steps
+    of inheritance to it. Both are null for a read that no grant explains. The ways from a role to
+    an object are worked out once, each with the time for which all its grants held.
+    """
+    use, span = ["role_name", "object_name"], ["since", "until"]
+    named = F.explode_outer(data_objects("direct_objects_accessed")).alias("object_name")
+    statements = once_each(queries, "query_id", "start_time", "user_name", "role_name")
+    statements = statements.dropna(subset=["start_time", "role_name"])
+    objects = accesses.select("query_id", named).dropna().distinct()
+    reads = materialize(join_by_key(objects, statements, ["query_id"]))
+    uses = materialize(reads.select(*use).distinct())
+
+    grants = role_grants.where("created_on IS NOT NULL")
+    grants = grants.withColumnsRenamed({"created_on": "since", "deleted_on": "until"})
+    paths = paths_from(uses.selectExpr("role_name AS source"), _inheritance(grants))
+    on_object = ~F.col("granted_on").isin(*_ROLE_KINDS).eqNullSafe(True)
+    allowances = (
+        grants.where(on_object & F.col("privilege").isin("SELECT", "OWNERSHIP"))
+        .select("grantee_name", full_name("table_catalog", "table_schema", "name"), *span)
+        .toDF("via_role", "object_name", "granted", "revoked")
+    )
+    candidates = join_fanning_out(uses, materialize(allowances.distinct()), ["object_name"])
+    paths = paths.toDF("role_name", "via_role", *span, "hops")
+    ways = join_by_key(candidates, paths, ["role_name", "via_role"]).select(
+        *use,
+        F.greatest("since", "granted").alias("since"),
+        F.least("until", "revoked").alias("until"),
+        F.struct("hops", "via_role").alias("way"),
+    )
+    holds = F.expr("since <= start_time AND (until IS NULL OR until > start_time)")
+    return (
+        join_by_key(reads, materialize(ways), use, "left")
+        .groupBy(*reads.columns)
+        .agg(F.min(F.when(holds, F.col("way"))).alias("way"))
+        .select(*reads.columns, "way.via_role", "way.hops")
     )
-    return effective_privileges(current("grants_to_users"), role_grants)
+
+
+def read_authorization_trace(spark: SparkSession, data: str | Logs) -> DataFrame:
+    """Every read of the access log, traced to the role whose privilege allowed it."""
+    logs = open_logs(spark, data)
+    accesses, queries = logs.history("access_history"), logs.history("query_history")
+    return trace_reads(accesses, queries, _all_role_grants(logs))
+
+
+def _all_role_grants(logs: Logs) -> DataFrame:
+    to_database_roles = logs.current("grants_to_database_roles")
+    return logs.current("grants_to_roles").unionByName(to_database_roles, allowMissingColumns=True)

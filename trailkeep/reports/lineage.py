@@ -1,13 +1,19 @@
 """Reports on what depends on what: columns on columns, views on tables, statements on callers."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailkeep.functions.measures import total
+from trailkeep.functions.text import full_name
+from trailkeep.functions.times import moment
 from trailkeep.operators.graph import closure, components, distances
 from trailkeep.operators.joins import join_by_key, look_up
-from trailkeep.reports.access import PERSONAL_DATA, tagged_columns
-from trailkeep.sources.capture import Capture
+from trailkeep.operators.trees import roll_up
+from trailkeep.plans.schedule import QUARTER, Span
+from trailkeep.reports.access import PERSONAL_DATA, data_objects, tagged_columns
+from trailkeep.session import materialize
+from trailkeep.sources.capture import Logs, open_logs
 
 _COLUMN_EDGE = ["source_object", "source_column", "target_object", "target_column"]
 
@@ -33,9 +39,9 @@ def column_lineage(accesses: DataFrame) -> DataFrame:
     )
 
 
-def column_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_lineage_edges(spark: SparkSession, data: str | Logs) -> DataFrame:
     """Which column was filled from which, over the whole access log."""
-    return column_lineage(Capture(spark, data_dir).history("access_history"))
+    return column_lineage(open_logs(spark, data).history("access_history"))
 
 
 def tag_spread(tags: DataFrame, accesses: DataFrame, tag_name: str) -> DataFrame:
@@ -54,10 +60,10 @@ def _node(object_name: str, column_name: str) -> Column:
     )
 
 
-def personal_data_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data_spread(spark: SparkSession, data: str | Logs) -> DataFrame:
     """Every column that personal data may have reached."""
-    capture = Capture(spark, data_dir)
-    tags, accesses = capture.current("tag_references"), capture.history("access_history")
+    logs = open_logs(spark, data)
+    tags, accesses = logs.current("tag_references"), logs.history("access_history")
     return tag_spread(tags, accesses, PERSONAL_DATA)
 
 
@@ -66,9 +72,9 @@ def dependents(dependencies: DataFrame) -> DataFrame:
     return closure(_dependency_edges(dependencies)).toDF("object_id", "dependent_id", "depth")
 
 
-def dependency_impact_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def dependency_impact_closure(spark: SparkSession, data: str | Logs) -> DataFrame:
     """The views that would break with each object, by the current dependencies."""
-    return dependents(Capture(spark, data_dir).current("object_dependencies"))
+    return dependents(open_logs(spark, data).current("object_dependencies"))
 
 
 def linked_groups(dependencies: DataFrame) -> DataFrame:
@@ -78,9 +84,9 @@ def linked_groups(dependencies: DataFrame) -> DataFrame:
     return join_by_key(members, sizes, ["group_id"])
 
 
-def dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def dependency_groups(spark: SparkSession, data: str | Logs) -> DataFrame:
     """The groups of objects that must be moved together, by the current dependencies."""
-    return linked_groups(Capture(spark, data_dir).current("object_dependencies"))
+    return linked_groups(open_logs(spark, data).current("object_dependencies"))
 
 
 def _dependency_edges(dependencies: DataFrame) -> DataFrame:
@@ -91,19 +97,58 @@ def _dependency_edges(dependencies: DataFrame) -> DataFrame:
 def call_trees(accesses: DataFrame, queries: DataFrame) -> DataFrame:
     """For each calling statement: how many ran below it, on how many levels, for how long."""
     calls = accesses.select("parent_query_id", "query_id").toDF("source", "target")
-    below = closure(calls).toDF("caller", "query_id", "depth")
-    return (
-        look_up(below, queries, "query_id", "total_elapsed_time")
-        .groupBy(F.col("caller").alias("query_id"))
-        .agg(
-            F.count("*").alias("descendants"),
-            F.max("depth").alias("levels"),
-            total("total_elapsed_time").alias("descendant_elapsed_ms"),
-        )
-    )
+    called = calls.dropna().select(F.col("target").alias("query_id")).distinct()
+    times = look_up(called, queries, "query_id", "total_elapsed_time").toDF("node", "weight")
+    return roll_up(calls, times).toDF("query_id", "descendants", "levels", "descendant_elapsed_ms")
 
 
-def query_call_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_call_trees(spark: SparkSession, data: str | Logs) -> DataFrame:
     """Nested statements, rolled up to every statement that called them."""
-    history = Capture(spark, data_dir).history
+    history = open_logs(spark, data).history
     return call_trees(history("access_history"), history("query_history"))
+
+
+def unused_objects(accesses: DataFrame, dependencies: DataFrame, since: datetime) -> DataFrame:
+    """The tables and views that nobody has used from `since` on, with their reads and writes.
+
+    An object is used if a statement that writes nothing reads it, or if it feeds a used object,
+    through any chain of writes and views.
+    """
+    read = F.array_union(*map(data_objects, ("direct_objects_accessed", "base_objects_accessed")))
+    statements = accesses.select(
+        "query_id", "query_start_time", read, data_objects("objects_modified")
+    ).toDF("query_id", "time", "read", "written")
+    writes_nothing, is_write = F.size("written") == 0, F.col("place") >= F.size("read")
+    ends = (
+        full_name(f"{end}_database", f"{end}_schema", f"{end}_object_name")
+        for end in ("referencing", "referenced")
+    )
+    built_on = dependencies.select(*ends).toDF("source", "target").dropna()
+    touches = statements.select(
+        "*", F.posexplode_outer(F.concat("read", "written")).alias("place", "object_name")
+    ).select(
+        "object_name",
+        F.when(is_write, F.col("query_id")).alias("writer"),
+        F.when(~is_write, F.col("time")).alias("last_read"),
+        F.when(is_write, F.col("time")).alias("last_write"),
+        (writes_nothing & (F.col("time") >= moment(since))).alias("used"),
+    )
+    named = built_on.select(F.explode(F.array("source", "target")).alias("object_name"))
+    latest = (F.max(name).alias(name) for name in ("last_read", "last_write", "used"))
+    objects = materialize(
+        touches.unionByName(named, allowMissingColumns=True)
+        .groupBy("object_name")
+        .agg(*latest, F.count_distinct("writer").alias("writes"))
+    ).where("object_name IS NOT NULL")
+    filled_from = statements.select(F.explode_outer("written").alias("source"), "read")
+    filled_from = filled_from.select("source", F.explode_outer("read"))
+    seeds = objects.where("used").select(F.col("object_name").alias("node"))
+    used = distances(seeds, built_on.union(filled_from)).toDF("object_name", "hops")
+    return objects.join(used, "object_name", "anti").drop("used")
+
+
+def unused_data_objects(spark: SparkSession, data: str | Logs, period: Span = QUARTER) -> DataFrame:
+    """The tables and views that nothing used in the last month, as candidates for retiring."""
+    logs = open_logs(spark, data)
+    accesses, dependencies = logs.history("access_history"), logs.current("object_dependencies")
+    return unused_objects(accesses, dependencies, period.last_month_start)

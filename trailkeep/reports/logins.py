@@ -9,9 +9,9 @@ from trailkeep.functions.times import epoch_micros, moment, slot_number
 from trailkeep.operators.joins import join_by_key
 from trailkeep.operators.running import Running, with_running
 from trailkeep.operators.versions import once_each
-from trailkeep.plans.schedule import LAST_MONTH_START
+from trailkeep.plans.schedule import QUARTER, Span
 from trailkeep.reports.grants import held_roles
-from trailkeep.sources.capture import Capture
+from trailkeep.sources.capture import Logs, open_logs
 
 
 def failure_bursts(
@@ -74,9 +74,9 @@ def _slots_by_burst(attempts: DataFrame, gap: timedelta) -> DataFrame:
     return marked.withColumn("first_failure", F.max("first_failure").over(by_slot))
 
 
-def login_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_failure_bursts(spark: SparkSession, data: str | Logs) -> DataFrame:
     """Bursts of five or more failed logins, each at most ten minutes after the one before."""
-    return failure_bursts(Capture(spark, data_dir).history("login_history"))
+    return failure_bursts(open_logs(spark, data).history("login_history"))
 
 
 def new_addresses(logins: DataFrame) -> DataFrame:
@@ -101,9 +101,9 @@ def new_addresses(logins: DataFrame) -> DataFrame:
     return join_by_key(addresses, known, ["user_name", "first_seen"])
 
 
-def login_new_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_new_addresses(spark: SparkSession, data: str | Logs) -> DataFrame:
     """The first and last successful login of every user from every address."""
-    return new_addresses(Capture(spark, data_dir).history("login_history"))
+    return new_addresses(open_logs(spark, data).history("login_history"))
 
 
 def login_review(user_grants: DataFrame, logins: DataFrame, dormant_before: datetime) -> DataFrame:
@@ -134,9 +134,11 @@ def login_review(user_grants: DataFrame, logins: DataFrame, dormant_before: date
     )
 
 
-def role_holder_login_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_holder_login_review(
+    spark: SparkSession, data: str | Logs, period: Span = QUARTER
+) -> DataFrame:
     """Every current role holder, dormant if they haven't logged in during the last month."""
-    capture = Capture(spark, data_dir)
+    logs = open_logs(spark, data)
     return login_review(
-        capture.current("grants_to_users"), capture.history("login_history"), LAST_MONTH_START
+        logs.current("grants_to_users"), logs.history("login_history"), period.last_month_start
     )

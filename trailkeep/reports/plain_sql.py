@@ -4,6 +4,8 @@ These statements take the most direct way, with no regard for scale. The tests c
 with them.
 """
 
+from trailkeep.plans.plain_sql import staged
+
 STATEMENTS = "(SELECT DISTINCT ON (query_id) * FROM query_history)"
 LOGINS = "(SELECT DISTINCT ON (event_id) * FROM login_history)"
 
@@ -421,3 +423,96 @@ SELECT warehouse_id, start_time::DATE AS usage_day, count(*) AS queries, max(loa
 FROM loads
 GROUP BY ALL
 """
+
+MONTHS_PER_USER = f"""
+WITH accesses AS MATERIALIZED {staged("access_history")}, events AS (
+    SELECT event_timestamp AS time, user_name, event_id, is_success FROM {staged("login_history")}
+    UNION ALL BY NAME
+    SELECT start_time AS time, user_name, query_id FROM {staged("query_history")}
+    UNION ALL BY NAME
+    SELECT created_on AS time, grantee_name AS user_name, role FROM {staged("grants_to_users")}
+    UNION ALL BY NAME
+    SELECT query_start_time AS time, user_name FROM accesses
+    UNION ALL BY NAME
+    SELECT query_start_time AS time, user_name, query_id AS reader
+    FROM (
+        SELECT *, unnest(entry.column_names) AS column_read
+        FROM (SELECT *, unnest(base_objects_accessed) AS entry FROM accesses)
+    ) JOIN {staged("tag_references")} ON tag_name = 'PERSONAL_DATA' AND column_read = column_name
+        AND entry.object_name = object_database || '.' || object_schema || '.' || object_name
+)
+SELECT date_trunc('month', time)::DATE AS audit_month, user_name,
+    count(DISTINCT event_id) AS logins,
+    count(DISTINCT event_id) FILTER (is_success = 'NO') AS failed_logins,
+    count(DISTINCT query_id) AS statements,
+    count(DISTINCT role) AS roles_granted,
+    count(DISTINCT reader) AS personal_reads
+FROM events
+WHERE time IS NOT NULL AND user_name IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def _data_objects(entries: str) -> str:
+    return f"""coalesce([
+        entry.object_name FOR entry IN {entries} IF entry.object_name IS NOT NULL
+            AND entry.object_domain IN ('TABLE', 'VIEW', 'MATERIALIZED VIEW')
+    ], [])"""
+
+
+UNUSED_OBJECTS = f"""
+WITH RECURSIVE statements AS (
+    SELECT query_id, query_start_time AS time, {_data_objects("objects_modified")} AS written,
+        {_data_objects("list_concat(direct_objects_accessed, base_objects_accessed)")} AS seen
+    FROM access_history
+), feeds AS (
+    SELECT referenced_database || '.' || referenced_schema || '.' || referenced_object_name AS base,
+        referencing_database || '.' || referencing_schema || '.' || referencing_object_name AS fed
+    FROM object_dependencies WHERE visible_to IS NULL AND base || fed IS NOT NULL
+    UNION
+    SELECT unnest(seen), fed FROM (SELECT seen, unnest(written) AS fed FROM statements)
+), used (object_name) AS (
+    SELECT unnest(seen) FROM statements WHERE len(written) = 0 AND time >= '2024-03-01'
+    UNION
+    SELECT base FROM feeds JOIN used ON fed = object_name
+)
+SELECT object_name, max(read_at) AS last_read, max(written_at) AS last_write,
+    count(DISTINCT query_id) AS writes
+FROM (
+    SELECT unnest(seen) AS object_name, time AS read_at FROM statements
+    UNION ALL BY NAME
+    SELECT unnest(written) AS object_name, time AS written_at, query_id FROM statements
+    UNION ALL BY NAME
+    SELECT unnest([base, fed]) AS object_name FROM feeds
+) ANTI JOIN used USING (object_name)
+GROUP BY ALL
+"""
+
+TRACED_READS = f"""
+WITH RECURSIVE grants AS MATERIALIZED (
+    SELECT *, coalesce(granted_on IN ('ROLE', 'DATABASE_ROLE'), false) AS inherits,
+        coalesce(deleted_on, 'infinity') AS ended_on
+    FROM (FROM grants_to_roles UNION ALL BY NAME FROM grants_to_database_roles)
+    WHERE visible_to IS NULL
+), reads AS MATERIALIZED (
+    SELECT DISTINCT query_id, unnest({_data_objects("direct_objects_accessed")}) AS object_name,
+        start_time, statements.user_name, role_name
+    FROM access_history JOIN {STATEMENTS} AS statements USING (query_id)
+    WHERE start_time IS NOT NULL AND role_name IS NOT NULL
+), chains (role_name, start_time, roles) AS (
+    SELECT DISTINCT role_name, start_time, [role_name] FROM reads
+    UNION
+    SELECT role_name, start_time, list_append(roles, name)
+    FROM chains JOIN grants ON inherits AND grantee_name = roles[-1]
+        AND created_on <= start_time AND start_time < ended_on AND NOT list_contains(roles, name)
+), nearest AS (
+    SELECT query_id, object_name, min({{'hops': len(roles) - 1, 'role': grantee_name}}) AS way
+    FROM reads JOIN chains USING (role_name, start_time) JOIN grants ON grantee_name = roles[-1]
+        AND object_name = table_catalog || '.' || table_schema || '.' || name
+    WHERE NOT inherits AND privilege IN ('SELECT', 'OWNERSHIP')
+        AND created_on <= start_time AND start_time < ended_on
+    GROUP BY ALL
+)
+SELECT reads.*, way.role AS via_role, way.hops::INT AS hops
+FROM reads LEFT JOIN nearest USING (query_id, object_name)
+"""

@@ -7,7 +7,7 @@ from trailkeep.functions.measures import failed_statements, total
 from trailkeep.functions.text import statement_shape
 from trailkeep.operators.running import Running, with_running
 from trailkeep.operators.versions import once_each
-from trailkeep.sources.capture import Capture
+from trailkeep.sources.capture import Logs, open_logs
 
 _QUEUED = ("queued_provisioning_time", "queued_repair_time", "queued_overload_time")
 _SPILLED = ("bytes_spilled_to_local_storage", "bytes_spilled_to_remote_storage")
@@ -35,28 +35,32 @@ def daily_workload(queries: DataFrame) -> DataFrame:
     )
 
 
-def query_workload_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_workload_daily(spark: SparkSession, data: str | Logs) -> DataFrame:
     """The daily workload over the whole statement log."""
-    return daily_workload(Capture(spark, data_dir).history("query_history"))
+    return daily_workload(open_logs(spark, data).history("query_history"))
 
 
 def shape_costs(queries: DataFrame) -> DataFrame:
-    """Statements, users and running time per shape, with one statement as an example."""
-    text = F.col("query_text")
-    statements = once_each(
-        queries.where(text.isNotNull()), "query_id", text, "user_name", "total_elapsed_time"
-    ).withColumn("shape", statement_shape(text))
-    return statements.groupBy("shape").agg(
+    """Statements, users and running time per shape, with one statement as an example.
+
+    Only shapes are shuffled, and never the longer texts. Their hash leads the key, as shapes often
+    start alike and would be slow to sort.
+    """
+    text, shape = F.col("query_text"), ["shape_hash", "shape"]
+    shaped = queries.where(text.isNotNull()).withColumn("shape", statement_shape(text))
+    statements = once_each(shaped, "query_id", "shape", "user_name", "total_elapsed_time")
+    costs = statements.withColumn("shape_hash", F.xxhash64("shape")).groupBy(*shape)
+    return costs.agg(
         F.count("*").alias("queries"),
         F.count_distinct("user_name").alias("users"),
         total("total_elapsed_time").alias("elapsed_ms"),
         F.min("query_id").alias("example_query_id"),
-    )
+    ).drop("shape_hash")
 
 
-def query_shape_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_shape_costs(spark: SparkSession, data: str | Logs) -> DataFrame:
     """The cost of statements that differ only in literals, case and spacing."""
-    return shape_costs(Capture(spark, data_dir).history("query_history"))
+    return shape_costs(open_logs(spark, data).history("query_history"))
 
 
 def latency_percentiles(queries: DataFrame, accuracy: int = 2_000) -> DataFrame:
@@ -77,9 +81,9 @@ def latency_percentiles(queries: DataFrame, accuracy: int = 2_000) -> DataFrame:
     )
 
 
-def query_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_latency_percentiles(spark: SparkSession, data: str | Logs) -> DataFrame:
     """Median and tail running times per warehouse and month."""
-    return latency_percentiles(Capture(spark, data_dir).history("query_history"))
+    return latency_percentiles(open_logs(spark, data).history("query_history"))
 
 
 def peak_concurrency(queries: DataFrame) -> DataFrame:
@@ -114,6 +118,6 @@ def peak_concurrency(queries: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_peak_concurrency(spark: SparkSession, data: str | Logs) -> DataFrame:
     """The daily peak of statements running at once on each warehouse."""
-    return peak_concurrency(Capture(spark, data_dir).history("query_history"))
+    return peak_concurrency(open_logs(spark, data).history("query_history"))
