@@ -1,7 +1,7 @@
 """The learned models: their accuracy on held-out rows, and what they make of planted patterns."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
@@ -11,8 +11,8 @@ from tests.support import bag, day, log_rows, run_sql, sample_folder
 from trailkeep.learning.anomalies import anomaly_scores, login_anomaly_scores
 from trailkeep.learning.forecast import forecast_credits, warehouse_credit_forecast
 from trailkeep.learning.peers import peer_groups, user_peer_groups
-from trailkeep.learning.roles import assign_roles, least_privilege_role_mining
-from trailkeep.learning.runtime import query_runtime_model
+from trailkeep.learning.roles import least_privilege_role_mining, mine_roles
+from trailkeep.learning.runtime import RuntimeModel, query_runtime_model
 from trailkeep.reports.plain_sql import METERED_HOURS, STATEMENTS
 from trailkeep.session import small_frame
 
@@ -100,6 +100,30 @@ def test_users_with_equal_profiles_share_a_group(spark, one, other):
     assert {user.distance for user in (a, b, c, d)} == {0}
 
 
+def test_groups_that_differ_only_in_the_rarest_of_many_types_are_found(spark):
+    statements = spark.range(20 * 600).selectExpr(
+        "string(id) AS query_id",
+        "string(id % 20) AS user_name",
+        "IF(id < 20 * 300, concat('common ', id DIV 20), concat('own ', id % 5)) AS query_type",
+    )
+    found = peer_groups(statements).collect()
+    assert len({(int(user.user_name) % 5, user.peer_group) for user in found}) == 5
+    assert len({user.peer_group for user in found}) == 5
+    assert max(user.distance for user in found) < 1e-6
+
+
+def test_each_of_very_many_categories_gets_its_effect(spark):
+    statements = spark.range(1500 * 4).selectExpr(
+        "string(id % 1500) AS query_type",
+        "IF(id < 3000, 'Small', NULL) AS warehouse_size",
+        "1L AS bytes_scanned",
+        "1L AS partitions_total",
+        "(id % 1500 + 10) * IF(id < 3000, 10, 1) AS execution_time",
+    )
+    found = RuntimeModel.fit(statements).predict(statements).toArrow().to_pandas()
+    assert np.allclose(found.predicted_ms, found.execution_time, rtol=0.02)
+
+
 def test_planted_takeovers_get_the_highest_scores(spark):
     # All logins are made up, and their addresses are reserved for documentation.
     chance = random.Random(11)
@@ -139,41 +163,60 @@ def test_every_login_gets_one_finite_score(spark, odd_logs):
     assert scores.anomaly_score.between(0, np.inf, inclusive="left").all()
 
 
-def test_planted_teams_become_one_role_each(spark):
-    chance = random.Random(12)
+def test_planted_teams_become_one_role_each_and_a_user_can_hold_several(spark):
+    chance, teams = random.Random(12), ("SALES", "CARE", "RISK")
     needs = [
-        (f"{team} member {member}", f"{team}.CORE.T{table}")
-        for team in ("SALES", "CARE", "RISK")
-        for member in range(12)
+        (user, f"{team}.CORE.T{table}")
+        for team in teams
+        for user in ["everywhere", *(f"{team} member {member}" for member in range(12))]
         for table in chance.sample(range(20), 14)
     ]
-    roles = assign_roles(small_frame(spark, needs, "user_name string, object_name string"), 1.5)
-    assert list(bag(roles, "proposed_role").values()) == [12] * 3
-    assert bag(roles, "role_users", "role_objects") == {(12, 20): 36}
+    needs.append(("visitor", "RISK.CORE.T0"))
+    reads = small_frame(spark, needs, "user_name string, object_name string")
+    bundles, holders = mine_roles(reads, max_excess=1.5, bundle_size=20)
+    assert list(bag(bundles, "proposed_role").values()) == [20] * 3
+    assert list(bag(holders, "proposed_role").values()) == [13] * 3
+    assert bag(holders, "user_name")["everywhere"] == 3
 
 
-def test_mined_roles_are_few_and_cover_every_read_within_the_allowed_excess(spark, odd_logs):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_mined_roles_cover_every_read_with_less_than_is_granted_now(spark, scale):
     reads = """
         SELECT DISTINCT *
         FROM (SELECT user_name, unnest(direct_objects_accessed).object_name FROM access_history)
         WHERE COLUMNS(*) IS NOT NULL
     """
-    needs = {tuple(row.values()) for row in run_sql(odd_logs, reads).to_pylist()}
-    roles = defaultdict(lambda: defaultdict(list))
-    for entry in least_privilege_role_mining(spark, odd_logs).collect():
-        roles[entry.proposed_role][entry.entry_kind].append(entry.name)
-    granted = [
-        {(user, name) for user in role["user"] for name in role["object"]}
-        for role in roles.values()
-    ]
-    assert needs <= set().union(*granted)
-    assert all(len(grants) <= 3 * len(grants & needs) for grants in granted)
-    assert len(roles) <= len({user for user, _ in needs}) / 2
+    needs, bundles, granted = defaultdict(set), defaultdict(set), defaultdict(set)
+    for row in run_sql(sample_folder(scale), reads).to_pylist():
+        user, name = row.values()
+        needs[user].add(name)
+    entries = least_privilege_role_mining(spark, sample_folder(scale)).collect()
+    for entry in sorted(entries, key=lambda entry: entry.entry_kind != "object"):
+        if entry.entry_kind == "object":
+            bundles[entry.proposed_role].add(entry.object_name)
+        else:
+            granted[entry.user_name] |= bundles.get(entry.proposed_role, {entry.object_name})
+    users = {entry.user_name: entry for entry in entries if entry.entry_kind != "object"}
+    assert users.keys() == needs.keys()
+    for user, entry in users.items():
+        assert needs[user] <= granted[user]
+        assert entry.objects_proposed == len(granted[user]) <= 2 * len(needs[user])
+    assert sum(map(len, granted.values())) < sum(one.objects_granted_now for one in users.values())
+    kinds, pairs_read = Counter(one.entry_kind for one in entries), sum(map(len, needs.values()))
+    assert kinds["object"] <= len(set().union(*needs.values()))
+    assert kinds["direct"] <= pairs_read / 4
+    assert len(bundles) <= min(len(users) / 2, kinds["member"] / 8)
 
 
 @pytest.mark.parametrize(
     "job",
-    [warehouse_credit_forecast, query_runtime_model, user_peer_groups, login_anomaly_scores],
+    [
+        warehouse_credit_forecast,
+        query_runtime_model,
+        user_peer_groups,
+        login_anomaly_scores,
+        least_privilege_role_mining,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_empty_logs_give_empty_results(spark, empty_logs, job):

@@ -8,26 +8,29 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from trailkeep.functions.measures import total
 from trailkeep.operators.joins import join_by_key
+from trailkeep.operators.running import Running, with_running
 from trailkeep.operators.versions import once_each
-from trailkeep.session import materialize
-from trailkeep.sources.capture import Capture
+from trailkeep.session import fresh_folder, materialize, materialize_measuring
+from trailkeep.sources.capture import Logs, open_logs
 
-# The most used statement types get an axis each for clustering, and any others share one.
-_MAX_AXES = 200
 _CLUSTERS_PER_GROUP = 8
 
+# k-means ends when no centre moves further than this, however many passes that takes.
+_TOLERANCE = 1e-3
+_NO_PASS_LIMIT = 2**31 - 1
+
 
 def peer_groups(queries: DataFrame, groups: int = 5, seed: int = 0) -> DataFrame:
     """Each user's `peer_group`, and the `distance` of their profile from the group's mean.
 
-    A profile is the share of each statement type among the user's statements. Distances are exact
-    over all types.
+    A profile is the share of each statement type among the user's statements. Every type has an
+    axis of its own, and a profile holds only those that the user ran.
     """
     counts = materialize(
         once_each(queries, "query_id", "user_name", "query_type")
@@ -40,22 +43,34 @@ def peer_groups(queries: DataFrame, groups: int = 5, seed: int = 0) -> DataFrame
 
 def _cluster(counts: DataFrame, groups: int, seed: int) -> DataFrame:
     """Each user with their number of `queries` and their `peer_group`."""
-    by_use = counts.groupBy("query_type").count().orderBy(F.desc("count"), "query_type")
-    types = [row.query_type for row in by_use.take(_MAX_AXES)]
-    kind, queries = F.col("query_type"), F.sum("statements")
-    axes = [*(kind == name for name in types), ~kind.isin(types)]
-    profile = F.array(*(total(F.when(axis, F.col("statements"))) / queries for axis in axes))
-    users = materialize(
-        counts.groupBy("user_name").agg(queries.alias("queries"), profile.alias("profile"))
+    types = counts.select("query_type").distinct()
+    numbered = with_running(types, [], ["query_type"], axis=Running(F.sum, F.lit(1)))
+    axes, size = materialize_measuring(numbered, F.count("*"))
+    entry = F.struct((F.col("axis") - 1).cast("int").alias("axis"), "statements")
+    profile = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(size).alias("size"),
+        F.col("entries.axis").alias("indices"),
+        F.transform("entries.statements", lambda own: own / F.col("queries")).alias("values"),
+    )
+    users = (
+        join_by_key(counts, axes, ["query_type"])
+        .groupBy("user_name")
+        .agg(F.sum("statements"), F.sort_array(F.collect_list(entry)))
+        .toDF("user_name", "queries", "entries")
     )
-    group = _nearest(_centres(users, groups, seed)) if types else F.lit(0)
-    return users.select("user_name", "queries", group.alias("peer_group"))
+    # The struct is how Spark stores a sparse vector, so the files can be read back as either.
+    spark, folder = counts.sparkSession, fresh_folder(counts.sparkSession, "step")
+    users.select("user_name", "queries", profile.alias("profile")).write.parquet(folder)
+    vectors = spark.read.schema(StructType().add("profile", VectorUDT())).parquet(folder)
+    group = _nearest(_centres(vectors, groups, seed)) if size else F.lit(0)
+    return spark.read.parquet(folder).select("user_name", "queries", group.alias("peer_group"))
 
 
-def _centres(users: DataFrame, groups: int, seed: int) -> list[np.ndarray]:
+def _centres(vectors: DataFrame, groups: int, seed: int) -> list[np.ndarray]:
     # The block solver fails when there are fewer distinct profiles than clusters.
-    kmeans = KMeans(k=groups * _CLUSTERS_PER_GROUP, maxIter=3, seed=seed, solver="row")
-    model = kmeans.fit(users.select(array_to_vector("profile").alias("features")))
+    kmeans = KMeans(featuresCol="profile", k=groups * _CLUSTERS_PER_GROUP, seed=seed, solver="row")
+    model = kmeans.setTol(_TOLERANCE).setMaxIter(_NO_PASS_LIMIT).fit(vectors)
     found = zip(model.summary.clusterSizes, model.clusterCenters(), strict=False)
     clusters = [(size, centre) for size, centre in found if size]
 
@@ -73,11 +88,15 @@ def _centres(users: DataFrame, groups: int, seed: int) -> list[np.ndarray]:
 def _nearest(centres: list[np.ndarray]) -> Column:
     """The number of the centre that is closest to a user's `profile`."""
 
-    def squared_distance(centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
-        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+    def relative_distance(centre: np.ndarray) -> Column:
+        """The squared distance less the profile's own square, which is the same for all centres."""
+        products = F.zip_with(
+            "profile.indices", "profile.values", lambda axis, share: F.lit(centre)[axis] * share
+        )
+        product = F.aggregate(products, F.lit(0.0), lambda so_far, term: so_far + term)
+        return float(centre @ centre) - 2 * product
 
-    distances = F.transform(F.array(*map(F.lit, centres)), squared_distance)
+    distances = F.array(*map(relative_distance, centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -110,6 +129,6 @@ def _with_distances(counts: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def user_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_peer_groups(spark: SparkSession, data: str | Logs) -> DataFrame:
     """All users in at most five groups. A large distance marks a user who fits none of them."""
-    return peer_groups(Capture(spark, data_dir).history("query_history"))
+    return peer_groups(open_logs(spark, data).history("query_history"))

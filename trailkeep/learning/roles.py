@@ -1,20 +1,28 @@
 """Mining roles that cover what users really read, to replace wider grants.
 
-Each user gets one role, which grants everything that any of its members reads. Nobody loses an
-object that they use, and the only question is who can share a role. Users are sorted into ever
-finer groups: by the database that they read most, by how many objects they read, by a MinHash of
-those objects, and at last by the exact set. A group becomes a role at the first level at which it
-grants at most `max_excess` times what its members read. No two users are ever compared.
+A role is a bundle of objects from one database, and a user may hold several. No object is in two
+bundles, so the roles need one grant per object. The first bundles gather objects with similarly
+many readers. Then two steps take turns: users take the bundles that fit them best, as far as their
+allowance of unread objects goes, and objects move to the bundle that their readers hold. What a
+user reads beyond their bundles is granted to them directly. No two users are ever compared.
 """
 
+import math
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailkeep.functions.measures import total
 from trailkeep.operators.joins import join_by_key, join_fanning_out
+from trailkeep.operators.running import Running, with_running
 from trailkeep.reports.access import objects_read
 from trailkeep.reports.grants import select_grants, usable_roles
-from trailkeep.session import materialize
-from trailkeep.sources.capture import Capture
+from trailkeep.session import materialize, materialize_measuring
+from trailkeep.sources.capture import Logs, open_logs
+
+# Mining ends with the first pass that covers less than this share of the reads more.
+_MIN_PROGRESS = 0.01
 
 
 def read_needs(accesses: DataFrame) -> DataFrame:
@@ -22,103 +30,122 @@ def read_needs(accesses: DataFrame) -> DataFrame:
     return objects_read(accesses, "direct_objects_accessed", "user_name").dropna().distinct()
 
 
-def assign_roles(needs: DataFrame, max_excess: float = 3.0) -> DataFrame:
-    """Each `user_name` with their `proposed_role`, and its number of users and of objects.
+def mine_roles(
+    needs: DataFrame, max_excess: float = 2.0, bundle_size: int = 16
+) -> tuple[DataFrame, DataFrame]:
+    """Each `proposed_role` with its `object_name`s, and each with the `user_name`s that hold it.
 
-    A `max_excess` of 1 grants nobody an object that they don't read. More gives fewer roles.
+    Counting the reads that no role covers, nobody gets more than `max_excess` times the objects
+    that they read. A larger `bundle_size` gives fewer roles, which cover less.
     """
     if max_excess < 1:
-        raise ValueError("a role cannot grant less than its members read")
-    candidates = materialize(_candidate_groups(needs))
-    objects = (
-        join_fanning_out(needs, candidates.select("user_name", "group"), ["user_name"])
-        .groupBy("group")
-        .agg(F.count_distinct("object_name").alias("role_objects"))
-    )
-    members = candidates.groupBy("group").agg(
-        F.count("*").alias("role_users"), F.sum("objects").alias("needs")
+        raise ValueError("a user cannot be granted less than they read")
+    database = F.substring_index("object_name", ".", 1)
+    needs, reads = materialize_measuring(needs.withColumn("database", database), F.count("*"))
+    bundles, best, most_covered = _by_readership(needs, bundle_size), None, -math.inf
+    while True:
+        holders, covered = materialize_measuring(_take(needs, bundles, max_excess), total("uses"))
+        progress = covered - most_covered
+        if progress > 0:
+            best, most_covered = (bundles, holders), covered
+        if progress <= _MIN_PROGRESS * reads:
+            bundles, holders = best
+            held = bundles.join(holders.select("proposed_role").distinct(), "proposed_role")
+            return held.drop("database"), holders.select("proposed_role", "user_name")
+        bundles = _regroup(needs, holders, max_excess)
+
+
+def _by_readership(needs: DataFrame, bundle_size: int) -> DataFrame:
+    """Cut each database's objects into bundles, from the most read. Twins come side by side."""
+    objects = needs.groupBy("database", "object_name").agg(
+        (-F.count("*")).alias("rarity"), F.min(F.xxhash64("user_name")).alias("min_hash")
     )
-    is_tight = F.col("role_objects") * F.col("role_users") <= max_excess * F.col("needs")
-    name = F.concat("database", F.lit("_READ_"), F.hex("group")).alias("proposed_role")
-    return (
-        join_by_key(candidates, members.join(objects, "group"), ["group"])
-        .where(is_tight | F.col("is_finest"))
-        .groupBy("user_name")
-        .agg(F.min_by(F.struct(name, "role_users", "role_objects"), "level").alias("role"))
-        .select("user_name", "role.*")
+    order = ["rarity", "min_hash", "object_name"]
+    placed = with_running(objects, ["database"], order, place=Running(F.sum, F.lit(1)))
+    name = F.concat_ws("_READ_", "database", F.ceil(F.col("place") / bundle_size))
+    return materialize(placed.select(name.alias("proposed_role"), "database", "object_name"))
+
+
+def _take(needs: DataFrame, bundles: DataFrame, max_excess: float) -> DataFrame:
+    """Give each user bundles, from the most fully read one on, while their allowance lasts."""
+    sizes = bundles.groupBy("proposed_role").agg(F.count("*").alias("objects"))
+    uses = (
+        join_by_key(needs.drop("database"), bundles, ["object_name"])
+        .groupBy("user_name", "database", "proposed_role")
+        .agg(F.count("*").alias("uses"))
     )
+    unread = F.col("objects") - F.col("uses")
+    options = join_by_key(uses, sizes, ["proposed_role"])
+    options = materialize(options.withColumn("misfit", unread / F.col("objects")))
+    order = ["misfit", "proposed_role"]
+    summed = with_running(options, ["user_name"], order, unread=Running(F.sum, unread))
+    reads = needs.groupBy("user_name").agg(F.count("*").alias("reads"))
+    within_allowance = F.col("unread") <= (max_excess - 1) * F.col("reads")
+    taken = join_by_key(summed, reads, ["user_name"]).where(within_allowance)
+    return taken.select("user_name", "database", "proposed_role", "uses")
 
 
-def _candidate_groups(needs: DataFrame) -> DataFrame:
-    """Each user's `group` at each `level`, from all who read the same database down to twins."""
-    hashed = F.xxhash64("object_name")
-    profiles = (
-        needs.groupBy("user_name", F.substring_index("object_name", ".", 1).alias("database"))
-        .agg(
-            F.count("*").alias("objects"),
-            F.min(hashed).alias("min_hash"),
-            F.bit_xor(hashed).alias("set_hash"),
-        )
-        .groupBy("user_name")
-        .agg(
-            F.max_by("database", F.struct("objects", "database")).alias("database"),
-            F.sum("objects").alias("objects"),
-            F.min("min_hash").alias("min_hash"),
-            F.bit_xor("set_hash").alias("set_hash"),
-        )
+def _regroup(needs: DataFrame, holders: DataFrame, max_excess: float) -> DataFrame:
+    """Move each object to the bundle that most of its readers and fewest other users hold."""
+    members = holders.groupBy("proposed_role").agg(F.count("*").alias("members"))
+    shared = (
+        join_fanning_out(needs, holders, ["user_name", "database"])
+        .groupBy("database", "object_name", "proposed_role")
+        .agg(F.count("*").alias("readers"))
     )
-    size_class = F.floor(F.log2("objects"))
-    splits = [
-        F.col("database"),
-        F.shiftright(size_class, 1),
-        size_class,
-        *(F.pmod("min_hash", F.lit(buckets)) for buckets in (2, 4, 8, 64)),
-        F.col("min_hash"),
-        F.col("set_hash"),
-    ]
-    ids = [F.xxhash64(F.lit(depth), *splits[:depth]) for depth in range(1, len(splits) + 1)]
-    groups = F.posexplode(F.array(*ids)).alias("level", "group")
-    return profiles.select("user_name", "database", "objects", groups).withColumn(
-        "is_finest", F.col("level") == len(splits) - 1
+    gain = F.col("readers") - F.col("members") / (max_excess + 1)
+    return materialize(
+        join_by_key(shared, members, ["proposed_role"])
+        .groupBy("database", "object_name")
+        .agg(F.max(F.struct(gain, "proposed_role"))["proposed_role"].alias("proposed_role"))
     )
 
 
 def role_proposal(
-    accesses: DataFrame, user_grants: DataFrame, role_grants: DataFrame, max_excess: float = 3.0
+    accesses: DataFrame, user_grants: DataFrame, role_grants: DataFrame, max_excess: float = 2.0
 ) -> DataFrame:
-    """The proposed roles, with a row for each member and a row for each object.
+    """The grants that cover every read, one per row. `entry_kind` tells what is granted to whom:
 
-    `entry_kind` is 'user' or 'object', and `name` names it. `uses` counts the role's objects that
-    the user reads, or its members who read the object. For a user, `objects_granted_now` is how
-    many objects their present roles let them select, to be compared with `role_objects`.
+    - 'object': the `object_name` to the `proposed_role`
+    - 'member': the `proposed_role` to the `user_name`
+    - 'direct': the `object_name` to the `user_name`, because no role with it fits them
+
+    Rows with a user also tell how many objects the user reads, how many the proposal grants them,
+    and how many their present roles do.
     """
     needs = materialize(read_needs(accesses))
-    role = ["proposed_role", "role_users", "role_objects"]
-    sides = F.create_map(F.lit("user"), "user_name", F.lit("object"), "object_name")
-    entries = (
-        join_by_key(needs, assign_roles(needs, max_excess), ["user_name"])
-        .select(*role, F.explode(sides).alias("entry_kind", "name"))
-        .groupBy(*role, "entry_kind", "name")
-        .agg(F.count("*").alias("uses"))
-    )
+    bundles, holders = mine_roles(needs, max_excess)
+    by_role = materialize(join_fanning_out(holders, bundles, ["proposed_role"]))
+    direct = materialize(needs.join(by_role, ["user_name", "object_name"], "anti"))
     usable = usable_roles(user_grants, role_grants)
-    granted_now = (
-        join_fanning_out(usable, select_grants(role_grants), ["role"])
-        .groupBy(F.lit("user").alias("entry_kind"), F.col("user_name").alias("name"))
-        .agg(F.count_distinct("object_name").alias("objects_granted_now"))
+    reach = {
+        "objects_read": needs,
+        "objects_proposed": by_role.drop("proposed_role").unionByName(direct),
+        "objects_granted_now": join_fanning_out(usable, select_grants(role_grants), ["role"]),
+    }
+    per_user = (
+        _labelled(reach, "measure")
+        .select("user_name", "object_name", "measure")
+        .distinct()
+        .groupBy("user_name")
+        .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in reach))
     )
-    compared = join_by_key(entries, granted_now, ["entry_kind", "name"], "left")
-    return compared.withColumn(
-        "objects_granted_now",
-        F.when(F.col("entry_kind") == "user", F.coalesce("objects_granted_now", F.lit(0))),
+    entries = _labelled({"object": bundles, "member": holders, "direct": direct}, "entry_kind")
+    return join_by_key(entries, per_user, ["user_name"], "left").select(
+        "entry_kind", "proposed_role", "user_name", "object_name", *reach
     )
 
 
-def least_privilege_role_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled(frames: dict[str, DataFrame], column: str) -> DataFrame:
+    parts = (rows.withColumn(column, F.lit(label)) for label, rows in frames.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def least_privilege_role_mining(spark: SparkSession, data: str | Logs) -> DataFrame:
     """Roles that cover all reads of the access log, set against the current grants."""
-    capture = Capture(spark, data_dir)
+    logs = open_logs(spark, data)
     return role_proposal(
-        capture.history("access_history"),
-        capture.current("grants_to_users"),
-        capture.current("grants_to_roles"),
+        logs.history("access_history"),
+        logs.current("grants_to_users"),
+        logs.current("grants_to_roles"),
     )

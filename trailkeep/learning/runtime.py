@@ -1,58 +1,88 @@
 """How long a statement should run, so that slow ones stand out.
 
 Running time is close to a power of the data read, times a factor for the kind of statement and one
-for the size of the warehouse. On a log scale that is a linear model. One pass over the log averages
-statements with nearly the same inputs, and a weighted ridge regression is fitted to the averages.
+for the size of the warehouse. On a log scale that is a linear model. One pass over the log gives
+the means and covariances within each pair of kind and size, and those give the powers. What is left
+unexplained becomes the effects of kinds, sizes and pairs. They stay in DataFrames and are joined,
+so there can be any number of them.
 """
 
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailkeep.functions.times import moment
+from trailkeep.operators.joins import join_by_key
 from trailkeep.operators.versions import once_each
-from trailkeep.plans.schedule import LAST_MONTH_START
-from trailkeep.session import materialize_measuring
-from trailkeep.sources.capture import Capture
+from trailkeep.plans.schedule import QUARTER, Span
+from trailkeep.session import materialize, materialize_measuring
+from trailkeep.sources.capture import Logs, open_logs
 
 _INPUTS = ("query_type", "warehouse_size", "bytes_scanned", "partitions_total")
 
-# The most frequent types and sizes get a factor of their own. Others are treated like unseen ones.
-_MAX_CATEGORIES = 1_000
+# Each effect is fitted to what the ones before it leave.
+_EFFECT_KEYS = (("query_type",), ("warehouse_size",), ("query_type", "warehouse_size"))
+
+# Effects and powers are shrunk towards 0 as if by this many statements without any.
+_SHRINKAGE = 0.1
+
+_LONGEST_LOG_MS = float(np.log(np.iinfo(np.int64).max))
 
 
 @dataclass(frozen=True)
 class RuntimeModel:
-    """A fitted model. Without any statement to learn from it has no `pipeline`, and predicts 0."""
+    """On the log scale: an `intercept`, a slope per measure, and a table of `_effect` per key."""
 
-    pipeline: PipelineModel | None
+    intercept: float
+    slopes: dict[str, float]
+    effects: dict[tuple[str, ...], DataFrame]
 
     @classmethod
     def fit(cls, statements: DataFrame) -> "RuntimeModel":
-        """Learn from statements as `timed_statements` returns them."""
-        examples, count = materialize_measuring(_examples(statements), F.count("*"))
-        if not count:
-            return cls(None)
-        stages = [
-            CountVectorizer(inputCol="_categories", outputCol="_flags", vocabSize=_MAX_CATEGORIES),
-            VectorAssembler(inputCols=["_flags", *_measures()], outputCol="features"),
-            LinearRegression(solver="normal", regParam=1e-3, weightCol="weight"),
-        ]
-        return cls(Pipeline(stages=stages).fit(examples))
+        """Learn from statements as `timed_statements` returns them. Without any, predict 0."""
+        measures = _measures()
+        values, count = [*measures, "_label"], F.col("_statements")
+        pairs = {f"_spread{a}{b}": F.covar_pop(a, b) for a, b in product(measures, values)}
+        summaries = {"_statements": F.count("*"), **{name: F.avg(name) for name in values}, **pairs}
+        cells = (
+            statements.withColumns({**measures, "_label": F.log1p("execution_time")})
+            .groupBy(*_EFFECT_KEYS[-1])
+            .agg(*(summary.alias(name) for name, summary in summaries.items()))
+        )
+        sums = [F.sum(count), *(F.sum(count * F.col(name)) for name in (*values, *pairs))]
+        cells, (seen, *totals) = materialize_measuring(cells, F.array(*sums))
+        if not seen:
+            return cls(0.0, {}, {})
+        means = np.array(totals[: len(values)]) / seen
+        spread = np.reshape(totals[len(values) :], (len(measures), len(values)))
+        slopes = np.linalg.solve(spread[:, :-1] + _SHRINKAGE * np.eye(len(measures)), spread[:, -1])
+        named = dict(zip(measures, slopes.tolist(), strict=True))
+        model = cls(float(means[-1] - slopes @ means[:-1]), named, {})
+        effect = F.sum(count * (F.col("_label") - F.col("_log_ms"))) / (F.sum(count) + _SHRINKAGE)
+        for key in _EFFECT_KEYS:
+            by_key = model._on_log_scale(cells).groupBy(*key)
+            model.effects[key] = materialize(by_key.agg(effect.alias("_effect")))
+        return model
 
     def predict(self, statements: DataFrame) -> DataFrame:
-        """Add `predicted_ms`, which is never negative, to statements with any inputs."""
-        if self.pipeline is None:
-            return statements.withColumn("predicted_ms", F.lit(0.0))
-        features = {"_categories": _categories(), **_measures()}
-        scored = self.pipeline.transform(statements.withColumns(features))
-        predicted = F.expm1(F.greatest("prediction", F.lit(0.0)))
+        """Add `predicted_ms`, which is finite and never negative, to statements with any inputs."""
+        scored = self._on_log_scale(statements.withColumns(_measures()))
+        predicted = F.expm1(F.greatest(F.least("_log_ms", F.lit(_LONGEST_LOG_MS)), F.lit(0.0)))
         return scored.select(*statements.columns, predicted.alias("predicted_ms"))
 
+    def _on_log_scale(self, rows: DataFrame) -> DataFrame:
+        """Add `_log_ms`. Null is a category like any other, and an unseen one has no effect."""
+        terms = (slope * F.col(name) for name, slope in self.slopes.items())
+        rows = rows.withColumn("_log_ms", sum(terms, F.lit(self.intercept)))
+        for key, effects in self.effects.items():
+            joined = join_by_key(rows, effects, key, "left", nulls_match=True)
+            adjusted = F.col("_log_ms") + F.coalesce("_effect", F.lit(0.0))
+            rows = joined.withColumn("_log_ms", adjusted).drop("_effect")
+        return rows
+
 
 def timed_statements(queries: DataFrame) -> DataFrame:
     """Each successful statement with a start and a valid running time, once."""
@@ -64,24 +94,6 @@ def timed_statements(queries: DataFrame) -> DataFrame:
     return once_each(usable, "query_id", "start_time", "execution_time", *_INPUTS)
 
 
-def _examples(statements: DataFrame) -> DataFrame:
-    """The mean inputs and `label` of the statements that agree in category and rounded measures."""
-    measures = _measures()
-    alike = statements.groupBy(_categories().alias("_categories"), *map(F.floor, measures.values()))
-    return alike.agg(
-        *(F.avg(value).alias(name) for name, value in measures.items()),
-        F.avg(F.log1p("execution_time")).alias("label"),
-        F.count("*").alias("weight"),
-    ).select("_categories", *measures, "label", "weight")
-
-
-def _categories() -> Column:
-    return F.array(
-        F.concat_ws("=", F.lit("type"), "query_type"),
-        F.concat_ws("=", F.lit("size"), "warehouse_size"),
-    )
-
-
 def _measures() -> dict[str, Column]:
     log_bytes = F.log1p(F.greatest("bytes_scanned", F.lit(0)))
     log_partitions = F.log1p(F.greatest("partitions_total", F.lit(0)))
@@ -96,9 +108,9 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def query_runtime_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_runtime_model(spark: SparkSession, data: str | Logs, period: Span = QUARTER) -> DataFrame:
     """Learn from the statements before the last month, and predict those from then on."""
-    statements = timed_statements(Capture(spark, data_dir).history("query_history"))
-    earlier = F.col("start_time") < moment(LAST_MONTH_START)
+    statements = timed_statements(open_logs(spark, data).history("query_history"))
+    earlier = F.col("start_time") < moment(period.last_month_start)
     predicted = RuntimeModel.fit(statements.where(earlier)).predict(statements.where(~earlier))
     return predicted.select("query_id", "execution_time", "predicted_ms")
