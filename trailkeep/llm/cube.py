@@ -31,25 +31,42 @@ def fly_in_triples(
         chances[triples] = _moved(chances[triples], directions, random)
 
 
-def fly_largest_first(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> None:
-    """Decide documents until the landing can take over, which leaves it mostly small ones.
-
-    Each move pushes the largest document, and all others together make up for it.
+def push_largest(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> None:
+    """One move of the largest undecided document, for which the others give way by their room."""
+    largest, others = _largest_and_others(chances, sizes)
+    room = np.minimum(chances[others], 1 - chances[others])
+    mean = np.average(sizes[others], weights=room)
+    if np.ptp(sizes[others]):
+        centred = sizes[others] - mean
+        giving = room * (1 / room.sum() + centred * (sizes[largest] - mean) / (room @ centred**2))
+    else:
+        # Documents of one size cannot keep both totals, and then the words come first.
+        giving = room / room.sum() * (sizes[largest] / mean if mean else 1)
+    moving = np.append(others, largest)
+    chances[moving] = _moved(chances[None, moving], np.append(-giving, 1)[None], random)[0]
+
+
+def finish(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> None:
+    """Decide all documents, the largest first, so that the landing gets small ones.
+
+    A document can be so large that the others could not make up for both of its outcomes. Meeting
+    the total in words then counts for more than its probability.
     """
-    while len(undecided := _undecided(chances)) > _LANDING_SIZE:
-        centred = sizes[undecided] - sizes[undecided].mean()
-        largest = np.lexsort((random.random(len(centred)), centred))[-1]
-        direction = (np.arange(len(centred)) == largest) - 1 / len(centred)
-        if centred.any():
-            direction -= centred * centred[largest] / (centred @ centred)
-        if np.abs(direction).max() < _EPSILON:
-            # All others are of one size, so they can only trade among themselves.
-            direction = np.zeros(len(centred))
-            direction[np.argsort(centred)[:2]] = (1, -1)
-        chances[undecided] = _moved(chances[None, undecided], direction[None], random)[0]
-
-
-def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> None:
+    while len(_undecided(chances)) > _LANDING_SIZE:
+        largest, others = _largest_and_others(chances, sizes)
+        # The words to make up for if it is dropped or taken, and those that the others can move.
+        needed = sizes[largest] * np.array([chances[largest], 1 - chances[largest]])
+        movable = np.array([1 - chances[others], chances[others]]) @ sizes[others]
+        if (needed <= movable).all():
+            push_largest(chances, sizes, random)
+            continue
+        chances[largest] = outcome = (needed - movable).argmin()
+        share = needed[outcome] / max(needed[outcome], movable[outcome])
+        chances[others] = _snapped(chances[others] + share * (1 - outcome - chances[others]))
+    _land(chances, sizes, random)
+
+
+def _land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> None:
     """Round the last documents in the way that stays closest to both totals."""
     undecided = _undecided(chances)
     if not len(undecided):
@@ -66,11 +83,20 @@ def _undecided(chances: np.ndarray) -> np.ndarray:
     return np.flatnonzero((chances > 0) & (chances < 1))
 
 
+def _largest_and_others(chances: np.ndarray, sizes: np.ndarray) -> tuple[int, np.ndarray]:
+    undecided = _undecided(chances)
+    place = sizes[undecided].argmax()
+    return undecided[place], np.delete(undecided, place)
+
+
 def _moved(points: np.ndarray, directions: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Each row, moved along or against its direction up to a face of the cube."""
     with np.errstate(divide="ignore"):
         along = (np.where(directions > 0, 1 - points, points) / np.abs(directions)).min(axis=1)
         against = (np.where(directions > 0, points, 1 - points) / np.abs(directions)).min(axis=1)
     steps = np.where(random.random(len(points)) * (along + against) < against, along, -against)
-    moved = points + steps[:, None] * directions
-    return np.where(np.abs(moved - moved.round()) < _EPSILON, moved.round(), moved)
+    return _snapped(points + steps[:, None] * directions)
+
+
+def _snapped(chances: np.ndarray) -> np.ndarray:
+    return np.where(np.abs(chances - chances.round()) < _EPSILON, chances.round(), chances)

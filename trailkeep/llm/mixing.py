@@ -30,6 +30,9 @@ from trailkeep.session import materialize, materialize_measuring
 # So many documents of a group stay undecided, to make up for large ones in the next round.
 _LEFT_PER_GROUP = 64
 
+# A source's last group holds back enough documents for this many times the size of its largest.
+_RESERVE_FACTOR = 4
+
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each `source` with a `weight` from the repeating cycle, by code point and with null last."""
@@ -142,9 +145,11 @@ def _balance(group: pa.Table) -> pa.Table:
     random = np.random.default_rng([group["draw"][0].as_py() % (1 << 64), groups])
     chances, whole = np.modf(group["copies"].to_numpy())
     sizes = group["size"].to_numpy().astype(float)
-    cube.fly_in_triples(chances, sizes, random, _LEFT_PER_GROUP)
-    if groups == 1:
-        cube.fly_largest_first(chances, sizes, random)
-        cube.land(chances, sizes, random)
+    if groups > 1:
+        cube.fly_in_triples(chances, sizes, random, _LEFT_PER_GROUP)
+    else:
+        counterweights = _RESERVE_FACTOR * sizes.max() / max(np.median(sizes), 1)
+        cube.fly_in_triples(chances, sizes, random, max(_LEFT_PER_GROUP, int(counterweights)))
+        cube.finish(chances, sizes, random)
     place = group.schema.get_field_index("copies")
     return group.set_column(place, group.field(place), [whole + chances])
