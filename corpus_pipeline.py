@@ -5,6 +5,8 @@ given. All but the last return the columns of their input, extra ones too. An em
 empty result.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,13 +41,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Where a text changes, `n_chars` becomes its new length.
     """
     masked = mask_spans("text", personal_spans("text", train_span_classifier(docs)))
-    row, text = F.col("row"), F.col("masked")
-    updated = row.withField("text", text)
-    if "n_chars" in docs.columns:
-        length = F.when(text != row["text"], F.length(text)).otherwise(row["n_chars"])
-        updated = updated.withField("n_chars", length)
-    packed = docs.select(F.struct("*").alias("row"), masked.alias("masked"))
-    return packed.select(F.inline(F.array(updated)))
+    if "n_chars" not in docs.columns:
+        return docs.withColumn("text", masked)
+    original = f"text_{uuid.uuid4().hex}"
+    length = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    both = docs.withColumns({original: F.col("text"), "text": masked})
+    return both.withColumn("n_chars", length).drop(original)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
