@@ -1,17 +1,15 @@
 """Operators that prepare a text corpus for training language models.
 
-| Module        | Job                                          | Method                              |
-| ------------- | -------------------------------------------- | ----------------------------------- |
-| `simhash`     | group near copies, and keep one of each      | SimHash over a Gray-order index     |
-| `licenses`    | find license notices                         | windowed MinHash, then containment  |
-| `neighbours`  | exact nearest vectors                        | vector-approximation file           |
-| `quality`     | reject junk at a bounded loss of good texts  | binomial tests on a holdout         |
-| `pii`         | find and mask personal data                  | weak supervision                    |
-| `language`    | label the language of texts and their parts  | linear-chain CRF                    |
-| `mixing`      | draw sources to target weights               | cube method                         |
-| `token_store` | write token ids as binary shards             | Elias-Fano boundaries               |
-| `pieces`      | SentencePiece ids with byte offsets          | aligned normalisation               |
-| `urls`        | allow or block URLs                          | empirical-Bayes host reputation     |
+    simhash       group near copies, and keep one of each
+    licenses      find license notices
+    neighbours    search exact nearest vectors
+    quality       reject junk at a bounded loss of good texts
+    pii           find and mask personal data
+    language      label the language of texts and of their parts
+    mixing        draw sources to target weights
+    token_store   write token ids as binary shards
+    pieces        encode SentencePiece ids with byte offsets
+    urls          allow or block URLs
 
 `jobs` applies each of them to a folder of tables. Nothing else in trailkeep imports this package.
 """
