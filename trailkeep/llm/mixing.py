@@ -27,7 +27,7 @@ from trailkeep.operators.running import Running, with_running
 from trailkeep.operators.versions import number_copies, repeat
 from trailkeep.session import materialize, materialize_measuring
 
-# So many documents of a group stay undecided, to make up for large ones in the next round.
+# So many documents of a group stay undecided, to make up for large ones in the next pass.
 _LEFT_PER_GROUP = 64
 
 # A source's last group holds back enough documents for this many times the size of its largest.
@@ -57,7 +57,8 @@ def plan_mix(
     goes to the others. Null is a source like any other, and one without a positive weight or
     without words gets nothing. A null text has `size` 0. Repeated rows are drawn one by one.
 
-    The result depends on the rows and the parameters, but not on order or partitioning.
+    A source mostly meets its target to within a few words, unless single documents make up much of
+    it. The result depends on the rows and the parameters, but not on order or partitioning.
     """
     if group_size < 2 * _LEFT_PER_GROUP:
         raise ValueError(f"a group must hold at least {2 * _LEFT_PER_GROUP} documents")
@@ -125,7 +126,7 @@ def _with_targets(
 
 
 def _draw(units: DataFrame, most_groups: int, fan_in: int) -> DataFrame:
-    """Turn the expected `copies` into whole ones. Each round merges `fan_in` groups into one."""
+    """Turn the expected `copies` into whole ones. Each pass merges `fan_in` groups into one."""
     decided, is_whole = [], F.col("copies") == F.floor("copies")
     while True:
         dealt = units.withColumn("group", F.pmod("draw", "groups"))

@@ -121,7 +121,7 @@ def judge_urls(
 
 
 def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
-    """A lower quantile of a beta distribution, to about 0.01, by bisection.
+    """A lower quantile of a beta distribution, to within 0.02, by bisection.
 
     The distribution function is the cube-root normal approximation (Abramowitz and Stegun, formula
     26.5.21). It fails for a tiny `beta`, so that is raised to 1/2, which only lowers the result.
