@@ -60,6 +60,8 @@ class Entry:
     @classmethod
     def from_json(cls, text: str) -> "Entry":
         plain = json.loads(text)
+        if "partitioning" not in plain:
+            raise ValueError("this table was written by trailkeep 0.1, without partition columns")
         typed = {
             "schema": StructType.fromJson(plain["schema"]),
             "partitioning": Partitioning(**plain["partitioning"]),
