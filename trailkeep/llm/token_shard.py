@@ -9,6 +9,7 @@ A trainer can map a shard into memory and read any document, or the ids as one a
 """
 
 import struct
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -38,12 +39,14 @@ def read_header(buffer: bytes | memoryview) -> Header:
     return Header(*fields)
 
 
-def pack_shard(shard: int, doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
-    """A shard of documents with these `lengths`, the first of which have ascending `doc_ids`."""
-    first_doc_id = int(doc_ids[0]) if len(doc_ids) else 0
-    header = Header(shard, len(lengths), len(ids), ids.itemsize, first_doc_id)
-    indexes = encode_ascending(boundaries(lengths)), encode_ascending(doc_ids - first_doc_id)
-    return b"".join((struct.pack(_LAYOUT, _MAGIC, *header), ids, *indexes))
+def pack_shard(shard: int, documents: Sequence[tuple[int | None, np.ndarray]]) -> bytes:
+    """A shard of documents, each given as its id and its token ids. The ids ascend, null last."""
+    doc_ids = np.array([doc_id for doc_id, _ in documents if doc_id is not None], np.int64)
+    ids = [own for _, own in documents]
+    bounds, first_doc_id = boundaries([len(own) for own in ids]), documents[0][0] or 0
+    header = Header(shard, len(documents), bounds[-1], ids[0].itemsize, first_doc_id)
+    indexes = encode_ascending(bounds), encode_ascending(doc_ids - first_doc_id)
+    return b"".join((struct.pack(_LAYOUT, _MAGIC, *header), *ids, *indexes))
 
 
 class TokenShard:

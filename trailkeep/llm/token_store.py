@@ -8,9 +8,9 @@ twice. Its text writer is the one that writes bytes as they are. It names the sh
 ends each with a line feed, which readers ignore. The store is complete once the manifest is there.
 """
 
-import json
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from trailkeep.llm.batches import boundaries, bounded_slices, encode_by_words, text_slices
+from trailkeep.llm.batches import bounded_slices, text_slices
+from trailkeep.llm.byte_pairs import Encoder, keeps_words_apart
 from trailkeep.llm.columns import whole_text
 from trailkeep.llm.token_shard import HEADER_BYTES, Header, TokenShard, pack_shard, read_header
 from trailkeep.operators.joins import join_by_key
@@ -28,8 +28,8 @@ from trailkeep.operators.running import Running, with_running
 from trailkeep.session import materialize
 
 # The more text is encoded at once, the more of its words are repeats that cost nothing.
-_SLICE_BYTES = 12 << 20
-_TOKENS_PER_READ = 1 << 21
+_SLICE_BYTES = 6 << 20
+_TOKENS_PER_READ = 1 << 19
 
 
 class TokenStore:
@@ -58,7 +58,13 @@ class TokenStore:
             .sortWithinPartitions(*order)
         )
         definition = Path(tokenizer_file).read_text("utf-8")
-        pack = partial(_pack, definition=definition, end_id=end_id, shard_tokens=shard_tokens)
+        new_encoder = partial(Encoder, definition, keeps_words_apart(definition))
+        fits_two_bytes = max(new_encoder().greatest_id(), end_id) < 1 << 16
+        end = np.array([end_id], "<u2" if fits_two_bytes else "<u4")
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _pack(_encoded(batches, new_encoder(), end), shard_tokens)
+
         shards = ordered.mapInArrow(pack, "shard binary").select(F.col("shard").cast("string"))
         shards.write.option("maxRecordsPerFile", 1).text(f"{self.folder}/shards", "none")
         self._write_manifest()
@@ -98,81 +104,38 @@ class TokenStore:
         manifest.hint("rebalance").write.parquet(f"{self.folder}/manifest")
 
 
-class _Encoder:
-    """Encodes whole texts as the library does without special tokens, truncation or padding."""
-
-    def __init__(self, definition: str):
-        self._by_words = _keeps_words_apart(json.loads(definition))
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.greatest_id = max(self._tokenizer.get_vocab().values())
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._by_words:
-            encoded = texts.cast(pa.binary()).to_pylist()
-            return encode_by_words(encoded, _spaces_after_words, self._encode_words)
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        return pa.array([encode(text).ids for text in texts.to_pylist()], pa.list_(pa.int32()))
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
-        return pa.ListArray.from_arrays(boundaries(lengths), pa.array(encoding.ids, pa.int32()))
-
-
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, in which no token spans a word and a space after it."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(" " in one["content"] or one["rstrip"] for one in definition["added_tokens"])
-    )
-
-
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """The spaces after visible ASCII or after U+00C0 to U+07FF, none of which is white space."""
-    after_ascii = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
-    after_two_bytes = (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    return np.flatnonzero((data[2:] == 0x20) & (after_ascii | after_two_bytes)) + 2
+def _encoded(
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, end: np.ndarray
+) -> Iterator[tuple[int | None, np.ndarray]]:
+    """Each document's id and its token ids, which are followed by `end` and have its type."""
+    for batch in batches:
+        for part in text_slices(batch["text"], _SLICE_BYTES):
+            doc_ids, encoded = batch["doc_id"][part], encoder.encode(batch["text"][part])
+            for doc_id, ids in zip(doc_ids.to_pylist(), encoded, strict=True):
+                yield doc_id, np.concatenate((ids.values.to_numpy().astype(end.dtype), end))
+            pa.default_memory_pool().release_unused()
 
 
 def _pack(
-    batches: Iterator[pa.RecordBatch], definition: str, end_id: int, shard_tokens: int
+    documents: Iterable[tuple[int | None, np.ndarray]], shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(definition)
-    id_type = "<u2" if max(encoder.greatest_id, end_id) < 1 << 16 else "<u4"
-    encoded = (
-        pa.table({"doc_id": batch["doc_id"][part], "ids": encoder.encode(batch["text"][part])})
-        for batch in batches
-        for part in text_slices(batch["text"], _SLICE_BYTES)
-    )
-    first_shard = TaskContext.get().partitionId() << 32
-    for shard, docs in enumerate(_regrouped(encoded, shard_tokens), first_shard):
-        lengths = _lengths(docs)
-        ids = [chunk.flatten().to_numpy().astype(id_type) for chunk in docs["ids"].chunks]
-        ids = np.insert(np.concatenate(ids), np.cumsum(lengths - 1), end_id)
-        doc_ids = docs["doc_id"].drop_null().to_numpy()
-        yield pa.record_batch({"shard": [pack_shard(shard, doc_ids, lengths, ids)]})
-
-
-def _lengths(docs: pa.Table) -> np.ndarray:
-    """The number of ids that each document has with its end id."""
-    return np.concatenate([chunk.value_lengths() for chunk in docs["ids"].chunks]) + 1
-
-
-def _regrouped(tables: Iterable[pa.Table], shard_tokens: int) -> Iterator[pa.Table]:
-    """The same documents in the same order, as many at a time as fit a shard."""
-    pending = []
-    for table in tables:
-        docs = pa.concat_tables([*pending, table])
-        *full, rest = bounded_slices(_lengths(docs), shard_tokens)
-        yield from (docs[part] for part in full)
-        pending = [docs[rest]]
-    yield from pending
+    """The documents of one task as shards, whose numbers lie between those of its neighbours."""
+    numbers = count(TaskContext.get().partitionId() << 32)
+    pending, tokens = [], 0
+    for doc_id, ids in documents:
+        if pending and tokens + len(ids) > shard_tokens:
+            yield _as_row(pack_shard(next(numbers), pending))
+            pending, tokens = [], 0
+        pending.append((doc_id, ids))
+        tokens += len(ids)
+    if pending:
+        yield _as_row(pack_shard(next(numbers), pending))
+
+
+def _as_row(shard: bytes) -> pa.RecordBatch:
+    """A batch that refers to the shard's bytes instead of copying them."""
+    buffers = [None, pa.py_buffer(np.array([0, len(shard)], np.int32)), pa.py_buffer(shard)]
+    return pa.record_batch({"shard": pa.Array.from_buffers(pa.binary(), 1, buffers)})
 
 
 def _headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
