@@ -64,16 +64,17 @@ def join_fanning_out(
     times, so they should be cheap to compute.
     """
     left, right = _with_whole_key(left, key), _with_whole_key(right, key)
-    most_tasks, counted = shuffle_tasks(left.sparkSession), Observation()
+    counted = Observation()
     sizes = _count_matches(left, right, key).observe(counted, F.sum("_matches").alias("matches"))
-    # Each hot key holds more than one piece's share, so there are fewer of them than pieces.
-    largest = materialize(sizes.orderBy(F.desc("_matches")).limit(most_tasks * _PIECES_PER_TASK))
+    # A task gets at least half of `rows_per_task`, so a smaller key never exceeds one piece.
+    large = materialize(sizes.where(F.col("_matches") > rows_per_task / 2 / _PIECES_PER_TASK))
     matches = counted.get["matches"] or 0
     if matches <= rows_per_task:
         return join_by_key(left, right, key)
-    tasks = min(math.ceil(matches / rows_per_task), most_tasks)
+    tasks = min(math.ceil(matches / rows_per_task), shuffle_tasks(left.sparkSession))
     pieces = F.ceil(F.col("_matches") / matches * tasks * _PIECES_PER_TASK)
-    hot = F.broadcast(largest.withColumn("_pieces", pieces).where(F.col("_pieces") > 1))
+    # Each hot key holds more than one piece's share, so there are fewer of them than pieces.
+    hot = F.broadcast(large.withColumn("_pieces", pieces).where(F.col("_pieces") > 1))
     columns = [*left.columns, *(name for name in right.columns if name not in key)]
     salted_key = [*key, "_salt"]
     left = _salted(left, hot, key, F.col("_left_is_larger")).repartition(tasks, *salted_key)
