@@ -21,7 +21,7 @@ def dedup_mart_query_history(
 ) -> DataFrame:
     """Statements staged with a look-back of a day, and kept once each."""
     model = MODELS["query_history"].with_lookback(timedelta(hours=24))
-    return _monthly_mart(spark, data_dir, model.deduplicated("month"), target, period)
+    return _monthly_mart(spark, data_dir, model.deduplicated("week"), target, period)
 
 
 def dedup_mart_sessions(
@@ -29,7 +29,7 @@ def dedup_mart_sessions(
 ) -> DataFrame:
     """The newest archived state of each session. A week's look-back lets closings through."""
     model = MODELS["sessions"].with_lookback(timedelta(days=7))
-    return _monthly_mart(spark, data_dir, model.deduplicated("month"), target, period)
+    return _monthly_mart(spark, data_dir, model.deduplicated("week"), target, period)
 
 
 def dedup_mart_grants_to_roles(
@@ -48,7 +48,7 @@ def dedup_mart_warehouse_metering(
 ) -> DataFrame:
     """One row per warehouse and hour, in which final credits replace provisional ones."""
     model = MODELS["warehouse_metering_history"].with_lookback(timedelta(hours=24))
-    model = model.deduplicated("month", complete_keys_only=True)
+    model = model.deduplicated("week", complete_keys_only=True)
     return _monthly_mart(spark, data_dir, model, target, period)
 
 
