@@ -16,7 +16,9 @@ def attach_documents(decisions: DataFrame, docs: DataFrame, key: Column) -> Data
     Of several such rows, every run takes the same one. Each task drops its repeats before the
     shuffle, which is the only one that the texts go through.
     """
-    packed = docs.select(key, F.struct("*").alias("row"))
+    # If the join had to cast the key, Spark would shuffle again for it.
+    typed_key = key.cast(decisions.schema["identity"].dataType).alias("identity")
+    packed = docs.select(typed_key, F.struct("*").alias("row"))
     repeats = Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text")))
     distinct = packed.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
     return distinct.drop("repeat").join(decisions, "identity")
