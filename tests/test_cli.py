@@ -5,8 +5,9 @@ from datetime import datetime
 import pytest
 
 from tests.support import bag, day, log_rows, sample_folder
-from trailkeep import Archive
+from trailkeep import MODELS, Archive
 from trailkeep.cli import main
+from trailkeep.reports.audit import AUDITED_LOGS
 from trailkeep.sources.logs import LOGS
 
 LOG = "grants_to_users"
@@ -117,3 +118,13 @@ def test_csv_times_with_offsets_are_archived_as_instants(spark, trailkeep, tmp_p
     }
     (tmp_path / LOG / "misfit.csv").write_text(f"{header}\n2024-01-01 00:00,,R,USER,A,B\n")
     assert trailkeep("run", "--csv", str(tmp_path), *types) == 1
+
+
+def test_purged_activity_is_gone_from_the_audit(spark, tmp_path, capsys):
+    logins = [{"event_id": 1, "event_timestamp": day(1), "user_name": user} for user in "AB"]
+    archive = Archive(spark, f"{tmp_path}/archive", map(MODELS.get, AUDITED_LOGS))
+    archive.run(lambda log: log_rows(spark, log, logins if log == "login_history" else []))
+    assert main(["purge", "--target", archive.root, "--before", "2024-01-02", "--hold", "B"]) == 0
+    assert archive.mart("login_history").obsolete_folders()[0] in capsys.readouterr().out
+    assert main(["audit", "--target", archive.root, "--output", f"{tmp_path}/audit"]) == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/audit"), "user_name", "logins") == {("B", 1): 1}

@@ -14,7 +14,7 @@ from trailkeep.learning.peers import peer_groups, user_peer_groups
 from trailkeep.learning.roles import least_privilege_role_mining, mine_roles
 from trailkeep.learning.runtime import RuntimeModel, query_runtime_model
 from trailkeep.reports.plain_sql import METERED_HOURS, STATEMENTS
-from trailkeep.session import small_frame
+from trailkeep.session import in_parallel, small_frame
 
 
 @pytest.fixture(params=["odd", "large"])
@@ -179,8 +179,23 @@ def test_planted_teams_become_one_role_each_and_a_user_can_hold_several(spark):
     assert bag(holders, "user_name")["everywhere"] == 3
 
 
+@pytest.fixture(scope="module")
+def proposals(spark, empty_logs):
+    """Mines the three folders side by side, as each alone leaves most of the cores idle."""
+    folders = {scale: sample_folder(scale) for scale in ("sf0.01", "sf0.1")} | {"empty": empty_logs}
+
+    def mine(name):
+        return name, least_privilege_role_mining(spark, folders[name]).collect()
+
+    return dict(in_parallel(spark, mine, folders))
+
+
+def test_no_reads_need_no_roles(proposals):
+    assert proposals["empty"] == []
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_mined_roles_cover_every_read_with_less_than_is_granted_now(spark, scale):
+def test_mined_roles_cover_every_read_with_less_than_is_granted_now(proposals, scale):
     reads = """
         SELECT DISTINCT *
         FROM (SELECT user_name, unnest(direct_objects_accessed).object_name FROM access_history)
@@ -190,7 +205,7 @@ def test_mined_roles_cover_every_read_with_less_than_is_granted_now(spark, scale
     for row in run_sql(sample_folder(scale), reads).to_pylist():
         user, name = row.values()
         needs[user].add(name)
-    entries = least_privilege_role_mining(spark, sample_folder(scale)).collect()
+    entries = proposals[scale]
     for entry in sorted(entries, key=lambda entry: entry.entry_kind != "object"):
         if entry.entry_kind == "object":
             bundles[entry.proposed_role].add(entry.object_name)
@@ -210,13 +225,7 @@ def test_mined_roles_cover_every_read_with_less_than_is_granted_now(spark, scale
 
 @pytest.mark.parametrize(
     "job",
-    [
-        warehouse_credit_forecast,
-        query_runtime_model,
-        user_peer_groups,
-        login_anomaly_scores,
-        least_privilege_role_mining,
-    ],
+    [warehouse_credit_forecast, query_runtime_model, user_peer_groups, login_anomaly_scores],
     ids=lambda job: job.__name__,
 )
 def test_empty_logs_give_empty_results(spark, empty_logs, job):
