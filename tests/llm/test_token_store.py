@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_columns_named
+from trailkeep.llm.batches import WordEncoder
 from trailkeep.llm.byte_pairs import Encoder, keeps_words_apart
 from trailkeep.llm.elias_fano import AscendingNumbers, encode_ascending
 from trailkeep.llm.jobs import BYTE_TOKENIZER, tokenizer_file
@@ -49,15 +50,31 @@ def test_falling_numbers_are_refused():
 def test_encoding_word_by_word_changes_no_id():
     chance = random.Random(1)
     pieces = [*"   \n\n\t\r.,.'!1éßÿ×ωя中😀\x85\xa0\xad\u2003\u3000\x1f", "the", "s", "ll", "Word"]
-    pieces += ["<|endoftext|>", "\N{COMBINING ACUTE ACCENT}"]
+    pieces += ["<|endoftext|>", "\N{COMBINING ACUTE ACCENT}", *'"$-?@[{`_÷ķȿѿZ']
     texts = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(4000)]
     definition = Path(tokenizer_file(BYTE_TOKENIZER)).read_text("utf-8")
     assert keeps_words_apart(definition)
     encoder = Encoder(definition, by_words=True)
-    for batch in (texts, [""], ["a"], ["a."], ["a. "]):
+    for batch in (texts[::3], texts, [""], ["a"], ["a."], ["a. "]):
         assert encoder.encode(pa.array(batch)).to_pylist() == library_ids(BYTE_TOKENIZER, batch)
 
 
+def test_words_are_remembered_between_calls_unless_they_are_too_large():
+    encoded = []
+
+    def lengths(words):
+        encoded.extend(map(len, words))
+        return [[len(word)] for word in words]
+
+    encoder = WordEncoder(lambda data: np.flatnonzero(data == ord(" ")), lengths)
+    huge = 5_000_000
+    assert encoder([b" a bb a", b""]).to_pylist() == [[2, 3, 2], []]
+    for _ in range(2):
+        assert encoder([b"x" * huge + b" bb"]).to_pylist() == [[huge, 3]]
+        assert encoder([b" ccc a", b" bb"]).to_pylist() == [[4, 2], [3]]
+    assert encoded == [2, 3, huge, 4, huge]
+
+
 @pytest.mark.parametrize(("name", "end_id"), [(BYTE_TOKENIZER, 2), ("word_bpe_49k.json", 70_000)])
 def test_documents_come_back_whole_and_in_order(spark, tmp_path, as_if_large, name, end_id):
     chance = random.Random(2)

@@ -13,8 +13,11 @@ from trailkeep.llm.columns import whole_text
 # Turns an array of texts into an array of as many results.
 TextFunction = Callable[[pa.Array], pa.Array]
 
+ID_LISTS = pa.list_(pa.int32())
+
 # Tokenizer libraries hold some hundred bytes for each byte that they are given at once.
 _BYTES_PER_ENCODER_CALL = 1 << 16
+_REMEMBERED_BYTES = 4 << 20
 
 
 def map_texts(
@@ -60,24 +63,41 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
-def encode_by_words(
-    texts: Sequence[bytes],
-    find_cuts: Callable[[np.ndarray], np.ndarray],
-    encode: Callable[[list[str]], pa.ListArray],
-) -> pa.ListArray:
-    """The token ids of UTF-8 texts, with each distinct word going through `encode` only once.
+class WordEncoder:
+    """Turns UTF-8 texts into token ids, with each distinct word going through `encode` only once.
 
     `find_cuts` gives the positions in the bytes at which cutting a text changes none of its ids.
+    The first few megabytes of words, which include the frequent ones, are kept for later calls.
     """
-    data, bounds = b"".join(texts), boundaries([len(text) for text in texts])
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[bounds] = is_cut[find_cuts(np.frombuffer(data, np.uint8))] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    words = words.dictionary_encode()
-    encoded = [
-        encode(words.dictionary[part].to_pylist())
-        for part in text_slices(words.dictionary, _BYTES_PER_ENCODER_CALL)
-    ]
-    ids = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks().take(words.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
+
+    def __init__(
+        self,
+        find_cuts: Callable[[np.ndarray], np.ndarray],
+        encode: Callable[[list[str]], list[list[int]]],
+    ):
+        self._find_cuts, self._encode = find_cuts, encode
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
+
+    def __call__(self, texts: Sequence[bytes]) -> pa.ListArray:
+        data, bounds = b"".join(texts), boundaries([len(text) for text in texts])
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = is_cut[self._find_cuts(np.frombuffer(data, np.uint8))] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        places = pc.index_in(distinct, self._known_words)
+        is_new = places.is_null()
+        new = distinct.filter(is_new)
+        encoded = [
+            pa.array(self._encode(new[part].to_pylist()), ID_LISTS)
+            for part in text_slices(new, _BYTES_PER_ENCODER_CALL)
+        ]
+        ids = pa.concat_arrays([self._known_ids, *encoded])
+        new_places = np.arange(len(self._known_ids), len(ids), dtype=np.int32)
+        if self._known_words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(pc.replace_with_mask(places, is_new, new_places))

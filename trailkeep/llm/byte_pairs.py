@@ -1,27 +1,34 @@
 """Encoding whole texts with a file of the tokenizers library, at a fraction of its usual cost.
 
-In plain byte-level BPE no token spans two words. So each distinct word of a batch is encoded once,
+In plain byte-level BPE no token spans two words. So each distinct word of a task is encoded once,
 and one made only of letters goes straight to the library's BPE model. Any other kind of tokenizer
 gets whole texts. Either way the ids are the library's, without special tokens, cuts or padding.
 """
 
+import codecs
 import json
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from trailkeep.llm.batches import encode_by_words
-
-_IDS = pa.list_(pa.int32())
+from trailkeep.llm.batches import ID_LISTS, WordEncoder
 
 # An optional space and Latin, Greek or Cyrillic letters, which the library never splits further.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏα-ωЀ-џ]+")
 
+# The punctuation that never shares a token with a letter. An apostrophe may, as in "it's".
+_MARKS = '!"#$%&()*+,-.:;=?@[]{}'
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+_UNCUT_TOKEN = re.compile(rf"<[^\s{re.escape(_MARKS)}]+>")
+
 # Byte-level BPE spells printable bytes as themselves, and the others in order from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLINGS = [0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
+_BYTE_SPELLINGS = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 def keeps_words_apart(definition: str) -> bool:
@@ -34,7 +41,7 @@ def keeps_words_apart(definition: str) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and all(
-            re.fullmatch(r"<[^\s.,]+>", one["content"]) and not (one["lstrip"] or one["rstrip"])
+            _UNCUT_TOKEN.fullmatch(one["content"]) and not (one["lstrip"] or one["rstrip"])
             for one in parts["added_tokens"]
         )
     )
@@ -44,48 +51,69 @@ class Encoder:
     """The tokenizer of a JSON `definition`. Use `by_words` only if it `keeps_words_apart`."""
 
     def __init__(self, definition: str, by_words: bool):
-        self._by_words = by_words
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
+        encode_words = partial(_word_ids, self._tokenizer)
+        self._by_words = WordEncoder(_safe_cuts, encode_words) if by_words else None
 
     def greatest_id(self) -> int:
         return max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not self._by_words:
-            return pa.array([self._ids(text) for text in texts.to_pylist()], _IDS)
-        return encode_by_words(
-            texts.cast(pa.binary()).to_pylist(),
-            _safe_cuts,
-            lambda words: pa.array([self._word_ids(word) for word in words], _IDS),
-        )
+        if self._by_words:
+            return self._by_words(texts.cast(pa.binary()).to_pylist())
+        return pa.array([_text_ids(self._tokenizer, text) for text in texts.to_pylist()], ID_LISTS)
+
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+def _text_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _word_ids(self, word: str) -> list[int]:
-        if not _PLAIN_WORD.fullmatch(word):
-            return self._ids(word)
-        spelled = word.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
-        return [token.id for token in self._merge(spelled)]
+
+def _word_ids(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
+    merge, spell = tokenizer.model.tokenize, codecs.charmap_decode
+    return [
+        [token.id for token in merge(spell(word.encode(), "strict", _BYTE_SPELLINGS)[0])]
+        if _PLAIN_WORD.fullmatch(word)
+        else _text_ids(tokenizer, word)
+        for word in words
+    ]
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Common places where the library always splits.
+    """Common places where the library always splits."""
+    return np.concatenate((*_cuts_at_spaces(data), *_cuts_at_marks(data)))
 
-    These are white space after a visible character, the end of a lone line feed between two, and a
-    full stop or comma after an ASCII letter. Only ASCII and U+00C0 to U+07FF count as visible.
-    """
 
-    def between(low: int, high: int) -> np.ndarray:
-        return (data >= low) & (data <= high)
+def _between(data: np.ndarray, low: int, high: int) -> np.ndarray:
+    return (data >= low) & (data <= high)
+
 
-    visible, leads_two_bytes = between(0x21, 0x7E), between(0xC3, 0xDF)
+def _cuts_at_spaces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Before white space that follows a visible character, and after a lone line feed between two.
+
+    Only ASCII and U+00C0 to U+07FF count as visible.
+    """
+    visible, leads_two_bytes = _between(data, 0x21, 0x7E), _between(data, 0xC3, 0xDF)
     own, after_visible = data[2:-1], visible[1:-2] | leads_two_bytes[:-3]
     line_feed = after_visible & (own == ord("\n"))
-    stop = between(ord("a"), ord("z"))[1:-2] & ((own == ord(".")) | (own == ord(",")))
-    before = np.flatnonzero(line_feed | stop | (after_visible & (own == ord(" "))))
+    before = np.flatnonzero(line_feed | (after_visible & (own == ord(" "))))
     after = np.flatnonzero(line_feed & (visible[3:] | leads_two_bytes[3:]))
-    return np.concatenate((before + 2, after + 3))
+    return before + 2, after + 3
+
+
+def _cuts_at_marks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Before a mark that follows a Latin or Cyrillic letter, and after one that precedes such."""
+
+    def is_ascii_letter(places: np.ndarray) -> np.ndarray:
+        return _between(data[places] | 0x20, ord("a"), ord("z"))
+
+    def starts_wide_letter(places: np.ndarray) -> np.ndarray:
+        leads = _between(data[places], 0xC3, 0xC8) | _between(data[places], 0xD0, 0xD1)
+        # The signs for multiplication and division lie among these letters.
+        return leads & ~np.isin(data[places + 1], (0x97, 0xB7))
+
+    marks = np.flatnonzero(_IS_MARK.take(data[2:-2])) + 2
+    before = marks[is_ascii_letter(marks - 1) | starts_wide_letter(marks - 2)]
+    after = marks[is_ascii_letter(marks + 1) | starts_wide_letter(marks + 1)]
+    return before, after + 1

@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from trailkeep.llm.batches import TextFunction, boundaries, encode_by_words, map_texts
+from trailkeep.llm.batches import TextFunction, WordEncoder, boundaries, map_texts
 from trailkeep.llm.normalizer import SPACE_MARK
 from trailkeep.llm.piece_model import PieceModel, parse_model
 
@@ -37,7 +37,11 @@ def encode_pieces(text: Column | str, model_file: str, with_decoded: bool = Fals
     def prepare() -> TextFunction:
         segmenter = SentencePieceProcessor(model_proto=model.segmenter)
         decoder = SentencePieceProcessor(model_proto=model.original) if with_decoded else None
-        return partial(_encode, model, segmenter, decoder)
+        encoder = WordEncoder(
+            _word_starts if model.keeps_words_apart else lambda _: np.empty(0, int),
+            partial(segmenter.encode, num_threads=1),
+        )
+        return partial(_encode, model, segmenter, encoder, decoder)
 
     return map_texts(text, prepare, f"struct<{fields}>", _SLICE_BYTES)
 
@@ -61,16 +65,13 @@ def decode_pieces(ids: Column | str, model_file: str) -> Column:
 def _encode(
     model: PieceModel,
     segmenter: SentencePieceProcessor,
+    encoder: WordEncoder,
     decoder: SentencePieceProcessor | None,
     texts: pa.Array,
 ) -> pa.StructArray:
     aligned = map(model.normalizer.normalize, texts.cast(pa.binary()).to_pylist())
     normalized, origins = zip(*aligned, strict=True)
-    ids = encode_by_words(
-        normalized,
-        _word_starts if model.keeps_words_apart else lambda _: np.empty(0, int),
-        lambda words: pa.array(segmenter.encode(words, num_threads=1), pa.list_(pa.int32())),
-    )
+    ids = encoder(normalized)
     offsets = [
         origin[boundaries(_piece_sizes(model, segmenter, text, own.values.to_numpy()))]
         for text, origin, own in zip(normalized, origins, ids, strict=True)

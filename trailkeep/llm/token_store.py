@@ -27,8 +27,7 @@ from trailkeep.operators.joins import join_by_key
 from trailkeep.operators.running import Running, with_running
 from trailkeep.session import materialize
 
-# The more text is encoded at once, the more of its words are repeats that cost nothing.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 2 << 20
 _TOKENS_PER_READ = 1 << 19
 
 
