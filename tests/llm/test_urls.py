@@ -4,13 +4,12 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_native, with_columns_named
 from tests.support import bag
 from trailkeep.llm.jobs import URL_RULES
-from trailkeep.llm.urls import beta_quantile, host_reputation, judge_urls
+from trailkeep.llm.urls import host_reputation, judge_urls
 from trailkeep.session import small_frame
 
 JUDGED = {
@@ -71,10 +70,10 @@ def test_shrunken_rates_beat_raw_ones_and_their_bounds_hold(spark):
     assert 0.02 < (found.lower_bound > rates).mean() < 0.09
 
 
-def test_beta_quantiles_are_close_to_those_of_many_draws(spark):
-    shapes = list(product([0.001, 0.3, 1.0, 5.0, 80.0, 1e7], [0.5, 1.0, 7.0, 300.0, 1e7]))
-    quantile = beta_quantile(F.col("alpha"), F.col("beta"), 0.05)
-    found = small_frame(spark, shapes, "alpha double, beta double").select(quantile).collect()
-    chance = np.random.default_rng(2)
-    drawn = [np.quantile(chance.beta(*shape, 200_000), 0.05) for shape in shapes]
-    assert [value for (value,) in found] == pytest.approx(drawn, abs=0.02)
+def test_just_the_sites_whose_bound_is_too_high_are_blocked(spark):
+    labelled = outcomes(spark, {f"d{bad}.org": (bad, 40 - bad) for bad in range(41)})
+    pages = labelled.select(F.lit(1).alias("page_id"), "url").distinct()
+    blocked = judge_urls(pages, labelled, max_bad_rate=0.4).where("verdict = 'block'")
+    too_high = bag(host_reputation(labelled).where("lower_bound > 0.4"), "site")
+    assert 15 < len(too_high) < 24
+    assert bag(blocked, "host") == too_high

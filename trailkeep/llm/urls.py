@@ -10,12 +10,12 @@ Everything is made of built-in functions. Pages are counted per host before any
 
 import string
 from collections.abc import Collection, Sequence
-from statistics import NormalDist
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailkeep.llm.beta import beta_cdf, beta_quantile
 from trailkeep.operators.joins import join_by_key
 from trailkeep.session import materialize, materialize_measuring
 
@@ -32,8 +32,6 @@ _LEVELS = ("suffix", "domain", "site")
 # A prior counts as at least and at most so many pages, so a host's own pages can always prevail.
 _STRENGTH_RANGE = (1.0, 100.0)
 
-_BISECTIONS = 20
-
 
 class Rule(NamedTuple):
     """A verdict for a host and all its subdomains, where the URL's path starts with `path`."""
@@ -105,7 +103,9 @@ def judge_urls(
     unlabelled = pages.select("url", F.lit(None).cast("boolean"))
     evidence = outcomes.select("url", "bad").union(unlabelled)
     reputation = host_reputation(evidence, confidence, suffixes)
-    blocked = reputation.where(F.col("lower_bound") > max_bad_rate)
+    # This is `lower_bound > max_bad_rate`, without the search for the bound.
+    within_limit = beta_cdf(F.lit(float(max_bad_rate)), F.col("alpha"), F.col("beta"))
+    blocked = reputation.where(within_limit < 1 - confidence)
     blocked = materialize(blocked.select("site", F.lit("block").alias("verdict")))
 
     parsed = pages.select("page_id", *host_and_path("url")).toDF("page_id", "host", "path")
@@ -120,24 +120,6 @@ def judge_urls(
     )
 
 
-def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
-    """A lower quantile of a beta distribution, to within 0.02, by bisection.
-
-    The distribution function is the cube-root normal approximation (Abramowitz and Stegun, formula
-    26.5.21). It fails for a tiny `beta`, so that is raised to 1/2, which only lowers the result.
-    """
-    beta, wanted = F.greatest(beta, F.lit(0.5)), NormalDist().inv_cdf(probability)
-
-    def halve(low: Column, step: Column) -> Column:
-        middle = low + F.pow(0.5, step)
-        below, above = F.cbrt(beta * middle), F.cbrt(alpha * (1 - middle))
-        gap = below * (1 - 1 / (9 * beta)) - above * (1 - 1 / (9 * alpha))
-        deviate = 3 * gap / F.sqrt(below * below / beta + above * above / alpha)
-        return F.when(deviate <= wanted, middle).otherwise(low)
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), F.lit(0.0), halve)
-
-
 def _site(host: Column) -> Column:
     return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", "")
 
