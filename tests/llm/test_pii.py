@@ -25,6 +25,14 @@ MASKED = {
     "+1 (202) 555-0100 or (202) 555-0101": "[PHONE] or [NUMBER]",
     "ssn 900-12-3456": "ssn [NUMBER]",
     f'token = "{"0a1b2c3d" * 5}"': 'token = "[SECRET]"',
+    f'token = "1234567890{"a1" * 15}"': 'token = "[SECRET]"',
+    "use password=0a1b2c3d4e.": "use password=[SECRET].",
+    "DB_PASSWORD: 1234567890abc, api_key=k7-x9!q&page=2": (
+        "DB_PASSWORD: [SECRET], api_key=[SECRET]&page=2"
+    ),
+    '{"password": "opensesame"}': '{"password": "[SECRET]"}',
+    "to GB82 WEST 1234 5698 7654 32 or GB82WEST12345698765432.": "to [ACCOUNT] or [ACCOUNT].",
+    "from 2001:db8::8a2e:7334 on 00:00:5e:00:53:af": "from [DEVICE] on [DEVICE]",
     "Dear Jane Doe, ask Dr. Quill.": "Dear [PERSON], ask Dr. [PERSON].",
     "it is at 12 Old Mill Road now": "it is at [ADDRESS] now",
     "zoë [at] example [dot] org": "[MAILBOX]",
@@ -36,6 +44,9 @@ HARMLESS = [
     "on 2024-01-15 10 people paid 1000000000",
     "order 123456789012345 and 300.1.1.1",
     f"commit {'9f8e7d6c' * 5}",
+    "the key: patience, and the secret: practice",
+    'password = read_password() or password="${PASSWORD_1}" or key="colour"',
+    "part AB12 CDEF GHIJ at 12:30:45, see a::b",
     "pi is 3.14 and Kato Mira is a phrase",
 ]
 
@@ -88,6 +99,7 @@ def test_personal_data_is_masked_and_the_rest_left_alone(spark):
 
 def test_very_long_runs_and_very_many_spans_are_handled(spark):
     runs = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + " @", "Aa " * 50_000, "a1" * 100_000]
+    runs += ["key=" * 50_000, "pwd=1" + "." * 200_000, "a:" * 100_000, "AB12" * 50_000]
     *in_runs, labels, many = search(spark, [*runs, "a@" + "b." * 50_000, "é a@b.de " * 20_000])
     assert not any(one.kind in BASE_KINDS for row in in_runs for one in row.spans)
     assert labels.masked == "[EMAIL]."

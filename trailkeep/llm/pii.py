@@ -21,9 +21,9 @@ from trailkeep.llm.label_model import estimate_accuracies, fit_logistic, log_odd
 from trailkeep.llm.pii_labelers import (
     BASE_KINDS,
     FINDERS,
-    KINDS,
     LABELERS,
     LEARNED_KINDS,
+    SIGNS,
     TRAITS,
     Finder,
     digits,
@@ -80,9 +80,9 @@ def train_span_classifier(docs: DataFrame, text: Column | str = "text") -> SpanC
 def personal_spans(text: Column | str, classifier: SpanClassifier) -> Column:
     """The personal data in a text: `kind`, and `start` and exclusive `end` in code points.
 
-    Spans are ordered by start, and ties in the order of `KINDS`. Those of base kinds all stay, even
-    where they overlap. Another one goes if it lies within an earlier span. A null or empty text
-    gives an empty array.
+    Spans are ordered by start. Ties have the `BASE_KINDS` first, in that order, and these all stay,
+    even where they overlap. A span of another kind goes if it lies within any other. A null or
+    empty text gives an empty array.
     """
     weights = F.lit([classifier.weights[name] for name in FEATURES])
 
@@ -92,7 +92,8 @@ def personal_spans(text: Column | str, classifier: SpanClassifier) -> Column:
         return candidate["kind"].isin(*BASE_KINDS) | (score > 0)
 
     def sortable(candidate: Column) -> Column:
-        place = F.array_position(F.lit(list(KINDS)), candidate["kind"]).alias("place")
+        among_base = F.array_position(F.lit(list(BASE_KINDS)), candidate["kind"])
+        place = F.struct(among_base == 0, among_base, -candidate["end"]).alias("place")
         start, end, kind = (candidate[name].alias(name) for name in ("start", "end", "kind"))
         return F.struct(start, place, end, kind)
 
@@ -159,8 +160,7 @@ def _candidates(text: Column | str) -> Column:
     """All candidates in a text. Those that are left with a base kind are valid."""
 
     def search(whole: Column) -> Column:
-        has_at = whole.contains("@") | whole.contains("[at]")
-        signs = F.struct(whole.rlike("[0-9]").alias("digit"), has_at.alias("at"))
+        signs = F.struct(*(test(whole).alias(name) for name, test in SIGNS.items()))
         return bind(signs, lambda has: F.array(*(_cut(whole, has, one) for one in FINDERS)))
 
     cuts = F.array_compact(bind(whole_text(text), search))

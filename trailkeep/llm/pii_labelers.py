@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 # Matches of these kinds are personal data whenever they pass `is_valid`.
 BASE_KINDS = ("email", "ip", "card", "phone")
 # Candidates of these kinds are judged by the classifier.
-LEARNED_KINDS = ("number", "mailbox", "secret", "person", "address")
-KINDS = BASE_KINDS + LEARNED_KINDS
+LEARNED_KINDS = ("number", "mailbox", "secret", "person", "address", "account", "device")
 
 # Gazetteers, for English, German, French and Spanish.
 _GIVEN_NAMES = """
@@ -42,15 +41,27 @@ _OPENERS = "Ask|Call|Contact|Dear|From|Hello|Hi|Thanks"
 _PERSONAL_CUES = (
     "account|address|card|e-?mail|fax|iban|lives at|mobile|name|passport|phone|signed|ssn|tel"
 )
-_SECRET_CUES = "bearer|key|passwd|password|secret|token"
+_PASSWORD_CUES = "passphrase|passwd|password|pwd"
+_SECRET_CUES = f"apikey|bearer|key|secret|token|{_PASSWORD_CUES}"
 _IMPERSONAL_CUES = "build|checksum|commit|doi|hash|invoice|isbn|md5|order|sha-?[0-9]*|sku|version"
 
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _LOCAL_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])"
+_ASSIGNS = "[\"']? ?[=:] ?"
+_ENDS_VALUE = "\\s\"',;&"
+_HEX = "[0-9A-Fa-f]"
+
+# Cheap tests on a whole text, which spare most texts most patterns.
+SIGNS: dict[str, Callable[[Column], Column]] = {
+    "digit": lambda text: text.rlike("[0-9]"),
+    "at": lambda text: text.contains("@") | text.contains("[at]"),
+    "colon": lambda text: text.contains(":"),
+    "assignment": lambda text: text.contains("=") | text.contains(":"),
+}
 
 
 class Finder(NamedTuple):
-    """A pattern for candidates, which is tried only on texts that have a `digit` or an `at`."""
+    """A pattern for candidates, which is tried only on texts with the sign that it `needs`."""
 
     kind: str
     needs: str | None
@@ -80,6 +91,21 @@ FINDERS = (
         "digit",
         r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]++",
     ),
+    # A shorter value, if it is assigned to a secret's name and is no placeholder. Unless it is a
+    # quoted password it must hold a digit, which tells it from prose and from names in code.
+    Finder(
+        "secret",
+        "assignment",
+        rf"(?<=[=:\"' ])(?<=[=:].{{0,2}})(?<=(?i:{_SECRET_CUES}){_ASSIGNS}[\"']?)(?![=:$<{{*%\[])"
+        rf"(?:(?=[^{_ENDS_VALUE}0-9]{{0,64}}+[0-9])|(?<=(?i:{_PASSWORD_CUES}){_ASSIGNS}[\"']))"
+        rf"[^{_ENDS_VALUE}]{{6,}}(?<![.)\]}}])",
+    ),
+    Finder(
+        "account",
+        "digit",
+        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    ),
+    Finder("device", "colon", rf"(?<![\w:])(?:{_HEX}{{0,4}}+:){{2,7}}{_HEX}{{1,4}}(?![\w:])"),
     Finder(
         "person",
         None,
@@ -158,8 +184,22 @@ def _inside_token(candidate: Column) -> Column:
     return (candidate["kind"] == "number") & (continues | continued)
 
 
+def _is_iban(candidate: Column) -> Column:
+    """With its first four characters moved to the end and A as 10, an IBAN is 1 modulo 97."""
+
+    def append(rest: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).cast("int")
+        return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    turned = F.regexp_replace(F.replace(candidate["value"], F.lit(" ")), "^(.{4})(.*)", "$2$1")
+    return (candidate["kind"] == "account") & (
+        F.aggregate(F.split(turned, ""), F.lit(0), append) == 1
+    )
+
+
 _NUMBERS = ("card", "phone", "number")
 _CARD_LAYOUT = r"(?<![0-9])(?:[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])"
+_IPV6_LAYOUT = f"^[23Ff]{_HEX}{{3}}(.*::.*|(:{_HEX}+){{7}})$"
 
 LABELERS = (
     # By regular expression.
@@ -168,6 +208,10 @@ LABELERS = (
     Labeler("social_security_layout", 1, 0.85, _value(r"^\d{3}-\d{2}-\d{4}$", "number")),
     Labeler("mailbox_layout", 1, 0.9, _value(r"[.\] ]\p{L}{2,24}$", "email", "mailbox")),
     Labeler("hex_key_layout", 1, 0.7, _value("^[0-9A-Fa-f]{32,}$", "secret")),
+    Labeler("iban_checksum", 1, 0.95, _is_iban),
+    Labeler("ipv6_layout", 1, 0.9, _value(_IPV6_LAYOUT, "device")),
+    Labeler("mac_layout", 1, 0.85, _value(f"^({_HEX}{{2}}:){{5}}{_HEX}{{2}}$", "device")),
+    Labeler("clock_time", -1, 0.95, _value(r"^\d\d?:\d\d:\d\d$", "device")),
     Labeler("date", -1, 0.9, _value(r"^(19|20)\d\d(-\d\d-\d\d\b|[ -](19|20)\d\d\b)", *_NUMBERS)),
     Labeler("round_number", -1, 0.9, _value("0{7}$", *_NUMBERS)),
     Labeler("heading", -1, 0.9, _value(r"^(\S++ ){4}|^(\S++) \2( |$)", "person")),
