@@ -78,7 +78,8 @@ def calibrate(
     if not (0 < max_false_rejection < 1 and 0 < error_probability < 0.5):
         raise ValueError("needs a rate between 0 and 1, and a probability between 0 and 0.5")
     verdicts = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good")).dropna()
-    labelled = materialize(measured.where("NOT base_failed").join(verdicts, "doc_id").distinct())
+    labelled = join_by_key(measured.where("NOT base_failed"), verdicts, ["doc_id"])
+    labelled = materialize(labelled.distinct())
     proposing = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
     proposed = _propose(labelled.where(proposing), rules)
 
