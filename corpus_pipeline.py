@@ -6,6 +6,7 @@ empty result.
 """
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from trailkeep.llm.mixing import apply_mix, cycled_weights, plan_mix
 from trailkeep.llm.pieces import encode_pieces
 from trailkeep.llm.pii import mask_spans, personal_spans, train_span_classifier
 from trailkeep.llm.simhash import drop_near_duplicates
-from trailkeep.session import materialize
+from trailkeep.llm.stages import store_once
+from trailkeep.session import fresh_folder
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -71,9 +73,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each is written as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each is written as Parquet and read back.
+
+    The results lie in `target`, or else in a new shared folder. A run that died goes on after its
+    last finished stage when it is given the same `target`. Other documents need another one.
+    """
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    root = (target or fresh_folder(spark, "corpus")).rstrip("/")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        docs = store_once(spark, f"{root}/{number}_{name}", partial(stage, spark, docs, sf_dir))
     return docs

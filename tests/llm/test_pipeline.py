@@ -79,5 +79,26 @@ def test_a_run_encodes_every_mixed_row(spark, folder, after):
     assert decoded == bag(after["source_mixing"], "doc_id", "text")
 
 
+def test_a_run_that_died_goes_on_after_its_last_finished_stage(
+    spark, folder, tmp_path, monkeypatch
+):
+    started = []
+
+    def shorten(spark, docs, sf_dir):
+        started.append("shorten")
+        return docs.select("doc_id")
+
+    def die_once(spark, docs, sf_dir):
+        started.append("die_once")
+        return docs if len(started) > 2 else docs.where(F.raise_error("lost").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", shorten), ("second", die_once)])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    resumed = corpus_pipeline.run(spark, folder, str(tmp_path))
+    assert started == ["shorten", "die_once", "die_once"]
+    assert bag(resumed) == bag(read_table(spark, folder, "documents"), "doc_id")
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, store(tmp_path, documents=documents(spark, []))).isEmpty()
