@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark import TaskContext
@@ -253,3 +253,25 @@ def test_registering_leaves_other_tables_alone(spark, table):
 def test_a_relative_path_cannot_be_registered(spark):
     with pytest.raises(ValueError, match="absolute path"):
         register(BatchTable(spark, "somewhere"), "relative")
+
+
+@pytest.mark.parametrize("keyed", [False, True])
+def test_a_read_of_a_span_lists_no_files_of_other_times(spark, tmp_path, keyed):
+    layout = Partitioning("time", "month")
+    times = [datetime(2024, 1, 31, 23, 59), datetime(2024, 3, 1), datetime(2024, 5, 9), None]
+    for row in enumerate(times):
+        batch = small_frame(spark, [row], "id long, time timestamp_ntz")
+        if keyed:
+            (table := KeyedTable(spark, str(tmp_path), ["id"], layout)).upsert(batch, "time")
+        else:
+            (table := BatchTable(spark, str(tmp_path), partitioning=layout)).append(batch)
+    spans = {
+        (times[0], times[1]): [0],
+        (times[1], None): [1, 2],
+        (None, datetime.fromisoformat("2024-02-29 23:30-01:00")): [0, 1],
+        (datetime(2024, 7, 1), None): [],
+    }
+    for span, ids in spans.items():
+        rows = table.read(*span)
+        assert sorted(row.id for row in rows.collect()) == ids
+        assert len(rows.inputFiles()) == len(ids)

@@ -113,6 +113,15 @@ class BatchTable(Table):
         """The old ranges stay, so that removing rows never lowers a high-water mark."""
         return [replace(self.write_batch(rows), ranges=_whole_ranges(parts))]
 
+    def _parts_during(self, first: datetime, last: datetime) -> list[Part]:
+        low, high = ((end - EPOCH) // MICROSECOND for end in (first, last))
+        column = self.partitioning.time_column
+        return [
+            part
+            for part in self.state.parts
+            if (span := part.ranges.get(column)) and span[0] <= high and low <= span[1]
+        ]
+
     def _add_to(
         self,
         kept: Sequence[Part],

@@ -110,6 +110,10 @@ class KeyedTable(Table):
     def _rewrite(self, parts: Sequence[Part], rows: DataFrame) -> list[Part]:
         return self._write_periods(rows.withColumn("_stored", F.lit(True)))[0]
 
+    def _parts_during(self, first: datetime, last: datetime) -> list[Part]:
+        may_overlap = self.partitioning.may_overlap
+        return [part for part in self.state.parts if may_overlap(part.period, first, last)]
+
     def _write_periods(self, merged: DataFrame) -> tuple[list[Part], int]:
         counted, column = Observation(), self.partitioning.period_column
         rows = merged.observe(counted, F.count_if(~F.col("_stored")).alias("new_keys"))

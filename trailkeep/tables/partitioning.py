@@ -1,6 +1,7 @@
 """The partition columns of a table, by which Spark skips files for its readers."""
 
 from dataclasses import dataclass
+from datetime import date, datetime
 from typing import Literal
 
 from pyspark.sql import Column
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 Period = Literal["day", "week", "month", "year"]
 
+_MOST_DAYS = {"day": 1, "week": 7, "month": 31, "year": 366}
+
 # The outermost partition column of every table. Each write has a value of its own.
 PART_COLUMN = "archive_part"
 
@@ -47,3 +50,10 @@ class Partitioning:
         """The period that a time without a zone falls into."""
         day = F.to_date(time)
         return day if self.period == "day" else F.trunc(day, self.period)
+
+    def may_overlap(self, period_name: str, first: datetime, last: datetime) -> bool:
+        """Whether the period that a folder names may hold a time from `first` to `last`."""
+        if period_name == NULL_PARTITION:
+            return False
+        start = date.fromisoformat(period_name)
+        return start <= last.date() and (first.date() - start).days < _MOST_DAYS[self.period]

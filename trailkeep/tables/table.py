@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailkeep.functions.times import MICROSECOND, moment, utc_now, utc_time
+from trailkeep.functions.times import MICROSECOND, moment, naive_utc, utc_now, utc_time
 from trailkeep.operators.schemas import widened
 from trailkeep.tables.ledger import Ledger, Part, hadoop_path
 from trailkeep.tables.partitioning import NULL_PARTITION, PART_COLUMN, Partitioning
@@ -53,13 +53,16 @@ class Table(ABC):
         """
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        rows, layout = self._scan(self.state.parts), self.partitioning
-        if since or until:
-            if not layout.time_column:
-                raise ValueError(f"{self.path} is not partitioned by a time")
-            period, time = F.col(layout.period_column), utc_time(rows.schema[layout.time_column])
-            span = moment(since or datetime.min), moment((until or datetime.max) - MICROSECOND)
-            rows = rows.where(time.between(*span) & period.between(*map(layout.first_day, span)))
+        if not (since or until):
+            return self._read(self.state.parts)
+        layout = self.partitioning
+        if not layout.time_column:
+            raise ValueError(f"{self.path} is not partitioned by a time")
+        first = naive_utc(since or datetime.min)
+        last = naive_utc(until or datetime.max) - MICROSECOND
+        rows, span = self._scan(self._parts_during(first, last)), (moment(first), moment(last))
+        period, time = F.col(layout.period_column), utc_time(rows.schema[layout.time_column])
+        rows = rows.where(time.between(*span) & period.between(*map(layout.first_day, span)))
         return rows.drop(*layout.helper_columns.names)
 
     def create(self, schema: StructType) -> None:
@@ -113,6 +116,10 @@ class Table(ABC):
     def _rewrite(self, parts: Sequence[Part], rows: DataFrame) -> list[Part]:
         """Store `rows` as new parts that can take the place of `parts`."""
 
+    @abstractmethod
+    def _parts_during(self, first: datetime, last: datetime) -> list[Part]:
+        """The parts that may hold a partitioned time in this span. Spark need not list the rest."""
+
     def _locate(self, parts: Iterable[Part]) -> list[str]:
         return [f"{self.path}/{part.folder}" for part in parts]
 
