@@ -34,6 +34,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Tracing each expression back to its Python line makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run of ten logs compiles more than the default of 100 classes, and the next reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # ICU's case tables take every JVM seconds to build, and the JVM's own serve as well.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
