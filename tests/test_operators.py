@@ -188,6 +188,13 @@ def test_paths_start_only_at_the_seeds_and_hold_while_all_their_edges_do(spark):
             assert {path.target: path.hops for path in found} == hops_from([seed], holding)
 
 
+def test_paths_follow_long_chains_to_their_ends_and_leave_cycles(spark):
+    edges = [*((node, node + 1) for node in range(8)), (3, 1), (20, 21), (21, 20), (5, None)]
+    seeds = small_frame(spark, [(0,), (0,), (8,), (20,)], "source int")
+    expected = [*((0, node, node) for node in range(9)), (8, 8, 0), (20, 20, 0), (20, 21, 1)]
+    assert sorted(paths_from(seeds, small_frame(spark, edges, EDGES)).collect()) == expected
+
+
 def test_totals_below_each_node_are_exact_with_cycles_and_shared_children(spark):
     chance = random.Random(6)
     edges = [(chance.randrange(1000, node), node) for node in range(1001, 1040)]

@@ -44,25 +44,32 @@ def paths_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     Unlike a closure, this follows no path that starts elsewhere. Edges may also have the columns
     `since` and `until`, where null is open. A path then holds while all its edges do, and a pair
     gets a row for each such span of time.
+
+    A path carries the number of edges that lead `onward` from it. So writing one pass tells how
+    large the next will be, and whether it is needed at all.
     """
     span = [name for name in ("since", "until") if name in edges.columns]
-    steps = edges.where(F.col("source") != F.col("target")).select("source", "target", *span)
-    steps = materialize(steps.distinct()).toDF("via", "target", *(f"step_{end}" for end in span))
+    is_proper, next_pass = F.col("source") != F.col("target"), F.sum("onward")
+    edges = edges.where(is_proper).select("source", "target", *span).distinct()
+    degrees = edges.groupBy("source").count().toDF("target", "onward")
+    steps = materialize(join_by_key(edges, degrees, ["target"], "left"))
+    steps = steps.toDF("via", "target", *(f"step_{end}" for end in span), "onward")
     always = [F.lit(None).cast(edges.schema[end].dataType).alias(end) for end in span]
     start = seeds.select("source", F.col("source").alias("target"), *always).distinct()
-    reached = frontier = materialize(start.withColumn("hops", F.lit(0)))
-    for hops in count(1):
-        longer = join_fanning_out(frontier.withColumnRenamed("target", "via"), steps, ["via"])
+    new = join_by_key(start, degrees, ["target"], "left")
+    frontier, matches = materialize_measuring(new.withColumn("hops", F.lit(0)), next_pass)
+    reached, hops = frontier.drop("onward"), 1
+    while matches:
+        heads = frontier.drop("onward").withColumnRenamed("target", "via")
+        longer = join_fanning_out(heads, steps, ["via"], known_matches=matches)
         if span:
             overlap = F.greatest("since", "step_since"), F.least("until", "step_until")
             longer = longer.withColumns(dict(zip(span, overlap, strict=True)))
             longer = longer.where("coalesce(since < until, true)")
-        found = longer.where(F.col("source") != F.col("target")).select(*start.columns).distinct()
+        found = longer.where(is_proper).select(*start.columns, "onward").distinct()
         new = join_by_key(found, reached, start.columns, "anti", nulls_match=True)
-        frontier, added = materialize_measuring(new.withColumn("hops", F.lit(hops)), F.count("*"))
-        if not added:
-            break
-        reached = _extended(reached, frontier, hops)
+        frontier, matches = materialize_measuring(new.withColumn("hops", F.lit(hops)), next_pass)
+        reached, hops = _extended(reached, frontier.drop("onward"), hops), hops + 1
     return reached
 
 

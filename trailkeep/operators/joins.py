@@ -54,15 +54,21 @@ def look_up(rows: DataFrame, log: DataFrame, id_column: str, *columns: str) -> D
 
 
 def join_fanning_out(
-    left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_task: int = 200_000
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    rows_per_task: int = 200_000,
+    known_matches: int | None = None,
 ) -> DataFrame:
     """An inner join of distinct rows, where a key may match many on both sides and all are wanted.
 
     Such a key can be too small on the way in for Spark to see the skew, and still be huge on the
     way out. So the matches are counted first, and the tasks are sized by them. A hot key has its
     larger side salted into pieces and its smaller side copied to each. Both sides are read several
-    times, so they should be cheap to compute.
+    times, so they should be cheap to compute. `known_matches` that fit one task spare the count.
     """
+    if known_matches is not None and known_matches <= rows_per_task:
+        return join_by_key(left, right, key)
     left, right = _with_whole_key(left, key), _with_whole_key(right, key)
     counted = Observation()
     sizes = _count_matches(left, right, key).observe(counted, F.sum("_matches").alias("matches"))
