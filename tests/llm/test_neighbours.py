@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import with_columns_named
 from tests.support import bag
-from trailkeep.llm.neighbours import nearest_neighbours
+from trailkeep.llm.neighbours import nearest_neighbours, tile_grid
 from trailkeep.session import small_frame
 
 
@@ -64,6 +64,31 @@ def test_integer_scores_beyond_the_precision_of_doubles_keep_their_order(spark):
     assert sorted(found.collect()) == [(0, 1, 8, 2**60 + 8), (0, 2, 7, 2**60 + 7)]
 
 
+@pytest.mark.parametrize("metric", ["inner_product", "squared_distance"])
+def test_results_are_exact_when_a_task_scans_many_blocks_for_many_batches(spark, configure, metric):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    chance = random.Random(2)
+    rows = [(i, [chance.randint(-4, 4) for _ in range(3 + i % 2)]) for i in range(900)]
+    vectors = small_frame(spark, rows, "vec_id long, vector array<long>").coalesce(2)
+    queries = vectors.where("vec_id % 9 = 0")
+    found = nearest_neighbours(queries, vectors, 5, metric, block_size=16, batch_size=8)
+    assert bag(found) == Counter(brute_force(rows[::9], rows, 5, metric))
+
+
+@pytest.mark.parametrize(("batches", "blocks"), [(1, 1), (1, 10**6), (10**6, 1), (240, 750)])
+def test_tiles_fill_all_tasks_and_hold_a_bounded_number_of_batches(batches, blocks):
+    strips, lanes = tile_grid(batches, blocks, tasks=200)
+    assert 1 <= strips <= batches <= 64 * strips
+    assert 1 <= lanes <= blocks
+    assert strips * lanes >= min(200, batches * blocks)
+
+
+def test_tiles_shuffle_far_fewer_copies_than_there_are_pairs():
+    batches, blocks = 24_000, 75_000
+    strips, lanes = tile_grid(batches, blocks, tasks=2000)
+    assert blocks * strips + batches * lanes < batches * blocks / 60
+
+
 def test_an_unknown_metric_is_refused(spark):
     with pytest.raises(ValueError, match="metric"):
         nearest_neighbours(spark.range(1), spark.range(1), 5, "cosine")

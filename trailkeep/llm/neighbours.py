@@ -9,12 +9,14 @@ High-Dimensional Spaces" (1998). A search has two passes:
 2. A query visits only the blocks with a lower bound within that limit. There it reads exact
    vectors in the order of their lower bounds, until no unread one can reach its k best.
 
-Either pass gives at most k values per query and block, however many vectors are alike.
+Either pass gives at most k values per query and block, however many vectors are alike. The first
+leaves out the blocks that those scanned before them in the same task already rule out.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 from typing import Literal
 
 import numpy as np
@@ -33,6 +35,12 @@ _BLOCK_SCHEMA = "dimension int, ids binary, cells binary, grid binary, exact bin
 # Bounds are widened by this share of the magnitudes involved, so rounding cannot invalidate them.
 _ROUNDING = 1e-9
 
+# A task holds about this many batches of queries at most, while blocks stream past them.
+_BATCHES_PER_STRIP = 64
+
+# A task gets several tiles, so that hashing them to tasks evens out.
+_TILES_PER_TASK = 4
+
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -62,12 +70,12 @@ def nearest_neighbours(
 
     pack = partial(_pack_blocks, cell_bits=cell_bits, block_size=block_size)
     packed = _usable(vectors, number).mapInArrow(pack, _BLOCK_SCHEMA)
-    blocks, lanes = _stored(packed.withColumn("block", F.monotonically_increasing_id()), 1)
+    blocks, block_count = _stored(packed.withColumn("block", F.monotonically_increasing_id()), 1)
     asked = _usable(queries, number).groupBy(F.col("vec_id").alias("query_id"))
     asked, batches = _stored(asked.agg(F.max("vector").alias("vector")), batch_size)
     asked = asked.withColumn("batch", F.pmod(F.xxhash64("query_id"), F.lit(batches)))
 
-    scanned = _tiles(asked, batches, blocks.drop("exact"), lanes).mapInArrow(
+    scanned = _tiles(asked, batches, blocks.drop("exact"), block_count).mapInArrow(
         partial(_scan_cells, k=k, metric=metric),
         "query_id long, block long, least_lower double, least_uppers array<double>",
     )
@@ -98,18 +106,32 @@ def _place_per_query(*order: Column | str) -> Column:
     return F.row_number().over(Window.partitionBy("query_id").orderBy(*order))
 
 
-def _tiles(asked: DataFrame, batches: int, blocks: DataFrame, lanes: int) -> DataFrame:
-    """Every batch of `queries` beside every block of its dimension, spread over all tasks."""
-    tasks, tile = min(batches * lanes, shuffle_tasks(asked.sparkSession)), ["batch", "lane"]
+def tile_grid(batches: int, blocks: int, tasks: int) -> tuple[int, int]:
+    """Into how many strips the batches are dealt, and into how many lanes the blocks.
+
+    A block is shuffled once per strip and a batch once per lane. Both are of similar size, so the
+    fewest bytes move if a tile has about as many of the one as of the other.
+    """
+    tiles = tasks * _TILES_PER_TASK
+    square = round(math.sqrt(tiles * batches / blocks))
+    strips = min(batches, max(square, math.ceil(batches / _BATCHES_PER_STRIP)))
+    return strips, min(blocks, math.ceil(tiles / strips))
+
+
+def _tiles(asked: DataFrame, batches: int, blocks: DataFrame, block_count: int) -> DataFrame:
+    """Every batch of `queries` beside every block of its dimension, strip by strip in each task."""
+    tasks = shuffle_tasks(asked.sparkSession)
+    strips, lanes = tile_grid(batches, block_count, tasks)
     grouped = (
         asked.groupBy("batch", F.size("vector").alias("dimension"))
-        .agg(F.collect_list(F.struct("query_id", "vector")).alias("queries"))
+        .agg(F.sort_array(F.collect_list(F.struct("query_id", "vector"))).alias("queries"))
+        .withColumn("strip", F.col("batch") % strips)
         .withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
     )
     copied = blocks.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lanes))).withColumn(
-        "batch", F.expr(f"explode(sequence(0L, {batches - 1}))")
+        "strip", F.expr(f"explode(sequence(0L, {strips - 1}))")
     )
-    key = [*tile, "dimension"]
+    tasks, key = min(tasks, strips * lanes), ["strip", "lane", "dimension"]
     return copied.repartition(tasks, *key).join(grouped.repartition(tasks, *key).hint("merge"), key)
 
 
@@ -162,16 +184,16 @@ def _pack_blocks(
                 yield pa.record_batch({"dimension": pa.array([dimension], pa.int32()), **packed})
 
 
-def _bounds(tile: pa.StructScalar, metric: Metric) -> tuple[np.ndarray, np.ndarray]:
+def _bounds(pair: pa.StructScalar, metric: Metric) -> tuple[np.ndarray, np.ndarray]:
     """Lower and upper bounds on the distance from each query to each cell, infinite for its own.
 
     The distance of an inner product is its negative.
     """
-    ids, dimension = _unpack(tile, "ids", np.int64), tile["dimension"].as_py()
-    low, step = _unpack(tile, "grid", np.float64).reshape(2, dimension)
-    centres = low + (_unpack(tile, "cells", np.uint8).reshape(len(ids), dimension) + 0.5) * step
+    ids, dimension = _unpack(pair, "ids", np.int64), pair["dimension"].as_py()
+    low, step = _unpack(pair, "grid", np.float64).reshape(2, dimension)
+    centres = low + (_unpack(pair, "cells", np.uint8).reshape(len(ids), dimension) + 0.5) * step
     half_widths = step / 2 + _ROUNDING * (np.abs(centres).max(axis=0) + step)
-    queries = _matrix(tile["queries"].values.field("vector"), dimension).astype(float)
+    queries = _matrix(pair["queries"].values.field("vector"), dimension).astype(float)
     products = queries @ centres.T
     if metric == "inner_product":
         margin = (np.abs(queries) @ half_widths)[:, None]
@@ -182,7 +204,7 @@ def _bounds(tile: pa.StructScalar, metric: Metric) -> tuple[np.ndarray, np.ndarr
         nearest = np.sqrt((squares * (1 - _ROUNDING) - 2 * products).clip(0)) - radius
         farthest = np.sqrt(squares * (1 + _ROUNDING) - 2 * products) + radius
         lower, upper = np.square(nearest.clip(0)), np.square(farthest)
-    own = tile["queries"].values.field("query_id").to_numpy()[:, None] == ids
+    own = pair["queries"].values.field("query_id").to_numpy()[:, None] == ids
     lower[own] = upper[own] = np.inf
     return lower, upper
 
@@ -190,16 +212,26 @@ def _bounds(tile: pa.StructScalar, metric: Metric) -> tuple[np.ndarray, np.ndarr
 def _scan_cells(
     batches: Iterator[pa.RecordBatch], k: int, metric: Metric
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for tile in batch.to_struct_array():
-            lower, upper = _bounds(tile, metric)
-            upper.partition(min(k, upper.shape[1]) - 1, axis=1)
+    """The bounds of each query in each block, unless k vectors seen before are surely nearer."""
+    pairs = (pair for batch in batches for pair in batch.to_struct_array())
+    for _, strip in groupby(pairs, lambda pair: pair["strip"].as_py()):
+        least_seen = {}
+        for pair in strip:
+            lower, upper = _bounds(pair, metric)
+            queries = pair["batch"].as_py(), pair["dimension"].as_py()
+            seen = least_seen.setdefault(queries, np.full((len(lower), k), np.inf))
+            least_lower = lower.min(axis=1)
+            hopeful = np.flatnonzero(least_lower <= seen[:, -1])
+            if not len(hopeful):
+                continue
+            least_uppers = np.partition(upper[hopeful], min(k, upper.shape[1]) - 1)[:, :k]
+            seen[hopeful] = np.sort(np.hstack((seen[hopeful], least_uppers)))[:, :k]
             yield pa.record_batch(
                 {
-                    "query_id": tile["queries"].values.field("query_id"),
-                    "block": pa.repeat(tile["block"], len(lower)),
-                    "least_lower": lower.min(axis=1),
-                    "least_uppers": upper[:, :k].tolist(),
+                    "query_id": pair["queries"].values.field("query_id").take(hopeful),
+                    "block": pa.repeat(pair["block"], len(hopeful)),
+                    "least_lower": least_lower[hopeful],
+                    "least_uppers": least_uppers.tolist(),
                 }
             )
 
@@ -208,12 +240,12 @@ def _read_exact(
     batches: Iterator[pa.RecordBatch], k: int, metric: Metric, dtype: type
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for tile in batch.to_struct_array():
-            ids, queries = _unpack(tile, "ids", np.int64), tile["queries"].values
-            exact = _unpack(tile, "exact", dtype).reshape(len(ids), tile["dimension"].as_py())
+        for pair in batch.to_struct_array():
+            ids, queries = _unpack(pair, "ids", np.int64), pair["queries"].values
+            exact = _unpack(pair, "exact", dtype).reshape(len(ids), pair["dimension"].as_py())
             found = [
                 _best_in_block(query, lower, ids, exact, k, metric)
-                for query, lower in zip(queries, _bounds(tile, metric)[0], strict=True)
+                for query, lower in zip(queries, _bounds(pair, metric)[0], strict=True)
             ]
             vec_ids, scores = zip(*found, strict=True)
             query_ids = queries.field("query_id").to_numpy().repeat([len(s) for s in scores])
