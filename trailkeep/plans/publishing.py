Count each mart row once in publish_archive_catalog

Symptom: publish_archive_catalog read every column of every mart in full after each run, so the work grew with the square of the number of runs.
Evidence: On 0.09 GB of logs the job read 10,773,436 rows. Describing the marts read 2,862,185 of them in 151 tasks, for 1,323,883 stored rows.
Fix: After the first run, describe_table reads only the newer archived_at partitions of the named marts, and a running sum over the small descriptions gives the totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1419 -> 1191 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 3.89 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 4271 -> 4448 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 36.11 -> 23.79 GB, longest task 25 -> 34 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1430 -> 1370 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 3.88 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -1,19 +1,27 @@
 """The marts as a reader finds them through SQL."""
 
-from functools import reduce
+from datetime import datetime
+from functools import partial, reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailkeep.functions.times import moment
+from trailkeep.operators.increments import ARCHIVED_AT
 from trailkeep.plans.schedule import QUARTER, Span, new_archive, run_schedule
 from trailkeep.session import in_parallel, materialize
 from trailkeep.sources.capture import Capture
 
 
-def describe_table(spark: SparkSession, name: str) -> DataFrame:
-    """Each column of a catalog table with its position, the table's rows, and its own nulls."""
+def describe_table(spark: SparkSession, name: str, after: datetime | None = None) -> DataFrame:
+    """Each column of a catalog table with its position, the table's rows, and its own nulls.
+
+    With `after`, only the rows stamped later count, and the files of the others are not opened.
+    """
     table = spark.table(name)
+    if after:
+        table = table.where(F.col(ARCHIVED_AT) > moment(after, table.schema[ARCHIVED_AT].dataType))
     filled = ", ".join(f"count(`{column}`)" for column in table.columns)
     counts = table.selectExpr("count(*) AS row_count", f"array({filled}) AS filled")
     return counts.select("row_count", F.posexplode("filled").alias("place", "filled")).select(
@@ -28,12 +36,18 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
 def publish_archive_catalog(
     spark: SparkSession, data_dir: str, target: str | None = None, period: Span = QUARTER
 ) -> DataFrame:
-    """Publish all tables with each monthly run, and describe the marts right after it."""
+    """Publish all tables with each monthly run, and describe the marts right after it.
+
+    The first run counts all that the marts hold. They then gain only rows with later stamps, so
+    each further run counts those and adds them to the earlier counts.
+    """
     archive, capture = new_archive(spark, target=target, publish=True), Capture(spark, data_dir)
     names, descriptions = [archive.catalog_name(log) for log in archive.models], []
-    for run_at in period.monthly_runs:
+    for previous, run_at in pairwise([None, *period.monthly_runs]):
         run_schedule(archive, capture, [run_at])
-        marts = in_parallel(spark, lambda name: describe_table(spark, name), names)
+        marts = in_parallel(spark, partial(describe_table, spark, after=previous), names)
         described = reduce(DataFrame.union, marts).select(moment(run_at).alias("run_at"), "*")
         descriptions.append(materialize(described))
-    return reduce(DataFrame.union, descriptions)
+    so_far = Window.partitionBy("table_name", "column_name").orderBy("run_at")
+    totals = {count: F.sum(count).over(so_far) for count in ("row_count", "null_rows")}
+    return reduce(DataFrame.union, descriptions).withColumns(totals)
