@@ -1,10 +1,13 @@
 """The operators that choose and stamp the rows of a run."""
 
+import os
 from datetime import UTC, datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, day, largest_share
+from tests.support import bag, day, files_read, final_plan, largest_share
 from trailkeep.functions.times import MICROSECOND
 from trailkeep.operators.increments import (
     DEFAULT_MARK,
@@ -22,6 +25,13 @@ def times(spark, *values):
     return small_frame(spark, [(value,) for value in values], "time timestamp_ntz")
 
 
+def write_times(file, *values):
+    """A Parquet file that is as old as all others, as after copying a folder."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table({"time": pa.array(values, pa.timestamp("us"))}), file)
+    os.utime(file, (1_700_000_000,) * 2)
+
+
 def test_projection_orders_columns_and_keeps_types_whatever_the_case(spark):
     source = spark.sql("SELECT 1.50 AS CREDITS, 'x' AS extra, parse_json('[1]') AS `Role`")
     assert project(source, ["role", "credits"]).dtypes == [
@@ -57,6 +67,42 @@ def test_mark_needs_a_timestamp(spark):
         above_mark(spark.range(1), "id", None)
 
 
+def test_files_without_new_rows_are_skipped_whatever_their_age(spark, tmp_path):
+    old = [(day(1),), (day(2),), (None,), ()] * 3
+    new = [(day(1), day(3), day(3), None), (day(4),)]
+    for number, values in enumerate([*old, *new]):
+        write_times(tmp_path / f"100% größer {number}.parquet", *values)
+    source = spark.read.parquet(str(tmp_path))
+    taken = above_mark(source, "time", day(2))
+    # An old file may share its group with a new one by chance.
+    assert len(new) <= files_read(taken) <= len(new) + 1
+    assert bag(taken) == {day(3): 2, day(4): 1}
+    assert "FileScan" not in final_plan(above_mark(source, "time", day(4)))
+
+
+@pytest.mark.parametrize(
+    "changing", ["time < localtimestamp()", "rand() < day(time)", "EXISTS (SELECT * FROM range(1))"]
+)
+def test_a_source_that_may_change_between_scans_keeps_its_recent_files(spark, tmp_path, changing):
+    write_times(tmp_path / "old.parquet", day(1))
+    write_times(tmp_path / "new.parquet", day(3))
+    source = spark.read.parquet(str(tmp_path)).where(changing)
+    taken = above_mark(source, "time", day(2))
+    assert bag(taken) == {day(3): 1}
+    assert "file_path" not in final_plan(taken)
+
+
+def test_new_rows_are_taken_if_their_partition_moves_during_the_run(spark, tmp_path):
+    write_times(tmp_path / "log" / "shard=1" / "rows.parquet", day(3))
+    write_times(tmp_path / "log" / "shard=2" / "rows.parquet", day(4))
+    spark.catalog.createTable("moving_log", str(tmp_path / "log"))
+    spark.catalog.recoverPartitions("moving_log")
+    taken = above_mark(spark.table("moving_log"), "time", day(2))
+    write_times(tmp_path / "compacted" / "rows.parquet", day(3))
+    spark.sql(f"ALTER TABLE moving_log PARTITION (shard = 1) SET LOCATION '{tmp_path}/compacted'")
+    assert bag(taken, "time") == {day(3): 1, day(4): 1}
+
+
 @pytest.mark.parametrize(
     ("nulls_match", "expected"),
     [

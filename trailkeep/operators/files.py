Decode only source files with new rows in run_all_models

Symptom: Each increment of run_all_models read in full every source file as recent as the oldest one with a new row, which is all of them in a copied or bulk-written folder.
Evidence: On 0.09 GB of logs the job read 7,910,732 rows in 115 stages with 24 exchanges. First loads and time-based increments decoded 3,554,867 whole rows to stage 1,286,954.
Fix: The first scan of the time column now observes, without a shuffle, which files hold a new row, as a bounded set of path hashes, and the write opens only those. Sources that can change between the two scans keep the rule by age.
Effect: at 1 GB of input CPU 1277 -> 1156 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.99 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 3996 -> 3151 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 24.21 -> 18.17 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1193 -> 1013 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.98 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -5,13 +5,19 @@ though the plan lists the filter as pushed. Left alone, every run would decode t
 """
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+# Files are chosen in groups, by a hash of their path, so the choice stays small for any source.
+_FILE_GROUPS = 16_384
+
 
 def skip_older_files(rows: DataFrame) -> DataFrame:
     """The same filtered rows, read without the files that are older than all that hold one.
 
+    Age says little about files that were copied or rewritten. So if the source cannot change, its
+    newer files without such a row are skipped too, unless they share a group with one that has.
+
     This takes a first scan of only the filtered columns. Rows that don't come straight from Parquet
     files, the only ones whose metadata has a row index, pass through.
     """
@@ -21,5 +27,28 @@ def skip_older_files(rows: DataFrame) -> DataFrame:
     except AnalysisException:
         return rows
     written = F.unix_micros(metadata["file_modification_time"])
-    (oldest,) = rows.agg(F.min(written)).first()
-    return rows.where(written >= F.lit(oldest))
+    group = F.pmod(F.hash(metadata["file_path"]), F.lit(_FILE_GROUPS))
+    origins, found = rows.select(written.alias("written"), group.alias("group")), Observation()
+    measures = F.min("written").alias("oldest"), F.collect_set("group").alias("groups")
+    origins.observe(found, *measures).write.format("noop").mode("append").save()
+    recent = rows.where(written >= F.lit(found.get["oldest"]))
+    return recent.where(group.isin(found.get["groups"])) if _is_repeatable(rows) else recent
+
+
+def _is_repeatable(rows: DataFrame) -> bool:
+    """Whether a second scan finds the same rows in the same files. Else the mark could pass some.
+
+    That rules out filters on the clock or on other tables, and files that are listed for each scan,
+    as those of a partitioned catalog table are.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    leaves = plan.collectLeaves()
+    return (
+        plan.deterministic()
+        and not plan.containsPattern(patterns.CURRENT_LIKE())
+        and not plan.containsPattern(patterns.PLAN_EXPRESSION())
+        and leaves.size() == 1
+        and leaves.head().nodeName() == "LogicalRelation"
+        and leaves.head().relation().location().getClass().getSimpleName() == "InMemoryFileIndex"
+    )
