@@ -54,9 +54,18 @@ def final_plan(rows: DataFrame) -> str:
 
 def files_read(rows: DataFrame) -> int:
     """Run a query that needs no shuffle, and return how many files its scans opened."""
+    return _scan_total(rows, "numFiles")
+
+
+def rows_read(rows: DataFrame) -> int:
+    """Like `files_read`, for the rows that the scans decoded."""
+    return _scan_total(rows, "numOutputRows")
+
+
+def _scan_total(rows: DataFrame, metric: str) -> int:
     rows.collect()
     scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(scans.apply(i).metrics().apply("numFiles").value() for i in range(scans.size()))
+    return sum(scans.apply(i).metrics().apply(metric).value() for i in range(scans.size()))
 
 
 def run_sql(folder: str, sql: str, **tables: pa.Table) -> pa.Table:

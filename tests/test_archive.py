@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, day, files_read, final_plan, log_rows, sample_folder
+from tests.support import bag, day, files_read, final_plan, log_rows, rows_read, sample_folder
 from trailkeep import LAYERS, MART, MODELS, STAGING, Archive, Capture, catalog_source
 from trailkeep.functions.times import MICROSECOND, utc_now
 from trailkeep.operators.checks import freshness
@@ -441,6 +441,53 @@ def test_checks_count_the_nulls_of_all_runs_and_are_kept(archive, showing, caplo
     assert check_history(archive).state.rows == 4
 
 
+def test_checks_read_only_where_nulls_can_lie(archive, showing, configure):
+    # Adaptive execution would hide the scans below a shuffle from `rows_read`.
+    configure({"spark.sql.adaptive.enabled": "false"})
+    complete = [(number, day(1)) for number in range(100)]
+    run(archive, showing(*complete, (1, None), (None, None), (None, day(2))), FIRST)
+    listed_checks, incomplete_rows = 3, 3
+    assert rows_read(not_null_checks(archive)) == listed_checks + incomplete_rows
+
+
+@pytest.mark.parametrize("deduplicated", [False, True])
+def test_checks_count_copies_and_rows_older_than_their_column(
+    spark, tmp_path, showing, deduplicated
+):
+    def edition(*models):
+        chosen = [model.deduplicated() if deduplicated else model for model in models]
+        return Archive(spark, str(tmp_path), chosen)
+
+    run(edition(SESSIONS.without("session_id")), showing((1, day(1))), FIRST, layers=[STAGING])
+    archive = edition(replace(SESSIONS, period="year"), TAGS)
+    timeless = showing((None, None), (None, None), (2, None))("sessions")
+    archive.staging("sessions").append(SESSIONS.stamp(timeless, SECOND), SECOND)
+    run(archive, showing((3, day(2)), (None, day(2)), (None, day(2))), THIRD)
+    assert bag(not_null_checks(archive), "log_name", "column_name", "failures") == {
+        ("sessions", "session_id", 5): 1,
+        ("sessions", "created_on", 3): 1,
+        ("sessions", "archived_at", 0): 1,
+        (TAGS.log, "tag_name", 1): 1,
+        (TAGS.log, "archived_at", 0): 1,
+    }
+
+
+def test_checks_pass_on_empty_tables_and_find_null_stamps(spark, tmp_path):
+    log = "login_history"
+    archive = Archive(spark, str(tmp_path), [MODELS[log]])
+    logins = log_rows(spark, log, [{"event_timestamp": day(1)}, {"event_id": 1}])
+    archive.create_empty(lambda _: logins)
+    assert bag(not_null_checks(archive), "failures", "passed") == {(0, True): 4}
+    unstamped = logins.withColumn("archived_at", F.lit(None).cast("timestamp_ntz"))
+    for layer in LAYERS:
+        archive.table(log, layer).append(unstamped)
+    assert bag(not_null_checks(archive), "column_name", "failures") == {
+        ("event_id", 1): 1,
+        ("event_timestamp", 1): 1,
+        ("archived_at", 2): 2,
+    }
+
+
 def test_all_27_checks_fail_on_an_archive_that_was_never_built(spark, tmp_path):
     report = not_null_checks(Archive(spark, str(tmp_path)))
     assert bag(report, "layer", "failures", "passed") == {

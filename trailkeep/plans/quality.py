@@ -1,7 +1,7 @@
 """Checks on the built tables of an archive. A failed check stops no other and changes no rows."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from functools import reduce
 from itertools import product
 
@@ -15,7 +15,7 @@ from trailkeep.plans.archive import LAYERS, MART, STAGING, Archive
 from trailkeep.plans.schedule import QUARTER, Span, new_archive, run_schedule
 from trailkeep.session import for_each_log, small_frame
 from trailkeep.sources.capture import Capture
-from trailkeep.tables import BatchTable
+from trailkeep.tables import BatchTable, Table
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def not_null_checks(archive: Archive, layers: Collection[str] = LAYERS) -> DataF
         built = [name for name in columns if name in table.state.schema.names]
         checks += [(layer, model.log, name, 0 if name in built else None) for name in columns]
         if built:
-            cells = null_cells(table.read(), built)
+            cells = null_cells(_rows_with_nulls(table, built), built)
             nulls.append(cells.selectExpr(f"'{layer}'", f"'{model.log}'", "column_name", "1L"))
     listed = small_frame(
         archive.spark, checks, "layer string, log_name string, column_name string, failures bigint"
@@ -44,6 +44,24 @@ def not_null_checks(archive: Archive, layers: Collection[str] = LAYERS) -> DataF
     return by_check.agg(failures.alias("failures"), failures.eqNullSafe(0).alias("passed"))
 
 
+def _rows_with_nulls(table: Table, columns: Collection[str]) -> DataFrame:
+    """The rows with a null in one of the columns, found without reading all the others.
+
+    Rows without a time or stamp lie in partitions of their own. In the rest, Parquet's null counts
+    rule out row groups by the other columns. A single filter on both kinds would skip nothing.
+    """
+    rows, layout = table.read(), table.partitioning
+    stamp = layout.stamp_column
+    partition_of = {layout.time_column: layout.period_column, stamp: stamp}
+    set_apart = _any_null(partition_of[name] for name in columns if name in partition_of)
+    elsewhere = _any_null(name for name in columns if name not in partition_of)
+    return rows.where(set_apart).union(rows.where(f"NOT ({set_apart}) AND ({elsewhere})"))
+
+
+def _any_null(columns: Iterable[str]) -> str:
+    return " OR ".join(f"`{name}` IS NULL" for name in columns) or "false"
+
+
 def check_history(archive: Archive) -> BatchTable:
     """Open the table in which `record_checks` keeps its reports."""
     return BatchTable(archive.spark, f"{archive.root}/checks/not_null")
